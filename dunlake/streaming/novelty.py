@@ -1,0 +1,26 @@
+"""Telling whether a stream sees a key for the first time.
+
+`dropDuplicates` would do, but on a stream it shuffles every row, so all copies of a hot key go to one task.
+An aggregation combines them in the map tasks first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dunlake.functions.names import quoted
+
+IS_NEW = "_is_new"
+
+
+def track_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Aggregate a stream by `keys`. In update mode, `IS_NEW` is true in the one batch that first brings a key.
+
+    In a stream, the current timestamp is that of the batch, and stays the same when the batch is replayed.
+    """
+    batch = F.col("_batch_time")
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*map(quoted, keys)).agg((F.min(batch) == F.max(batch)).alias(IS_NEW), *figures)
