@@ -24,18 +24,18 @@ class Lake:
         """The lake at `root`; without a root, a new one in the session's shared scratch folder."""
         return cls(scratch_folder(spark, "lake") if root is None else root)
 
+    @property
+    def bronze_root(self) -> str:
+        return self._under("bronze")
+
     def bronze_csv(self, table: str) -> str:
-        return self._under(f"bronze/{table}.csv")
+        return f"{self.bronze_root}/{table}.csv"
 
     def bronze(self, table: str) -> str:
-        return self._under(f"bronze/{table}")
-
-    @property
-    def silver_root(self) -> str:
-        return self._under("silver/parquet")
+        return f"{self.bronze_root}/{table}"
 
     def silver(self, table: str) -> str:
-        return f"{self.silver_root}/{table}"
+        return self._under(f"silver/parquet/{table}")
 
     def generic_silver(self, table: str) -> str:
         """Kept apart from typed Silver: the two paths give one table different rows and types."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dunlake.kpis.customer import CONTACT_FIGURES, DEBT_FIGURES, IDENTITY, PAYMENT_FIGURES, kpis_from_rollups
 from dunlake.operators.combine import lookup, stack
+from dunlake.sources.portfolio import open_portfolio
 from dunlake.sources.versioned import StoredTable, VersionedStore
 from dunlake.tables import DEUDA, PAGOS, TableSpec
 
@@ -55,6 +56,14 @@ def merge_delivery(spark: SparkSession, store_root: str, delivery: Delivery) ->
     return True
 
 
+def merge_extracts(spark: SparkSession, source: str, store_root: str, delivery_name: str) -> DataFrame:
+    """Merge the extracts at `source` into the stored customer Gold table, and return that table."""
+    tables = open_portfolio(spark, source)
+    delivery = Delivery(delivery_name, tables.clientes, tables.deuda, tables.pagos, tables.gestiones)
+    merge_delivery(spark, store_root, delivery)
+    return merged_kpis(spark, store_root)
+
+
 def merged_kpis(spark: SparkSession, store_root: str) -> DataFrame:
     """The customer Gold table over all deliveries merged so far."""
     return VersionedStore(spark, store_root).read(_GOLD)

@@ -28,12 +28,12 @@ class IngestedFile(NamedTuple):
     null_cells: int
 
 
-def ingest_file(spark: SparkSession, file: RawFile, lake: Lake, **csv_options: str | bool) -> IngestedFile:
+def ingest_file(spark: SparkSession, file: RawFile, lake: Lake, multi_line: bool = False) -> IngestedFile:
     """Infer a file's schema and overwrite its Bronze table. For a file without records, nothing is written."""
     try:
-        profile = profile_csv(spark, file.path, **csv_options)
+        profile = profile_csv(spark, file.path, multiLine=multi_line)
         if profile.num_rows:
-            rows = read_raw_csv(spark, file.path, profile, **csv_options)
+            rows = read_raw_csv(spark, file.path, profile, multiLine=multi_line)
             rows.write.parquet(lake.bronze(file.table_name), mode="overwrite")
             log.info("Stored %d rows of %s in Bronze", profile.num_rows, file.path)
         else:
@@ -45,14 +45,15 @@ def ingest_file(spark: SparkSession, file: RawFile, lake: Lake, **csv_options: s
     return IngestedFile(file.table_name, outcome, profile.num_rows, len(profile.columns), profile.null_cells)
 
 
-def ingest_raw_folder(spark: SparkSession, raw_folder: str, lake_root: str, **csv_options: str | bool) -> DataFrame:
+def ingest_raw_folder(spark: SparkSession, raw_folder: str, lake_root: str, multi_line: bool = False) -> DataFrame:
     """Ingest every `*.csv` directly in `raw_folder`, and return one manifest row for each.
 
     A missing folder is logged as an error and gives an empty manifest. An unreadable file stops the run.
+    `multi_line` allows line breaks inside quoted cells, at the price that a file can no longer be split.
     """
     lake = Lake(lake_root)
     if not storage.exists(spark, raw_folder):
         log.error("There is no raw folder at %s; nothing was ingested", raw_folder)
     files = find_raw_files(spark, raw_folder)
-    manifest = map_concurrently(spark, lambda file: ingest_file(spark, file, lake, **csv_options), files)
+    manifest = map_concurrently(spark, lambda file: ingest_file(spark, file, lake, multi_line), files)
     return from_records(spark, manifest, _MANIFEST)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlake.sources.portfolio import open_portfolio
 from dunlake.sources.versioned import StoredTable, VersionedStore
 from dunlake.tables import CLIENTES
 
@@ -35,6 +36,12 @@ def upsert_customers(spark: SparkSession, store_root: str, delivery_name: str, c
     return True
 
 
+def update_customer_master(spark: SparkSession, source: str, store_root: str, delivery_name: str) -> DataFrame:
+    """Upsert the customers at `source` into the stored master, and return the master."""
+    upsert_customers(spark, store_root, delivery_name, open_portfolio(spark, source).clientes)
+    return customer_master(spark, store_root)
+
+
 def customer_master(spark: SparkSession, store_root: str) -> DataFrame:
     """The current record of every customer."""
     return VersionedStore(spark, store_root).read(_MASTER)

@@ -7,9 +7,9 @@ with its own copy, so dashboards keep working while Gold is being rebuilt.
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from datetime import timedelta
+from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,5 +73,5 @@ def _retry_once(name: str, step: Callable[[], Result], delay: timedelta) -> Resu
         return step()
     except Exception as error:
         log.warning("The %s failed and is tried again in %s: %s", name, delay, error)
-    time.sleep(delay.total_seconds())
+    sleep(delay.total_seconds())
     return step()

@@ -83,8 +83,8 @@ class ParquetExtracts(Portfolio):
         return read_table(self._spark, self.path(table.name), table.schema)
 
 
-class RefreshedLake(Portfolio):
-    """A lake after a refresh: raw rows come from its Bronze CSV, cleaned ones from stored Silver."""
+class CsvExtracts(Portfolio):
+    """The `bronze/<table>.csv` of a lake or a delivery. Rows are cleaned as they are read."""
 
     def __init__(self, spark: SparkSession, lake: Lake) -> None:
         self._spark = spark
@@ -93,6 +93,10 @@ class RefreshedLake(Portfolio):
     def raw(self, table: TableSpec) -> DataFrame:
         return read_typed_csv(self._spark, self._lake.bronze_csv(table.name), table)
 
+
+class RefreshedLake(CsvExtracts):
+    """A lake after a refresh, whose cleaned rows come from the stored Silver tables."""
+
     def silver(self, table: TableSpec) -> DataFrame:
         if table not in TYPED_TABLES:
             return super().silver(table)
@@ -100,6 +104,8 @@ class RefreshedLake(Portfolio):
 
 
 def open_portfolio(spark: SparkSession, source: str) -> Portfolio:
-    """Open `source`, which is the root of a refreshed lake or a folder of Parquet extracts."""
+    """Open `source`: the root of a lake, refreshed or not, or else a folder of Parquet extracts."""
     lake = Lake(source)
-    return RefreshedLake(spark, lake) if storage.exists(spark, lake.silver_root) else ParquetExtracts(spark, source)
+    if all(storage.exists(spark, lake.silver(table.name)) for table in TYPED_TABLES):
+        return RefreshedLake(spark, lake)
+    return CsvExtracts(spark, lake) if storage.exists(spark, lake.bronze_root) else ParquetExtracts(spark, source)

@@ -92,7 +92,7 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read a file with its header's names and inferred types. Missing marks are null; nothing is cleaned.
 
-    Pass `multiLine=True` for cells with line breaks; it is off because it keeps a file from being split.
+    `csv_options` override the dialect, and must be those that `profile` was taken with.
     """
     profile = profile or profile_csv(spark, path, **csv_options)
     lines, cells = _read_cells(spark, path, len(profile.columns), csv_options)

@@ -1,4 +1,4 @@
-"""Landing folders as streams of raw rows."""
+"""Landing folders as streams."""
 
 from __future__ import annotations
 
@@ -7,25 +7,37 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from dunlake.sources import storage
+from dunlake.sources.portfolio import Portfolio
 from dunlake.sources.typed_csv import CSV_DIALECT, apply_declared_types, text_schema
 from dunlake.tables import TableSpec
 
+FileFormat = Literal["csv", "parquet"]
+
 MAX_FILES_PER_BATCH = 10_000
 
 
-def read_landing(
-    spark: SparkSession,
-    folder: str,
-    table: TableSpec,
-    file_format: Literal["csv", "parquet"] = "csv",
-    max_files_per_batch: int = MAX_FILES_PER_BATCH,
-) -> DataFrame:
-    """Stream the files that land in a folder or its subfolders, in the table's declared schema.
+class Landing(Portfolio):
+    """A portfolio whose tables are streams of the files that land in or below `<root>/<table>`.
 
     CSV is read exactly as in a refresh. A backlog is worked off in batches of `max_files_per_batch`.
     """
-    storage.require(spark, folder)
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-    if file_format == "parquet":
-        return reader.schema(table.schema).parquet(folder)
-    return apply_declared_types(reader.schema(text_schema(table.columns)).options(**CSV_DIALECT).csv(folder), table)
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: FileFormat = "csv",
+        max_files_per_batch: int = MAX_FILES_PER_BATCH,
+    ) -> None:
+        self._spark = spark
+        self._root = root.rstrip("/")
+        self._file_format = file_format
+        self._max_files_per_batch = max_files_per_batch
+
+    def raw(self, table: TableSpec) -> DataFrame:
+        folder = f"{self._root}/{table.name}"
+        storage.require(self._spark, folder)
+        reader = self._spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=self._max_files_per_batch)
+        if self._file_format == "parquet":
+            return reader.schema(table.schema).parquet(folder)
+        return apply_declared_types(reader.schema(text_schema(table.columns)).options(**CSV_DIALECT).csv(folder), table)

@@ -127,3 +127,11 @@ TYPED_TABLES = (CLIENTES, DEUDA, PAGOS, GESTIONES, PRODUCTOS, PROMESAS)
 GENERIC_TABLES = tuple(
     table.name for table in (CLIENTES, DEUDA, PAGOS, PRODUCTOS, GESTORES, GESTIONES, PROMESAS, CALENDARIO)
 )
+
+
+def typed_table(name: str) -> TableSpec:
+    """The typed table of this name."""
+    for table in TYPED_TABLES:
+        if table.name == name:
+            return table
+    raise ValueError(f"Unknown table {name!r}; choose from {', '.join(table.name for table in TYPED_TABLES)}")

@@ -61,9 +61,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """Run a query, and return the physical plan that adaptive execution ended with."""
-    rows.collect()
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan; for rows that have been collected, the one that adaptive execution ended with."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
