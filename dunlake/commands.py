@@ -8,11 +8,11 @@ from dunlake.models import anomalies, channels, forecast, propensity, segments
 from dunlake.models.promises import promise_kept_scores
 from dunlake.models.recovery import expected_recovery_amounts
 from dunlake.plans import generic, gold, incremental, ingest, master, publish, refresh, silver
-from dunlake.quality import census, delivery, keys, quarantine, reconciliation
-from dunlake.reports.contacts import cadence, impact, reach
+from dunlake.quality import census, delivery, keys, quarantine, reconciliation, status
+from dunlake.reports.contacts import cadence, compliance, impact, reach
 from dunlake.reports.customers import overview, statements, worklist
 from dunlake.reports.debts import delinquency, exposure, ledger, recovery
-from dunlake.reports.payments import allocation, cash, promises
+from dunlake.reports.payments import allocation, cash, promises, reversals
 from dunlake.streaming import jobs as streams
 
 SECTIONS = {
@@ -52,6 +52,7 @@ SECTIONS = {
         census.normalize_code_census,
         census.profile_silver_columns,
         reconciliation.gold_debt_reconciliation,
+        status.stale_status_audit,
         delivery.normalize_csv_headers,
         delivery.infer_csv_schemas,
         quarantine.quarantine_rejected_rows,
@@ -80,11 +81,13 @@ SECTIONS = {
     "Payments and promises": (
         cash.daily_collections_calendar,
         cash.suspected_double_payments,
+        reversals.payment_reversal_matches,
         allocation.payment_allocation_oldest_first,
         promises.promise_fulfilment,
     ),
     "Contacts": (
-        cadence.contact_frequency_breaches,
+        compliance.contact_frequency_breaches,
+        compliance.contacts_without_arrears,
         cadence.contact_episodes,
         cadence.contact_outcome_transitions,
         impact.payment_contact_attribution,

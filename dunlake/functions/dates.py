@@ -10,7 +10,7 @@ _YEAR_FIRST = r"\A\s*(?!0000)\d{4}(?!\d)"
 
 
 def _is_slashed(text: Column) -> Column:
-    return text.contains("/") & text.rlike(_SLASHED)
+    return text.rlike(_SLASHED)
 
 
 def _day_first(text: Column) -> Column:
@@ -29,10 +29,13 @@ def parse_date(text: Column) -> Column:
     """The first valid reading of dd/MM/yyyy, MM/dd/yyyy or yyyy[-M[-d[ time]]]; otherwise null.
 
     Trying one format after another costs a Java exception for every miss. Here the text's shape picks
-    the only reading that can succeed, and a single cast validates it. Years run from 0001 to 9999.
+    the only reading that can succeed, and a single cast validates it. The usual shape is recognised without
+    a regular expression. Years run from 0001 to 9999.
     """
+    is_usual = (F.instr(text, "-") == 5) & (text >= "1")
     reordered = F.when(_month_in_middle(text), _day_first(text)).otherwise(_month_first(text))
-    return F.when(_is_slashed(text), reordered).when(text.rlike(_YEAR_FIRST), text).try_cast("date")
+    year_first = F.when(is_usual, text).when(_is_slashed(text), reordered).when(text.rlike(_YEAR_FIRST), text)
+    return year_first.try_cast("date")
 
 
 def date_reading(text: Column) -> Column:

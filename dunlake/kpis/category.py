@@ -6,21 +6,25 @@ its debts' amounts, though not their count. Debts with a null or unknown product
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.operators.combine import lookup
 from dunlake.sources.portfolio import open_portfolio
 
+LeftJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
-def with_categories(deuda: DataFrame, productos: DataFrame) -> DataFrame:
+def with_categories(deuda: DataFrame, productos: DataFrame, join: LeftJoin = lookup) -> DataFrame:
     """Give debt rows their `categoria`, and in `listings` the number of pairs that each row stands for.
 
     Counting a product's repeats, instead of joining to each, keeps a popular product with many catalogue
-    rows from multiplying the data. `deuda` may be a stream.
+    rows from multiplying the data. A stream of debts brings its own `join`.
     """
     listings = productos.groupBy("product_id", "categoria").agg(F.count("*").alias("listings"))
-    return lookup(deuda, listings, "product_id").withColumn("listings", F.coalesce("listings", F.lit(1)))
+    return join(deuda, listings, "product_id").withColumn("listings", F.coalesce("listings", F.lit(1)))
 
 
 def category_kpis(deuda: DataFrame, productos: DataFrame) -> DataFrame:

@@ -1,95 +1,101 @@
 """Payments that are unlike the portfolio's usual ones.
 
-The method is the histogram-based outlier score (Goldstein and Dengel, 2012). Each signal puts a payment into
-one of a few dozen bins; the rarer that bin is against the signal's commonest, the more surprising the payment.
-It needs no labels, and every score comes with the signal that drives it.
+Each signal puts a payment into one of a few dozen bins, and a histogram over all payments tells how rare
+that bin is (Goldstein and Dengel's histogram-based outlier score, 2012). A payment's rarity on a signal is
+"one in n": the share of payments in bins no commoner than its own. Rarities add up, so one very odd signal
+outweighs several mildly odd ones. No labels are needed, and every score comes with its main reason.
 """
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.functions.money import clamp, ratio, to_cents
+from dunlake.models.history import with_named_debt
 from dunlake.operators.combine import lookup
-from dunlake.reports.debts.ledger import consolidate_debts
 from dunlake.sources.portfolio import open_portfolio
 from dunlake.sources.scratch import checkpoint
 
-REVIEW_SHARE = 0.01
+REVIEW_ONE_IN = 100
 
-# Bins run from -_BIN_LIMIT to _BIN_LIMIT, so a histogram has a fixed size.
-_BIN_LIMIT = 24
+# Every signal has these bins, so a histogram has a fixed size.
+_BINS = range(-24, 25)
 
 
 def _bin(value: Column) -> Column:
-    return F.when(value.isNotNull(), clamp(F.rint(value), -_BIN_LIMIT, _BIN_LIMIT).cast("int"))
+    return F.when(value.isNotNull(), clamp(F.rint(value), _BINS[0], _BINS[-1]))
 
 
 def _signals() -> dict[str, Column]:
-    """Each signal's bin. It is null where the signal does not apply, which adds no surprise."""
+    """Each signal's bin. It is null where the signal does not apply, which counts as usual."""
     cents, paid_on = F.col("cents"), F.col("fecha_pago")
-    others = F.col("customer_payments") - 1
-    usual_size = F.when(others >= 2, (F.col("customer_log_sizes") - F.log2(cents)) / others)
+    other_payments = F.col("customer_payments") - 1
+    usual_size = F.when(other_payments >= 2, (F.col("customer_log_sizes") - F.log2(cents)) / other_payments)
     days_late = F.datediff(paid_on, "fecha_vencimiento")
-    return {
+    bins = {
         "amount": _bin(F.log2(F.abs(cents)) / 2),
         "amount_for_customer": _bin((F.log2(cents) - usual_size) / 2),
         "share_of_debt": _bin(F.log2(ratio(F.abs(cents), "owed_cents"))),
         "timing": _bin(F.signum(days_late) * F.log2(1 + F.abs(days_late) / 15)),
         "weekday": F.weekday(paid_on),
-        "undated": paid_on.isNull().cast("int"),
-        "reversal": (cents < 0).cast("int"),
-        "no_amount": (cents.isNull() | (cents == 0)).cast("int"),
-        "foreign_debt": F.when(F.col("debt_id").isNotNull(), ~F.col("debtor_id").eqNullSafe(F.col("customer_id"))).cast("int"),
+        "undated": paid_on.isNull(),
+        "reversal": cents < 0,
+        "no_amount": cents.isNull() | (cents == 0),
+        "foreign_debt": F.when(F.col("debt_id").isNotNull(), ~F.col("is_own_debt")),
     }
+    return {signal: value.cast("int") for signal, value in bins.items()}
 
 
 def _with_context(pagos: DataFrame, deuda: DataFrame) -> DataFrame:
-    """Add each payment's `cents`, its debt, and the sizes of all its customer's payments."""
-    payments = pagos.withColumn("cents", to_cents("monto_pago"))
+    """Add each payment's `cents`, the sizes of all its customer's payments, and its debt."""
+    payments, size = pagos.withColumn("cents", to_cents("monto_pago")), F.log2("cents")
     habits = payments.groupBy("customer_id").agg(
-        F.count(F.log2("cents")).alias("customer_payments"), F.sum(F.log2("cents")).alias("customer_log_sizes")
+        F.count(size).alias("customer_payments"), F.sum(size).alias("customer_log_sizes")
     )
-    debts = consolidate_debts(deuda).select(
-        "debt_id", F.col("customer_id").alias("debtor_id"), "owed_cents", "fecha_vencimiento"
-    )
-    return lookup(lookup(payments, habits, "customer_id"), debts, "debt_id")
+    return with_named_debt(lookup(payments, habits, "customer_id"), deuda)
+
+
+def _learn_histograms(binned: DataFrame, signals: list[str]) -> dict[str, Counter]:
+    histograms = {signal: Counter() for signal in signals}
+    counts = binned.unpivot([], signals, "signal", "bin").dropna().groupBy("signal", "bin").count()
+    for signal, bin_no, payments in counts.collect():
+        histograms[signal][bin_no] = payments
+    return histograms
 
 
-def _learn_surprises(binned: DataFrame, signals: list[str]) -> list[Column]:
-    """For each signal, an expression for ln(rows in its commonest bin / rows in the payment's bin)."""
-    histograms = {signal: {} for signal in signals}
-    for signal, bin_no, rows in binned.unpivot([], signals, "signal", "bin").dropna().groupBy("signal", "bin").count().collect():
-        histograms[signal][bin_no] = rows
+def _rarity(signal: str, histogram: Counter) -> Column:
+    """One in how many payments lies in a bin of this signal that is no commoner than the row's own."""
 
-    def surprise(signal: str, histogram: dict[int, int]) -> Column:
-        commonest = max(histogram.values(), default=1)
-        table = ", ".join(f"{math.log(commonest / histogram.get(b, 1))!r}D" for b in range(-_BIN_LIMIT, _BIN_LIMIT + 1))
-        return F.expr(f"coalesce(get(array({table}), {signal} + {_BIN_LIMIT}), 0D)")
+    def one_in(own: int) -> float:
+        return histogram.total() / sum(size for size in histogram.values() if size <= own) if own else 1.0
 
-    return [surprise(signal, histogram) for signal, histogram in histograms.items()]
+    table = ", ".join(f"{one_in(histogram[bin_no])!r}D" for bin_no in _BINS)
+    return F.coalesce(F.get(F.expr(f"array({table})"), F.col(signal) - _BINS[0]), F.lit(1.0))
 
 
-def score_payments(pagos: DataFrame, deuda: DataFrame, review_share: float = REVIEW_SHARE) -> DataFrame:
-    """Add to each payment row its `anomaly_score` (0 is wholly usual), its `main_reason` and `flagged`.
+def score_payments(pagos: DataFrame, deuda: DataFrame, review_one_in: int = REVIEW_ONE_IN) -> DataFrame:
+    """Add to each payment row its `anomaly_score`, its `main_reason` and whether it is `flagged` for review.
 
-    About `review_share` of the rows are flagged: those with the highest scores, rows of equal score alike.
+    The score is the decimal logarithm of the combined rarity: 0 is wholly usual, 3 is one in a thousand.
     """
     signals = _signals()
     binned = checkpoint(_with_context(pagos, deuda).withColumns(signals).select(*pagos.columns, *signals))
-    surprises = _learn_surprises(binned, list(signals))
-
-    score, each = F.col("anomaly_score"), F.array(*surprises)
-    strongest = F.element_at(F.lit(list(signals)), F.array_position(each, F.array_max(each)).cast("int"))
-    scored = binned.withColumn("anomaly_score", sum(surprises)).withColumn("main_reason", F.when(score > 0, strongest))
-    threshold = scored.agg(F.percentile_approx(score, 1 - review_share)).scalar()
-    return scored.select(*pagos.columns, score, "main_reason", (score > threshold).alias("flagged"))
+    rarities = [_rarity(*learned) for learned in _learn_histograms(binned, list(signals)).items()]
+
+    each, combined = F.array(*rarities), 1 + sum(rarity - 1 for rarity in rarities)
+    rarest = F.element_at(F.lit(list(signals)), F.array_position(each, F.array_max(each)).cast("int"))
+    return binned.select(
+        *pagos.columns,
+        F.log10(combined).alias("anomaly_score"),
+        F.when(combined > 1, rarest).alias("main_reason"),
+        (combined >= review_one_in).alias("flagged"),
+    )
 
 
-def payment_anomaly_scores(spark: SparkSession, source: str, review_share: float = REVIEW_SHARE) -> DataFrame:
+def payment_anomaly_scores(spark: SparkSession, source: str, review_one_in: int = REVIEW_ONE_IN) -> DataFrame:
     """Learn usual payment behaviour, and flag unusual amounts, timing and reversals for review."""
     tables = open_portfolio(spark, source)
-    return score_payments(tables.pagos, tables.deuda, review_share)
+    return score_payments(tables.pagos, tables.deuda, review_one_in)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dunlake.functions.money import from_cents, total
 from dunlake.models import regression
-from dunlake.models.history import age_of, at_snapshots, in_horizon, log_count, snapshot_days
+from dunlake.models.history import HORIZON_DAYS, log_count, snapshot_days
 from dunlake.operators.combine import lookup, stack
 from dunlake.periods import CUTOFF
 from dunlake.reports.contacts.impact import with_payment_delay
@@ -26,10 +26,11 @@ from dunlake.sources.scratch import checkpoint
 RESPONSE_DAYS = 7
 
 # A channel is recommended only if it carries this share of all contacts. That leaves out misspelt codes,
-# and means that there are at most a hundred channels.
+# and means that there are at most a hundred channels to collect, broadcast or rank for one customer.
 MIN_CHANNEL_SHARE = 0.01
 
-# The number of contacts at which a customer's own record weighs as much as the channel's.
+# With this many contacts, a customer's own record weighs as much as the channel's. No customer counts
+# for more than this in a channel's record.
 _PRIOR_CONTACTS = 10
 
 _TALLIES = ("contacts", "followed", "promised")
@@ -37,49 +38,55 @@ _TALLIES = ("contacts", "followed", "promised")
 
 def established_channels(gestiones: DataFrame) -> list[str]:
     """The named channels that are in real use."""
-    uses = gestiones.filter(F.col("canal") != "").groupBy("canal").count()
+    uses = gestiones.groupBy("canal").count()
     common = uses.filter(F.col("count") >= MIN_CHANNEL_SHARE * uses.agg(F.sum("count")).scalar())
-    return sorted(row.canal for row in common.collect())
+    return sorted(row.canal for row in common.collect() if row.canal)
 
 
 def channel_records(tables: Portfolio, channels: Sequence[str], days: Sequence[date], cutoff: date) -> DataFrame:
-    """For each customer, snapshot and channel: how its contacts fared before the snapshot, and in the next quarter.
+    """For each customer, channel and snapshot: how contacts fared up to the snapshot, and in the next quarter.
 
-    On the latest snapshot, a debtor has a row for every channel, tried or not, with their `balance_cents`.
+    A debtor has rows for every channel, tried or not, and these carry their `balance_cents`.
     """
+    day, followed = F.col("fecha_gestion"), F.col("delay_days").isNotNull()
     promise_days = tables.promesas.select("customer_id", F.col("fecha_promesa").alias("fecha_gestion")).distinct()
     contacts = with_payment_delay(tables.gestiones.filter(F.col("canal").isin(*channels)), tables.pagos, RESPONSE_DAYS)
     contacts = lookup(contacts, promise_days.withColumn("promise", F.lit(True)), ["customer_id", "fecha_gestion"])
-
     options = (
         money_movements(tables.deuda, tables.pagos.filter(F.col("fecha_pago") <= cutoff))
         .groupBy("customer_id")
         .agg((total("owed_cents") - total("paid_cents")).alias("balance_cents"))
         .filter(F.col("balance_cents") > 0)
-        .withColumn("snapshot", F.lit(max(days)))
         .withColumn("canal", F.explode(F.lit(list(channels)).cast("array<string>")))
     )
-    past, coming, followed = age_of("fecha_gestion") >= 0, in_horizon("fecha_gestion"), F.col("delay_days").isNotNull()
-    return (
-        stack(at_snapshots(contacts, days), options)
-        .groupBy("customer_id", "snapshot", "canal")
-        .agg(
-            F.max("balance_cents").alias("balance_cents"),
+
+    def record(snapshot: date) -> Column:
+        past, coming = day <= snapshot, F.datediff(day, F.lit(snapshot)).between(1, HORIZON_DAYS)
+        return F.struct(
+            F.lit(snapshot).alias("snapshot"),
             F.count_if(past).alias("contacts"),
             F.count_if(past & followed).alias("followed"),
             F.count_if(past & F.col("promise")).alias("promised"),
             F.count_if(coming).alias("next_contacts"),
             F.count_if(coming & followed).alias("next_followed"),
         )
+
+    return (
+        stack(contacts, options)
+        .groupBy("customer_id", "canal")
+        .agg(F.max("balance_cents").alias("balance_cents"), F.array(*map(record, days)).alias("records"))
+        .select("customer_id", "canal", "balance_cents", F.inline("records"))
+        .filter((F.col("contacts") + F.col("next_contacts") > 0) | (F.col("snapshot") == max(days)))
     )
 
 
 def _with_context(records: DataFrame) -> DataFrame:
     """Add the tallies of the customer over all channels, and of the channel over all customers."""
     of_customer = Window.partitionBy("customer_id", "snapshot")
-    of_channel = records.groupBy("snapshot", "canal").agg(*[F.sum(name).alias(f"channel_{name}") for name in _TALLIES])
-    own = records.withColumns({f"customer_{name}": F.sum(name).over(of_customer) for name in _TALLIES})
-    return own.join(F.broadcast(of_channel), ["snapshot", "canal"])
+    records = checkpoint(records.withColumns({f"customer_{name}": F.sum(name).over(of_customer) for name in _TALLIES}))
+    voice = _PRIOR_CONTACTS / F.greatest("contacts", F.lit(_PRIOR_CONTACTS))
+    totals = [F.sum(F.col(name) * voice).alias(f"channel_{name}") for name in _TALLIES]
+    return records.join(F.broadcast(records.groupBy("snapshot", "canal").agg(*totals)), ["snapshot", "canal"])
 
 
 def _channel_features() -> dict[str, Column]:
@@ -89,29 +96,29 @@ def _channel_features() -> dict[str, Column]:
     }
     for success in ("followed", "promised"):
         usual = (F.col(f"channel_{success}") + 1) / (F.col("channel_contacts") + 2)
-        features[f"usually_{success}"] = F.log(usual)
-        for scope in ("", "customer_"):
-            own = (F.col(f"{scope}{success}") + _PRIOR_CONTACTS * usual) / (F.col(f"{scope}contacts") + _PRIOR_CONTACTS)
-            features[f"{scope}{success}_lift"] = F.log(own / usual)
+        own = (F.col(success) + _PRIOR_CONTACTS * usual) / (F.col("contacts") + _PRIOR_CONTACTS)
+        features[f"{success}_by_channel"] = F.log(usual)
+        features[f"{success}_lift"] = F.log(own / usual)
+        features[f"{success}_by_customer"] = F.log((F.col(f"customer_{success}") + 1) / (F.col("customer_contacts") + 5))
     return features
 
 
 def score_channels(tables: Portfolio, cutoff: date) -> DataFrame:
-    """For each debtor and established channel, the `score`: the chance that a contact is followed by a payment."""
+    """For each debtor and established channel, the `score`: the chance that a payment follows a contact."""
     channels = established_channels(tables.gestiones.filter(F.col("fecha_gestion") <= cutoff))
     days, features = snapshot_days(cutoff - timedelta(days=RESPONSE_DAYS)), _channel_features()
-    examples = _with_context(checkpoint(channel_records(tables, channels, days, cutoff))).withColumns(features)
+    records = _with_context(channel_records(tables, channels, days, cutoff))
 
-    tries = F.col("next_contacts")
-    observed = examples.filter((F.col("snapshot") < max(days)) & (tries > 0))
-    model = regression.fit(observed, list(features), F.col("next_followed") / tries, weight=log_count(tries))
-    return examples.filter(F.col("balance_cents").isNotNull()).select(
-        "customer_id", "balance_cents", "canal", "contacts", model.prediction().alias("score")
+    tries, is_latest = F.col("next_contacts"), F.col("snapshot") == max(days)
+    observed = records.filter(~is_latest & (tries > 0))
+    model = regression.fit(observed, features, F.col("next_followed") / tries, weight=log_count(tries))
+    return records.filter(is_latest & F.col("balance_cents").isNotNull()).select(
+        "customer_id", "balance_cents", "canal", "contacts", model.predict(features).alias("score")
     )
 
 
 def next_best_channel(spark: SparkSession, source: str, cutoff: date = CUTOFF) -> DataFrame:
-    """For each customer with an open balance on `cutoff`, the channel most likely to bring a payment.
+    """For each customer with an open balance, the contact channel that is most likely to bring a payment.
 
     Returns `customer_id`, `deuda_pendiente`, the best `canal` with its `score` and the `past_contacts` made
     through it, and `fallback_canal` and `fallback_score` for the second best.

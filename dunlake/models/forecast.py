@@ -22,12 +22,11 @@ HALF_LIFE_DAYS = 120
 
 def _calendar_features() -> dict[str, Column]:
     day = F.col("fecha")
-    flags = {
+    return {
         **{f"weekday_{weekday}": F.weekday(day) == weekday for weekday in range(7)},
         "payday": (F.dayofmonth(day) == 15) | (day == F.last_day(day)),
         "holiday": F.col("es_habil").eqNullSafe(False) & (F.weekday(day) < 5),
     }
-    return {name: flag.cast("double") for name, flag in flags.items()}
 
 
 def daily_series(pagos: DataFrame, calendario: DataFrame, first: date, last: date) -> DataFrame:
@@ -60,17 +59,19 @@ def forecast_collections(pagos: DataFrame, calendario: DataFrame, origin: date,
     """
     features, day, payments = _calendar_features(), F.col("fecha"), F.col("actual_pagos")
     span = origin - timedelta(days=HISTORY_DAYS - 1), origin + timedelta(days=days)
-    series = checkpoint(daily_series(pagos, calendario, *span).withColumns(features))
+    series = checkpoint(daily_series(pagos, calendario, *span))
 
     past, weight = series.filter(day <= origin), recency(F.datediff(F.lit(origin), day), HALF_LIFE_DAYS)
-    opened, mean_payment = past.agg(
-        F.min(F.when(payments > 0, day)), or_zero(ratio(F.sum(weight * F.col("actual_amount")), F.sum(weight * payments)))
+    first_payment, mean_payment = past.agg(
+        F.min(F.when(payments > 0, day)),
+        or_zero(ratio(F.sum(weight * F.col("actual_amount")), F.sum(weight * payments))),
     ).first()
-    model = regression.fit(past.filter(day >= (opened or span[0])), list(features), payments, "poisson", weight, ridge=0.1)
+    in_business = past.filter(day >= (first_payment or origin))
+    expected = regression.fit(in_business, features, payments, "poisson", weight, ridge=0.1).predict(features)
     return series.filter(day > origin).select(
         "fecha",
-        model.prediction().alias("forecast_pagos"),
-        (model.prediction() * mean_payment).alias("forecast_amount"),
+        expected.alias("forecast_pagos"),
+        (expected * mean_payment).alias("forecast_amount"),
         "actual_pagos",
         "actual_amount",
     )

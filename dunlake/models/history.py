@@ -6,6 +6,7 @@ snapshot of the cut-off itself. All snapshots come from one scan and one shuffle
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -13,28 +14,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlake.functions.money import clamp, or_zero, ratio, to_cents
-from dunlake.operators.combine import stack
+from dunlake.operators.combine import lookup, stack
+from dunlake.reports.debts.ledger import consolidate_debts
 
 # The days that a prediction looks ahead: a quarter.
 HORIZON_DAYS = 92
 TRAINING_SNAPSHOTS = 2
 
+_DEBT, _PAYMENT, _CONTACT, _PROMISE = range(4)
+
+# Contacts and promises are forgotten after this many days.
+_MEMORY_DAYS = 89
+
 # Counts of a customer's events: the kind of event, and its least and greatest age in days on the snapshot
 # day. Debts are known in advance, so those that fall due later count too, with a negative age.
 _COUNTS = {
-    "payments_30": ("payment", 0, 29),
-    "payments_60": ("payment", 30, 59),
-    "payments_180": ("payment", 60, 179),
-    "contacts_30": ("contact", 0, 29),
-    "contacts_90": ("contact", 30, 89),
-    "promises_14": ("promise", 0, 13),
-    "promises_90": ("promise", 14, 89),
-    "due_late_next_quarter": ("debt", -HORIZON_DAYS, -61),
-    "due_soon": ("debt", -60, -1),
-    "due_30": ("debt", 0, 29),
-    "due_90": ("debt", 30, 89),
-    "due_180": ("debt", 90, 179),
-    "due_720": ("debt", 180, 719),
+    "payments_30": (_PAYMENT, 0, 29),
+    "payments_60": (_PAYMENT, 30, 59),
+    "payments_180": (_PAYMENT, 60, 179),
+    "contacts_30": (_CONTACT, 0, 29),
+    "contacts_90": (_CONTACT, 30, _MEMORY_DAYS),
+    "promises_14": (_PROMISE, 0, 13),
+    "promises_90": (_PROMISE, 14, _MEMORY_DAYS),
+    "due_late_next_quarter": (_DEBT, -HORIZON_DAYS, -61),
+    "due_soon": (_DEBT, -60, -1),
+    "due_30": (_DEBT, 0, 29),
+    "due_90": (_DEBT, 30, 89),
+    "due_180": (_DEBT, 90, 179),
+    "due_720": (_DEBT, 180, 719),
 }
 
 
@@ -58,9 +65,9 @@ def in_horizon(day: str) -> Column:
     return age_of(day).between(-HORIZON_DAYS, -1)
 
 
-def recency(days_since: Column | str, half_life: float) -> Column:
+def recency(days_since: Column, half_life: float) -> Column:
     """1 for something that has just happened, fading to 0, which also stands for never."""
-    return or_zero(F.pow(0.5 ** (1 / half_life), days_since))
+    return or_zero(F.exp(days_since * (-math.log(2) / half_life)))
 
 
 def log_count(count: Column | str) -> Column:
@@ -68,6 +75,13 @@ def log_count(count: Column | str) -> Column:
     return F.log1p(clamp(or_zero(count), 0, 50))
 
 
+def with_named_debt(rows: DataFrame, deuda: DataFrame) -> DataFrame:
+    """Give payments or promises the `owed_cents` and due date of the debt they name, and `is_own_debt`."""
+    debts = consolidate_debts(deuda).withColumnRenamed("customer_id", "debtor_id").drop("product_id", "estado")
+    is_own = F.col("debtor_id").eqNullSafe(F.col("customer_id"))
+    return lookup(rows, debts, "debt_id").withColumn("is_own_debt", is_own).drop("debtor_id")
+
+
 def customer_history(
     days: Sequence[date], deuda: DataFrame, pagos: DataFrame, gestiones: DataFrame, promesas: DataFrame | None = None
 ) -> DataFrame:
@@ -76,31 +90,33 @@ def customer_history(
     The one column that looks past the snapshot is the outcome `pays_in_horizon`.
     """
 
-    def events(rows: DataFrame, kind: str, day: str, *amount: str) -> DataFrame:
+    def events(rows: DataFrame, kind: int, day: str, *amount: str) -> DataFrame:
         cents = [to_cents(name).alias("cents") for name in amount]
         return rows.select("customer_id", F.lit(kind).alias("kind"), F.col(day).alias("day"), *cents)
 
     kinds = [
-        events(deuda, "debt", "fecha_vencimiento", "monto_deuda"),
-        events(pagos, "payment", "fecha_pago", "monto_pago").filter(F.col("cents") > 0),
-        events(gestiones, "contact", "fecha_gestion"),
+        events(deuda, _DEBT, "fecha_vencimiento", "monto_deuda"),
+        events(pagos, _PAYMENT, "fecha_pago", "monto_pago").filter(F.col("cents") > 0),
+        events(gestiones, _CONTACT, "fecha_gestion"),
     ]
     if promesas is not None:
-        kinds.append(events(promesas, "promise", "fecha_promesa"))
+        kinds.append(events(promesas, _PROMISE, "fecha_promesa"))
 
     age, kind, cents = F.col("age"), F.col("kind"), F.col("cents")
-    past_payment = (kind == "payment") & (age >= 0)
+    counts = [F.count_if((kind == of) & age.between(*ages)).alias(name) for name, (of, *ages) in _COUNTS.items()]
+    past_payment = (kind == _PAYMENT) & (age >= 0)
     return (
         at_snapshots(stack(*kinds), days)
         .withColumn("age", age_of("day"))
+        .filter(kind.isin(_DEBT, _PAYMENT) | age.between(0, _MEMORY_DAYS))
         .groupBy("customer_id", "snapshot")
         .agg(
-            *[F.count_if((kind == of) & age.between(least, most)).alias(name) for name, (of, least, most) in _COUNTS.items()],
+            *counts,
             F.min(F.when(past_payment, age)).alias("days_since_payment"),
-            F.min(F.when((kind == "contact") & (age >= 0), age)).alias("days_since_contact"),
+            F.min(F.when(kind == _CONTACT, age)).alias("days_since_contact"),
             F.sum(F.when(past_payment, cents)).alias("customer_paid"),
-            F.sum(F.when((kind == "debt") & (age >= 0), cents)).alias("customer_due"),
-            F.bool_or((kind == "payment") & in_horizon("day")).alias("pays_in_horizon"),
+            F.sum(F.when((kind == _DEBT) & (age >= 0), cents)).alias("customer_due"),
+            F.bool_or((kind == _PAYMENT) & in_horizon("day")).alias("pays_in_horizon"),
         )
     )
 
@@ -110,11 +126,11 @@ def customer_features() -> dict[str, Column]:
     recovered = clamp(ratio("customer_paid", "customer_due"), 0.0, 1.0)
     return {
         **{f"log_{name}": log_count(name) for name in _COUNTS},
-        "paid_lately": recency("days_since_payment", 45),
-        "contacted_lately": recency("days_since_contact", 45),
-        "has_paid": F.col("days_since_payment").isNotNull().cast("double"),
-        "nothing_due_yet": (or_zero("customer_due") <= 0).cast("double"),
+        "paid_lately": recency(F.col("days_since_payment"), 45),
+        "contacted_lately": recency(F.col("days_since_contact"), 45),
+        "has_paid": F.col("days_since_payment").isNotNull(),
+        "nothing_due_yet": or_zero("customer_due") <= 0,
         "recovered": recovered,
         "root_recovered": F.sqrt(recovered),
-        "up_to_date": (recovered > 0.99).cast("double"),
+        "up_to_date": recovered > 0.99,
     }

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from dunlake.functions.money import clamp, or_zero, ratio, to_cents
 from dunlake.models import regression
-from dunlake.models.history import log_count, recency
+from dunlake.models.history import log_count, recency, with_named_debt
 from dunlake.operators.combine import lookup, stack
 from dunlake.periods import CUTOFF, TRAINING_CUTOFF
-from dunlake.reports.debts.ledger import consolidate_debts
 from dunlake.reports.payments.promises import PROMISE_DAYS, judge_promises
 from dunlake.sources.portfolio import Portfolio, open_portfolio
 from dunlake.sources.scratch import checkpoint
@@ -64,8 +63,8 @@ def _promise_features() -> dict[str, Column]:
     kept, closed = F.col("past_kept_promises"), F.col("past_closed_promises")
     return {
         "log_amount": F.log10(promised) - 4,
-        "names_no_debt": F.col("debt_id").isNull().cast("double"),
-        "own_debt": F.col("debtor_id").eqNullSafe(F.col("customer_id")).cast("double"),
+        "names_no_debt": F.col("debt_id").isNull(),
+        "own_debt": F.col("is_own_debt"),
         "share_of_debt": share_of_debt,
         "root_share_of_debt": F.sqrt(share_of_debt),
         "overdue_90": clamp(overdue / 90, 0.0, 1.0),
@@ -75,8 +74,8 @@ def _promise_features() -> dict[str, Column]:
         "payments_per_contact": F.log((F.col("past_payments") + 1) / (F.col("past_contacts") + 4)),
         "log_payments": log_count("past_payments"),
         "log_closed_promises": log_count(closed),
-        "paid_lately": recency("days_since_payment", 45),
-        "just_paid": recency("days_since_payment", 7),
+        "paid_lately": recency(F.col("days_since_payment"), 45),
+        "just_paid": recency(F.col("days_since_payment"), 7),
     }
 
 
@@ -87,19 +86,13 @@ def score_promises(tables: Portfolio, training_cutoff: date, cutoff: date) -> Da
     """
     judged = judge_promises(tables.promesas, tables.pagos, cutoff).filter(F.col("outcome") != "invalid")
     promises = checkpoint(judged.select(*PROMESAS.columns, (F.col("outcome") == "kept").alias("kept")))
-    debts = consolidate_debts(tables.deuda).select(
-        "debt_id", F.col("customer_id").alias("debtor_id"), "owed_cents", "fecha_vencimiento"
-    )
     records = track_records(promises, tables.pagos, tables.gestiones)
+    examples = checkpoint(lookup(with_named_debt(promises, tables.deuda), records, ["customer_id", "fecha_promesa"]))
 
-    features = _promise_features()
-    described = lookup(lookup(promises, debts, "debt_id"), records, ["customer_id", "fecha_promesa"])
-    examples = checkpoint(described.withColumns(features).select(*promises.columns, *features))
-
-    made_on, window = F.col("fecha_promesa"), timedelta(days=PROMISE_DAYS)
-    model = regression.fit(examples.filter(made_on <= training_cutoff - window), list(features), F.col("kept"))
+    features, made_on, window = _promise_features(), F.col("fecha_promesa"), timedelta(days=PROMISE_DAYS)
+    model = regression.fit(examples.filter(made_on <= training_cutoff - window), features, F.col("kept"))
     recent = examples.filter((made_on > training_cutoff) & (made_on <= cutoff - window))
-    return recent.select(*PROMESAS.columns, model.prediction().alias("score"), "kept")
+    return recent.select(*PROMESAS.columns, model.predict(features).alias("score"), "kept")
 
 
 def promise_kept_scores(

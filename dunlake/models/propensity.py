@@ -18,15 +18,13 @@ def score_propensity(tables: Portfolio, cutoff: date) -> DataFrame:
     """For every known customer, the `score` of paying in the quarter after `cutoff`, and whether they `paid`."""
     days, features = snapshot_days(cutoff), customer_features()
     history = customer_history(days, tables.deuda, tables.pagos, tables.gestiones, tables.promesas)
-    examples = checkpoint(
-        at_snapshots(tables.clientes.select("customer_id"), days)
-        .distinct()
-        .join(history, ["customer_id", "snapshot"], "left")
-        .withColumns({"paid": F.coalesce("pays_in_horizon", F.lit(False)), **features})
-        .select("customer_id", "snapshot", "paid", *features)
-    )
-    model = regression.fit(examples.filter(F.col("snapshot") < cutoff), list(features), F.col("paid"))
-    return examples.filter(F.col("snapshot") == cutoff).select("customer_id", model.prediction().alias("score"), "paid")
+    customers = at_snapshots(tables.clientes.select("customer_id"), days).distinct()
+    examples = checkpoint(customers.join(history, ["customer_id", "snapshot"], "left"))
+
+    paid = F.coalesce("pays_in_horizon", F.lit(False))
+    model = regression.fit(examples.filter(F.col("snapshot") < cutoff), features, paid)
+    current = examples.filter(F.col("snapshot") == cutoff)
+    return current.select("customer_id", model.predict(features).alias("score"), paid.alias("paid"))
 
 
 def payment_propensity_scores(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

@@ -45,7 +45,7 @@ def open_debts_at(days: Sequence[date], deuda: DataFrame, pagos: DataFrame) -> D
         )
     )
     return (
-        at_snapshots(consolidate_debts(deuda).drop("estado"), days)
+        at_snapshots(consolidate_debts(deuda).drop("product_id", "estado"), days)
         .join(payments, ["debt_id", "snapshot"], "left")
         .withColumn("balance_cents", outstanding("owed_cents", "paid_cents"))
         .filter(F.col("balance_cents") > 0)
@@ -55,7 +55,7 @@ def open_debts_at(days: Sequence[date], deuda: DataFrame, pagos: DataFrame) -> D
 
 def _debt_features() -> dict[str, Column]:
     overdue = age_of("fecha_vencimiento")
-    active = recency("days_since_instalment", 45)
+    active = recency(F.col("days_since_instalment"), 45)
     three_instalments = clamp(ratio(3 * ratio("paid_cents", "instalments"), "balance_cents"), 0.0, 1.0)
     share_paid = clamp(ratio("paid_cents", "owed_cents"), 0.0, 1.0)
     return {
@@ -63,14 +63,14 @@ def _debt_features() -> dict[str, Column]:
             f"age_span_{place}": clamp((overdue - low) / (high - low), 0.0, 1.0)
             for place, (low, high) in enumerate(zip(_AGE_KNOTS, _AGE_KNOTS[1:]))
         },
-        "undated": overdue.isNull().cast("double"),
+        "undated": overdue.isNull(),
         "log_balance": F.log10("balance_cents") - 5,
         "share_paid": share_paid,
         "remnant": (share_paid > 0.97).cast("double"),
-        "started": (F.col("days_since_instalment").isNotNull()).cast("double"),
+        "started": F.col("days_since_instalment").isNotNull(),
         "log_instalments": log_count("instalments"),
         "active": active,
-        "very_active": recency("days_since_instalment", 15),
+        "very_active": recency(F.col("days_since_instalment"), 15),
         "three_instalments": three_instalments,
         "active_pace": active * three_instalments,
     }
@@ -80,15 +80,13 @@ def predict_recovery(tables: Portfolio, cutoff: date) -> DataFrame:
     """For each debt open on `cutoff`, the predicted and actual share of its balance paid in the next quarter."""
     days, features = snapshot_days(cutoff), _debt_features() | customer_features()
     history = customer_history(days, tables.deuda, tables.pagos, tables.gestiones)
-    examples = checkpoint(
-        lookup(open_debts_at(days, tables.deuda, tables.pagos), history, ["customer_id", "snapshot"])
-        .withColumns({"saldo": from_cents("balance_cents"), **features})
-        .select("debt_id", "snapshot", "saldo", "actual_share", *features)
-    )
-    model = regression.fit(examples.filter(F.col("snapshot") < cutoff), list(features), F.col("actual_share"))
+    debts = open_debts_at(days, tables.deuda, tables.pagos)
+    examples = checkpoint(lookup(debts, history.drop("pays_in_horizon"), ["customer_id", "snapshot"]))
+
+    model = regression.fit(examples.filter(F.col("snapshot") < cutoff), features, F.col("actual_share"))
     return (
         examples.filter(F.col("snapshot") == cutoff)
-        .withColumn("predicted_share", model.prediction())
+        .withColumns({"saldo": from_cents("balance_cents"), "predicted_share": model.predict(features)})
         .withColumn("expected_amount", F.col("saldo") * F.col("predicted_share"))
         .select("debt_id", "saldo", "predicted_share", "expected_amount", "actual_share")
     )

@@ -6,76 +6,104 @@ numbers, so a model does not depend on how the data is partitioned.
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 Family = Literal["binomial", "poisson"]
 
+# Named numbers or flags. They must be finite and non-null, and should be roughly of unit scale.
+Features = Mapping[str, Column]
+
 # With fewer examples than this for each feature, only their mean is learned.
 MIN_EXAMPLES_PER_FEATURE = 3
 
+# Newton steps converge quadratically: after a step this small, the next would be about its square.
+_LAST_STEP = 0.02
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Predicts a probability or share (`binomial`) or a non-negative quantity (`poisson`) from named columns."""
+    """Predicts a probability or share (`binomial`) or a non-negative quantity (`poisson`)."""
 
     family: Family
     intercept: float
     weights: Mapping[str, float]
 
-    def prediction(self) -> Column:
-        terms = "".join(f" + {weight!r}D * {name}" for name, weight in self.weights.items())
-        score = F.expr(f"{self.intercept!r}D{terms}")
+    def predict(self, features: Features) -> Column:
+        terms = [weight * features[name].cast("double") for name, weight in self.weights.items()]
+        score = sum(terms, F.lit(self.intercept))
         return 1 / (1 + F.exp(-score)) if self.family == "binomial" else F.exp(score)
 
 
 def fit(
     examples: DataFrame,
-    features: Sequence[str],
+    features: Features,
     label: Column,
     family: Family = "binomial",
     weight: Column | None = None,
     ridge: float = 5.0,
 ) -> LinearModel:
-    """Fit a model to examples whose `features` are finite, non-null and roughly of unit scale.
+    """Fit a model of `label` to the examples.
 
     The ridge penalty weighs as much as `ridge` examples, so it steadies a small portfolio and vanishes in a
     large one. Too few examples, or labels that are all alike, give a model that predicts their smoothed mean.
     """
     rows = examples.select(
         label.cast("double").alias("label"),
-        (F.lit(1.0) if weight is None else weight.cast("double")).alias("weight"),
-        F.array(*features).cast("array<double>").alias("values"),
+        (F.lit(1.0) if weight is None else weight).alias("weight"),
+        array_to_vector(F.array(*[feature.cast("double") for feature in features.values()])).alias("values"),
     ).persist()
     try:
-        varies = ", ".join(f"min(values[{place}]) < max(values[{place}])" for place in range(len(features)))
-        seen = rows.agg(
-            F.count("*").alias("examples"),
+        model = _fit_vectors(rows, list(features), family, ridge)
+    finally:
+        rows.unpersist()
+    log.info("Fitted %s", model)
+    return model
+
+
+def _fit_vectors(rows: DataFrame, names: list[str], family: Family, ridge: float) -> LinearModel:
+    # Grouping by a constant gives no row at all for no examples, where a summary of nothing would fail.
+    seen = (
+        rows.groupBy(F.lit(True))
+        .agg(
+            Summarizer.metrics("count", "min", "max").summary(F.col("values")).alias("values"),
             F.sum("weight").alias("weight"),
             F.sum(F.col("label") * F.col("weight")).alias("outcomes"),
             (F.min("label") < F.max("label")).alias("label_varies"),
-            F.expr(f"array({varies})").alias("varies"),
-        ).first()
-        informative = [place for place, does_vary in enumerate(seen.varies) if does_vary]
-        if not (seen.label_varies and informative and seen.examples >= MIN_EXAMPLES_PER_FEATURE * len(informative)):
-            return _mean_model(family, seen.outcomes or 0.0, seen.weight or 0.0)
-
-        vector = array_to_vector(F.expr(f"array({', '.join(f'values[{place}]' for place in informative)})"))
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge / seen.weight, tol=1e-3)
-        fitted = regression.fit(rows.withColumn("features", vector))
-    finally:
-        rows.unpersist()
-    weights = {features[place]: float(weight) for place, weight in zip(informative, fitted.coefficients)}
+        )
+        .first()
+    )
+    if seen is None:
+        return _mean_model(family, 0.0, 0.0)
+    varying = np.flatnonzero(seen.values.min.toArray() < seen.values.max.toArray()).tolist()
+    if not (seen.label_varies and varying and seen.values["count"] >= MIN_EXAMPLES_PER_FEATURE * len(varying)):
+        return _mean_model(family, seen.outcomes, seen.weight)
+
+    regression = GeneralizedLinearRegression(
+        family=family, featuresCol="values", weightCol="weight", regParam=ridge / seen.weight, tol=_LAST_STEP
+    )
+    if len(varying) < len(names):
+        rows = VectorSlicer(inputCol="values", outputCol="varying", indices=varying).transform(rows)
+        regression.setFeaturesCol("varying")
+    fitted = regression.fit(rows)
+    weights = {names[place]: float(weight) for place, weight in zip(varying, fitted.coefficients)}
     return LinearModel(family, fitted.intercept, weights)
 
 
 def _mean_model(family: Family, outcomes: float, weight: float) -> LinearModel:
-    mean = (outcomes + 0.5) / (weight + 1)
-    return LinearModel(family, math.log(mean / (1 - mean) if family == "binomial" else mean), {})
+    if family == "poisson":
+        return LinearModel(family, math.log(outcomes / weight) if outcomes else -math.inf, {})
+    return LinearModel(family, math.log((outcomes + 0.5) / (weight - outcomes + 0.5)), {})

@@ -6,9 +6,12 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A narrow table that has been counted to have at most this many rows may be broadcast.
+BROADCAST_ROWS = 200_000
+
 
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, by column name, with nulls for the columns that a table lacks.
@@ -26,16 +29,20 @@ def side_by_side(key: str, *tables: DataFrame) -> DataFrame:
     return rows.groupBy(key).agg(*values)
 
 
-def lookup(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "left", where: Column | None = None
+) -> DataFrame:
     """Join rows that may have hot keys to a table with one or a few rows per key. Null matches null.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. After
     `groupBy(keys)`, a plain join reuses that partitioning, and the hot key stays in one task. A null-safe
     condition gives each side a shuffle of its own, so the split applies. Spark still broadcasts `other`
-    when it measures it to be small.
+    when it measures it to be small. `where` is a further condition for a match.
     """
     aliases = {key: f"_other_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    if where is not None:
+        matches.append(where)
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
@@ -43,7 +50,7 @@ def join_nearest_day(
     rows: DataFrame,
     events: DataFrame,
     *,
-    key: str,
+    keys: Sequence[str],
     day: str,
     event_day: str,
     direction: Literal["before", "after"],
@@ -51,11 +58,12 @@ def join_nearest_day(
 ) -> DataFrame:
     """As-of join: give each row its key's nearest event, on the row's day or up to `within_days` from it.
 
-    Rows without such an event get nulls. `events` must have one row per key and non-null `event_day`, so
-    the calendar bounds the window over a key. Each event works out the span of days to which it is the
-    nearest, and meets the rows in an equi-join on key and block of days, which spreads a hot key over time.
+    Rows without such an event get nulls, and a null key matches null. `events` must have one row per key and
+    non-null `event_day`, so the calendar bounds the window over a key. Each event works out the span of days
+    to which it is the nearest, and meets the rows in an equi-join on key and block of days, which spreads a
+    hot key over time.
     """
-    by_day = Window.partitionBy(key).orderBy(event_day)
+    by_day = Window.partitionBy(*keys).orderBy(event_day)
     own = F.unix_date(event_day)
     if direction == "before":
         first, last = own, F.least(own + within_days, F.lead(own).over(by_day) - 1)
@@ -64,15 +72,7 @@ def join_nearest_day(
 
     width = within_days + 1
     blocks = F.sequence(F.floor(F.col("_first") / width), F.floor(F.col("_last") / width))
-    spans = (
-        events.withColumns({"_first": first, "_last": last})
-        .withColumn("_block", F.explode(blocks))
-        .withColumnRenamed(key, "_key")
-    )
-    probe = F.unix_date(day)
-    matches = [
-        F.col(key) == F.col("_key"),
-        F.floor(probe / width) == F.col("_block"),
-        probe.between(F.col("_first"), F.col("_last")),
-    ]
-    return rows.join(spans, matches, "left").drop("_key", "_block", "_first", "_last")
+    spans = events.withColumns({"_first": first, "_last": last}).withColumn("_block", F.explode(blocks))
+    probes = rows.withColumn("_block", F.floor(F.unix_date(day) / width))
+    in_span = F.unix_date(day).between(F.col("_first"), F.col("_last"))
+    return lookup(probes, spans, [*keys, "_block"], where=in_span).drop("_block", "_first", "_last")

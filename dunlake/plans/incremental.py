@@ -1,8 +1,8 @@
 """Keeping the customer Gold table current by merging deliveries into it, instead of rebuilding it.
 
-Beside Gold, the store keeps each customer's rollup (also for customers who have not arrived yet) and the
-debt ids, payment ids and channels seen so far, so that one that comes again is not counted again. Earlier
-facts are never read or summed a second time.
+Beside Gold, the store keeps each customer's rollup (also for customers who have not arrived yet) and what
+each delivery added to it. Of these increments only the keys are read again, so that a debt id, payment id or
+channel that returns is not counted twice. Earlier facts are never summed a second time.
 """
 
 from __future__ import annotations
@@ -23,10 +23,13 @@ log = logging.getLogger(__name__)
 
 _GOLD = StoredTable("kpi_cliente")
 _ROLLUPS = StoredTable("rollups", keys=("customer_id",))
-_SEEN = StoredTable("seen")
+_INCREMENTS = StoredTable("increments")
+
+_FIGURES = DEBT_FIGURES + PAYMENT_FIGURES + CONTACT_FIGURES
 
 # Each distinct count, and the column whose values it counts.
 _DISTINCT_COUNTS = {"num_deudas": "debt_id", "num_pagos": "payment_id", "num_canales": "canal"}
+_ITEM = ("customer_id", *_DISTINCT_COUNTS.values())
 
 
 class Delivery(NamedTuple):
@@ -49,8 +52,8 @@ def merge_delivery(spark: SparkSession, store_root: str, delivery: Delivery) ->
         log.info("Delivery %s has been merged already", delivery.name)
         return False
 
-    first_seen = store.upsert(_SEEN, _first_seen(store, delivery))
-    rollups = store.upsert(_ROLLUPS, _updated_rollups(store, delivery, first_seen))
+    increments = store.upsert(_INCREMENTS, _increments(store, delivery))
+    rollups = store.upsert(_ROLLUPS, _updated_rollups(store, delivery, increments))
     store.replace(_GOLD, _updated_gold(store, delivery, rollups))
     store.commit(delivery.name)
     return True
@@ -69,43 +72,46 @@ def merged_kpis(spark: SparkSession, store_root: str) -> DataFrame:
     return VersionedStore(spark, store_root).read(_GOLD)
 
 
-def _first_seen(store: VersionedStore, delivery: Delivery) -> DataFrame:
-    """The delivery's debt ids, payment ids and channels that are new for their customer."""
-    delivered = stack(
-        delivery.deuda.select("customer_id", "debt_id"),
-        delivery.pagos.select("customer_id", "payment_id"),
-        delivery.gestiones.select("customer_id", "canal"),
-    ).distinct()
-    return delivered if store.is_empty else lookup(delivered, store.read(_SEEN), delivered.columns, "anti")
-
+def _increments(store: VersionedStore, delivery: Delivery) -> DataFrame:
+    """What the delivery adds for each customer's debt id, payment id or channel, from one scan of its facts.
 
-def _updated_rollups(store: VersionedStore, delivery: Delivery, first_seen: DataFrame) -> DataFrame:
-    """The new rollup of every customer whom the delivery touches: the stored one plus the increments."""
-    counted = [F.when(F.col(value).isNotNull(), 1).alias(count) for count, value in _DISTINCT_COUNTS.items()]
+    An id or channel raises its distinct count only if the customer has not had it before.
+    """
     contact = F.lit(1).alias("num_gestiones"), F.col("fecha_gestion").alias("ultima_gestion")
-    increments = stack(
-        delivery.clientes.select("customer_id"),
-        _money_increments(delivery.deuda, DEUDA, DEBT_FIGURES),
-        _money_increments(delivery.pagos, PAGOS, PAYMENT_FIGURES),
-        delivery.gestiones.select("customer_id", *contact),
-        first_seen.select("customer_id", *counted),
-    ).withColumn("touched", F.lit(True))
-
-    rows = increments if store.is_empty else stack(increments, store.read(_ROLLUPS))
-    figures = [_merged(name).alias(name) for name in DEBT_FIGURES + PAYMENT_FIGURES + CONTACT_FIGURES]
-    merged = rows.groupBy("customer_id").agg(*figures, F.bool_or("touched").alias("touched"))
-    return merged.filter("touched").drop("touched")
-
-
-def _money_increments(rows: DataFrame, table: TableSpec, figures: tuple[str, ...]) -> DataFrame:
+    facts = stack(
+        _money_rows(delivery.deuda, DEUDA, DEBT_FIGURES),
+        _money_rows(delivery.pagos, PAGOS, PAYMENT_FIGURES),
+        delivery.gestiones.select("customer_id", "canal", *contact),
+    )
+    items = facts.groupBy(*_ITEM).agg(*[_merged(name) for name in _FIGURES if name not in _DISTINCT_COUNTS])
+
+    is_new = F.lit(True)
+    if not store.is_empty:
+        seen = store.read(_INCREMENTS).filter("is_new").select(*_ITEM, F.lit(True).alias("seen"))
+        items, is_new = lookup(items, seen, _ITEM), F.col("seen").isNull()
+    counts = {name: F.when(F.col(value).isNotNull(), is_new.cast("int")) for name, value in _DISTINCT_COUNTS.items()}
+    return items.withColumns({"is_new": is_new, **counts}).drop("seen")
+
+
+def _money_rows(rows: DataFrame, table: TableSpec, figures: tuple[str, ...]) -> DataFrame:
     amount, _, earliest, latest = figures
-    return rows.select("customer_id", table.amount, table.date, table.date).toDF("customer_id", amount, earliest, latest)
+    day = F.col(table.date)
+    return rows.select("customer_id", table.id, F.col(table.amount).alias(amount), day.alias(earliest), day.alias(latest))
 
 
 def _merged(figure: str) -> Column:
-    if figure.startswith(("total_", "num_")):
-        return F.sum(figure)
-    return F.min(figure) if figure.startswith("min_") else F.max(figure)
+    """How the parts of a figure combine: totals and counts add up, and dates give their extreme."""
+    combine = F.sum if figure.startswith(("total_", "num_")) else F.min if figure.startswith("min_") else F.max
+    return combine(figure).alias(figure)
+
+
+def _updated_rollups(store: VersionedStore, delivery: Delivery, increments: DataFrame) -> DataFrame:
+    """The new rollup of every customer whom the delivery touches: the stored one plus the increments."""
+    rows = stack(increments, delivery.clientes.select("customer_id")).withColumn("touched", F.lit(True))
+    if not store.is_empty:
+        rows = stack(rows, store.read(_ROLLUPS))
+    merged = rows.groupBy("customer_id").agg(*map(_merged, _FIGURES), F.bool_or("touched").alias("touched"))
+    return merged.filter("touched").drop("touched")
 
 
 def _updated_gold(store: VersionedStore, delivery: Delivery, rollups: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The rhythm of contacts with each customer: too many, in episodes, and what follows what.
+"""The rhythm of contacts with each customer: episodes of effort, and what follows what.
 
 Undated contacts are ignored. Where a window runs over one customer, contacts are first aggregated by day,
 so the calendar bounds it even for a bulk account.
@@ -17,26 +17,6 @@ def _dated(gestiones: DataFrame) -> DataFrame:
     return gestiones.filter(F.col("fecha_gestion").isNotNull())
 
 
-def frequency_breaches(gestiones: DataFrame, limit: int) -> DataFrame:
-    """The days on which a customer's attempts of that day and the six before exceed `limit`.
-
-    An attempt is a distinct `gestion_id` on a day, so a row that was delivered twice raises no alarm.
-    """
-    week = Window.partitionBy("customer_id").orderBy(F.unix_date("fecha")).rangeBetween(-6, 0)
-    return (
-        _dated(gestiones)
-        .groupBy("customer_id", F.col("fecha_gestion").alias("fecha"))
-        .agg(F.count_distinct("gestion_id").alias("attempts_that_day"))
-        .withColumn("attempts_7_days", F.sum("attempts_that_day").over(week))
-        .filter(F.col("attempts_7_days") > limit)
-    )
-
-
-def contact_frequency_breaches(spark: SparkSession, source: str, limit: int = 7) -> DataFrame:
-    """Compliance check: the days on which a customer had been contacted too often within seven days."""
-    return frequency_breaches(open_portfolio(spark, source).gestiones, limit)
-
-
 def group_into_episodes(gestiones: DataFrame, max_gap_days: int) -> DataFrame:
     """One row for each run of a customer's contacts that lie at most `max_gap_days` apart."""
     day = F.col("fecha_gestion")

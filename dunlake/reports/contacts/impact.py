@@ -23,7 +23,7 @@ def attribute_payments(pagos: DataFrame, gestiones: DataFrame, lookback_days: in
     return join_nearest_day(
         pagos,
         last_of_day,
-        key="customer_id",
+        keys=["customer_id"],
         day="fecha_pago",
         event_day="fecha_gestion",
         direction="before",
@@ -51,7 +51,7 @@ def with_payment_delay(gestiones: DataFrame, pagos: DataFrame, within_days: int)
     followed = join_nearest_day(
         gestiones.filter(F.col("fecha_gestion").isNotNull()),
         paid.select("customer_id", "fecha_pago").distinct(),
-        key="customer_id",
+        keys=["customer_id"],
         day="fecha_gestion",
         event_day="fecha_pago",
         direction="after",

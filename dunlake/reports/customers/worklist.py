@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.functions.money import from_cents
+from dunlake.operators.combine import BROADCAST_ROWS
 from dunlake.operators.ordering import number_rows
 from dunlake.periods import CUTOFF
 from dunlake.reports.customers.totals import customer_totals
@@ -36,6 +37,9 @@ def deal_to_agents(debtors: DataFrame, gestores: DataFrame) -> DataFrame:
     """Rank the debtors by balance, and let the active agents take them in turn, by ascending id."""
     ranked, _ = number_rows(debtors, [F.desc("balance_cents"), "customer_id"], "priority")
     agents, num_agents = number_rows(gestores.filter("activo").select("gestor_id").distinct(), ["gestor_id"], "turn")
+    # Few agents would make few, hot join keys; many spread the debtors evenly.
+    if num_agents <= BROADCAST_ROWS:
+        agents = F.broadcast(agents)
     return (
         ranked.withColumn("turn", (F.col("priority") - 1) % max(num_agents, 1) + 1)
         .join(agents, "turn", "left")

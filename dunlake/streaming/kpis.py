@@ -14,7 +14,7 @@ from dunlake.kpis.category import with_categories
 from dunlake.operators.combine import lookup
 from dunlake.reports.customers.totals import money_movements
 from dunlake.sources.versioned import StoredTable, VersionedStore
-from dunlake.streaming.novelty import IS_NEW, track_keys
+from dunlake.streaming.hot_keys import IS_NEW, join_static, track_keys
 from dunlake.streaming.sinks import CATCH_UP, Schedule, update_store
 
 CUSTOMER_BALANCES = StoredTable("customer_balances", keys=("customer_id",))
@@ -51,7 +51,7 @@ def start_category_debt(
 ) -> StreamingQuery:
     """Keep the category KPI current as debts stream in against a catalogue that stands still."""
     return _start_sum_and_distinct(
-        with_categories(deuda, productos),
+        with_categories(deuda, productos, join_static),
         CATEGORY_DEBT,
         summed=("total_deuda_categoria", F.col("monto_deuda") * F.col("listings")),
         distinct=("num_deudas_categoria", F.col("debt_id")),

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.functions.money import to_cents
 from dunlake.reports.payments.promises import PROMISE_DAYS
+from dunlake.streaming.hot_keys import fold_copies, unfold_copies
 from dunlake.streaming.sinks import CATCH_UP, Schedule, append_to_table
 
 
@@ -21,14 +22,17 @@ def match_payments_to_promises(promesas: DataFrame, pagos: DataFrame, window_day
     def block(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (window_days + 1))
 
-    opens = F.col("fecha_promesa")
-    closes = F.date_add(opens, window_days)
-    promises = promesas.withColumn("block", F.explode(F.sequence(block(opens), block(closes))))
-    payments = pagos.filter(to_cents("monto_pago") > 0).withColumn("block", block(F.col("fecha_pago")))
+    opens, paid_on = F.col("fecha_promesa"), F.col("fecha_pago")
+    closes, names_debt = F.date_add(opens, window_days), F.col("debt_id").isNotNull()
+    promises = fold_copies(promesas.filter(names_debt), "promise_copies")
+    payments = fold_copies(pagos.filter(names_debt & (to_cents("monto_pago") > 0)), "payment_copies")
     return (
-        promises.join(payments, ["customer_id", "debt_id", "block"])
-        .filter(F.col("fecha_pago").between(opens, closes))
-        .select("promesa_id", "payment_id", "customer_id", opens, "fecha_pago", "monto_prometido", "monto_pago")
+        promises.withColumn("block", F.explode(F.sequence(block(opens), block(closes))))
+        .join(payments.withColumn("block", block(paid_on)), ["customer_id", "debt_id", "block"])
+        .filter(paid_on.between(opens, closes))
+        .transform(unfold_copies, "promise_copies")
+        .transform(unfold_copies, "payment_copies")
+        .select("promesa_id", "payment_id", "customer_id", opens, paid_on, "monto_prometido", "monto_pago")
     )
 
 

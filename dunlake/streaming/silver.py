@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.operators.cleaning import clean
 from dunlake.sources.versioned import StoredTable, VersionedStore
-from dunlake.streaming.novelty import IS_NEW, track_keys
+from dunlake.streaming.hot_keys import IS_NEW, track_keys
 from dunlake.streaming.sinks import CATCH_UP, Schedule, append_to_table, update_store
 from dunlake.tables import TableSpec
 

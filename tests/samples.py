@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import date, timedelta
 
-from dunlake.tables import GENERIC_TABLES, PAGOS, TYPED_TABLES
+from dunlake.tables import GENERIC_TABLES, GESTIONES, PAGOS, TYPED_TABLES
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -151,6 +151,7 @@ def _awkward_archive(rng: random.Random) -> dict[str, list[tuple]]:
     files |= {f"raw/{name}.csv": ["Id, Nombre Completo ", "1,a", "1,a", "2,NA"] for name in GENERIC_TABLES}
     files |= {
         "raw/pagos.csv": [",".join(PAGOS.columns).title(), "1,2,3,5.0, 2025-01 ", "01,2,3,5.00, 2025-01 ", "#N/A,,4", ",NA,4,"],
+        "raw/gestiones_cobranza.csv": [",".join(GESTIONES.columns), '+1,None,"se niega, ""hoy""",sms,ayer', "2, 3 "],
         "raw/tipos [2025].csv": [
             'n,"big, n",x.y,flag,mixed,none,día,short',
             ' 007 ,9223372036854775808,1e3,TRUE,1,NA,2025-01-31',

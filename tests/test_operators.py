@@ -98,7 +98,7 @@ def test_nearest_day(spark, direction, sign, within_days):
     joined = join_nearest_day(
         from_records(spark, probes, "key long, day date"),
         from_records(spark, events, "key long, event_day date"),
-        key="key",
+        keys=["key"],
         day="day",
         event_day="event_day",
         direction=direction,

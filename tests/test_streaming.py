@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from dunlake.crosscheck import statement, with_shared_views
 from dunlake.sources.parquet import read_table
+from dunlake.sources.portfolio import open_portfolio
 from dunlake.sources.versioned import VersionedStore
 from dunlake.streaming import jobs, kpis
+from dunlake.streaming.hot_keys import fold_copies, join_static, unfold_copies
 from dunlake.streaming.landing import Landing
 from dunlake.streaming.silver import read_deduplicated, start_deduplication
-from dunlake.streaming.sinks import Schedule
+from dunlake.streaming.sinks import CATCH_UP, Schedule, append_to_table
 from dunlake.tables import PAGOS, TYPED_TABLES
 from tests.samples import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, duckdb_over, settings, write_files, write_parquet
@@ -136,3 +138,21 @@ def test_category_debt_survives_a_crash_in_the_middle_of_a_batch(spark, awkward,
 
     result = kpis.read_kpi(spark, target, kpis.CATEGORY_DEBT)
     assert_matches_sql(result, duckdb_over(awkward), statement("kpis/kpi_deuda_categoria"))
+
+
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_join(spark, awkward, landing, target, spread_out):
+    tables = open_portfolio(spark, awkward)
+
+    def start():
+        joined = join_static(Landing(spark, landing, "parquet").deuda, tables.productos, "product_id", broadcast_rows=1)
+        return append_to_table(joined, target, CATCH_UP)
+
+    replay(landing, start)
+    assert_rows(read_table(spark, target), tables.deuda.join(tables.productos, "product_id", "left"))
+
+
+def test_folded_copies_unfold_to_the_same_rows(spark, awkward):
+    pagos = open_portfolio(spark, awkward).pagos
+    folded = fold_copies(pagos, "copies")
+    assert folded.count() < pagos.count()
+    assert_rows(unfold_copies(folded, "copies"), pagos)
