@@ -112,6 +112,7 @@ SECTIONS = {
         streams.stream_category_debt,
         streams.stream_contact_activity,
         streams.stream_promise_matches,
+        streams.streamed_table,
     ),
 }
 

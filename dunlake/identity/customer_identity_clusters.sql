@@ -6,12 +6,15 @@ WITH RECURSIVE holders AS (
     )
     WHERE length(digits) >= 8 AND digits <> repeat(digits[1], length(digits))
 ),
-links AS (SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM holders a JOIN holders b USING (kind, digits)),
+links AS (
+    SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM holders a JOIN holders b USING (kind, digits)
+),
 reach(customer_id, reached) AS (
     SELECT DISTINCT customer_id, customer_id FROM silver_clientes
     UNION
     SELECT customer_id, other FROM reach JOIN links ON one = reached
 )
 SELECT customer_id, cluster_id, count(*) OVER cluster AS cluster_size, (sum(owed) OVER cluster)::DOUBLE AS cluster_deuda
-FROM (SELECT customer_id, min(reached) AS cluster_id FROM reach GROUP BY customer_id) JOIN customer_totals USING (customer_id)
+FROM (SELECT customer_id, min(reached) AS cluster_id FROM reach GROUP BY customer_id)
+JOIN customer_totals USING (customer_id)
 WINDOW cluster AS (PARTITION BY cluster_id)

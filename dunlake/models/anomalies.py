@@ -13,6 +13,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlake.functions.expressions import double_array
 from dunlake.functions.money import clamp, ratio, to_cents
 from dunlake.models.history import with_named_debt
 from dunlake.operators.combine import lookup
@@ -72,8 +73,8 @@ def _rarity(signal: str, histogram: Counter) -> Column:
     def one_in(own: int) -> float:
         return histogram.total() / sum(size for size in histogram.values() if size <= own) if own else 1.0
 
-    table = ", ".join(f"{one_in(histogram[bin_no])!r}D" for bin_no in _BINS)
-    return F.coalesce(F.get(F.expr(f"array({table})"), F.col(signal) - _BINS[0]), F.lit(1.0))
+    table = double_array(one_in(histogram[bin_no]) for bin_no in _BINS)
+    return F.coalesce(F.get(table, F.col(signal) - _BINS[0]), F.lit(1.0))
 
 
 def score_payments(pagos: DataFrame, deuda: DataFrame, review_one_in: int = REVIEW_ONE_IN) -> DataFrame:

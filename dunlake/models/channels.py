@@ -97,9 +97,10 @@ def _channel_features() -> dict[str, Column]:
     for success in ("followed", "promised"):
         usual = (F.col(f"channel_{success}") + 1) / (F.col("channel_contacts") + 2)
         own = (F.col(success) + _PRIOR_CONTACTS * usual) / (F.col("contacts") + _PRIOR_CONTACTS)
+        overall = (F.col(f"customer_{success}") + 1) / (F.col("customer_contacts") + 5)
         features[f"{success}_by_channel"] = F.log(usual)
         features[f"{success}_lift"] = F.log(own / usual)
-        features[f"{success}_by_customer"] = F.log((F.col(f"customer_{success}") + 1) / (F.col("customer_contacts") + 5))
+        features[f"{success}_by_customer"] = F.log(overall)
     return features
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dunlake.functions.expressions import computed_once
 from dunlake.operators.combine import lookup, stack
 from dunlake.sources.scratch import scratch_table
 
@@ -48,10 +49,8 @@ def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUC
     candidates = _pairs_in_buckets(_final_buckets(texts, threshold, crowded), crowded)
     for side in "ab":
         candidates = candidates.join(texts.select("text_id", "text").toDF(f"id_{side}", f"text_{side}"), f"id_{side}")
-
-    # Behind a generator, the costly similarity is not computed a second time for the filter.
-    similarity = F.explode(F.array(trigram_similarity(F.col("text_a"), F.col("text_b"))))
-    return candidates.select("text_a", "text_b", similarity.alias("similarity")).filter(F.col("similarity") >= threshold)
+    similarity = computed_once(trigram_similarity(F.col("text_a"), F.col("text_b"))).alias("similarity")
+    return candidates.select("text_a", "text_b", similarity).filter(F.col("similarity") >= threshold)
 
 
 def _final_buckets(texts: DataFrame, threshold: float, crowded: int) -> DataFrame:

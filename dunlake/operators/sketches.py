@@ -1,18 +1,27 @@
-"""Estimates from mergeable sketches: one pass, and a shuffle whose size does not grow with the rows."""
+"""Estimates from mergeable sketches: one pass, in which each map task sends a sketch instead of its rows."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dunlake.functions.expressions import double_array
+
+_SHARDS = 128
+
 # The rank error of a quantile is at most 1 / _ACCURACY + 0.5 / _GRID_POINTS of the group.
 _ACCURACY = 10_000
 _GRID_POINTS = 1_000
 
 
+def shard() -> Column:
+    """A grouping key that deals out the map tasks, so that no single task has to merge all their sketches."""
+    return (F.spark_partition_id() % _SHARDS).alias("_shard")
+
+
 def weighted_quantiles(rows: DataFrame, key: str, value: str, copies: str, probabilities: Sequence[float]) -> DataFrame:
     """Approximate quantiles of `value` for each key, where a row stands for a whole number of `copies`.
 
@@ -21,10 +30,10 @@ def weighted_quantiles(rows: DataFrame, key: str, value: str, copies: str, proba
     Spark's sketch takes no weights, and repeating rows could multiply the data. So rows of equal weight
     are sketched together, each sketch is read at evenly spaced ranks, and these points are merged by weight.
     """
-    grid = F.expr(f"array({', '.join(f'{(point + 0.5) / _GRID_POINTS}D' for point in range(_GRID_POINTS))})")
+    ranks = double_array((point + 0.5) / _GRID_POINTS for point in range(_GRID_POINTS))
     points = (
-        rows.groupBy(key, copies)
-        .agg((F.count(value) * F.col(copies)).alias("mass"), F.percentile_approx(value, grid, _ACCURACY).alias("grid"))
+        rows.groupBy(key, copies, shard())
+        .agg((F.count(value) * F.col(copies)).alias("mass"), F.percentile_approx(value, ranks, _ACCURACY).alias("grid"))
         .select(key, "mass", F.explode("grid").alias(value))
     )
     of_key = Window.partitionBy(key)
@@ -35,7 +44,7 @@ def weighted_quantiles(rows: DataFrame, key: str, value: str, copies: str, proba
         F.sum("mass").over(of_key).alias("all_mass"),
     )
     return (
-        ranked.withColumn("prob", F.explode(F.lit(list(probabilities))))
+        ranked.withColumn("prob", F.explode(double_array(probabilities)))
         .filter(F.col("mass_so_far") >= F.col("prob") * F.col("all_mass"))
         .groupBy(key, "prob")
         .agg(F.expr(f"max(all_mass) div {_GRID_POINTS}").alias("num_values"), F.min(value).alias(value))
@@ -49,11 +58,16 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     than a quarter of `share` times the total, whatever the row order: a Misra-Gries sketch with m
     counters errs by at most 3.5 / m of the rows.
     """
-    counters, candidates = math.ceil(16 / share), math.ceil(2 / share)
-    sketch = F.call_function("approx_top_k", F.col(column), F.lit(candidates), F.lit(counters))
+    counters, candidates = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), candidates)
     return (
         rows.filter(F.col(column).isNotNull())
-        .agg(sketch.alias("top"), F.count("*").alias("total"))
-        .select(F.inline("top").alias(column, "estimate"), "total")
+        .groupBy(shard())
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        .groupBy(F.lit(column))
+        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
+        .select(F.inline(top).alias(column, "estimate"), "total")
         .filter(F.col("estimate") >= F.col("total") * (0.75 * share))
     )

@@ -95,8 +95,8 @@ def _increments(store: VersionedStore, delivery: Delivery) -> DataFrame:
 
 def _money_rows(rows: DataFrame, table: TableSpec, figures: tuple[str, ...]) -> DataFrame:
     amount, _, earliest, latest = figures
-    day = F.col(table.date)
-    return rows.select("customer_id", table.id, F.col(table.amount).alias(amount), day.alias(earliest), day.alias(latest))
+    sources = {amount: table.amount, earliest: table.date, latest: table.date}
+    return rows.select("customer_id", table.id, *[F.col(source).alias(name) for name, source in sources.items()])
 
 
 def _merged(figure: str) -> Column:

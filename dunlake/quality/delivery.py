@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from dunlake.functions.cells import inferred_type, is_blank, null_if_missing, read_declared, split_cells, unquote
+from dunlake.functions.expressions import computed_once
 from dunlake.functions.money import or_zero
 from dunlake.functions.names import lower_names, snake_names
 from dunlake.functions.text import names_where
@@ -38,7 +39,7 @@ def compare_headers(files: DataFrame) -> DataFrame:
     """Each CSV header cell in both tidy forms and, for a typed extract, the column it is bound to."""
     bindings = [(bronze_file(t), index, name) for t in TYPED_TABLES for index, name in enumerate(t.columns, start=1)]
     declared = from_records(files.sparkSession, bindings, "ruta string, column_index int, declared_name string")
-    name, is_typed = F.col("raw_name"), F.col("ruta").isin([bronze_file(table) for table in TYPED_TABLES])
+    name, is_typed = F.col("raw_name"), _is_typed_extract()
     return (
         header_cells(files.filter(F.col("ruta").endswith(".csv")))
         .withColumns({"lower_name": lower_names(name), "snake_name": snake_names(name)})
@@ -83,46 +84,37 @@ def infer_csv_schemas(spark: SparkSession, archive: str) -> DataFrame:
 
 def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of the typed extracts that reading would pad, cut or partly null, with what is wrong."""
-    path, is_typed = F.col("ruta"), F.col("ruta").isin([bronze_file(table) for table in TYPED_TABLES])
-    records = lines.filter(is_typed & ~is_blank(F.col("linea")))
-    delivered = F.broadcast(files.filter(is_typed).select("ruta").distinct())
+    # There are only as many of these paths as typed tables.
+    delivered = F.broadcast(files.filter(_is_typed_extract()).select("ruta").distinct())
+    records = lines.filter(_is_typed_extract() & ~is_blank(F.col("linea"))).join(delivered, "ruta", "semi")
 
-    cells = F.col("cells")
     widest = max(len(table.columns) for table in TYPED_TABLES)
-    values = {f"cell_{index}": F.nullif(unquote(F.get(cells, index)), F.lit("")) for index in range(widest)}
-    verdict = F.coalesce(*[F.when(path == bronze_file(table), _verdict(table)) for table in TYPED_TABLES])
-
-    # Unpacking the verdict with a generator keeps the last filter from being pushed down, where it would
-    # split each line again for every cell it looks at.
-    num_cells, width = F.col("num_cells"), F.col("width")
+    cells = {f"cell_{index}": unquote(F.get("cells", index)) for index in range(widest)}
+    verdict = F.coalesce(*[F.when(F.col("ruta") == bronze_file(table), _verdict(table)) for table in TYPED_TABLES])
     return (
-        records.join(delivered, "ruta", "semi")
-        .withColumn("cells", split_cells(F.col("linea")))
-        .withColumns({"num_cells": F.array_size(cells), **values})
-        .select("linea_id", "ruta", "linea", "num_cells", F.inline(F.array(verdict)))
-        .filter((num_cells != width) | (F.col("bad_columns") != ""))
-        .select(
-            "linea_id",
-            "ruta",
-            "linea",
-            "num_cells",
-            F.when(num_cells < width, "short").when(num_cells > width, "long").otherwise("ok").alias("shape"),
-            "bad_columns",
-            "reaches_silver",
-        )
+        records.withColumn("cells", split_cells(F.col("linea")))
+        .withColumns({"num_cells": F.array_size("cells"), **cells})
+        .withColumn("verdict", computed_once(verdict))
+        .select("linea_id", "ruta", "linea", "num_cells", "verdict.*")
+        .filter((F.col("shape") != "ok") | (F.col("bad_columns") != ""))
     )
 
 
+def _is_typed_extract() -> Column:
+    return F.col("ruta").isin([bronze_file(table) for table in TYPED_TABLES])
+
+
 def _verdict(table: TableSpec) -> Column:
-    """What the typed reader makes of a line of this table, given as the columns `cell_0`, `cell_1`, ..."""
+    """What the typed reader makes of a line of this table, given `num_cells`, `cell_0`, `cell_1`, ..."""
     cells = {name: F.col(f"cell_{index}") for index, name in enumerate(table.columns)}
     unread = {
         field.name: read_declared(cells[field.name], field.dataType).isNull()
         for field in table.schema
         if isinstance(field.dataType, NumericType)
     }
+    surplus = F.col("num_cells") - len(cells)
     return F.struct(
-        F.lit(len(cells)).alias("width"),
-        names_where({name: cells[name].isNotNull() & is_null for name, is_null in unread.items()}).alias("bad_columns"),
+        F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("ok").alias("shape"),
+        names_where({name: (cells[name] != "") & is_null for name, is_null in unread.items()}).alias("bad_columns"),
         (names_where({key: unread[key] for key in table.required}) == "").alias("reaches_silver"),
     )

@@ -125,8 +125,8 @@ def referential_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count rows that name an unknown customer, debt or product, or another customer's debt."""
     tables = open_portfolio(spark, source)
     silver = {table.name: tables.silver(table) for table in TYPED_TABLES}
-    checks = [
-        check_foreign_key(silver[parent.name], parent.name, {c.name: silver[c.name] for c in children}, parent.id, owner)
-        for parent, children, owner in _FOREIGN_KEYS
-    ]
+    checks = []
+    for parent, children, owner in _FOREIGN_KEYS:
+        referring = {child.name: silver[child.name] for child in children}
+        checks.append(check_foreign_key(silver[parent.name], parent.name, referring, parent.id, owner))
     return stack(*checks)

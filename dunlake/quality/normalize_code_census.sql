@@ -5,4 +5,6 @@ WITH spellings(column_name, raw_text) AS (
     UNION ALL SELECT 'categoria', categoria FROM productos
 )
 SELECT *, (sum(num_rows) OVER (PARTITION BY column_name, code))::BIGINT AS code_rows
-FROM (SELECT column_name, raw_text, upper(trim(raw_text, ' ')) AS code, count(*) AS num_rows FROM spellings GROUP BY ALL)
+FROM (
+    SELECT column_name, raw_text, upper(trim(raw_text, ' ')) AS code, count(*) AS num_rows FROM spellings GROUP BY ALL
+)

@@ -1,10 +1,12 @@
 WITH names(table_name, column_name) AS (
     SELECT 'clientes', unnest(['customer_id', 'dni', 'nombre', 'telefono', 'direccion', 'fecha_registro'])
-    UNION ALL SELECT 'deuda', unnest(['debt_id', 'customer_id', 'product_id', 'monto_deuda', 'fecha_vencimiento', 'estado'])
+    UNION ALL SELECT 'deuda',
+        unnest(['debt_id', 'customer_id', 'product_id', 'monto_deuda', 'fecha_vencimiento', 'estado'])
     UNION ALL SELECT 'pagos', unnest(['payment_id', 'debt_id', 'customer_id', 'monto_pago', 'fecha_pago'])
     UNION ALL SELECT 'gestiones_cobranza', unnest(['gestion_id', 'customer_id', 'resultado', 'canal', 'fecha_gestion'])
     UNION ALL SELECT 'productos', unnest(['product_id', 'producto', 'categoria'])
-    UNION ALL SELECT 'promesas_pago', unnest(['promesa_id', 'customer_id', 'debt_id', 'monto_prometido', 'fecha_promesa'])
+    UNION ALL SELECT 'promesas_pago',
+        unnest(['promesa_id', 'customer_id', 'debt_id', 'monto_prometido', 'fecha_promesa'])
 ),
 cells(table_name, column_name, cell) AS (
     SELECT 'clientes', * FROM (SELECT COLUMNS(*)::VARCHAR FROM silver_clientes)
@@ -26,7 +28,8 @@ cells(table_name, column_name, cell) AS (
     UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))
 ),
 counted AS (
-    SELECT table_name, column_name, CASE WHEN column_name LIKE 'monto%' AND cell = '-0.0' THEN '0.0' ELSE cell END AS value,
+    SELECT table_name, column_name,
+           CASE WHEN column_name LIKE 'monto%' AND cell = '-0.0' THEN '0.0' ELSE cell END AS value,
            count(*) AS copies
     FROM cells GROUP BY ALL
 )

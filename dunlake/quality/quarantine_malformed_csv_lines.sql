@@ -12,7 +12,8 @@ bound AS (
 ),
 judged AS (
     SELECT *, coalesce(cells[place], '') AS cell,
-           CASE WHEN suffix(name, '_id') THEN regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL
+           CASE WHEN suffix(name, '_id')
+                    THEN regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL
                 WHEN prefix(name, 'monto_')
                     THEN regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN|Inf|-Inf')
                 ELSE true END AS readable

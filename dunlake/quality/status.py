@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlake.functions.expressions import computed_once
 from dunlake.functions.money import from_cents
 from dunlake.functions.text import fold_text
 from dunlake.periods import CUTOFF
@@ -25,7 +26,8 @@ def contradicted_statuses(deuda: DataFrame, pagos: DataFrame, cutoff: date) -> D
     All payments that name a debt count, dated or not. Statuses are compared without accents and tabs.
     """
     ledger = with_balance(consolidate_debts(deuda), pagos).filter(F.col("owed_cents") > 0)
-    claim, is_open = fold_text(F.col("estado")), F.col("balance_cents") > 0
+    ledger = ledger.withColumn("claim", computed_once(fold_text(F.col("estado"))))
+    claim, is_open = F.col("claim"), F.col("balance_cents") > 0
     finding = (
         F.when(is_open & claim.isin(*PAID_OFF), "paid_off_with_balance")
         .when(~is_open & claim.isin(*NOT_YET_DUE, *IN_ARREARS), "open_without_balance")

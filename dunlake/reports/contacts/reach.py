@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.operators.sketches import frequent_values
+from dunlake.operators.sketches import frequent_values, shard
 from dunlake.operators.subtotals import with_subtotals
 from dunlake.sources.portfolio import open_portfolio
 
@@ -15,7 +15,7 @@ _SKETCH_BITS = 14
 
 def estimate_reach(gestiones: DataFrame) -> DataFrame:
     """Contacts and estimated distinct customers by month and channel. Subtotals merge the finest sketches."""
-    sketches = gestiones.groupBy(F.trunc("fecha_gestion", "month").alias("month_start"), "canal").agg(
+    sketches = gestiones.groupBy(F.trunc("fecha_gestion", "month").alias("month_start"), "canal", shard()).agg(
         F.count("*").alias("contacts"), F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("customers")
     )
     return with_subtotals(

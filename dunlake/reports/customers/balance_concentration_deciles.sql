@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT owed - paid AS balance,
-           (10 * (row_number() OVER (ORDER BY owed - paid DESC, customer_id) - 1) // count(*) OVER () + 1)::INT AS decile
+           (10 * (row_number() OVER (ORDER BY owed - paid DESC, customer_id) - 1) // count(*) OVER () + 1)::INT
+               AS decile
     FROM customer_totals WHERE owed > paid
 )
 SELECT decile, count(*) AS num_clientes, min(balance)::DOUBLE AS min_balance, max(balance)::DOUBLE AS max_balance,

@@ -10,5 +10,7 @@ WITH ranked AS (
           SELECT customer_id FROM silver_gestiones WHERE fecha_gestion BETWEEN DATE '2025-12-02' AND DATE '2025-12-31'
       )
 ),
-agents AS (SELECT list(DISTINCT gestor_id ORDER BY gestor_id) AS ids FROM gestores WHERE activo AND gestor_id IS NOT NULL)
+agents AS (
+    SELECT list(DISTINCT gestor_id ORDER BY gestor_id) AS ids FROM gestores WHERE activo AND gestor_id IS NOT NULL
+)
 SELECT ranked.*, ids[(priority - 1) % len(ids) + 1] AS gestor_id FROM ranked, agents

@@ -1,5 +1,6 @@
 WITH cohorts AS (
-    SELECT *, date_trunc('month', due)::DATE AS vintage FROM debts WHERE due BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'
+    SELECT *, date_trunc('month', due)::DATE AS vintage
+    FROM debts WHERE due BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'
 ),
 points AS (
     SELECT vintage, unnest(range(date_diff('month', vintage, DATE '2025-12-01') + 1))::INT AS months_since,

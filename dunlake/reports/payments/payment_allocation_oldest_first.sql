@@ -9,7 +9,8 @@ paid AS (
     FROM payment_rows GROUP BY customer_id, payment_id HAVING sum(exact) > 0
 ),
 shares AS (
-    SELECT customer_id, payment_id, debt_id, least(p.upto, d.upto) - greatest(p.upto - p.amount, d.upto - d.amount) AS share
+    SELECT customer_id, payment_id, debt_id,
+           least(p.upto, d.upto) - greatest(p.upto - p.amount, d.upto - d.amount) AS share
     FROM paid p JOIN owed d USING (customer_id)
     UNION ALL
     SELECT customer_id, payment_id, NULL,

@@ -18,29 +18,35 @@ PROMISE_DAYS = 14
 _ACCOUNT = ("customer_id", "debt_id")
 
 
-def judge_promises(promesas: DataFrame, pagos: DataFrame, cutoff: date, window_days: int = PROMISE_DAYS) -> DataFrame:
-    """Add `paid_in_window` and `outcome` (invalid, kept, open, partial or broken) to each promise row.
+def _paid_in_windows(promesas: DataFrame, pagos: DataFrame, window_days: int) -> DataFrame:
+    """`paid_cents` for each account and day with a promise. The account with a null debt takes all payments.
 
-    A promise on a debt is answered by its customer's payments on that debt, and one without a debt by all
-    their payments. Promises and payments are never paired: they meet on a timeline with one row for each
-    account and day, where a sliding sum gives every promise day its total.
+    Promises and payments are never paired. They meet on a timeline with one row for each account and day,
+    where a sliding sum gives every promise day its total.
     """
-    debt, day = F.col("debt_id"), F.col("fecha_promesa")
-    accounts = F.when(debt.isNull(), F.array(debt)).otherwise(F.array(debt, F.lit(None)))
-    payments = pagos.select(
-        *_ACCOUNT, F.col("fecha_pago").alias("fecha_promesa"), to_cents("monto_pago").alias("cents")
-    ).withColumn("debt_id", F.explode(accounts))
-
-    ahead = Window.partitionBy(*_ACCOUNT).orderBy(F.unix_date(day)).rangeBetween(0, window_days)
-    windows = (
-        stack(payments, promesas.select(*_ACCOUNT, day, F.lit(True).alias("promised")))
-        .groupBy(*_ACCOUNT, day)
+    debt = F.col("debt_id")
+    accounts = F.explode(F.when(debt.isNull(), F.array(debt)).otherwise(F.array(debt, F.lit(None)))).alias("debt_id")
+    timeline = stack(
+        pagos.select("customer_id", accounts, F.col("fecha_pago").alias("day"), to_cents("monto_pago").alias("cents")),
+        promesas.select(*_ACCOUNT, F.col("fecha_promesa").alias("day"), F.lit(True).alias("promised")),
+    )
+    ahead = Window.partitionBy(*_ACCOUNT).orderBy(F.unix_date("day")).rangeBetween(0, window_days)
+    return (
+        timeline.groupBy(*_ACCOUNT, "day")
         .agg(F.sum("cents").alias("cents"), F.bool_or("promised").alias("promised"))
         .withColumn("paid_cents", F.sum("cents").over(ahead))
         .filter("promised")
-        .select(*_ACCOUNT, day, "paid_cents")
+        .select(*_ACCOUNT, F.col("day").alias("fecha_promesa"), "paid_cents")
     )
 
+
+def judge_promises(promesas: DataFrame, pagos: DataFrame, cutoff: date, window_days: int = PROMISE_DAYS) -> DataFrame:
+    """Add `paid_in_window` and `outcome` (invalid, kept, open, partial or broken) to each promise row.
+
+    A promise on a debt is answered by its customer's payments on that debt, and one without a debt by all
+    their payments. Reversals count, and a payment counts for every promise that it fits.
+    """
+    windows, day = _paid_in_windows(promesas, pagos, window_days), F.col("fecha_promesa")
     paid, promised = or_zero("paid_cents"), or_zero(to_cents("monto_prometido"))
     outcome = (
         F.when(day.isNull() | (promised <= 0), "invalid")

@@ -13,9 +13,12 @@ date_readings AS (
            regexp_full_match(raw_text, '\d\d/\d\d/\d{4}') AND raw_text NOT LIKE '%0000' AS slashed,
            CASE WHEN slashed THEN try_strptime(raw_text, '%d/%m/%Y')::DATE END AS day_first,
            CASE WHEN slashed THEN try_strptime(raw_text, '%m/%d/%Y')::DATE END AS month_first,
-           regexp_extract(raw_text, '(?s)^\s*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\s*$', ['y', 'm', 'd']) AS parts,
+           regexp_extract(
+               raw_text, '(?s)^\s*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?\s*$', ['y', 'm', 'd']
+           ) AS parts,
            CASE WHEN parts['y'] > '0000' THEN try_cast(
-               concat_ws('-', parts['y'], coalesce(nullif(parts['m'], ''), '1'), coalesce(nullif(parts['d'], ''), '1')) AS DATE
+               concat_ws('-', parts['y'], coalesce(nullif(parts['m'], ''), '1'),
+                         coalesce(nullif(parts['d'], ''), '1')) AS DATE
            ) END AS iso,
            coalesce(day_first, month_first, iso) AS parsed
     FROM date_texts
@@ -36,7 +39,8 @@ silver_pagos AS (
     WHERE payment_id IS NOT NULL AND customer_id IS NOT NULL
 ),
 silver_gestiones AS (
-    SELECT t.* REPLACE (r.parsed AS fecha_gestion, upper(trim(resultado, ' ')) AS resultado, upper(trim(canal, ' ')) AS canal)
+    SELECT t.* REPLACE (r.parsed AS fecha_gestion, upper(trim(resultado, ' ')) AS resultado,
+                        upper(trim(canal, ' ')) AS canal)
     FROM gestiones_cobranza t LEFT JOIN date_readings r ON r.raw_text = t.fecha_gestion
     WHERE gestion_id IS NOT NULL AND customer_id IS NOT NULL
 ),
@@ -87,7 +91,8 @@ named_debt_states AS (
 ),
 debt_moves AS (
     SELECT b.month_end, a.state AS from_state, b.state AS to_state, a.balance AS opening
-    FROM named_debt_states a JOIN named_debt_states b ON a.debt_id = b.debt_id AND b.month_end = last_day(a.month_end + 1)
+    FROM named_debt_states a
+    JOIN named_debt_states b ON a.debt_id = b.debt_id AND b.month_end = last_day(a.month_end + 1)
 ),
 customer_totals AS (
     SELECT customer_id,

@@ -7,14 +7,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dunlake.sources import storage
+from dunlake.sources.parquet import read_table
 from dunlake.sources.portfolio import open_portfolio
-from dunlake.streaming.kpis import start_category_debt, start_contact_activity, start_customer_balances
+from dunlake.sources.versioned import VersionedStore
+from dunlake.streaming.kpis import (
+    CATEGORY_DEBT,
+    CONTACT_ACTIVITY,
+    CUSTOMER_BALANCES,
+    start_category_debt,
+    start_contact_activity,
+    start_customer_balances,
+)
 from dunlake.streaming.landing import FileFormat, Landing
 from dunlake.streaming.matches import start_promise_matches
-from dunlake.streaming.silver import start_cleaning, start_deduplication
+from dunlake.streaming.silver import DISTINCT_ROWS, start_cleaning, start_deduplication
 from dunlake.streaming.sinks import Schedule
 from dunlake.tables import typed_table
 
@@ -65,3 +75,11 @@ def stream_promise_matches(
     """Record each payment that answers a promise on its debt, whichever of the two lands first."""
     streams = Landing(spark, landing, files)
     return start_promise_matches(streams.promesas, streams.pagos, target, Schedule(interval))
+
+
+def streamed_table(spark: SparkSession, target: str) -> DataFrame:
+    """The table that a streaming job keeps at `target`, as of its last finished batch."""
+    for table in (DISTINCT_ROWS, CUSTOMER_BALANCES, CATEGORY_DEBT, CONTACT_ACTIVITY):
+        if storage.exists(spark, f"{target}/{table.name}"):
+            return VersionedStore(spark, target).read(table)
+    return read_table(spark, target)

@@ -1,11 +1,11 @@
 """KPIs that are kept current from streams of Silver rows.
 
-Each `start_*` job upserts the rows that a batch changes into a stored table, which `read_kpi` returns.
+Each `start_*` job upserts the rows that a batch changes into a stored table at its `target`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,11 +22,6 @@ CATEGORY_DEBT = StoredTable("category_debt", keys=("categoria",))
 CONTACT_ACTIVITY = StoredTable("contact_activity", keys=("fecha_gestion", "canal"))
 
 
-def read_kpi(spark: SparkSession, target: str, table: StoredTable) -> DataFrame:
-    """A streamed KPI table as of its last finished batch."""
-    return VersionedStore(spark, target).read(table)
-
-
 def start_customer_balances(
     deuda: DataFrame, pagos: DataFrame, target: str, schedule: Schedule = CATCH_UP
 ) -> StreamingQuery:

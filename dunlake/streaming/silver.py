@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.operators.cleaning import clean
@@ -11,7 +11,7 @@ from dunlake.streaming.hot_keys import IS_NEW, track_keys
 from dunlake.streaming.sinks import CATCH_UP, Schedule, append_to_table, update_store
 from dunlake.tables import TableSpec
 
-_DISTINCT_ROWS = StoredTable("distinct_rows")
+DISTINCT_ROWS = StoredTable("distinct_rows")
 
 
 def start_cleaning(raw: DataFrame, table: TableSpec, target: str, schedule: Schedule = CATCH_UP) -> StreamingQuery:
@@ -23,11 +23,6 @@ def start_deduplication(raw: DataFrame, target: str, schedule: Schedule = CATCH_
     """Append each distinct row of a stream once, however long after the original a copy comes."""
 
     def append_new(store: VersionedStore, rows: DataFrame) -> None:
-        store.upsert(_DISTINCT_ROWS, rows.filter(IS_NEW).drop(IS_NEW))
+        store.upsert(DISTINCT_ROWS, rows.filter(IS_NEW).drop(IS_NEW))
 
     return update_store(track_keys(raw, raw.columns), target, append_new, schedule)
-
-
-def read_deduplicated(spark: SparkSession, target: str) -> DataFrame:
-    """The rows that `start_deduplication` has stored so far."""
-    return VersionedStore(spark, target).read(_DISTINCT_ROWS)

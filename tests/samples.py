@@ -114,12 +114,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return rng.choice([number, f"{number[:3]}-{number[3:]}", number[1:], "00000000", "999 999 999", None])
 
     def debt_and_customer() -> tuple[int | None, int | None]:
-        return rng.choice(deuda)[:2] if rng.random() < 0.7 else (some_id(140) if rng.random() < 0.5 else None, customer())
+        if rng.random() < 0.7:
+            return rng.choice(deuda)[:2]
+        return some_id(140) if rng.random() < 0.5 else None, customer()
 
     def with_copies(rows: list[tuple]) -> list[tuple]:
         return rows + rng.choices(rows, k=len(rows) // 10)
 
-    deuda = [(some_id(130), customer(), some_id(10), amount(), day(), code("En mora", "cancelada ")) for _ in range(220)]
+    statuses = "En mora", "cancelada ", "Por vencer", "\tVía judicial"
+    deuda = [(some_id(130), customer(), some_id(10), amount(), day(), code(*statuses)) for _ in range(220)]
     pagos = [(some_id(400), *debt_and_customer(), amount(), day()) for _ in range(150)]
     pagos += [(some_id(400), *row[1:]) for row in rng.choices(pagos, k=15)]
     tables = {
@@ -142,19 +145,26 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 
 def _awkward_archive(rng: random.Random) -> dict[str, list[tuple]]:
-    files = {f"bronze/{table.name}.csv": [" Customer ID ,,\"a, b\",Fec. Venc.,É,ESTADO,Nota"] for table in TYPED_TABLES}
+    files = {f"bronze/{table.name}.csv": [' Customer ID ,,"a, b",Fec. Venc.,É,ESTADO,Nota'] for table in TYPED_TABLES}
     for lines in files.values():
-        lines += [",".join(rng.choices(_CELLS[:8], k=3) + rng.choices(_CELLS, k=4))for _ in range(5)]
-        lines += [",".join((rng.choices(_CELLS[:8], k=2) + rng.choices(_CELLS, k=5))[: rng.randint(1, 7)]) for _ in range(60)]
+        for _ in range(65):
+            cells = rng.choices(_CELLS[:8], k=3) + rng.choices(_CELLS, k=4)
+            lines.append(",".join(cells[: rng.randint(1, 7)]))
         lines += ["", " \t", lines[0]]
 
     files |= {f"raw/{name}.csv": ["Id, Nombre Completo ", "1,a", "1,a", "2,NA"] for name in GENERIC_TABLES}
     files |= {
-        "raw/pagos.csv": [",".join(PAGOS.columns).title(), "1,2,3,5.0, 2025-01 ", "01,2,3,5.00, 2025-01 ", "#N/A,,4", ",NA,4,"],
+        "raw/pagos.csv": [
+            ",".join(PAGOS.columns).title(),
+            "1,2,3,5.0, 2025-01 ",
+            "01,2,3,5.00, 2025-01 ",
+            "#N/A,,4",
+            ",NA,4,",
+        ],
         "raw/gestiones_cobranza.csv": [",".join(GESTIONES.columns), '+1,None,"se niega, ""hoy""",sms,ayer', "2, 3 "],
         "raw/tipos [2025].csv": [
             'n,"big, n",x.y,flag,mixed,none,día,short',
-            ' 007 ,9223372036854775808,1e3,TRUE,1,NA,2025-01-31',
+            " 007 ,9223372036854775808,1e3,TRUE,1,NA,2025-01-31",
             '"-5",1,.5,false,true,,"a ""b"""',
             "",
             "null,2,3",

@@ -92,5 +92,6 @@ def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection,
     """Assert that a result has the column names, types and rows of a DuckDB statement."""
     expected = connection.sql(statement)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} != {list(zip(expected.columns, types))}"
+    columns = list(zip(expected.columns, types))
+    assert actual.dtypes == columns, f"got {actual.dtypes}, expected {columns}"
     assert_rows(actual, expected.fetchall())

@@ -37,7 +37,8 @@ def test_date_spellings(spark, either_mode):
         "2024-02": date(2024, 2, 1),
         "0001-01-01": date(1, 1, 1),
     }
-    assert_maps(spark, dates.parse_date, dict.fromkeys(same_day, date(2024, 1, 31)) | dict.fromkeys(unreadable) | others)
+    cases = dict.fromkeys(same_day, date(2024, 1, 31)) | dict.fromkeys(unreadable) | others
+    assert_maps(spark, dates.parse_date, cases)
 
 
 def test_date_parsing_equals_trying_each_format_in_turn(spark):
@@ -57,15 +58,15 @@ def test_date_parsing_equals_trying_each_format_in_turn(spark):
 
 
 def test_date_readings_and_ambiguity(spark):
-    readings = {"03/04/2024": "day_first", "01/31/2024": "month_first", "2024": "iso", "x": "unreadable", None: "missing"}
-    assert_maps(spark, dates.date_reading, readings)
+    readings = {"03/04/2024": "day_first", "01/31/2024": "month_first", "2024": "iso"}
+    assert_maps(spark, dates.date_reading, readings | {"x": "unreadable", None: "missing"})
     ambiguity = {"03/04/2024": True, "04/04/2024": False, "13/04/2024": False, "2024-03-04": False, None: False}
     assert_maps(spark, dates.is_ambiguous_date, ambiguity)
 
 
 def test_codes_keep_tabs_and_accents(spark):
-    cases = {" Crédito ": "CRÉDITO", "\tsms ": "\tSMS", "en  mora": "EN  MORA", "straße": "STRASSE", "  ": "", None: None}
-    assert_maps(spark, text.normalize_code, cases)
+    cases = {" Crédito ": "CRÉDITO", "\tsms ": "\tSMS", "en  mora": "EN  MORA", "straße": "STRASSE"}
+    assert_maps(spark, text.normalize_code, cases | {"  ": "", None: None})
 
 
 def test_folding_equals_unicode_decomposition(spark):

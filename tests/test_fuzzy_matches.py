@@ -62,7 +62,8 @@ def test_whole_texts_are_compared_and_tiny_ones_match_nothing(spark, tmp_path):
         (6, "A", ""),
         (7, "Ñandú Pérez", None),
     ]
-    source = write_extracts(tmp_path, clientes=[(key, None, name, None, address, None) for key, name, address in people])
+    clientes = [(key, None, name, None, address, None) for key, name, address in people]
+    source = write_extracts(tmp_path, clientes=clientes)
     assert_rows(customer_fuzzy_matches(spark, source), [(1, 2, 1.0)])
 
 

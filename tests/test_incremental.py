@@ -85,7 +85,10 @@ def test_the_latest_record_wins_whole_in_any_order(spark, tmp_path, order):
     old, new = date(2024, 1, 1), date(2025, 1, 1)
     winners = [(1, None, "Ana", None, None, new), (2, "2", "Eva", "9", "B", old), (3, "", None, None, None, None)]
     losers = [(1, "1", "Ana", "9", "A", old), (2, "9", "Eva", "9", "Z", None), (2, "2", "Eva", "9", None, old)]
-    deliveries = {"a": [*losers[:2], winners[2], (3, None, "Zoe", None, None, None)], "b": [*winners[:2] * 2, losers[2]]}
+    deliveries = {
+        "a": [*losers[:2], winners[2], (3, None, "Zoe", None, None, None)],
+        "b": [*winners[:2] * 2, losers[2]],
+    }
 
     for attempt, name in enumerate(order):
         rows = from_records(spark, deliveries[name], CLIENTES.silver_schema.toDDL())

@@ -89,7 +89,8 @@ def test_colliding_column_names_are_reported_early(spark):
 
 
 def test_typed_cleaning_accepts_untidy_column_names(spark):
-    raw = from_records(spark, [(1, " Plan\t", " Salud"), (None, "x", "y")], "`Product ID` long, PRODUCTO string, ` Categoria` string")
+    columns = "`Product ID` long, PRODUCTO string, ` Categoria` string"
+    raw = from_records(spark, [(1, " Plan\t", " Salud"), (None, "x", "y")], columns)
     silver = clean(raw, PRODUCTOS)
     assert silver.columns == PRODUCTOS.columns
     assert_rows(silver, [(1, "Plan\t", "SALUD")])

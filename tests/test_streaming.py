@@ -12,10 +12,10 @@ from dunlake.crosscheck import statement, with_shared_views
 from dunlake.sources.parquet import read_table
 from dunlake.sources.portfolio import open_portfolio
 from dunlake.sources.versioned import VersionedStore
-from dunlake.streaming import jobs, kpis
+from dunlake.streaming import jobs
 from dunlake.streaming.hot_keys import fold_copies, join_static, unfold_copies
 from dunlake.streaming.landing import Landing
-from dunlake.streaming.silver import read_deduplicated, start_deduplication
+from dunlake.streaming.silver import start_deduplication
 from dunlake.streaming.sinks import CATCH_UP, Schedule, append_to_table
 from dunlake.tables import PAGOS, TYPED_TABLES
 from tests.samples import awkward_tables
@@ -55,7 +55,8 @@ def replay(landing: str, start) -> None:
 
 def test_csv_files_reach_silver_exactly_once(spark, landing, target):
     # These lines are broken on purpose.
-    for name, lines in {"a.csv": '1,2,3,"9,50",31/01/2024\n\n4.0,2,3', "late/b.csv": "1,2,3\n1,2,3,5,x,surplus"}.items():
+    files = {"a.csv": '1,2,3,"9,50",31/01/2024\n\n4.0,2,3', "late/b.csv": "1,2,3\n1,2,3,5,x,surplus"}
+    for name, lines in files.items():
         write_files(Path(landing, "pagos"), {name: f"header\n{lines}\n"})
         jobs.stream_to_silver(spark, "pagos", landing, target).awaitTermination()
     jobs.stream_to_silver(spark, "pagos", landing, target).awaitTermination()
@@ -66,7 +67,7 @@ def test_csv_files_reach_silver_exactly_once(spark, landing, target):
 
 def test_copies_are_dropped_after_a_restart(spark, awkward, landing, target):
     replay(landing, lambda: jobs.stream_distinct_rows(spark, "pagos", landing, target, "parquet"))
-    assert_matches_sql(read_deduplicated(spark, target), duckdb_over(awkward), "SELECT DISTINCT * FROM pagos")
+    assert_matches_sql(jobs.streamed_table(spark, target), duckdb_over(awkward), "SELECT DISTINCT * FROM pagos")
 
 
 def test_a_running_stream_takes_a_backlog_in_batches_and_leaves_the_session_alone(spark, landing, target):
@@ -80,7 +81,7 @@ def test_a_running_stream_takes_a_backlog_in_batches_and_leaves_the_session_alon
     query.stop()
 
     assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [2, 2, 2]
-    assert_rows(read_deduplicated(spark, target), [(1, None, 1, 0.0, None), (1, None, 1, 1.0, None)])
+    assert_rows(jobs.streamed_table(spark, target), [(1, None, 1, 0.0, None), (1, None, 1, 1.0, None)])
     assert spark.conf.getAll == before
 
 
@@ -88,13 +89,15 @@ def test_customer_balances(spark, awkward, landing, target):
     replay(landing, lambda: jobs.stream_customer_balances(spark, landing, target, "parquet"))
 
     expected = """
-        SELECT customer_id, coalesce(sum(debit), 0)::DOUBLE AS total_deuda, coalesce(sum(credit), 0)::DOUBLE AS total_pagado,
-               total_deuda - total_pagado AS deuda_pendiente, total_pagado / nullif(total_deuda, 0) AS tasa_recuperacion,
+        SELECT customer_id, coalesce(sum(debit), 0)::DOUBLE AS total_deuda,
+               coalesce(sum(credit), 0)::DOUBLE AS total_pagado,
+               total_deuda - total_pagado AS deuda_pendiente,
+               total_pagado / nullif(total_deuda, 0) AS tasa_recuperacion,
                max(fecha_pago) AS max_fecha_pago
         FROM (SELECT customer_id, exact AS debit FROM debt_rows
               UNION ALL BY NAME SELECT customer_id, exact AS credit, fecha_pago FROM payment_rows)
         GROUP BY customer_id"""
-    balances = kpis.read_kpi(spark, target, kpis.CUSTOMER_BALANCES)
+    balances = jobs.streamed_table(spark, target)
     assert_matches_sql(balances, duckdb_over(awkward), with_shared_views(expected))
 
 
@@ -103,7 +106,7 @@ def test_contact_activity(spark, awkward, landing, target):
 
     expected = """SELECT fecha_gestion, canal, count(*) AS num_gestiones, count(DISTINCT customer_id) AS num_clientes
                   FROM silver_gestiones GROUP BY ALL"""
-    activity = kpis.read_kpi(spark, target, kpis.CONTACT_ACTIVITY)
+    activity = jobs.streamed_table(spark, target)
     assert_matches_sql(activity, duckdb_over(awkward), with_shared_views(expected))
 
 
@@ -136,7 +139,7 @@ def test_category_debt_survives_a_crash_in_the_middle_of_a_batch(spark, awkward,
     land(landing, 2)
     run()
 
-    result = kpis.read_kpi(spark, target, kpis.CATEGORY_DEBT)
+    result = jobs.streamed_table(spark, target)
     assert_matches_sql(result, duckdb_over(awkward), statement("kpis/kpi_deuda_categoria"))
 
 
