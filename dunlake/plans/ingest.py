@@ -12,6 +12,7 @@ from dunlake.lake import Lake
 from dunlake.sources import storage
 from dunlake.sources.raw_csv import RawFile, find_raw_files, profile_csv, read_raw_csv
 from dunlake.sources.records import from_records
+from dunlake.tables import GENERIC_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ def ingest_file(spark: SparkSession, file: RawFile, lake: Lake, multi_line: bool
         profile = profile_csv(spark, file.path, multiLine=multi_line)
         if profile.num_rows:
             rows = read_raw_csv(spark, file.path, profile, multiLine=multi_line)
-            rows.write.parquet(lake.bronze(file.table_name), mode="overwrite")
+            rows.write.parquet(_bronze_path(spark, file, lake), mode="overwrite")
             log.info("Stored %d rows of %s in Bronze", profile.num_rows, file.path)
         else:
             log.warning("Skipped %s, which has no records", file.path)
@@ -45,6 +46,15 @@ def ingest_file(spark: SparkSession, file: RawFile, lake: Lake, multi_line: bool
     return IngestedFile(file.table_name, outcome, profile.num_rows, len(profile.columns), profile.null_cells)
 
 
+def _bronze_path(spark: SparkSession, file: RawFile, lake: Lake) -> str:
+    """Where a file's table goes. Its name comes from outside, so it must not lead to overwriting any CSV."""
+    target = lake.bronze(file.table_name)
+    holds_the_file = f"{storage.absolute(spark, file.path)}/".startswith(f"{storage.absolute(spark, target)}/")
+    if holds_the_file or target in map(lake.bronze_csv, GENERIC_TABLES):
+        raise FileExistsError(f"Storing {file.path} would overwrite the CSV input at {target}")
+    return target
+
+
 def ingest_raw_folder(spark: SparkSession, raw_folder: str, lake_root: str, multi_line: bool = False) -> DataFrame:
     """Ingest every `*.csv` directly in `raw_folder`, and return one manifest row for each.
 

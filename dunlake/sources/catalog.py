@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,8 @@ def qualified(database: str, table: str) -> str:
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database that keeps its managed tables under `location`, unless it exists."""
     if not spark.catalog.databaseExists(quoted(database)):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location", {"location": location})
+        statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location"
+        spark.sql(statement, {"location": storage.absolute(spark, location)})
 
 
 def register_external_table(spark: SparkSession, name: str, location: str) -> None:
@@ -29,12 +31,17 @@ def register_external_table(spark: SparkSession, name: str, location: str) -> No
     otherwise still name the files from before the last overwrite.
     """
     storage.require(spark, location)
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-        log.info("Kept the registration of %s", name)
-    else:
+    # The catalog would resolve a relative path against the database's folder.
+    location = storage.absolute(spark, location)
+    if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=location, source="parquet")
         log.info("Registered %s over %s", name, location)
+        return
+
+    spark.catalog.refreshTable(name)
+    registered = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0]).get("location")
+    if not registered or storage.absolute(spark, registered) != location:
+        log.warning("%s stays registered over %s, and does not show %s", name, registered, location)
 
 
 def snapshot_table(spark: SparkSession, source: str, target: str) -> None:

@@ -94,3 +94,11 @@ def test_typed_cleaning_accepts_untidy_column_names(spark):
     silver = clean(raw, PRODUCTOS)
     assert silver.columns == PRODUCTOS.columns
     assert_rows(silver, [(1, "Plan\t", "SALUD")])
+
+
+@pytest.mark.parametrize(("folder", "name"), [("raw", "deuda.csv.csv"), ("bronze/incoming", "incoming.csv")])
+def test_a_file_name_cannot_make_ingestion_overwrite_an_input(spark, tmp_path, folder, name):
+    inputs = {"bronze/deuda.csv": "id\n1\n", f"{folder}/{name}": "id\n2\n"}
+    with pytest.raises(FileExistsError):
+        ingest_raw_folder(spark, f"{write_files(tmp_path, inputs)}/{folder}", str(tmp_path))
+    assert {path: (tmp_path / path).read_text() for path in inputs} == inputs

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import timedelta
 
@@ -8,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from dunlake.plans import publish
 from dunlake.plans.refresh import refresh_lake
-from tests.samples import SMALL_CATEGORY_KPIS, SMALL_CUSTOMER_KPIS
+from tests.samples import SMALL_CATEGORY_KPIS, SMALL_CUSTOMER_KPIS, SMALL_DELIVERY
 from tests.support import assert_rows, write_files
 
 
@@ -87,3 +88,21 @@ def test_snapshots_stop_at_the_first_error(spark, lake_root, database):
     with pytest.raises(AnalysisException):
         publish.snapshot_gold(spark, database)
     assert not spark.catalog.tableExists(f"{database}.kpi_deuda_categoria_bi")
+
+
+def test_a_relative_root_with_spaces_can_be_published_again(spark, tmp_path, database, waits, caplog):
+    root = os.path.relpath(write_files(tmp_path / "cartera año 2025", SMALL_DELIVERY))
+    publish.refresh_and_publish(spark, root, database)
+    publish.refresh_and_publish(spark, root, database)
+
+    assert_rows(spark.table(f"{database}.kpi_cliente_bi"), SMALL_CUSTOMER_KPIS)
+    assert "stays registered" not in caplog.text
+
+
+def test_a_registration_over_another_lake_stays_with_a_warning(spark, lake_root, tmp_path, database, caplog):
+    publish.refresh_and_publish(spark, lake_root, database)
+    other = write_files(tmp_path / "other", dict.fromkeys(SMALL_DELIVERY, "header\n"))
+    publish.refresh_and_publish(spark, other, database)
+
+    assert_rows(spark.table(f"{database}.ext_kpi_cliente"), SMALL_CUSTOMER_KPIS)
+    assert caplog.text.count("stays registered") == 2
