@@ -6,9 +6,13 @@ The archive is two tables: `archivos_csv` has each file's path (`ruta`) and firs
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from dunlake.functions.cells import inferred_type, is_blank, null_if_missing, read_declared, split_cells, unquote
 from dunlake.functions.expressions import computed_once
@@ -88,12 +92,13 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     delivered = F.broadcast(files.filter(_is_typed_extract()).select("ruta").distinct())
     records = lines.filter(_is_typed_extract() & ~is_blank(F.col("linea"))).join(delivered, "ruta", "semi")
 
-    widest = max(len(table.columns) for table in TYPED_TABLES)
-    cells = {f"cell_{index}": unquote(F.get("cells", index)) for index in range(widest)}
+    # Tables mostly have their numbers in the same places, so they share the checks of these cells.
+    numbers = dict.fromkeys(cell for table in TYPED_TABLES for cell in _number_cells(table).values())
     verdict = F.coalesce(*[F.when(F.col("ruta") == bronze_file(table), _verdict(table)) for table in TYPED_TABLES])
     return (
         records.withColumn("cells", split_cells(F.col("linea")))
-        .withColumns({"num_cells": F.array_size("cells"), **cells})
+        .withColumn("num_cells", F.array_size("cells"))
+        .withColumns({cell.check_name: cell.is_readable(F.col("cells")) for cell in numbers})
         .withColumn("verdict", computed_once(verdict))
         .select("linea_id", "ruta", "linea", "num_cells", "verdict.*")
         .filter((F.col("shape") != "ok") | (F.col("bad_columns") != ""))
@@ -104,17 +109,36 @@ def _is_typed_extract() -> Column:
     return F.col("ruta").isin([bronze_file(table) for table in TYPED_TABLES])
 
 
-def _verdict(table: TableSpec) -> Column:
-    """What the typed reader makes of a line of this table, given `num_cells`, `cell_0`, `cell_1`, ..."""
-    cells = {name: F.col(f"cell_{index}") for index, name in enumerate(table.columns)}
-    unread = {
-        field.name: read_declared(cells[field.name], field.dataType).isNull()
-        for field in table.schema
+class _NumberCell(NamedTuple):
+    """A place in a line, and the type of number that is expected there."""
+
+    place: int
+    data_type: DataType
+
+    @property
+    def check_name(self) -> str:
+        return f"{self.data_type.simpleString()}_at_{self.place}"
+
+    def is_readable(self, cells: Column) -> Column:
+        """Whether the typed reader gets a number from this cell; null if it is empty or lacking."""
+        text = unquote(F.get(cells, self.place))
+        return F.when(text != "", read_declared(text, self.data_type).isNotNull())
+
+
+def _number_cells(table: TableSpec) -> dict[str, _NumberCell]:
+    return {
+        field.name: _NumberCell(place, field.dataType)
+        for place, field in enumerate(table.schema)
         if isinstance(field.dataType, NumericType)
     }
-    surplus = F.col("num_cells") - len(cells)
+
+
+def _verdict(table: TableSpec) -> Column:
+    """What is wrong with a line of this table, given `num_cells` and the checks of its number cells."""
+    readable = {name: F.col(cell.check_name) for name, cell in _number_cells(table).items()}
+    surplus = F.col("num_cells") - len(table.columns)
     return F.struct(
         F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("ok").alias("shape"),
-        names_where({name: (cells[name] != "") & is_null for name, is_null in unread.items()}).alias("bad_columns"),
-        (names_where({key: unread[key] for key in table.required}) == "").alias("reaches_silver"),
+        names_where({name: ~is_readable for name, is_readable in readable.items()}).alias("bad_columns"),
+        reduce(and_, [readable[key] for key in table.required]).eqNullSafe(True).alias("reaches_silver"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.functions.money import to_cents
-from dunlake.operators.combine import join_nearest_day
+from dunlake.operators.combine import join_nearest_day, lookup
 from dunlake.sources.portfolio import open_portfolio
 
 
@@ -17,14 +17,15 @@ def trace_reversals(pagos: DataFrame, lookback_days: int) -> DataFrame:
     `lookback_days` before; among those of one day, the greatest id. A null debt equals only null.
     """
     cents, keys = to_cents("monto_pago"), ["customer_id", "debt_id", "cents"]
+    reversals = pagos.filter(cents < 0).withColumn("cents", -cents)
+    payments = pagos.filter((cents > 0) & F.col("fecha_pago").isNotNull()).withColumn("cents", cents)
     originals = (
-        pagos.filter((cents > 0) & F.col("fecha_pago").isNotNull())
-        .withColumn("cents", cents)
+        lookup(payments, reversals.select(*keys).distinct(), keys, "semi")
         .groupBy(*keys, F.col("fecha_pago").alias("original_fecha_pago"))
         .agg(F.max("payment_id").alias("original_payment_id"))
     )
     return join_nearest_day(
-        pagos.filter(cents < 0).withColumn("cents", -cents),
+        reversals,
         originals,
         keys=keys,
         day="fecha_pago",
