@@ -1,14 +1,9 @@
-"""Splitting CSV lines into cells, and reading cells as numbers.
-
-The file readers and the delivery checks share these expressions, so a check reports exactly what a
-reader would do.
-"""
+"""Splitting CSV lines into cells, and reading cells as values. File readers and delivery checks share these."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType
 
 # Whole cells that spreadsheets and data-frame tools write for a missing value.
 MISSING_MARKS = (
@@ -46,16 +41,14 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~cell.isin("", *MISSING_MARKS), cell)
 
 
-def read_declared(cell: Column, declared: DataType) -> Column:
-    """A cell as its declared type, or null if it cannot be read as such.
+def read_id(cell: Column) -> Column:
+    """A sign and digits within 64 bits, or null. As in Spark's CSV reader, `7.0` and ` 7` are not read."""
+    return F.when(cell.rlike(rf"\A{_INTEGER}\z"), cell).try_cast("bigint")
 
-    Ids are strict: `7.0` and ` 7` are not read. Amounts may have an exponent and spaces around them.
-    """
-    if isinstance(declared, LongType):
-        cell = F.when(cell.rlike(rf"\A{_INTEGER}\z"), cell)
-    elif isinstance(declared, DoubleType):
-        cell = F.when(cell.rlike(rf"\A(?: *+{_DECIMAL} *+|NaN|-?Inf)\z"), cell)
-    return cell.try_cast(declared.simpleString())
+
+def read_amount(cell: Column) -> Column:
+    """A decimal number, which may have an exponent and spaces around it, or NaN, Inf or -Inf; otherwise null."""
+    return F.when(cell.rlike(rf"\A(?: *+{_DECIMAL} *+|NaN|-?Inf)\z"), cell).try_cast("double")
 
 
 def inferred_type(cell: Column) -> Column:
@@ -63,12 +56,14 @@ def inferred_type(cell: Column) -> Column:
 
     Dates stay text, and a column without values is a double.
     """
+    # The cheap tests come first, which leaves one regular expression for each cell.
+    is_boolean = (F.octet_length(cell) <= 5) & F.lower(cell).isin("true", "false")
+    is_integer = ~(cell.contains(".") | cell.contains("e") | cell.contains("E")) & cell.try_cast("bigint").isNotNull()
     kinds = F.bit_or(
         F.when(cell.isNull(), 0)
-        .when(cell.rlike(rf"\A *+{_INTEGER} *+\z") & cell.try_cast("bigint").isNotNull(), _INTEGERS)
-        .when(cell.rlike(rf"\A *+{_DECIMAL} *+\z"), _DECIMALS)
-        .when(cell.rlike(r"\A(?i:true|false)\z"), _BOOLEANS)
-        .otherwise(_TEXTS)
+        .when(~cell.rlike(rf"\A *+{_DECIMAL} *+\z"), F.when(is_boolean, _BOOLEANS).otherwise(_TEXTS))
+        .when(is_integer, _INTEGERS)
+        .otherwise(_DECIMALS)
     )
     return (
         F.when(kinds == _INTEGERS, "bigint")

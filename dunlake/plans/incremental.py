@@ -25,7 +25,12 @@ _GOLD = StoredTable("kpi_cliente")
 _ROLLUPS = StoredTable("rollups", keys=("customer_id",))
 _INCREMENTS = StoredTable("increments")
 
-_FIGURES = DEBT_FIGURES + PAYMENT_FIGURES + CONTACT_FIGURES
+# How the parts of each figure combine.
+_MERGERS = {
+    **dict(zip(DEBT_FIGURES, (F.sum, F.sum, F.min, F.max))),
+    **dict(zip(PAYMENT_FIGURES, (F.sum, F.sum, F.min, F.max))),
+    **dict(zip(CONTACT_FIGURES, (F.sum, F.sum, F.max))),
+}
 
 # Each distinct count, and the column whose values it counts.
 _DISTINCT_COUNTS = {"num_deudas": "debt_id", "num_pagos": "payment_id", "num_canales": "canal"}
@@ -45,7 +50,7 @@ class Delivery(NamedTuple):
 def merge_delivery(spark: SparkSession, store_root: str, delivery: Delivery) -> bool:
     """Update the customers whom a delivery touches and insert the new ones. False if it was merged before.
 
-    The result does not depend on the order of deliveries. A merge that stops half-way leaves no trace.
+    The result does not depend on the order of deliveries. A merge that stops half-way has no effect.
     """
     store = VersionedStore(spark, store_root)
     if delivery.name in store:
@@ -83,7 +88,7 @@ def _increments(store: VersionedStore, delivery: Delivery) -> DataFrame:
         _money_rows(delivery.pagos, PAGOS, PAYMENT_FIGURES),
         delivery.gestiones.select("customer_id", "canal", *contact),
     )
-    items = facts.groupBy(*_ITEM).agg(*[_merged(name) for name in _FIGURES if name not in _DISTINCT_COUNTS])
+    items = facts.groupBy(*_ITEM).agg(*[_merged(name) for name in _MERGERS if name not in _DISTINCT_COUNTS])
 
     is_new = F.lit(True)
     if not store.is_empty:
@@ -100,9 +105,7 @@ def _money_rows(rows: DataFrame, table: TableSpec, figures: tuple[str, ...]) ->
 
 
 def _merged(figure: str) -> Column:
-    """How the parts of a figure combine: totals and counts add up, and dates give their extreme."""
-    combine = F.sum if figure.startswith(("total_", "num_")) else F.min if figure.startswith("min_") else F.max
-    return combine(figure).alias(figure)
+    return _MERGERS[figure](figure).alias(figure)
 
 
 def _updated_rollups(store: VersionedStore, delivery: Delivery, increments: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def _updated_rollups(store: VersionedStore, delivery: Delivery, increments: Data
     rows = stack(increments, delivery.clientes.select("customer_id")).withColumn("touched", F.lit(True))
     if not store.is_empty:
         rows = stack(rows, store.read(_ROLLUPS))
-    merged = rows.groupBy("customer_id").agg(*map(_merged, _FIGURES), F.bool_or("touched").alias("touched"))
+    merged = rows.groupBy("customer_id").agg(*map(_merged, _MERGERS), F.bool_or("touched").alias("touched"))
     return merged.filter("touched").drop("touched")
 
 

@@ -80,6 +80,7 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     values = stack(*cells).groupBy("column_no", "number", "text").count()
     profiles = values.groupBy("column_no").agg(*[figure.alias(name) for name, figure in figures.items()])
 
+    # There is at most one profile for each column, and none for the columns of an empty table.
     records = [(number, *column) for column, number in numbers.items()]
     names = from_records(spark, records, "column_no int, table_name string, column_name string")
     return names.join(F.broadcast(profiles), "column_no", "left").select(

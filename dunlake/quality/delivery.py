@@ -1,30 +1,29 @@
 """Checks of an archived delivery of CSV files, before anything is loaded from it.
 
 The archive is two tables: `archivos_csv` has each file's path (`ruta`) and first line (`cabecera`), and
-`lineas_csv` has all other lines. Each check covers all files in one pass.
+`lineas_csv` has all other lines. Each check covers all files in one query.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType
 
-from dunlake.functions.cells import inferred_type, is_blank, null_if_missing, read_declared, split_cells, unquote
+from dunlake.functions.cells import inferred_type, is_blank, null_if_missing, read_amount, read_id, split_cells, unquote
 from dunlake.functions.expressions import computed_once
 from dunlake.functions.money import or_zero
 from dunlake.functions.names import lower_names, snake_names
 from dunlake.functions.text import names_where
-from dunlake.operators.combine import lookup
 from dunlake.sources.portfolio import ParquetExtracts
 from dunlake.sources.records import from_records
-from dunlake.tables import ARCHIVED_FILES, ARCHIVED_LINES, TYPED_TABLES, TableSpec
+from dunlake.tables import ARCHIVED_FILES, ARCHIVED_LINES, DOUBLE, LONG, TYPED_TABLES, TableSpec
 
 _RAW_FILE = r"\Araw/([^/]*)\.csv\z"
+_NUMBER_READERS = {LONG: read_id, DOUBLE: read_amount}
 
 
 def bronze_file(table: TableSpec) -> str:
@@ -71,7 +70,8 @@ def infer_schemas(files: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(inferred_type(value).alias("data_type"), F.count(value).alias("filled_cells"))
     )
     sizes = records.groupBy("ruta").agg(F.count("*").alias("num_records"))
-    return lookup(header_cells(raw_files).join(sizes, "ruta"), columns, ["ruta", "column_index"]).select(
+    names = header_cells(raw_files).join(sizes, "ruta")
+    return names.join(columns, ["ruta", "column_index"], "left").select(
         F.regexp_extract("ruta", _RAW_FILE, 1).alias("table_name"),
         "column_index",
         F.col("raw_name").alias("column_name"),
@@ -93,12 +93,12 @@ def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     records = lines.filter(_is_typed_extract() & ~is_blank(F.col("linea"))).join(delivered, "ruta", "semi")
 
     # Tables mostly have their numbers in the same places, so they share the checks of these cells.
-    numbers = dict.fromkeys(cell for table in TYPED_TABLES for cell in _number_cells(table).values())
+    numbers = {_check_name(*cell): cell for table in TYPED_TABLES for cell in _number_cells(table).values()}
     verdict = F.coalesce(*[F.when(F.col("ruta") == bronze_file(table), _verdict(table)) for table in TYPED_TABLES])
     return (
         records.withColumn("cells", split_cells(F.col("linea")))
         .withColumn("num_cells", F.array_size("cells"))
-        .withColumns({cell.check_name: cell.is_readable(F.col("cells")) for cell in numbers})
+        .withColumns({name: _is_readable(*cell) for name, cell in numbers.items()})
         .withColumn("verdict", computed_once(verdict))
         .select("linea_id", "ruta", "linea", "num_cells", "verdict.*")
         .filter((F.col("shape") != "ok") | (F.col("bad_columns") != ""))
@@ -109,33 +109,24 @@ def _is_typed_extract() -> Column:
     return F.col("ruta").isin([bronze_file(table) for table in TYPED_TABLES])
 
 
-class _NumberCell(NamedTuple):
-    """A place in a line, and the type of number that is expected there."""
+def _number_cells(table: TableSpec) -> dict[str, tuple[int, DataType]]:
+    """The place in a line and the type of each number column."""
+    return {f.name: (place, f.dataType) for place, f in enumerate(table.schema) if f.dataType in _NUMBER_READERS}
 
-    place: int
-    data_type: DataType
 
-    @property
-    def check_name(self) -> str:
-        return f"{self.data_type.simpleString()}_at_{self.place}"
+def _check_name(place: int, data_type: DataType) -> str:
+    return f"{data_type.simpleString()}_at_{place}"
 
-    def is_readable(self, cells: Column) -> Column:
-        """Whether the typed reader gets a number from this cell; null if it is empty or lacking."""
-        text = unquote(F.get(cells, self.place))
-        return F.when(text != "", read_declared(text, self.data_type).isNotNull())
 
-
-def _number_cells(table: TableSpec) -> dict[str, _NumberCell]:
-    return {
-        field.name: _NumberCell(place, field.dataType)
-        for place, field in enumerate(table.schema)
-        if isinstance(field.dataType, NumericType)
-    }
+def _is_readable(place: int, data_type: DataType) -> Column:
+    """Whether this place of `cells` holds a number of this type; null if the cell is empty or lacking."""
+    text = unquote(F.get("cells", place))
+    return F.when(text != "", _NUMBER_READERS[data_type](text).isNotNull())
 
 
 def _verdict(table: TableSpec) -> Column:
     """What is wrong with a line of this table, given `num_cells` and the checks of its number cells."""
-    readable = {name: F.col(cell.check_name) for name, cell in _number_cells(table).items()}
+    readable = {name: F.col(_check_name(*cell)) for name, cell in _number_cells(table).items()}
     surplus = F.col("num_cells") - len(table.columns)
     return F.struct(
         F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("ok").alias("shape"),

@@ -87,25 +87,20 @@ def check_foreign_key(
     hot key shrinks to one row in each map task.
     """
     grain = [key, owner] if owner else [key]
-    origins = [parent, *children.values()]
-    tagged = stack(*[rows.select(*grain, F.lit(number).alias("origin")) for number, rows in enumerate(origins)])
-    numbers = dict(zip(children, range(1, len(origins))))
-
-    per_key = tagged.groupBy(*grain).agg(
-        F.bool_or(F.col("origin") == 0).alias("known"),
-        *[F.count_if(F.col("origin") == number).alias(f"rows_{number}") for number in numbers.values()],
-    )
     known, named = F.col("known"), F.col(key).isNotNull()
+    uses = stack(
+        parent.select(*grain, F.lit(True).alias("known")),
+        *[rows.select(*grain, F.lit(False).alias("known"), F.lit(1).alias(child)) for child, rows in children.items()],
+    )
+    counts = [F.bool_or(known).alias("known"), *[F.sum(child).alias(child) for child in children]]
+    per_key = uses.groupBy(*grain).agg(*counts)
     if owner:
-        per_key = per_key.groupBy(key).agg(
-            F.bool_or(known).alias("known"),
-            *[F.sum(f"rows_{n}").alias(f"rows_{n}") for n in numbers.values()],
-            *[F.sum(F.when(~known, F.col(f"rows_{n}"))).alias(f"unowned_{n}") for n in numbers.values()],
-        )
+        unowned = [F.sum(F.when(~known, F.col(child))).alias(f"unowned_{child}") for child in children]
+        per_key = per_key.groupBy(key).agg(*counts, *unowned)
 
-    def finding(child: str, number: int) -> Column:
-        rows = F.col(f"rows_{number}")
-        misbooked = total(F.when(known, F.col(f"unowned_{number}"))) if owner else F.lit(None).cast("long")
+    def finding(child: str) -> Column:
+        rows = F.col(child)
+        misbooked = total(F.when(known, F.col(f"unowned_{child}"))) if owner else F.lit(None).cast("long")
         return F.struct(
             F.lit(child).alias("table_name"),
             F.lit(key).alias("column_name"),
@@ -117,8 +112,7 @@ def check_foreign_key(
             misbooked.alias("other_customer_rows"),
         )
 
-    findings = F.array(*[finding(child, number) for child, number in numbers.items()])
-    return per_key.agg(findings.alias("findings")).select(F.inline("findings"))
+    return per_key.agg(F.array(*map(finding, children)).alias("findings")).select(F.inline("findings"))
 
 
 def referential_integrity_audit(spark: SparkSession, source: str) -> DataFrame:

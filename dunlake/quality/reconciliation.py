@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.functions.money import from_cents, or_zero, to_cents, total
+from dunlake.functions.money import from_cents, to_cents, total
 from dunlake.operators.cleaning import has_keys
 from dunlake.operators.combine import stack
 from dunlake.sources.portfolio import open_portfolio
@@ -48,7 +48,7 @@ def reconcile_debt(raw_deuda: DataFrame, clientes: DataFrame, productos: DataFra
 
 
 def _items(rows: DataFrame, **cents: Column) -> DataFrame:
-    totals = [from_cents(or_zero(F.sum(value)).cast("double")).alias(item) for item, value in cents.items()]
+    totals = [from_cents(total(value)).cast("double").alias(item) for item, value in cents.items()]
     return rows.agg(*totals).unpivot([], list(cents), "item", "amount")
 
 

@@ -3,7 +3,7 @@ WITH gaps AS (
     FROM silver_gestiones WHERE fecha_gestion IS NOT NULL
 ),
 numbered AS (
-    SELECT *, 1 + count(*) FILTER (gap > 14) OVER (PARTITION BY customer_id ORDER BY fecha_gestion) AS episode FROM gaps
+    SELECT *, sum(if(gap <= 14, 0, 1)) OVER (PARTITION BY customer_id ORDER BY fecha_gestion) AS episode FROM gaps
 )
 SELECT customer_id, episode::INT AS episode_no, min(fecha_gestion) AS start_date, max(fecha_gestion) AS end_date,
        count(*) AS num_gestiones, count(DISTINCT canal) AS num_canales,

@@ -53,6 +53,7 @@ def balance_deciles(totals: DataFrame) -> DataFrame:
         F.sum("balance_cents").alias("cents"),
     )
 
+    # The ten rows are folded into one, from which each can take its share of the others.
     cents_through = [F.sum(F.when(F.col("decile") <= decile, F.col("cents"))) for decile in range(1, 11)]
     together = deciles.agg(F.collect_list(F.struct("*")).alias("deciles"), F.array(*cents_through).alias("through"))
     all_cents = F.element_at("through", 10)

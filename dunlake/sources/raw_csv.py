@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dunlake.functions.cells import inferred_type, null_if_missing, split_cells
 from dunlake.sources import storage
-from dunlake.sources.typed_csv import CSV_DIALECT, text_schema
+from dunlake.sources.typed_csv import CSV_DIALECT
 
 _SUFFIX = ".csv"
 _RAGGED_LINE = "ragged_line"
@@ -27,7 +28,6 @@ class UnreadableCsvError(ValueError):
 class RawFile(NamedTuple):
     table_name: str
     path: str
-    num_bytes: int
 
 
 class InferredColumn(NamedTuple):
@@ -54,11 +54,11 @@ def find_raw_files(spark: SparkSession, folder: str) -> list[RawFile]:
     Subfolders are ignored, except that an extract too large for one file may come the way Spark and
     Hadoop write it: as `<table>.csv/part-*`, each part with the header.
     """
-    found = []
-    for entry in storage.list_folder(spark, folder):
-        if entry.name.endswith(_SUFFIX) and (parts := _parts(spark, entry)):
-            found.append(RawFile(entry.name.removesuffix(_SUFFIX), entry.path, sum(p.num_bytes for p in parts)))
-    return found
+    return [
+        RawFile(entry.name.removesuffix(_SUFFIX), entry.path)
+        for entry in storage.list_folder(spark, folder)
+        if entry.name.endswith(_SUFFIX) and (not entry.is_folder or _holds_only_parts(spark, entry.path))
+    ]
 
 
 def profile_csv(spark: SparkSession, path: str, **csv_options: str | bool) -> CsvProfile:
@@ -102,16 +102,15 @@ def read_raw_csv(
 def _read_cells(spark: SparkSession, path: str, width: int, csv_options: dict) -> tuple[DataFrame, list[Column]]:
     """The records as text under positional names, plus the line itself where it has another width."""
     names = [f"cell_{index}" for index in range(width)]
-    reader = spark.read.schema(text_schema([*names, _RAGGED_LINE])).options(**CSV_DIALECT | csv_options)
+    as_text = StructType([StructField(name, StringType()) for name in (*names, _RAGGED_LINE)])
+    reader = spark.read.schema(as_text).options(**CSV_DIALECT | csv_options)
     lines = reader.csv(storage.literal_path(path), columnNameOfCorruptRecord=_RAGGED_LINE)
-    return lines, [null_if_missing(F.col(name)) for name in names]
+    return lines.withColumns({name: null_if_missing(F.col(name)) for name in names}), [F.col(name) for name in names]
 
 
-def _parts(spark: SparkSession, entry: storage.Entry) -> list[storage.Entry]:
-    if not entry.is_folder:
-        return [entry]
-    visible = [child for child in storage.list_folder(spark, entry.path) if not _is_hidden(child.name)]
-    return visible if all(child.name.startswith("part-") and not child.is_folder for child in visible) else []
+def _holds_only_parts(spark: SparkSession, folder: str) -> bool:
+    visible = [entry for entry in storage.list_folder(spark, folder) if not _is_hidden(entry.name)]
+    return bool(visible) and all(entry.name.startswith("part-") and not entry.is_folder for entry in visible)
 
 
 def _is_hidden(name: str) -> bool:

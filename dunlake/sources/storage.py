@@ -19,7 +19,6 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
-    num_bytes: int
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -54,7 +53,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     entries = []
     for status in system.listStatus(location):
         name = status.getPath().getName()
-        entries.append(Entry(name, f"{folder.rstrip('/')}/{name}", status.isDirectory(), status.getLen()))
+        entries.append(Entry(name, f"{folder.rstrip('/')}/{name}", status.isDirectory()))
     return sorted(entries)
 
 

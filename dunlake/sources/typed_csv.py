@@ -2,38 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
 
-from dunlake.functions.cells import read_declared
+from dunlake.functions.cells import read_amount
 from dunlake.sources import storage
-from dunlake.tables import TableSpec
+from dunlake.tables import TEXT, TableSpec
 
 # RFC 4180: one header line, and a quote inside a quoted cell is doubled.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
 
-def text_schema(names: Iterable[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
+def load_typed_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, table: TableSpec, **csv_options: str | bool
+) -> DataFrame:
+    """Load CSV in a table's declared schema, as a table or a stream. `csv_options` override the dialect.
 
-def apply_declared_types(cells: DataFrame, table: TableSpec) -> DataFrame:
-    """Turn text cells into the table's declared types. A bad cell becomes null and leaves its row intact."""
-    return cells.select(*[read_declared(F.col(f.name), f.dataType).alias(f.name) for f in table.schema])
+    Cells bind by position, so header names do not matter. A bad cell becomes null and leaves its row intact.
+    Short lines are padded with nulls, surplus cells are ignored and blank lines are skipped.
+    """
+    # Spark's own parser would accept Java literals such as `12d` as amounts, so these are read as text first.
+    reader = reader.schema(table.schema_with(table.amount, TEXT)).options(**CSV_DIALECT | csv_options)
+    rows = reader.csv(storage.literal_path(path), mode="PERMISSIVE")
+    return rows.withColumn(table.amount, read_amount(F.col(table.amount))) if table.amount else rows
 
 
 def read_typed_csv(spark: SparkSession, path: str, table: TableSpec, **csv_options: str | bool) -> DataFrame:
     """Read an extract, one file or a folder of parts, keeping every record.
 
-    Cells bind by position, so header names do not matter. Short lines are padded with nulls, surplus
-    cells are ignored and blank lines are skipped. `csv_options` override the dialect.
-
     Raises:
         FileNotFoundError: If nothing is at `path`.
     """
     storage.require(spark, path)
-    reader = spark.read.schema(text_schema(table.columns)).options(**CSV_DIALECT | csv_options)
-    return apply_declared_types(reader.csv(storage.literal_path(path)), table)
+    return load_typed_csv(spark.read, path, table, **csv_options)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunlake.sources import storage
 from dunlake.sources.portfolio import Portfolio
-from dunlake.sources.typed_csv import CSV_DIALECT, apply_declared_types, text_schema
+from dunlake.sources.typed_csv import load_typed_csv
 from dunlake.tables import TableSpec
 
 FileFormat = Literal["csv", "parquet"]
@@ -39,5 +39,5 @@ class Landing(Portfolio):
         storage.require(self._spark, folder)
         reader = self._spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=self._max_files_per_batch)
         if self._file_format == "parquet":
-            return reader.schema(table.schema).parquet(folder)
-        return apply_declared_types(reader.schema(text_schema(table.columns)).options(**CSV_DIALECT).csv(folder), table)
+            return reader.schema(table.schema).parquet(storage.literal_path(folder))
+        return load_typed_csv(reader, folder, table)

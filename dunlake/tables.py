@@ -58,7 +58,11 @@ class TableSpec:
 
     @property
     def silver_schema(self) -> StructType:
-        return _schema(**{f.name: DateType() if f.name == self.date else f.dataType for f in self.schema})
+        return self.schema_with(self.date, DateType())
+
+    def schema_with(self, column: str | None, data_type: DataType) -> StructType:
+        """The schema with another type for one column, if there is one."""
+        return _schema(**{f.name: data_type if f.name == column else f.dataType for f in self.schema})
 
 
 CLIENTES = TableSpec(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from dunlake.functions import cells, dates, money, names, text
 from dunlake.periods import month_end, month_ends
 from dunlake.sources.records import from_records
-from dunlake.tables import DOUBLE, LONG
 from tests.samples import INFINITY, NAN
 from tests.support import assert_rows
 
@@ -106,11 +105,11 @@ def test_cells_split_like_a_csv_reader(spark):
 def test_declared_numbers(spark, either_mode):
     bad_ids = ["7.0", " 7", "7 ", "7\t", "s/n", "9223372036854775808", "1e2", "٣", "+", "", None]
     ids = {"007": 7, "+7": 7, "-9223372036854775808": -(2**63)} | dict.fromkeys(bad_ids)
-    assert_maps(spark, lambda cell: cells.read_declared(cell, LONG), ids)
+    assert_maps(spark, cells.read_id, ids)
 
     amounts = {" 9.5 ": 9.5, "166242E-2": 1662.42, ".5": 0.5, "5.": 5.0, "NaN": NAN, "-Inf": -INFINITY}
     amounts |= dict.fromkeys(["9,50", "S/ 9.50", "12d", "0x1p3", "nan", "N/A", "\t1", "."])
-    assert_maps(spark, lambda cell: cells.read_declared(cell, DOUBLE), amounts)
+    assert_maps(spark, cells.read_amount, amounts)
 
 
 @pytest.mark.parametrize(
@@ -119,6 +118,7 @@ def test_declared_numbers(spark, either_mode):
         ([" 007 ", "-1", None], "bigint"),
         (["1", "9223372036854775808"], "double"),
         (["1", "2.5e3"], "double"),
+        (["1", "1E3"], "double"),
         (["TRUE", "false", None], "boolean"),
         (["true", "1"], "string"),
         (["2024-01-31"], "string"),

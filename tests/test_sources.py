@@ -47,8 +47,8 @@ def test_raw_files_are_found_by_their_ending_only(spark, tmp_path):
     ignored = ["C.CSV", "d.csv.bak", "old/e.csv", "old.csv/f.csv"]
     write_files(tmp_path, dict.fromkeys(taken + ignored, "x\n") | {"nothing.csv": ""})
 
-    found = [(file.table_name, file.num_bytes) for file in find_raw_files(spark, str(tmp_path))]
-    assert found == [("a", 2), ("b.csv", 2), ("big", 4), ("nothing", 0)]
+    expected = [(name, f"{tmp_path}/{name}.csv") for name in ("a", "b.csv", "big", "nothing")]
+    assert find_raw_files(spark, str(tmp_path)) == expected
 
 
 def test_raw_csv_keeps_names_and_infers_types_from_all_lines(spark, tmp_path, either_mode):
