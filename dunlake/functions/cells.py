@@ -7,7 +7,23 @@ from pyspark.sql import functions as F
 
 # Whole cells that spreadsheets and data-frame tools write for a missing value.
 MISSING_MARKS = (
-    *"NA N/A n/a <NA> #NA #N/A NULL null None NaN nan -NaN -nan 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split(),
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
     "#N/A N/A",
 )
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.functions.text import fold_text
+from dunlake.operators.combine import join_in_blocks
 from dunlake.operators.similarity import SHINGLE_LENGTH, similar_pairs
 from dunlake.sources.portfolio import open_portfolio
 from dunlake.sources.scratch import scratch_table
 
+_HOLDERS_PER_BLOCK = 100
+
 
 def match_customers(clientes: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different ids whose most similar rows reach `threshold`, with that exact similarity.
@@ -20,14 +23,18 @@ def match_customers(clientes: DataFrame, threshold: float) -> DataFrame:
     text = fold_text(F.concat("nombre", F.lit(" "), "direccion"))
     folded = scratch_table(clientes.select("customer_id", text.alias("text")).distinct())
     holders = folded.filter(F.length("text") >= SHINGLE_LENGTH)
-    texts = scratch_table(holders.groupBy("text").count().withColumn("text_id", F.monotonically_increasing_id()))
+    texts = holders.groupBy("text").agg(F.count("*").alias("size"))
+    texts = scratch_table(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    holders = holders.join(texts, "text").select("text_id", "size", "customer_id")
+
+    alike = similar_pairs(texts, threshold).select("a.text_id", "b.text_id", "b.size", "similarity")
+    equal = texts.filter(F.col("size") > 1).select("text_id", "text_id", "size", F.lit(1.0))
+    pairs = alike.union(equal).toDF("own_text_id", "text_id", "size", "similarity")
+    guests = pairs.join(holders.select("text_id", "customer_id").toDF("own_text_id", "guest_id"), "own_text_id")
 
-    equal = texts.filter(F.col("count") > 1).select("text", "text", F.lit(1.0))
-    pairs = similar_pairs(texts, threshold).union(equal)
-    one, other = F.col("one"), F.col("other")
+    one, other = F.col("guest_id"), F.col("customer_id")
     return (
-        pairs.join(holders.toDF("one", "text_a"), "text_a")
-        .join(holders.toDF("other", "text_b"), "text_b")
+        join_in_blocks(guests, holders, "text_id", "customer_id", _HOLDERS_PER_BLOCK)
         .filter(one != other)
         .groupBy(F.least(one, other).alias("customer_id_a"), F.greatest(one, other).alias("customer_id_b"))
         .agg(F.max("similarity").alias("similarity"))

@@ -46,6 +46,18 @@ def lookup(
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_in_blocks(guests: DataFrame, hosts: DataFrame, key: str, host_id: str, block_size: int) -> DataFrame:
+    """Many-to-many inner join on `key`, where both sides have the key's number of hosts in a column `size`.
+
+    Adaptive execution judges skew by the input, which here can be tiny beside the output. So a key's hosts
+    are dealt into blocks of about `block_size`, and each guest visits every block, under a join key of its own.
+    """
+    blocks = F.ceil(F.col("size") / block_size)
+    dealt = hosts.withColumn("_block", F.pmod(F.xxhash64(host_id), blocks)).drop("size")
+    visiting = guests.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("size")
+    return visiting.join(dealt, [key, "_block"]).drop("_block")
+
+
 def join_nearest_day(
     rows: DataFrame,
     events: DataFrame,

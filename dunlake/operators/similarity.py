@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlake.functions.expressions import computed_once
-from dunlake.operators.combine import lookup, stack
+from dunlake.operators.combine import join_in_blocks, lookup, stack
 from dunlake.sources.scratch import scratch_table
 
 SHINGLE_LENGTH = 3
@@ -39,18 +39,19 @@ def trigram_similarity(one: Column, other: Column) -> Column:
 
 
 def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUCKET) -> DataFrame:
-    """The pairs `text_a`, `text_b` with a `similarity` of at least `threshold`, each in one direction.
+    """The pairs of rows of `texts`, as structs `a` and `b`, with a `similarity` of at least `threshold`.
 
-    `texts` has a unique bigint `text_id` and a `text` of at least three characters. It is read several
-    times, so it should be a stored table.
+    `texts` has a unique bigint `text_id`, which is smaller in `a`, and a `text` of at least three characters.
+    It is read several times, so it should be a stored table.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
     candidates = _pairs_in_buckets(_final_buckets(texts, threshold, crowded), crowded)
     for side in "ab":
-        candidates = candidates.join(texts.select("text_id", "text").toDF(f"id_{side}", f"text_{side}"), f"id_{side}")
-    similarity = computed_once(trigram_similarity(F.col("text_a"), F.col("text_b"))).alias("similarity")
-    return candidates.select("text_a", "text_b", similarity).filter(F.col("similarity") >= threshold)
+        rows = texts.select(F.col("text_id").alias(f"id_{side}"), F.struct("*").alias(side))
+        candidates = candidates.join(rows, f"id_{side}")
+    similarity = computed_once(trigram_similarity(F.col("a.text"), F.col("b.text"))).alias("similarity")
+    return candidates.select("a", "b", similarity).filter(F.col("similarity") >= threshold)
 
 
 def _final_buckets(texts: DataFrame, threshold: float, crowded: int) -> DataFrame:
@@ -85,11 +86,9 @@ def _shared_buckets(texts: DataFrame, threshold: float, seed: int) -> DataFrame:
 
 
 def _pairs_in_buckets(members: DataFrame, block_size: int) -> DataFrame:
-    """The distinct pairs `id_a` < `id_b` that share a bucket. A large bucket is spread over many join keys."""
-    blocks = F.ceil(F.col("size") / block_size)
-    hosts = members.select("bucket", F.pmod(F.xxhash64("text_id"), blocks), "text_id").toDF("bucket", "block", "id_a")
-    guests = members.select("bucket", F.explode(F.sequence(F.lit(0), blocks - 1)), "text_id")
-    pairs = hosts.join(guests.toDF("bucket", "block", "id_b"), ["bucket", "block"])
+    """The distinct pairs `id_a` < `id_b` that share a bucket."""
+    guests, hosts = (members.select("bucket", "size", F.col("text_id").alias(name)) for name in ("id_a", "id_b"))
+    pairs = join_in_blocks(guests, hosts, "bucket", "id_b", block_size)
     return pairs.filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
 
 

@@ -1,7 +1,7 @@
 """The rhythm of contacts with each customer: episodes of effort, and what follows what.
 
-Undated contacts are ignored. Where a window runs over one customer, contacts are first aggregated by day,
-so the calendar bounds it even for a bulk account.
+Undated contacts are ignored. A bulk account never reaches one task whole: episodes are found on totals by day
+and channel, and transitions, which need every contact in order, on range slices.
 """
 
 from __future__ import annotations

@@ -34,7 +34,7 @@ class StoredTable:
 
 
 class VersionedStore:
-    """Tables under one root that advance together. Writes become visible with `commit`."""
+    """Tables under one root that advance together: a batch writes each of them once, and then commits."""
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 16) -> None:
         self._spark = spark
@@ -63,7 +63,7 @@ class VersionedStore:
 
     def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return overwrite_table(rows, self._folder(table, _FULL))
+        return overwrite_table(rows, self._folder(table, self._version, _FULL))
 
     def upsert(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add `rows`, at most one for each key, and return them as stored.
@@ -71,7 +71,7 @@ class VersionedStore:
         Only these rows are written. Now and then a keyed table is copied in full too, which bounds the
         number of change sets that a reader has to merge.
         """
-        stored = overwrite_table(rows, self._folder(table, _CHANGES if self._version else _FULL))
+        stored = overwrite_table(rows, self._folder(table, self._version, _CHANGES if self._version else _FULL))
         if table.keys and self._version and self._version % self._compact_every == 0:
             self.replace(table, _overlay(self.read(table), stored, table))
         return stored
@@ -88,17 +88,18 @@ class VersionedStore:
         """The number of the batch that is being written."""
         return len(self._batches)
 
-    def _folder(self, table: StoredTable, kind: str) -> str:
-        return f"{self._root}/{table.name}/{self._version:08}.{kind}"
+    def _folder(self, table: StoredTable, version: int, kind: str) -> str:
+        return f"{self._root}/{table.name}/{version:08}.{kind}"
 
     def _current_folders(self, table: StoredTable) -> list[str]:
-        """The table's latest committed full copy, and the change sets committed since."""
-        listing = storage.list_folder(self._spark, f"{self._root}/{table.name}")
-        committed = [entry.path for entry in listing if int(entry.name.partition(".")[0]) < self._version]
-        if not committed:
-            raise FileNotFoundError(f"No batch has written {table.name} under {self._root}")
-        latest_full = max(place for place, path in enumerate(committed) if path.endswith(_FULL))
-        return [storage.literal_path(path) for path in committed[latest_full:]]
+        """The table's latest committed full copy, and the change sets since. Older folders are not looked at."""
+        later = []
+        for version in reversed(range(self._version)):
+            full, changes = self._folder(table, version, _FULL), self._folder(table, version, _CHANGES)
+            if storage.exists(self._spark, full):
+                return [storage.literal_path(path) for path in (full, *later)]
+            later.append(changes)
+        raise FileNotFoundError(f"No batch has written {table.name} under {self._root}")
 
 
 def _newest(changes: DataFrame, table: StoredTable) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Inputs for the tests. All people, ids, phone numbers and broken lines here are made up."""
+"""Shared inputs. All people, ids, phone numbers and broken lines here are made up for the tests."""
 
 from __future__ import annotations
 

@@ -43,6 +43,7 @@ def test_date_spellings(spark, either_mode):
 def test_date_parsing_equals_trying_each_format_in_turn(spark):
     rng = random.Random(1)
     texts = [f"{one:02}/{other:02}/{year}" for one in range(33) for other in range(33) for year in (2023, 2024)]
+    # These damaged spellings are made up for the test.
     for _ in range(4000):
         letters = list(rng.choice(["2024-02-29", "12/11/2025", "2025-1-7 10", "2025-07", "2025"]))
         letters[rng.randrange(len(letters))] = rng.choice(["", "0", "9", "/", "-", " ", "T", "x", "é", "٣"])

@@ -50,7 +50,7 @@ def test_matches_against_comparing_all_pairs(spark, request, source):
 
 
 def test_whole_texts_are_compared_and_tiny_ones_match_nothing(spark, tmp_path):
-    # These people and addresses are made up.
+    # These people and addresses are made up for the test.
     rng = random.Random(9)
     start, one_end, other_end = ("".join(rng.choices(string.ascii_uppercase, k=3000)) for _ in range(3))
     people = [
@@ -80,5 +80,5 @@ def test_crowded_buckets_lose_no_pairs(spark, spread_out, threshold):
 
     pairs = similar_pairs(from_records(spark, enumerate(texts), "text_id long, text string"), threshold, crowded=4)
 
-    found = {tuple(sorted(row[:2])): row.similarity for row in pairs.collect()}
+    found = {tuple(sorted([row.a.text, row.b.text])): row.similarity for row in pairs.collect()}
     assert_nearly_all(found, brute_force(zip(texts, texts), threshold))

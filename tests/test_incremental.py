@@ -81,7 +81,7 @@ def test_facts_count_once_their_customer_arrives_and_a_stopped_merge_leaves_no_t
 
 @pytest.mark.parametrize("order", ["aba", "bab"])
 def test_the_latest_record_wins_whole_in_any_order(spark, tmp_path, order):
-    # These people are made up.
+    # These people are made up for the test.
     old, new = date(2024, 1, 1), date(2025, 1, 1)
     winners = [(1, None, "Ana", None, None, new), (2, "2", "Eva", "9", "B", old), (3, "", None, None, None, None)]
     losers = [(1, "1", "Ana", "9", "A", old), (2, "9", "Eva", "9", "Z", None), (2, "2", "Eva", "9", None, old)]

@@ -57,7 +57,7 @@ def test_a_missing_raw_folder_is_reported_and_nothing_is_written(spark, tmp_path
 
 
 def test_an_unreadable_file_is_reported_and_stops_the_run(spark, tmp_path, raw_folder, caplog):
-    # The surplus cell makes this file unreadable on purpose.
+    # This file, unreadable because of its surplus cell, is made up for the test.
     write_files(tmp_path / "raw", {"roto.csv": "a,b\n1,2,3\n"})
     with pytest.raises(UnreadableCsvError):
         ingest_and_deduplicate(spark, raw_folder, f"{tmp_path}/lake", ["pagos"])

@@ -11,7 +11,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from dunlake.operators.combine import join_nearest_day, lookup, side_by_side
+from dunlake.operators.combine import join_in_blocks, join_nearest_day, lookup, side_by_side
 from dunlake.operators.components import connected_components
 from dunlake.operators.ordering import forward_fill, number_rows, running_total, with_previous
 from dunlake.operators.sketches import frequent_values, weighted_quantiles
@@ -78,6 +78,16 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark):
     assert "skew=true" in final_plan(joined)
 
 
+def test_a_join_in_blocks_equals_a_plain_join_and_spreads_one_key(spark):
+    guests = spark.range(40).select(F.lit(1).alias("key"), F.lit(300).alias("size"), F.col("id").alias("guest"))
+    hosts = from_records(spark, [(1, 300, host) for host in range(300)] + [(2, 1, 0)], "key int, size int, host long")
+
+    joined = join_in_blocks(guests, hosts, "key", "host", block_size=10)
+
+    assert_rows(joined, [(1, guest, host) for guest in range(40) for host in range(300)])
+    assert joined.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_side_by_side_is_a_full_outer_join(spark):
     left = from_records(spark, [(1, "a"), (2, None)], "key long, left string")
     right = from_records(spark, [(2, 0.5), (3, 1.5)], "key long, right double")

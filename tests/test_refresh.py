@@ -67,7 +67,7 @@ def test_the_gold_check_fails_for_a_missing_or_unreadable_table(spark, tmp_path)
     with pytest.raises(FileNotFoundError, match="kpi_deuda_categoria"):
         count_gold_rows(spark, str(tmp_path))
 
-    # This file is corrupt on purpose.
+    # This corrupt file is made up for the test.
     write_files(tmp_path, {"kpi_deuda_categoria/part-0.parquet": "not Parquet at all"})
     with pytest.raises(Exception, match="FOOTER"):
         count_gold_rows(spark, str(tmp_path))

@@ -18,7 +18,7 @@ from tests.support import assert_rows, write_files
 
 
 def test_typed_csv_keeps_every_record_and_nulls_only_bad_cells(spark, tmp_path, either_mode):
-    # These lines are broken on purpose.
+    # These broken lines are made up for the test.
     lines = ["a,b,c", '007,"2",3, 9.5 , 2024 ', "", " \t", '7.0, 2,s/n,"9,50",""', "1,2", "1,2,3,4,5,6", "a,b,c"]
     write_files(tmp_path, {"pagos.csv": "\ufeff" + "\r\n".join([*lines, "#1,2", '1,2,3,4,"x\\"'])})
 

@@ -54,7 +54,7 @@ def replay(landing: str, start) -> None:
 
 
 def test_csv_files_reach_silver_exactly_once(spark, landing, target):
-    # These lines are broken on purpose.
+    # These broken lines are made up for the test.
     files = {"a.csv": '1,2,3,"9,50",31/01/2024\n\n4.0,2,3', "late/b.csv": "1,2,3\n1,2,3,5,x,surplus"}
     for name, lines in files.items():
         write_files(Path(landing, "pagos"), {name: f"header\n{lines}\n"})

@@ -123,7 +123,7 @@ def test_a_censored_debt_leaves_the_curve_without_lowering_it(silver, debts, pay
 
 
 def test_ids_and_phones_chain_but_placeholders_do_not(silver, debts):
-    # These identifiers are made up.
+    # These identifiers are made up for the test.
     people = [
         (3, "01-234-567", None),
         (2, "01234567", "900 111 222"),
