@@ -1,9 +1,9 @@
-"""Ranks, running totals and neighbours over groups that are too large for one task.
+"""Ranks, running totals and neighbours, also over groups that are too large for one task.
 
-A window sends its whole partition to one task. Here the rows are first cut into slices of similar size by
-range partitioning, so a huge group spans many slices. Each slice is worked on alone, and then corrected
-by what the slices before it carry over. There is at most one carry for each slice, whatever the size of
-the data, which is why carries can be broadcast.
+A window sends its whole partition to one task. That is the fastest way for ordinary groups. Oversized ones
+are first cut into slices of similar size by range partitioning. Each slice is worked on alone, and then
+corrected by what the slices before it carry over. There is at most one carry for each slice, whatever the
+size of the data, which is why carries can be broadcast.
 
 Slice boundaries come from a sample. The sliced rows are checkpointed so that every reader, and every
 retried task, sees the same ones.
@@ -14,19 +14,24 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dunlake.functions.money import or_zero
-from dunlake.operators.combine import lookup
+from dunlake.operators.combine import BROADCAST_ROWS, lookup
 from dunlake.sources.records import from_records
 from dunlake.sources.scratch import checkpoint
 
+# A group with more rows than this is cut into slices.
+MAX_GROUP_ROWS = 100_000
+
 _SLICE = "_slice"
 
 # `monotonically_increasing_id` keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
+Names = Sequence[str]
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in the given order, in a column `name`. Also returns how many there are."""
@@ -41,59 +46,98 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     return numbered.drop(_SLICE, "_offset"), sum(sizes.values())
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add `name`: the sum of `value` over a row and those before it in its group, in ascending order."""
-    slices = _Slices(rows, keys, order)
-    within = slices.rows.withColumn(name, F.sum(value).over(slices.so_far))
-    carried = slices.with_carry(within, {"_carry": F.sum(value)}, F.sum)
-    return carried.withColumn(name, or_zero(name) + or_zero("_carry")).drop("_carry")
+class Windows:
+    """Calculations along groups that each fit one task.
+
+    Groups are given by `keys`. `order` is ascending, nulls first, and must tell a group's rows apart.
+    """
+
+    def running_total(self, rows: DataFrame, keys: Names, order: Names, value: str, name: str) -> DataFrame:
+        """Add `name`: the sum of `value` over a row and those before it in its group."""
+        return rows.withColumn(name, or_zero(F.sum(value).over(_so_far(keys, order))))
+
+    def with_previous(self, rows: DataFrame, keys: Names, order: Names, name: str) -> DataFrame:
+        """Add `name`: a struct of the `order` columns of the row before; null in the first row of a group."""
+        return rows.withColumn(name, F.lag(F.struct(*order)).over(Window.partitionBy(*keys).orderBy(*order)))
+
+    def forward_fill(self, rows: DataFrame, keys: Names, order: Names, columns: Names) -> DataFrame:
+        """Replace each null in `columns` by the last value before it in its group."""
+        return rows.withColumns({name: _last_value(name).over(_so_far(keys, order)) for name in columns})
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add `name`: a struct of the `order` columns of the row before; null in the first row of a group."""
-    slices = _Slices(rows, keys, order)
-    position = F.struct(*order)
-    within = slices.rows.withColumn(name, F.lag(position).over(slices.in_order))
-    carried = slices.with_carry(within, {"_carry": F.max(position)}, F.last)
-    return carried.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
+class SlicedWindows(Windows):
+    """The same calculations for groups of any size."""
 
+    def running_total(self, rows: DataFrame, keys: Names, order: Names, value: str, name: str) -> DataFrame:
+        slices = _Slices(rows, keys, order)
+        within = super().running_total(slices.rows, slices.parts, order, value, name)
+        carried = slices.with_carry(within, {"_carry": F.sum(value)}, F.sum)
+        return carried.withColumn(name, F.col(name) + or_zero("_carry")).drop("_carry")
 
-def forward_fill(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Replace each null in `columns` by the last value before it in its group, in ascending order."""
+    def with_previous(self, rows: DataFrame, keys: Names, order: Names, name: str) -> DataFrame:
+        slices = _Slices(rows, keys, order)
+        within = super().with_previous(slices.rows, slices.parts, order, name)
+        carried = slices.with_carry(within, {"_carry": F.max(F.struct(*order))}, F.last)
+        return carried.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
 
-    def last_value(name: str) -> Column:
-        return F.last(name, ignorenulls=True)
+    def forward_fill(self, rows: DataFrame, keys: Names, order: Names, columns: Names) -> DataFrame:
+        slices = _Slices(rows, keys, order)
+        within = super().forward_fill(slices.rows, slices.parts, order, columns)
+        ends = {f"_carry_{name}": F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))) for name in columns}
+        carried = slices.with_carry(within, ends, _last_value)
+        return carried.withColumns({name: F.coalesce(name, carry) for name, carry in zip(columns, ends)}).drop(*ends)
 
-    slices = _Slices(rows, keys, order)
-    within = slices.rows.withColumns({name: last_value(name).over(slices.so_far) for name in columns})
-    ends = {f"_carry_{name}": F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))) for name in columns}
-    carried = slices.with_carry(within, ends, last_value)
-    return carried.withColumns({name: F.coalesce(name, carry) for name, carry in zip(columns, ends)}).drop(*ends)
+
+def by_group_size(
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[DataFrame, Windows], DataFrame],
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Run a calculation that treats each `key` on its own, with the kind of windows that suits its group.
+
+    Ordinary groups are shuffled once, by key, and `compute` finds them in place for all its steps. Only
+    the groups of more than `max_group_rows` pay for being sliced.
+    """
+    oversized = checkpoint(rows.groupBy(key).count().filter(F.col("count") > max_group_rows).select(key))
+    num_oversized = oversized.count()
+    if not num_oversized:
+        return compute(rows.repartition(key), Windows())
+    if num_oversized <= BROADCAST_ROWS:
+        oversized = F.broadcast(oversized)
+    ordinary = compute(lookup(rows, oversized, key, "anti").repartition(key), Windows())
+    return ordinary.unionByName(compute(lookup(rows, oversized, key, "semi"), SlicedWindows()))
 
 
 class _Slices:
-    """Ordered groups, cut into slices. `order` must tell the rows of a group apart; nulls come first."""
+    """Ordered groups, cut into slices. `parts` are the columns that name one group's part of one slice."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Names, order: Names) -> None:
         self._keys = keys
+        self.parts = [*keys, _SLICE]
         self.rows = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-        self.in_order = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-        self.so_far = self.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def with_carry(self, rows: DataFrame, summaries: Mapping[str, Column], fold: Callable[[str], Column]) -> DataFrame:
-        """Summarise each group's part of each slice, and give `rows` the fold of their earlier parts."""
+        """Summarise each part, and give `rows` the fold of their group's earlier parts."""
         by_slice = Window.partitionBy(*self._keys).orderBy(_SLICE)
         earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
         carries = (
-            self.rows.groupBy(*self._keys, _SLICE)
+            self.rows.groupBy(*self.parts)
             .agg(*[summary.alias(name) for name, summary in summaries.items()])
             .select(
-                *self._keys,
-                _SLICE,
+                *self.parts,
                 *[fold(name).over(earlier).alias(name) for name in summaries],
                 F.lag(_SLICE).over(by_slice).isNotNull().alias("_continued"),
             )
             .filter("_continued")
             .drop("_continued")
         )
-        return lookup(rows, F.broadcast(carries), [*self._keys, _SLICE]).drop(_SLICE)
+        return lookup(rows, F.broadcast(carries), self.parts).drop(_SLICE)
+
+
+def _so_far(keys: Names, order: Names) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _last_value(name: str) -> Column:
+    return F.last(name, ignorenulls=True)

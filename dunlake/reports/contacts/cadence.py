@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dunlake.operators.ordering import with_previous
+from dunlake.operators.ordering import MAX_GROUP_ROWS, Windows, by_group_size
 from dunlake.sources.portfolio import open_portfolio
 
+_CONTACT_ORDER = ("fecha_gestion", "gestion_id", "resultado")
+
 
 def _dated(gestiones: DataFrame) -> DataFrame:
     return gestiones.filter(F.col("fecha_gestion").isNotNull())
@@ -44,13 +46,16 @@ def contact_episodes(spark: SparkSession, source: str, max_gap_days: int = 14) -
     return group_into_episodes(open_portfolio(spark, source).gestiones, max_gap_days)
 
 
-def outcome_transitions(gestiones: DataFrame) -> DataFrame:
+def _with_previous_contact(contacts: DataFrame, windows: Windows) -> DataFrame:
+    return windows.with_previous(contacts.distinct(), ["customer_id"], _CONTACT_ORDER, "previous")
+
+
+def outcome_transitions(gestiones: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """For each pair of outcomes: how often the second came next for a customer, and after how many days."""
-    order = ["fecha_gestion", "gestion_id", "resultado"]
-    contacts = _dated(gestiones).select("customer_id", *order).distinct()
+    contacts = _dated(gestiones).select("customer_id", *_CONTACT_ORDER)
     leaving = F.sum("num_transitions").over(Window.partitionBy("from_resultado"))
     return (
-        with_previous(contacts, ["customer_id"], order, "previous")
+        by_group_size(contacts, "customer_id", _with_previous_contact, max_group_rows)
         .filter(F.col("previous").isNotNull())
         .groupBy(F.col("previous.resultado").alias("from_resultado"), F.col("resultado").alias("to_resultado"))
         .agg(

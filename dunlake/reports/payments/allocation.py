@@ -12,18 +12,36 @@ from pyspark.sql import functions as F
 
 from dunlake.functions.money import from_cents, to_cents
 from dunlake.operators.combine import stack
-from dunlake.operators.ordering import forward_fill, running_total
+from dunlake.operators.ordering import MAX_GROUP_ROWS, Windows, by_group_size
 from dunlake.sources.portfolio import open_portfolio
 from dunlake.tables import DEUDA, PAGOS, TableSpec
 
 _LINES = {"debt": False, "payment": True}
 
 
-def allocate_oldest_first(deuda: DataFrame, pagos: DataFrame) -> DataFrame:
-    """One row for each payment and debt it goes to. What is left once all debts are covered has a null debt."""
-    items = stack(_items(deuda, DEUDA, is_payment=False), _items(pagos, PAGOS, is_payment=True))
-    laid_out = running_total(items, ["customer_id", "is_payment"], ["undated", "day", "id"], "cents", "end")
-    current = forward_fill(_boundaries(laid_out), ["customer_id"], ["position"], list(_LINES))
+def allocate_oldest_first(deuda: DataFrame, pagos: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """One row for each payment and debt it goes to. What is left once all debts are covered has a null debt.
+
+    A customer's rows of one id form one item, which takes part if its amounts add up to something. Items
+    are ordered by their earliest date, undated last, and then by id.
+    """
+    entries = stack(_entries(deuda, DEUDA, is_payment=False), _entries(pagos, PAGOS, is_payment=True))
+    return by_group_size(entries, "customer_id", _allocate, max_group_rows)
+
+
+def _entries(rows: DataFrame, table: TableSpec, is_payment: bool) -> DataFrame:
+    entries = rows.select("customer_id", F.lit(is_payment), table.id, to_cents(table.amount), table.date)
+    return entries.toDF("customer_id", "is_payment", "id", "cents", "day")
+
+
+def _allocate(entries: DataFrame, windows: Windows) -> DataFrame:
+    items = (
+        entries.groupBy("customer_id", "is_payment", "id")
+        .agg(F.sum("cents").alias("cents"), F.min("day").alias("day"), F.min("day").isNull().alias("undated"))
+        .filter(F.col("cents") > 0)
+    )
+    laid_out = windows.running_total(items, ["customer_id", "is_payment"], ["undated", "day", "id"], "cents", "end")
+    current = windows.forward_fill(_boundaries(laid_out), ["customer_id"], ["position"], list(_LINES))
     return current.filter(F.col("payment.id").isNotNull()).select(
         "customer_id",
         F.col("payment.id").alias("payment_id"),
@@ -32,16 +50,6 @@ def allocate_oldest_first(deuda: DataFrame, pagos: DataFrame) -> DataFrame:
     )
 
 
-def _items(rows: DataFrame, table: TableSpec, is_payment: bool) -> DataFrame:
-    """A customer's rows of one id as a single item, if their amounts add up to something."""
-    return (
-        rows.groupBy("customer_id", F.col(table.id).alias("id"))
-        .agg(F.sum(to_cents(table.amount)).alias("cents"), F.min(table.date).alias("day"))
-        .filter(F.col("cents") > 0)
-        .withColumns({"is_payment": F.lit(is_payment), "undated": F.col("day").isNull()})
-    )
-
-
 def _boundaries(items: DataFrame) -> DataFrame:
     """One row for each `position` at which an item begins or ends, telling what changes on each line.
 

@@ -10,6 +10,9 @@ import pytest
 import dunlake
 from dunlake.commands import COMMANDS
 from dunlake.crosscheck import statement
+from dunlake.reports.contacts.cadence import outcome_transitions
+from dunlake.reports.payments.allocation import allocate_oldest_first
+from dunlake.sources.portfolio import open_portfolio
 from tests.support import assert_matches_sql, duckdb_over, final_plan
 
 PACKAGE = Path(dunlake.__file__).parent
@@ -42,3 +45,16 @@ def test_awkward_rows_in_many_partitions(spark, awkward, spread_out, name):
 @every_job
 def test_empty_tables(spark, empty, name):
     check(spark, name, empty)
+
+
+@pytest.mark.parametrize("max_group_rows", [0, 50], ids=["all sliced", "bulk accounts sliced"])
+@pytest.mark.parametrize("source", ["portfolio", "awkward"])
+def test_slicing_changes_no_result(spark, request, spread_out, source, max_group_rows):
+    folder = request.getfixturevalue(source)
+    tables = open_portfolio(spark, folder)
+    results = {
+        "contact_outcome_transitions": outcome_transitions(tables.gestiones, max_group_rows),
+        "payment_allocation_oldest_first": allocate_oldest_first(tables.deuda, tables.pagos, max_group_rows),
+    }
+    for name, result in results.items():
+        assert_matches_sql(result, duckdb_over(folder), statement(STATEMENTS[name]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dunlake.operators.combine import join_in_blocks, join_nearest_day, lookup, side_by_side
 from dunlake.operators.components import connected_components
-from dunlake.operators.ordering import forward_fill, number_rows, running_total, with_previous
+from dunlake.operators.ordering import SlicedWindows, Windows, by_group_size, number_rows
 from dunlake.operators.sketches import frequent_values, weighted_quantiles
 from dunlake.sources.records import from_records
 from tests.support import assert_rows, final_plan, settings
@@ -42,23 +42,36 @@ def shuffled(spark, groups):
     return from_records(spark, random.Random(5).sample(rows, len(rows)), "key long, position long, value long")
 
 
-def test_running_totals_cross_slices(shuffled, groups):
+@pytest.fixture(params=[Windows, SlicedWindows])
+def windows(request) -> Windows:
+    return request.param()
+
+
+def test_running_totals(windows, shuffled, groups):
     expected = [(*row, so_far) for g in groups for row, so_far in zip(g, accumulate(row[2] or 0 for row in g))]
-    assert_rows(running_total(shuffled, ["key"], ["position"], "value", "so_far"), expected)
+    assert_rows(windows.running_total(shuffled, ["key"], ["position"], "value", "so_far"), expected)
 
 
-def test_previous_rows_cross_slices(shuffled, groups):
+def test_previous_rows(windows, shuffled, groups):
     expected = [(*row, before and (before[1],)) for group in groups for before, row in zip([None, *group], group)]
-    result = with_previous(shuffled, ["key"], ["position"], "previous").collect()
+    result = windows.with_previous(shuffled, ["key"], ["position"], "previous").collect()
     assert_rows([(*row[:3], row.previous and tuple(row.previous)) for row in result], expected)
 
 
-def test_forward_fill_crosses_slices_without_values(shuffled, groups):
+def test_forward_fill_bridges_a_long_stretch_without_values(windows, shuffled, groups):
     def filled(group):
         return accumulate((row[2] for row in group), lambda last, value: last if value is None else value)
 
     expected = [(*row[:2], value) for group in groups for row, value in zip(group, filled(group))]
-    assert_rows(forward_fill(shuffled, ["key"], ["position"], ["value"]), expected)
+    assert_rows(windows.forward_fill(shuffled, ["key"], ["position"], ["value"]), expected)
+
+
+def test_only_oversized_groups_are_sliced(shuffled, groups):
+    def tag(rows, windows):
+        return rows.withColumn("sliced", F.lit(isinstance(windows, SlicedWindows)))
+
+    expected = [(*row, len(group) > 50) for group in groups for row in group]
+    assert_rows(by_group_size(shuffled, "key", tag, max_group_rows=50), expected)
 
 
 def test_rows_are_numbered_without_a_single_partition(shuffled):

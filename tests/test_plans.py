@@ -22,6 +22,8 @@ def plan_of(spark, name, source) -> str:
         ("customer_running_balance", 2, 2, 0),
         ("contact_episodes", 1, 2, 0),
         ("contacts_without_arrears", 3, 2, 0),
+        ("contact_outcome_transitions", 1, 3, 0),
+        ("payment_allocation_oldest_first", 2, 1, 0),
         ("promise_fulfilment", 3, 4, 1),
         ("payment_contact_attribution", 2, 4, 1),
         ("delinquency_roll_rates", 2, 4, 1),
