@@ -2,4 +2,7 @@
 
 A predictive model sees payments, contacts and promises only up to its cut-off, and never a debt's status,
 which tells how things turned out. What really happened is returned beside each prediction.
+
+A job that is given a `model_path` trains only if nothing is stored there yet. So a model can be trained once,
+inspected as a table of weights, and then applied at later cut-offs.
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ _TALLIES = ("payments", "paid_cents", "contacts", "closed_promises", "kept_promi
 def track_records(promises: DataFrame, pagos: DataFrame, gestiones: DataFrame) -> DataFrame:
     """For each customer and day with a promise, tallies of what happened strictly before that day.
 
-    An earlier promise enters the tallies on the last day of its window, when its outcome is certain. The
-    window runs over one row for each customer and day, so the calendar bounds it.
+    An earlier promise enters the tallies on the last day of its window, when its outcome is certain.
+    Contacts, by far the most rows, enter at the end of their month. The window runs over one row for each
+    customer and day, so the calendar bounds it.
     """
     day, one = F.col("day"), F.lit(1)
     paid = pagos.select("customer_id", F.col("fecha_pago").alias("day"), to_cents("monto_pago").alias("paid_cents"))
@@ -37,7 +39,7 @@ def track_records(promises: DataFrame, pagos: DataFrame, gestiones: DataFrame) -
             F.col("kept").cast("int").alias("kept_promises"),
         ),
         paid.filter(F.col("paid_cents") > 0).withColumn("payments", one),
-        gestiones.select("customer_id", F.col("fecha_gestion").alias("day"), one.alias("contacts")),
+        gestiones.select("customer_id", F.last_day("fecha_gestion").alias("day"), one.alias("contacts")),
     )
     before = Window.partitionBy("customer_id").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -79,7 +81,7 @@ def _promise_features() -> dict[str, Column]:
     }
 
 
-def score_promises(tables: Portfolio, training_cutoff: date, cutoff: date) -> DataFrame:
+def score_promises(tables: Portfolio, training_cutoff: date, cutoff: date, model_path: str | None = None) -> DataFrame:
     """Score the promises made after `training_cutoff` whose window has closed by `cutoff`.
 
     The model learns only from promises whose window had closed by `training_cutoff`.
@@ -90,13 +92,21 @@ def score_promises(tables: Portfolio, training_cutoff: date, cutoff: date) -> Da
     examples = checkpoint(lookup(with_named_debt(promises, tables.deuda), records, ["customer_id", "fecha_promesa"]))
 
     features, made_on, window = _promise_features(), F.col("fecha_promesa"), timedelta(days=PROMISE_DAYS)
-    model = regression.fit(examples.filter(made_on <= training_cutoff - window), features, F.col("kept"))
+    train = partial(regression.fit, examples.filter(made_on <= training_cutoff - window), features, F.col("kept"))
+    model = regression.stored_or_trained(examples.sparkSession, model_path, train)
     recent = examples.filter((made_on > training_cutoff) & (made_on <= cutoff - window))
     return recent.select(*PROMESAS.columns, model.predict(features).alias("score"), "kept")
 
 
 def promise_kept_scores(
-    spark: SparkSession, source: str, training_cutoff: date = TRAINING_CUTOFF, cutoff: date = CUTOFF
+    spark: SparkSession,
+    source: str,
+    training_cutoff: date = TRAINING_CUTOFF,
+    cutoff: date = CUTOFF,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Predict for each recent promise, from what was known when it was made, whether it would be kept."""
-    return score_promises(open_portfolio(spark, source), training_cutoff, cutoff)
+    """Predict for each recent promise, from what was known when it was made, whether it would be kept.
+
+    To score promises that are still open, put `cutoff` two weeks past today; `kept` then means kept so far.
+    """
+    return score_promises(open_portfolio(spark, source), training_cutoff, cutoff, model_path)

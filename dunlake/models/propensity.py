@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from dunlake.sources.portfolio import Portfolio, open_portfolio
 from dunlake.sources.scratch import checkpoint
 
 
-def score_propensity(tables: Portfolio, cutoff: date) -> DataFrame:
+def score_propensity(tables: Portfolio, cutoff: date, model_path: str | None = None) -> DataFrame:
     """For every known customer, the `score` of paying in the quarter after `cutoff`, and whether they `paid`."""
     days, features = snapshot_days(cutoff), customer_features()
     history = customer_history(days, tables.deuda, tables.pagos, tables.gestiones, tables.promesas)
@@ -22,11 +23,14 @@ def score_propensity(tables: Portfolio, cutoff: date) -> DataFrame:
     examples = checkpoint(customers.join(history, ["customer_id", "snapshot"], "left"))
 
     paid = F.coalesce("pays_in_horizon", F.lit(False))
-    model = regression.fit(examples.filter(F.col("snapshot") < cutoff), features, paid)
+    train = partial(regression.fit, examples.filter(F.col("snapshot") < cutoff), features, paid)
+    model = regression.stored_or_trained(examples.sparkSession, model_path, train)
     current = examples.filter(F.col("snapshot") == cutoff)
     return current.select("customer_id", model.predict(features).alias("score"), paid.alias("paid"))
 
 
-def payment_propensity_scores(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def payment_propensity_scores(
+    spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """Learn from history how likely each customer is to pay next quarter, to decide whom to contact first."""
-    return score_propensity(open_portfolio(spark, source), cutoff)
+    return score_propensity(open_portfolio(spark, source), cutoff, model_path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def _debt_features() -> dict[str, Column]:
         "undated": overdue.isNull(),
         "log_balance": F.log10("balance_cents") - 5,
         "share_paid": share_paid,
-        "remnant": (share_paid > 0.97).cast("double"),
+        "remnant": share_paid > 0.97,
         "started": F.col("days_since_instalment").isNotNull(),
         "log_instalments": log_count("instalments"),
         "active": active,
@@ -76,14 +77,15 @@ def _debt_features() -> dict[str, Column]:
     }
 
 
-def predict_recovery(tables: Portfolio, cutoff: date) -> DataFrame:
+def predict_recovery(tables: Portfolio, cutoff: date, model_path: str | None = None) -> DataFrame:
     """For each debt open on `cutoff`, the predicted and actual share of its balance paid in the next quarter."""
     days, features = snapshot_days(cutoff), _debt_features() | customer_features()
     history = customer_history(days, tables.deuda, tables.pagos, tables.gestiones)
     debts = open_debts_at(days, tables.deuda, tables.pagos)
     examples = checkpoint(lookup(debts, history.drop("pays_in_horizon"), ["customer_id", "snapshot"]))
 
-    model = regression.fit(examples.filter(F.col("snapshot") < cutoff), features, F.col("actual_share"))
+    train = partial(regression.fit, examples.filter(F.col("snapshot") < cutoff), features, F.col("actual_share"))
+    model = regression.stored_or_trained(examples.sparkSession, model_path, train)
     return (
         examples.filter(F.col("snapshot") == cutoff)
         .withColumns({"saldo": from_cents("balance_cents"), "predicted_share": model.predict(features)})
@@ -92,6 +94,8 @@ def predict_recovery(tables: Portfolio, cutoff: date) -> DataFrame:
     )
 
 
-def expected_recovery_amounts(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def expected_recovery_amounts(
+    spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """Value the open portfolio by learning what share of each debt's balance comes in next quarter."""
-    return predict_recovery(open_portfolio(spark, source), cutoff)
+    return predict_recovery(open_portfolio(spark, source), cutoff, model_path)

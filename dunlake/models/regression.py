@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
@@ -17,9 +17,13 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlake.sources import storage
+from dunlake.sources.parquet import read_table
+from dunlake.sources.records import from_records
+
 log = logging.getLogger(__name__)
 
 Family = Literal["binomial", "poisson"]
@@ -33,6 +37,8 @@ MIN_EXAMPLES_PER_FEATURE = 3
 # Newton steps converge quadratically: after a step this small, the next would be about its square.
 _LAST_STEP = 0.02
 
+_INTERCEPT = "(intercept)"
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -47,6 +53,27 @@ class LinearModel:
         score = sum(terms, F.lit(self.intercept))
         return 1 / (1 + F.exp(-score)) if self.family == "binomial" else F.exp(score)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table with one row for each weight."""
+        terms = [(self.family, *term) for term in {_INTERCEPT: self.intercept, **self.weights}.items()]
+        from_records(spark, terms, "family string, feature string, weight double").coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        terms = read_table(spark, path).collect()
+        weights = {term.feature: term.weight for term in terms}
+        return cls(terms[0].family, weights.pop(_INTERCEPT), weights)
+
+
+def stored_or_trained(spark: SparkSession, path: str | None, train: Callable[[], LinearModel]) -> LinearModel:
+    """The model stored at `path`. If there is none yet, one is trained and, given a path, stored there."""
+    if path and storage.exists(spark, path):
+        return LinearModel.load(spark, path)
+    model = train()
+    if path:
+        model.save(spark, path)
+    return model
+
 
 def fit(
     examples: DataFrame,

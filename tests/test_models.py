@@ -116,6 +116,13 @@ def test_a_promise_is_scored_from_what_came_before_its_day(spark, portfolio, tmp
     assert_rows(then.drop("kept"), now.drop("kept"))
 
 
+@pytest.mark.parametrize("job", [payment_propensity_scores, promise_kept_scores, expected_recovery_amounts])
+def test_a_stored_model_scores_alike_without_training(spark, portfolio, tmp_path, monkeypatch, job):
+    trained = job(spark, portfolio, model_path=f"{tmp_path}/model")
+    monkeypatch.setattr(regression, "fit", lambda *_: pytest.fail("trained again"))
+    assert_rows(job(spark, portfolio, model_path=f"{tmp_path}/model"), trained)
+
+
 def test_propensity_on_the_held_out_quarter(spark, portfolio):
     scores = frame(payment_propensity_scores(spark, portfolio))
     assert area_under_roc(scores.score, scores.paid) > 0.9
