@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,12 @@ class IngestedFile(NamedTuple):
     null_cells: int
 
 
-def ingest_file(spark: SparkSession, file: RawFile, lake: Lake, multi_line: bool = False) -> IngestedFile:
+def ingest_file(spark: SparkSession, file: RawFile, lake: Lake, **csv_options: str | bool) -> IngestedFile:
     """Infer a file's schema and overwrite its Bronze table. For a file without records, nothing is written."""
     try:
-        profile = profile_csv(spark, file.path, multiLine=multi_line)
+        profile = profile_csv(spark, file.path, **csv_options)
         if profile.num_rows:
-            rows = read_raw_csv(spark, file.path, profile, multiLine=multi_line)
+            rows = read_raw_csv(spark, file.path, profile, **csv_options)
             rows.write.parquet(_bronze_path(spark, file, lake), mode="overwrite")
             log.info("Stored %d rows of %s in Bronze", profile.num_rows, file.path)
         else:
@@ -55,7 +56,9 @@ def _bronze_path(spark: SparkSession, file: RawFile, lake: Lake) -> str:
     return target
 
 
-def ingest_raw_folder(spark: SparkSession, raw_folder: str, lake_root: str, multi_line: bool = False) -> DataFrame:
+def ingest_raw_folder(
+    spark: SparkSession, raw_folder: str, lake_root: str, encoding: str = "UTF-8", multi_line: bool = False
+) -> DataFrame:
     """Ingest every `*.csv` directly in `raw_folder`, and return one manifest row for each.
 
     A missing folder is logged as an error and gives an empty manifest. An unreadable file stops the run.
@@ -65,5 +68,6 @@ def ingest_raw_folder(spark: SparkSession, raw_folder: str, lake_root: str, mult
     if not storage.exists(spark, raw_folder):
         log.error("There is no raw folder at %s; nothing was ingested", raw_folder)
     files = find_raw_files(spark, raw_folder)
-    manifest = map_concurrently(spark, lambda file: ingest_file(spark, file, lake, multi_line), files)
+    ingest = partial(ingest_file, spark, lake=lake, encoding=encoding, multiLine=multi_line)
+    manifest = map_concurrently(spark, ingest, files)
     return from_records(spark, manifest, _MANIFEST)

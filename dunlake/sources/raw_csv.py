@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,6 +19,7 @@ from dunlake.sources.typed_csv import CSV_DIALECT
 
 _SUFFIX = ".csv"
 _RAGGED_LINE = "ragged_line"
+_UNDECODED = "\N{REPLACEMENT CHARACTER}"
 
 
 class UnreadableCsvError(ValueError):
@@ -66,7 +67,8 @@ def profile_csv(spark: SparkSession, path: str, **csv_options: str | bool) -> Cs
 
     Raises:
         FileNotFoundError: If nothing is at `path`.
-        UnreadableCsvError: If a line has more cells than the header, or Spark would pass over the file.
+        UnreadableCsvError: If a line has more cells than the header, the text cannot be decoded, or Spark
+            would pass over the file.
     """
     storage.require(spark, path)
     if _is_hidden(path.rstrip("/").rpartition("/")[2]):
@@ -75,16 +77,15 @@ def profile_csv(spark: SparkSession, path: str, **csv_options: str | bool) -> Cs
     if not names:
         return CsvProfile((), 0)
 
-    lines, cells = _read_cells(spark, path, len(names), csv_options)
-    summary = lines.agg(
-        F.count("*").alias("num_rows"),
-        F.count_if(F.array_size(split_cells(F.col(_RAGGED_LINE))) > len(names)).alias("long_lines"),
-        F.array(*[inferred_type(cell) for cell in cells]).alias("types"),
-        F.array(*[F.count("*") - F.count(cell) for cell in cells]).alias("nulls"),
-    ).first()
-    if summary.long_lines:
-        raise UnreadableCsvError(f"{path} has {summary.long_lines} lines with more cells than its header")
-    return CsvProfile(tuple(map(InferredColumn, names, summary.types, summary.nulls)), summary.num_rows)
+    found = _summarize_columns(*_read_cells(spark, path, len(names), csv_options))
+    if not found:
+        return CsvProfile(tuple(InferredColumn(name, "double", 0) for name in names), 0)
+    if found[0].long_lines:
+        raise UnreadableCsvError(f"{path} has {found[0].long_lines} lines with more cells than its header")
+    if _UNDECODED in "".join(names) or any(column.undecoded for column in found):
+        _require_utf8(spark, path)
+    columns = [InferredColumn(name, column.data_type, column.null_cells) for name, column in zip(names, found)]
+    return CsvProfile(tuple(columns), found[0].num_rows)
 
 
 def read_raw_csv(
@@ -96,7 +97,8 @@ def read_raw_csv(
     """
     profile = profile or profile_csv(spark, path, **csv_options)
     lines, cells = _read_cells(spark, path, len(profile.columns), csv_options)
-    return lines.select(*[cell.cast(c.data_type).alias(c.name) for cell, c in zip(cells, profile.columns)])
+    values = [null_if_missing(cell).cast(column.data_type) for cell, column in zip(cells, profile.columns)]
+    return lines.select(*[value.alias(column.name) for value, column in zip(values, profile.columns)])
 
 
 def _read_cells(spark: SparkSession, path: str, width: int, csv_options: dict) -> tuple[DataFrame, list[Column]]:
@@ -105,7 +107,33 @@ def _read_cells(spark: SparkSession, path: str, width: int, csv_options: dict) -
     as_text = StructType([StructField(name, StringType()) for name in (*names, _RAGGED_LINE)])
     reader = spark.read.schema(as_text).options(**CSV_DIALECT | csv_options)
     lines = reader.csv(storage.literal_path(path), columnNameOfCorruptRecord=_RAGGED_LINE)
-    return lines.withColumns({name: null_if_missing(F.col(name)) for name in names}), [F.col(name) for name in names]
+    return lines, [F.col(name) for name in names]
+
+
+def _summarize_columns(lines: DataFrame, cells: list[Column]) -> list[Row]:
+    """One row for each column, in order. Cells are grouped by place, so the plan is the same for any width."""
+    is_long = F.array_size(split_cells(F.col(_RAGGED_LINE))) > len(cells)
+    value = F.col("value")
+    summaries = (
+        lines.withColumn("is_long", is_long)
+        .select("is_long", F.posexplode(F.array(*cells)).alias("place", "cell"))
+        .withColumn("value", null_if_missing(F.col("cell")))
+        .groupBy("place")
+        .agg(
+            inferred_type(value).alias("data_type"),
+            F.count("*").alias("num_rows"),
+            F.count_if(value.isNull()).alias("null_cells"),
+            F.count_if("is_long").alias("long_lines"),
+            F.bool_or(value.contains(_UNDECODED)).alias("undecoded"),
+        )
+    )
+    return sorted(summaries.collect(), key=lambda summary: summary.place)
+
+
+def _require_utf8(spark: SparkSession, path: str) -> None:
+    """Spark replaces bytes that it cannot decode without a word, which would garble every accent."""
+    if not spark.read.text(storage.literal_path(path)).filter(~F.is_valid_utf8("value")).isEmpty():
+        raise UnreadableCsvError(f"{path} is not UTF-8; name its encoding")
 
 
 def _holds_only_parts(spark: SparkSession, folder: str) -> bool:

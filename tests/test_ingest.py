@@ -102,3 +102,15 @@ def test_a_file_name_cannot_make_ingestion_overwrite_an_input(spark, tmp_path, f
     with pytest.raises(FileExistsError):
         ingest_raw_folder(spark, f"{write_files(tmp_path, inputs)}/{folder}", str(tmp_path))
     assert {path: (tmp_path / path).read_text() for path in inputs} == inputs
+
+
+def test_another_encoding_must_be_named(spark, tmp_path):
+    # These files are made up for the test: one in Latin-1, and one that was garbled before it was delivered.
+    lake, raw = Lake(f"{tmp_path}/lake"), write_files(tmp_path / "raw", {"notas.csv": "nota\nPe\ufffda\n"})
+    assert ingest_raw_folder(spark, raw, lake.root).first().outcome == "written"
+
+    (tmp_path / "raw/notas.csv").write_text("nota\nPeña\n", encoding="latin-1")
+    with pytest.raises(UnreadableCsvError, match="UTF-8"):
+        ingest_raw_folder(spark, raw, lake.root)
+    ingest_raw_folder(spark, raw, lake.root, encoding="ISO-8859-1")
+    assert_rows(read_table(spark, lake.bronze("notas")), [("Peña",)])
