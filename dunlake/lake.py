@@ -11,9 +11,13 @@ from dunlake.sources.scratch import scratch_folder
 
 @dataclass(frozen=True)
 class Lake:
-    """The folder layout under one root, which may be any URI that Hadoop can open."""
+    """The folder layout under one root, which may be any URI that Hadoop can open.
+
+    The CSV extracts lie in `bronze/`, unless `csv_folder` names another place for them.
+    """
 
     root: str
+    csv_folder: str | None = None
 
     def __post_init__(self) -> None:
         if not self.root or not self.root.strip():
@@ -29,7 +33,7 @@ class Lake:
         return self._under("bronze")
 
     def bronze_csv(self, table: str) -> str:
-        return f"{self.bronze_root}/{table}.csv"
+        return f"{(self.csv_folder or self.bronze_root).rstrip('/')}/{table}.csv"
 
     def bronze(self, table: str) -> str:
         return f"{self.bronze_root}/{table}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -30,10 +31,12 @@ class IngestedFile(NamedTuple):
     null_cells: int
 
 
-def ingest_file(spark: SparkSession, file: RawFile, lake: Lake, **csv_options: str | bool) -> IngestedFile:
+def ingest_file(
+    spark: SparkSession, file: RawFile, lake: Lake, text_columns: Sequence[str] = (), **csv_options: str | bool
+) -> IngestedFile:
     """Infer a file's schema and overwrite its Bronze table. For a file without records, nothing is written."""
     try:
-        profile = profile_csv(spark, file.path, **csv_options)
+        profile = profile_csv(spark, file.path, **csv_options).with_text_columns(text_columns)
         if profile.num_rows:
             rows = read_raw_csv(spark, file.path, profile, **csv_options)
             rows.write.parquet(_bronze_path(spark, file, lake), mode="overwrite")
@@ -57,17 +60,23 @@ def _bronze_path(spark: SparkSession, file: RawFile, lake: Lake) -> str:
 
 
 def ingest_raw_folder(
-    spark: SparkSession, raw_folder: str, lake_root: str, encoding: str = "UTF-8", multi_line: bool = False
+    spark: SparkSession,
+    raw_folder: str,
+    lake_root: str,
+    text_columns: Sequence[str] = (),
+    encoding: str = "UTF-8",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Ingest every `*.csv` directly in `raw_folder`, and return one manifest row for each.
 
     A missing folder is logged as an error and gives an empty manifest. An unreadable file stops the run.
+    `text_columns` stay text although they look like numbers, which keeps the leading zeros of national ids.
     `multi_line` allows line breaks inside quoted cells, at the price that a file can no longer be split.
     """
     lake = Lake(lake_root)
     if not storage.exists(spark, raw_folder):
         log.error("There is no raw folder at %s; nothing was ingested", raw_folder)
     files = find_raw_files(spark, raw_folder)
-    ingest = partial(ingest_file, spark, lake=lake, encoding=encoding, multiLine=multi_line)
+    ingest = partial(ingest_file, spark, lake=lake, text_columns=text_columns, encoding=encoding, multiLine=multi_line)
     manifest = map_concurrently(spark, ingest, files)
     return from_records(spark, manifest, _MANIFEST)

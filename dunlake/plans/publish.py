@@ -55,6 +55,7 @@ def refresh_and_publish(
     database: str = DEFAULT_DATABASE,
     retry_delay: timedelta = RETRY_DELAY,
     on_written: Progress | None = None,
+    csv_folder: str | None = None,
 ) -> DataFrame:
     """Refresh the lake, register Gold and replace the dashboard tables. Returns the refresh's manifest.
 
@@ -62,7 +63,7 @@ def refresh_and_publish(
     steps are not begun, so dashboards never get the output of an incomplete refresh.
     """
     root = Lake(lake_root).root
-    manifest = _retry_once("refresh", lambda: refresh_lake(spark, root, on_written), retry_delay)
+    manifest = _retry_once("refresh", lambda: refresh_lake(spark, root, csv_folder, on_written), retry_delay)
     _retry_once("registration", lambda: register_gold(spark, root, database), retry_delay)
     _retry_once("snapshot", lambda: snapshot_gold(spark, database), retry_delay)
     return manifest

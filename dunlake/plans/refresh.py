@@ -34,18 +34,21 @@ class WrittenTable(NamedTuple):
 Progress = Callable[[WrittenTable], None]
 
 
-def refresh_lake(spark: SparkSession, lake_root: str, on_written: Progress | None = None) -> DataFrame:
-    """Rebuild Silver and Gold from `bronze/<table>.csv`, and return one audit row for each table written.
+def refresh_lake(
+    spark: SparkSession, lake_root: str, csv_folder: str | None = None, on_written: Progress | None = None
+) -> DataFrame:
+    """Rebuild Silver and Gold from the six CSV extracts, and return an audit row for each table written.
 
-    Each CSV is parsed once: Gold is computed from the stored Silver tables, and the audits are observed
-    during the eight writes. Every write is an overwrite, so a run that stopped anywhere can simply be
-    started again. `on_written` is told of each finished table, from the thread that wrote it.
+    The extracts are the `<table>.csv` in the lake's `bronze/`, or in `csv_folder`. Each is parsed once: Gold
+    is computed from the stored Silver tables, and the audits are observed during the eight writes. Every
+    write is an overwrite, so a run that stopped anywhere can simply be started again. `on_written` is told
+    of each finished table, from the thread that wrote it.
 
     Raises:
         ValueError: Without a lake root.
         FileNotFoundError: If an extract is missing. Nothing has been written then.
     """
-    lake = Lake(lake_root)
+    lake = Lake(lake_root, csv_folder)
     storage.require(spark, *[lake.bronze_csv(table.name) for table in TYPED_TABLES])
     tables = RefreshedLake(spark, lake)
 

@@ -6,6 +6,7 @@ spellings into timestamps. So cells are read as text and typed by one aggregate
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dunlake.functions.cells import inferred_type, null_if_missing, split_cells
+from dunlake.functions.names import lower_name
 from dunlake.sources import storage
 from dunlake.sources.typed_csv import CSV_DIALECT
 
@@ -48,6 +50,12 @@ class CsvProfile:
     def null_cells(self) -> int:
         return sum(column.null_cells for column in self.columns)
 
+    def with_text_columns(self, names: Collection[str]) -> CsvProfile:
+        """The profile with these columns kept as text. Case and surrounding spaces of a name do not matter."""
+        kept = set(map(lower_name, names))
+        columns = [c._replace(data_type="string") if lower_name(c.name) in kept else c for c in self.columns]
+        return CsvProfile(tuple(columns), self.num_rows)
+
 
 def find_raw_files(spark: SparkSession, folder: str) -> list[RawFile]:
     """The files directly in a folder whose name ends in lower-case `.csv`.

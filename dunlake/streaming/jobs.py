@@ -25,7 +25,7 @@ from dunlake.streaming.kpis import (
 from dunlake.streaming.landing import FileFormat, Landing
 from dunlake.streaming.matches import start_promise_matches
 from dunlake.streaming.silver import DISTINCT_ROWS, start_cleaning, start_deduplication
-from dunlake.streaming.sinks import Schedule
+from dunlake.streaming.sinks import StreamOptions
 from dunlake.tables import typed_table
 
 Interval = timedelta | None
@@ -36,14 +36,14 @@ def stream_to_silver(
 ) -> StreamingQuery:
     """Clean a table's files into Silver as they land, each exactly once."""
     spec = typed_table(table)
-    return start_cleaning(Landing(spark, landing, files).raw(spec), spec, target, Schedule(interval))
+    return start_cleaning(Landing(spark, landing, files).raw(spec), spec, target, StreamOptions(interval))
 
 
 def stream_distinct_rows(
     spark: SparkSession, table: str, landing: str, target: str, files: FileFormat = "csv", interval: Interval = None
 ) -> StreamingQuery:
     """Store each distinct raw row of a table once, dropping copies whenever they come."""
-    return start_deduplication(Landing(spark, landing, files).raw(typed_table(table)), target, Schedule(interval))
+    return start_deduplication(Landing(spark, landing, files).raw(typed_table(table)), target, StreamOptions(interval))
 
 
 def stream_customer_balances(
@@ -51,7 +51,7 @@ def stream_customer_balances(
 ) -> StreamingQuery:
     """Keep each customer's balance and recovery rate current as debts and payments land."""
     streams = Landing(spark, landing, files)
-    return start_customer_balances(streams.deuda, streams.pagos, target, Schedule(interval))
+    return start_customer_balances(streams.deuda, streams.pagos, target, StreamOptions(interval))
 
 
 def stream_category_debt(
@@ -59,14 +59,14 @@ def stream_category_debt(
 ) -> StreamingQuery:
     """Keep the category KPI current as debts land, against the product catalogue at `source`."""
     productos = open_portfolio(spark, source).productos
-    return start_category_debt(Landing(spark, landing, files).deuda, productos, target, Schedule(interval))
+    return start_category_debt(Landing(spark, landing, files).deuda, productos, target, StreamOptions(interval))
 
 
 def stream_contact_activity(
     spark: SparkSession, landing: str, target: str, files: FileFormat = "csv", interval: Interval = None
 ) -> StreamingQuery:
     """Keep contact volumes per day and channel current, correcting a day when late contacts land."""
-    return start_contact_activity(Landing(spark, landing, files).gestiones, target, Schedule(interval))
+    return start_contact_activity(Landing(spark, landing, files).gestiones, target, StreamOptions(interval))
 
 
 def stream_promise_matches(
@@ -74,7 +74,7 @@ def stream_promise_matches(
 ) -> StreamingQuery:
     """Record each payment that answers a promise on its debt, whichever of the two lands first."""
     streams = Landing(spark, landing, files)
-    return start_promise_matches(streams.promesas, streams.pagos, target, Schedule(interval))
+    return start_promise_matches(streams.promesas, streams.pagos, target, StreamOptions(interval))
 
 
 def streamed_table(spark: SparkSession, target: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dunlake.operators.combine import lookup
 from dunlake.reports.customers.totals import money_movements
 from dunlake.sources.versioned import StoredTable, VersionedStore
 from dunlake.streaming.hot_keys import IS_NEW, join_static, track_keys
-from dunlake.streaming.sinks import CATCH_UP, Schedule, update_store
+from dunlake.streaming.sinks import CATCH_UP, StreamOptions, update_store
 
 CUSTOMER_BALANCES = StoredTable("customer_balances", keys=("customer_id",))
 CATEGORY_DEBT = StoredTable("category_debt", keys=("categoria",))
@@ -23,7 +23,7 @@ CONTACT_ACTIVITY = StoredTable("contact_activity", keys=("fecha_gestion", "canal
 
 
 def start_customer_balances(
-    deuda: DataFrame, pagos: DataFrame, target: str, schedule: Schedule = CATCH_UP
+    deuda: DataFrame, pagos: DataFrame, target: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep each customer's cent-exact balance and recovery rate current as debts and payments stream in."""
     owed, paid = total("owed_cents"), total("paid_cents")
@@ -38,11 +38,11 @@ def start_customer_balances(
             F.max("fecha_pago").alias("max_fecha_pago"),
         )
     )
-    return update_store(balances, target, lambda store, rows: store.upsert(CUSTOMER_BALANCES, rows), schedule)
+    return update_store(balances, target, lambda store, rows: store.upsert(CUSTOMER_BALANCES, rows), options)
 
 
 def start_category_debt(
-    deuda: DataFrame, productos: DataFrame, target: str, schedule: Schedule = CATCH_UP
+    deuda: DataFrame, productos: DataFrame, target: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep the category KPI current as debts stream in against a catalogue that stands still."""
     return _start_sum_and_distinct(
@@ -51,11 +51,11 @@ def start_category_debt(
         summed=("total_deuda_categoria", F.col("monto_deuda") * F.col("listings")),
         distinct=("num_deudas_categoria", F.col("debt_id")),
         target=target,
-        schedule=schedule,
+        options=options,
     )
 
 
-def start_contact_activity(gestiones: DataFrame, target: str, schedule: Schedule = CATCH_UP) -> StreamingQuery:
+def start_contact_activity(gestiones: DataFrame, target: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep contacts and distinct customers per day and channel current. A late contact corrects its own day."""
     return _start_sum_and_distinct(
         gestiones,
@@ -63,7 +63,7 @@ def start_contact_activity(gestiones: DataFrame, target: str, schedule: Schedule
         summed=("num_gestiones", F.lit(1)),
         distinct=("num_clientes", F.col("customer_id")),
         target=target,
-        schedule=schedule,
+        options=options,
     )
 
 
@@ -74,7 +74,7 @@ def _start_sum_and_distinct(
     summed: tuple[str, Column],
     distinct: tuple[str, Column],
     target: str,
-    schedule: Schedule,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Keep a sum and an exact count of distinct non-null values, each given by name and input, for each key.
 
@@ -96,4 +96,4 @@ def _start_sum_and_distinct(
             changed = lookup(changed, before, table.keys).withColumn(count_name, F.col(count_name) + or_zero("_before"))
         store.upsert(table, changed.drop("_before"))
 
-    return update_store(tracked, target, upsert, schedule)
+    return update_store(tracked, target, upsert, options)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dunlake.functions.money import to_cents
 from dunlake.reports.payments.promises import PROMISE_DAYS
 from dunlake.streaming.hot_keys import fold_copies, unfold_copies
-from dunlake.streaming.sinks import CATCH_UP, Schedule, append_to_table
+from dunlake.streaming.sinks import CATCH_UP, StreamOptions, append_to_table
 
 
 def match_payments_to_promises(promesas: DataFrame, pagos: DataFrame, window_days: int = PROMISE_DAYS) -> DataFrame:
@@ -37,7 +37,7 @@ def match_payments_to_promises(promesas: DataFrame, pagos: DataFrame, window_day
 
 
 def start_promise_matches(
-    promesas: DataFrame, pagos: DataFrame, target: str, schedule: Schedule = CATCH_UP
+    promesas: DataFrame, pagos: DataFrame, target: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append the matches between two streams of Silver rows to the Parquet table at `target`."""
-    return append_to_table(match_payments_to_promises(promesas, pagos), target, schedule)
+    return append_to_table(match_payments_to_promises(promesas, pagos), target, options)

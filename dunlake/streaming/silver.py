@@ -8,21 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 from dunlake.operators.cleaning import clean
 from dunlake.sources.versioned import StoredTable, VersionedStore
 from dunlake.streaming.hot_keys import IS_NEW, track_keys
-from dunlake.streaming.sinks import CATCH_UP, Schedule, append_to_table, update_store
+from dunlake.streaming.sinks import CATCH_UP, StreamOptions, append_to_table, update_store
 from dunlake.tables import TableSpec
 
 DISTINCT_ROWS = StoredTable("distinct_rows")
 
 
-def start_cleaning(raw: DataFrame, table: TableSpec, target: str, schedule: Schedule = CATCH_UP) -> StreamingQuery:
+def start_cleaning(raw: DataFrame, table: TableSpec, target: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Clean a stream of raw rows and append it to the Silver Parquet table at `target`. Repeated rows stay."""
-    return append_to_table(clean(raw, table), target, schedule)
+    return append_to_table(clean(raw, table), target, options)
 
 
-def start_deduplication(raw: DataFrame, target: str, schedule: Schedule = CATCH_UP) -> StreamingQuery:
+def start_deduplication(raw: DataFrame, target: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Append each distinct row of a stream once, however long after the original a copy comes."""
 
     def append_new(store: VersionedStore, rows: DataFrame) -> None:
         store.upsert(DISTINCT_ROWS, rows.filter(IS_NEW).drop(IS_NEW))
 
-    return update_store(track_keys(raw, raw.columns), target, append_new, schedule)
+    return update_store(track_keys(raw, raw.columns), target, append_new, options)

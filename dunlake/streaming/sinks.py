@@ -29,7 +29,7 @@ _STATE_ON_DISK = {
 
 
 @dataclass(frozen=True)
-class Schedule:
+class StreamOptions:
     """How a stream is run.
 
     Attributes:
@@ -42,16 +42,16 @@ class Schedule:
     state_partitions: int | None = None
 
 
-CATCH_UP = Schedule()
+CATCH_UP = StreamOptions()
 
 
-def append_to_table(rows: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
+def append_to_table(rows: DataFrame, target: str, options: StreamOptions) -> StreamingQuery:
     """Append a stream to the Parquet table at `target`. Spark's file sink hides unfinished batches."""
-    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", target), target, schedule)
+    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", target), target, options)
 
 
 def update_store(
-    updates: DataFrame, target: str, apply: Callable[[VersionedStore, DataFrame], object], schedule: Schedule
+    updates: DataFrame, target: str, apply: Callable[[VersionedStore, DataFrame], object], options: StreamOptions
 ) -> StreamingQuery:
     """After each batch, let `apply` write an aggregation's updated rows to the store at `target`.
 
@@ -66,17 +66,17 @@ def update_store(
             apply(store, rows)
             store.commit(str(batch_id))
 
-    return _start(updates.sparkSession, updates.writeStream.outputMode("update").foreachBatch(write), target, schedule)
+    return _start(updates.sparkSession, updates.writeStream.outputMode("update").foreachBatch(write), target, options)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, target: str, schedule: Schedule) -> StreamingQuery:
-    if schedule.interval is None:
+def _start(spark: SparkSession, writer: DataStreamWriter, target: str, options: StreamOptions) -> StreamingQuery:
+    if options.interval is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{schedule.interval.total_seconds()} seconds")
+        writer = writer.trigger(processingTime=f"{options.interval.total_seconds()} seconds")
     settings = dict(_STATE_ON_DISK)
-    if schedule.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     with _session_settings(spark, settings):
         return writer.option("checkpointLocation", f"{target.rstrip('/')}/_checkpoint").start()
 

@@ -114,3 +114,9 @@ def test_another_encoding_must_be_named(spark, tmp_path):
         ingest_raw_folder(spark, raw, lake.root)
     ingest_raw_folder(spark, raw, lake.root, encoding="ISO-8859-1")
     assert_rows(read_table(spark, lake.bronze("notas")), [("Peña",)])
+
+
+def test_named_columns_keep_their_leading_zeros(spark, tmp_path):
+    raw = write_files(tmp_path / "raw", {"clientes.csv": "id, DNI \n007,00000001\n8,NA\n"})
+    ingest_raw_folder(spark, raw, str(tmp_path), text_columns=["dni"])
+    assert_rows(read_table(spark, Lake(str(tmp_path)).bronze("clientes")), [(7, "00000001"), (8, None)])

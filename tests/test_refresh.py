@@ -48,6 +48,11 @@ def test_a_rerun_leaves_the_same_tables(spark, lake_root):
     assert type(open_portfolio(spark, lake_root)) is RefreshedLake
 
 
+def test_extracts_may_lie_outside_the_lake(spark, lake_root, tmp_path):
+    assert_rows(refresh_lake(spark, f"{tmp_path}/out", csv_folder=Lake(lake_root).bronze_root), MANIFEST)
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["gold", "silver"]
+
+
 @pytest.mark.parametrize("missing", SMALL_DELIVERY)
 def test_nothing_is_written_when_an_extract_is_missing(spark, tmp_path, missing):
     root = write_files(tmp_path, {name: text for name, text in SMALL_DELIVERY.items() if name != missing})

@@ -16,7 +16,7 @@ from dunlake.streaming import jobs
 from dunlake.streaming.hot_keys import fold_copies, join_static, unfold_copies
 from dunlake.streaming.landing import Landing
 from dunlake.streaming.silver import start_deduplication
-from dunlake.streaming.sinks import CATCH_UP, Schedule, append_to_table
+from dunlake.streaming.sinks import CATCH_UP, StreamOptions, append_to_table
 from dunlake.tables import PAGOS, TYPED_TABLES
 from tests.samples import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, duckdb_over, settings, write_files, write_parquet
@@ -76,7 +76,7 @@ def test_a_running_stream_takes_a_backlog_in_batches_and_leaves_the_session_alon
     before = spark.conf.getAll
 
     raw = Landing(spark, landing, "parquet", max_files_per_batch=1).raw(PAGOS)
-    query = start_deduplication(raw, target, Schedule(timedelta(milliseconds=50), state_partitions=1))
+    query = start_deduplication(raw, target, StreamOptions(timedelta(milliseconds=50), state_partitions=1))
     query.processAllAvailable()
     query.stop()
 
