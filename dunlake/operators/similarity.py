@@ -46,7 +46,7 @@ def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUC
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
-    candidates = _pairs_in_buckets(_final_buckets(texts, threshold, crowded), crowded)
+    candidates = _pairs_in_buckets(candidate_buckets(texts, threshold, crowded), crowded)
     for side in "ab":
         rows = texts.select(F.col("text_id").alias(f"id_{side}"), F.struct("*").alias(side))
         candidates = candidates.join(rows, f"id_{side}")
@@ -54,8 +54,11 @@ def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUC
     return candidates.select("a", "b", similarity).filter(F.col("similarity") >= threshold)
 
 
-def _final_buckets(texts: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    """The members (`bucket`, `size`, `text_id`) of the buckets whose texts are to be compared."""
+def candidate_buckets(texts: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """The members (`bucket`, `size`, `text_id`) of the buckets whose texts are to be compared.
+
+    `origin` is the crowded bucket that a bucket was split from, or 0.
+    """
     size = F.col("size")
     members = _shared_buckets(texts.withColumn("origin", F.lit(0).cast("long")), threshold, seed=0)
     final = []

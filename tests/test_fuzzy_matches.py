@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from dunlake.identity.fuzzy import customer_fuzzy_matches
-from dunlake.operators.similarity import similar_pairs
+from dunlake.operators.similarity import candidate_buckets, similar_pairs
 from dunlake.sources.records import from_records
 from tests.support import assert_rows, duckdb_over, write_extracts
 
@@ -82,3 +82,16 @@ def test_crowded_buckets_lose_no_pairs(spark, spread_out, threshold):
 
     found = {tuple(sorted([row.a.text, row.b.text])): row.similarity for row in pairs.collect()}
     assert_nearly_all(found, brute_force(zip(texts, texts), threshold))
+
+
+def test_buckets_crowded_by_boilerplate_are_split_rather_than_dropped(spark):
+    rng = random.Random(13)
+    names = ["".join(rng.choices(string.ascii_uppercase, k=25)) for _ in range(3000)]
+    texts = [f"{name} SIN DIRECCION CONOCIDA EN EL PADRON{end}" for name in names for end in ("", " 1")]
+    rows = from_records(spark, enumerate(texts), "text_id long, text string")
+
+    whole, split = (candidate_buckets(rows, 0.8, crowded).collect() for crowded in (len(texts), 60))
+
+    assert sum(member.size - 1 for member in split) < sum(member.size - 1 for member in whole) / 2
+    once_crowded = {member.bucket for member in whole if member.size > 60}
+    assert once_crowded and once_crowded <= {bucket for member in split for bucket in (member.bucket, member.origin)}

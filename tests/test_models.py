@@ -116,6 +116,18 @@ def test_a_promise_is_scored_from_what_came_before_its_day(spark, portfolio, tmp
     assert_rows(then.drop("kept"), now.drop("kept"))
 
 
+def test_only_promises_that_had_closed_by_the_training_cutoff_are_learned_from(spark, large_portfolio, monkeypatch):
+    learned_until = []
+
+    def fit(examples, *_):
+        learned_until.append(examples.agg(F.max("fecha_promesa")).first()[0])
+        return regression.LinearModel("binomial", 0.0, {})
+
+    monkeypatch.setattr(regression, "fit", fit)
+    promise_kept_scores(spark, large_portfolio)
+    assert learned_until == [date(2025, 9, 16)]
+
+
 @pytest.mark.parametrize("job", [payment_propensity_scores, promise_kept_scores, expected_recovery_amounts])
 def test_a_stored_model_scores_alike_without_training(spark, portfolio, tmp_path, monkeypatch, job):
     trained = job(spark, portfolio, model_path=f"{tmp_path}/model")

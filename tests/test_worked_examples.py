@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from dunlake.identity.clusters import cluster_customers
+from dunlake.models.promises import track_records
 from dunlake.reports.contacts.cadence import group_into_episodes
 from dunlake.reports.contacts.compliance import contacts_while_paid_up
 from dunlake.reports.contacts.impact import monthly_funnel
@@ -15,7 +16,9 @@ from dunlake.reports.debts.delinquency import roll_rates, settlement_outlook
 from dunlake.reports.debts.recovery import unpaid_survival, vintage_curves
 from dunlake.reports.payments.allocation import allocate_oldest_first
 from dunlake.reports.payments.promises import judge_promises
+from dunlake.reports.payments.reversals import trace_reversals
 from dunlake.sources.records import from_records
+from dunlake.streaming.matches import match_payments_to_promises
 from dunlake.tables import CLIENTES, DEUDA, GESTIONES, PAGOS, PRODUCTOS, PROMESAS
 from tests.support import assert_rows, write_extracts
 
@@ -70,6 +73,33 @@ def test_a_promise_is_answered_through_its_fourteenth_day(silver, payments):
     assert [row.outcome for row in judged] == ["kept", "partial", "kept", "broken", "open", "invalid", "invalid"]
 
 
+def test_repeats_on_both_sides_multiply_the_matches_of_a_promise(silver):
+    promises = silver(PROMESAS, *[(1, 1, 10, 5.0, day(3))] * 2, (2, 1, None, 5.0, day(3)))
+    paid = [(on, 10, 1, 5.0, day(on)) for on in (2, 3, 17, 17, 17, 18)]
+    paid += [(90, None, 1, 5.0, day(4)), (91, 10, 2, 5.0, day(4)), (92, 10, 1, 0.004, day(4))]
+    matches = match_payments_to_promises(promises.coalesce(1), silver(PAGOS, *paid).coalesce(1))
+    assert_rows(matches.select("promesa_id", "payment_id"), [(1, 3)] * 2 + [(1, 17)] * 6)
+
+
+def test_a_track_record_ends_the_day_before_the_promise(spark, payments, contacts):
+    made = [(1, day(on), True) for on in (16, 30, 31)]
+    promises = from_records(spark, made, "customer_id long, fecha_promesa date, kept boolean")
+    records = track_records(promises, payments((None, 1.0, 16), (None, 1.0, 30)), contacts(5, 31))
+    assert_rows(
+        records.select("fecha_promesa", "past_payments", "days_since_payment", "past_kept_promises", "past_contacts"),
+        [(day(16), 0, None, 0, 0), (day(30), 1, 14, 0, 0), (day(31), 2, 1, 1, 1)],
+    )
+
+
+def test_a_reversal_undoes_the_latest_equal_payment_within_reach(payments):
+    originals = [(10, 5.0, 0), (10, 5.0, 2), (10, 5.0, 2), (10, 6.0, 3), (None, 5.0, 4)]
+    paid = payments(*originals, (10, -5.0, 32), (10, -5.0, 33), (None, -5.0, 4), (11, -5.0, 4), (10, -5.0, None))
+    assert_rows(
+        trace_reversals(paid, lookback_days=30).select("payment_id", "original_payment_id", "days_to_reversal"),
+        [(6, 3, 30), (7, None, None), (8, 5, 0), (9, None, None), (10, None, None)],
+    )
+
+
 def test_an_episode_ends_after_more_than_the_gap(contacts):
     assert_rows(
         group_into_episodes(contacts(0, 14, 14, 29, None), max_gap_days=14),
