@@ -55,19 +55,25 @@ def forecast_collections(pagos: DataFrame, calendario: DataFrame, origin: date,
     """Forecast the `days` after `origin` from the year up to it, beside what really came.
 
     The number of payments is a Poisson regression on weekday, payday and holiday, in which recent days
-    weigh more. Cash is that number times the recent mean payment, which is far steadier than daily sums.
+    weigh more. Cash is that number times the typical day's mean payment, which is far steadier than daily
+    sums. A freak day, such as one whose rows were sent many times, distorts neither.
     """
     features, day, payments = _calendar_features(), F.col("fecha"), F.col("actual_pagos")
     span = origin - timedelta(days=HISTORY_DAYS - 1), origin + timedelta(days=days)
     series = checkpoint(daily_series(pagos, calendario, *span))
 
-    past, weight = series.filter(day <= origin), recency(F.datediff(F.lit(origin), day), HALF_LIFE_DAYS)
-    first_payment, mean_payment = past.agg(
-        F.min(F.when(payments > 0, day)),
-        or_zero(ratio(F.sum(weight * F.col("actual_amount")), F.sum(weight * payments))),
-    ).first()
-    in_business = past.filter(day >= (first_payment or origin))
-    expected = regression.fit(in_business, features, payments, "poisson", weight, ridge=0.1).predict(features)
+    past = series.filter(day <= origin)
+    usual = F.min(day), or_zero(F.percentile(payments, 0.98)), or_zero(F.median(ratio("actual_amount", payments)))
+    first_payment, busy_day, mean_payment = past.filter(payments > 0).agg(*usual).first()
+    model = regression.fit(
+        past.filter(day >= (first_payment or origin)),
+        features,
+        label=F.least(payments, F.lit(2 * busy_day)),
+        family="poisson",
+        weight=recency(F.datediff(F.lit(origin), day), HALF_LIFE_DAYS),
+        ridge=0.1,
+    )
+    expected = model.predict(features)
     return series.filter(day > origin).select(
         "fecha",
         expected.alias("forecast_pagos"),

@@ -159,6 +159,14 @@ def test_forecast_on_the_held_out_weeks(spark, large_portfolio):
     assert (days.forecast_amount - days.actual_amount).abs().sum() < 0.25 * days.actual_amount.sum()
 
 
+def test_a_freak_day_does_not_move_the_forecast(spark, tmp_path):
+    usual = [(n, None, 1, 50.0, str(date(2025, 12, 3) - timedelta(days=n // 10))) for n in range(2000)]
+    source = write_extracts(tmp_path, pagos=usual + [(1, None, 1, 1e9, "2025-11-20")] * 1000)
+    days = frame(daily_collections_forecast(spark, source))
+    assert np.allclose(days.forecast_pagos, 10, rtol=0.1)
+    assert np.allclose(days.forecast_amount, 500, rtol=0.1)
+
+
 def test_segments_are_tight(spark, portfolio):
     debtors = frame(customer_segments(spark, portfolio))
     points = debtors[list(FEATURES)] / debtors[list(FEATURES)].std(ddof=0)
