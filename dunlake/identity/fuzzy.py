@@ -18,12 +18,13 @@ def match_customers(clientes: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different ids whose most similar rows reach `threshold`, with that exact similarity.
 
     Case, accents and punctuation do not matter. Equal texts are hashed and compared once, however many
-    rows or customers have them.
+    rows or customers have them, and one customer's own texts are not compared with each other.
     """
     text = fold_text(F.concat("nombre", F.lit(" "), "direccion"))
     folded = scratch_table(clientes.select("customer_id", text.alias("text")).distinct())
     holders = folded.filter(F.length("text") >= SHINGLE_LENGTH)
-    texts = holders.groupBy("text").agg(F.count("*").alias("size"))
+    sole_holder = F.when(F.count("*") == 1, F.min("customer_id"))
+    texts = holders.groupBy("text").agg(F.count("*").alias("size"), sole_holder.alias("owner"))
     texts = scratch_table(texts.withColumn("text_id", F.monotonically_increasing_id()))
     holders = holders.join(texts, "text").select("text_id", "size", "customer_id")
 

@@ -41,8 +41,9 @@ def trigram_similarity(one: Column, other: Column) -> Column:
 def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUCKET) -> DataFrame:
     """The pairs of rows of `texts`, as structs `a` and `b`, with a `similarity` of at least `threshold`.
 
-    `texts` has a unique bigint `text_id`, which is smaller in `a`, and a `text` of at least three characters.
-    It is read several times, so it should be a stored table.
+    `texts` has a unique bigint `text_id`, which is smaller in `a`, a `text` of at least three characters, and
+    an `owner`, which may be null. Texts of one owner are not paired. `texts` is read several times, so it
+    should be a stored table.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
@@ -81,18 +82,40 @@ def candidate_buckets(texts: DataFrame, threshold: float, crowded: int) -> DataF
 
 
 def _shared_buckets(texts: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """Band the texts within their `origin`, and keep the members of buckets that hold more than one text."""
-    bands = texts.select("origin", "text_id", F.explode(_band_keys(F.col("text"), threshold, seed)).alias("band"))
-    members = scratch_table(bands.select(F.xxhash64("origin", "band").alias("bucket"), "origin", "text_id"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
-    return scratch_table(lookup(members, sizes, "bucket", "inner"))
+    """Band the texts within their `origin`, and keep the members of the buckets that hold a pair to compare.
+
+    A bucket's `main_owner` is that of a member picked by hash, and so most likely the owner who fills it.
+    """
+    band, owner, size = F.explode(_band_keys(F.col("text"), threshold, seed)), F.col("owner"), F.count("*")
+    members = scratch_table(
+        texts.withColumn("band", band).select(F.xxhash64("origin", "band").alias("bucket"), "origin", "text_id", owner)
+    )
+    buckets = members.groupBy("bucket").agg(
+        size.alias("size"),
+        F.min_by(owner, F.xxhash64("text_id")).alias("main_owner"),
+        ((size > 1) & ((F.count(owner) < size) | (F.min(owner) < F.max(owner)))).alias("has_pair"),
+    )
+    return scratch_table(lookup(members, buckets.filter("has_pair").drop("has_pair"), "bucket", "inner"))
 
 
 def _pairs_in_buckets(members: DataFrame, block_size: int) -> DataFrame:
-    """The distinct pairs `id_a` < `id_b` that share a bucket."""
-    guests, hosts = (members.select("bucket", "size", F.col("text_id").alias(name)) for name in ("id_a", "id_b"))
-    pairs = join_in_blocks(guests, hosts, "bucket", "id_b", block_size)
-    return pairs.filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+    """The distinct pairs `id_a` < `id_b` that share a bucket, but not an owner.
+
+    Each such pair has a text that is not the main owner's, so only those texts go looking for partners.
+    """
+
+    def differs_from(other_owner: str) -> Column:
+        return F.coalesce(F.col("owner") != F.col(other_owner), F.lit(True))
+
+    guests = members.filter(differs_from("main_owner")).select(
+        "bucket", "size", F.col("text_id").alias("guest_id"), F.col("owner").alias("guest_owner")
+    )
+    return (
+        join_in_blocks(guests, members, "bucket", "text_id", block_size)
+        .filter((F.col("text_id") != F.col("guest_id")) & differs_from("guest_owner"))
+        .select(F.least("text_id", "guest_id").alias("id_a"), F.greatest("text_id", "guest_id").alias("id_b"))
+        .distinct()
+    )
 
 
 def _band_keys(text: Column, threshold: float, seed: int) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,6 +28,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Streams that start at the same time must not see, or put back, each other's settings.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -77,7 +81,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, target: str, options:
     settings = dict(_STATE_ON_DISK)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with _session_settings(spark, settings):
+    with _STARTING, _session_settings(spark, settings):
         return writer.option("checkpointLocation", f"{target.rstrip('/')}/_checkpoint").start()
 
 

@@ -29,6 +29,10 @@ def brute_force(owned_texts, threshold: float) -> dict[tuple, float]:
     return best
 
 
+def without_owners(spark, texts):
+    return from_records(spark, [(*row, None) for row in enumerate(texts)], "text_id long, text string, owner long")
+
+
 def assert_nearly_all(found: dict, truth: dict) -> None:
     assert found.items() <= truth.items()
     assert len(found) >= 0.97 * len(truth)
@@ -78,7 +82,7 @@ def test_crowded_buckets_lose_no_pairs(spark, spread_out, threshold):
     texts = [f"{name} SIN DIRECCION CONOCIDA EN EL PADRON" for name in names + [name[:-1] + "9" for name in names[:60]]]
     texts += [f"{family} {number}" for number in range(25)]
 
-    pairs = similar_pairs(from_records(spark, enumerate(texts), "text_id long, text string"), threshold, crowded=4)
+    pairs = similar_pairs(without_owners(spark, texts), threshold, crowded=4)
 
     found = {tuple(sorted([row.a.text, row.b.text])): row.similarity for row in pairs.collect()}
     assert_nearly_all(found, brute_force(zip(texts, texts), threshold))
@@ -88,10 +92,21 @@ def test_buckets_crowded_by_boilerplate_are_split_rather_than_dropped(spark):
     rng = random.Random(13)
     names = ["".join(rng.choices(string.ascii_uppercase, k=25)) for _ in range(3000)]
     texts = [f"{name} SIN DIRECCION CONOCIDA EN EL PADRON{end}" for name in names for end in ("", " 1")]
-    rows = from_records(spark, enumerate(texts), "text_id long, text string")
+    rows = without_owners(spark, texts)
 
     whole, split = (candidate_buckets(rows, 0.8, crowded).collect() for crowded in (len(texts), 60))
 
     assert sum(member.size - 1 for member in split) < sum(member.size - 1 for member in whole) / 2
     once_crowded = {member.bucket for member in whole if member.size > 60}
     assert once_crowded and once_crowded <= {bucket for member in split for bucket in (member.bucket, member.origin)}
+
+
+def test_a_bulk_account_is_not_compared_with_itself(spark, tmp_path):
+    # This company and its 10,000 branches are made up for the test.
+    name, street = "Distribuidora Comercial del Norte", "Avenida de los Incas 1200, Trujillo, oficina"
+    clientes = [(1, None, name, None, f"{street} {number}", None) for number in range(10_000)]
+    clientes.append((2, None, name, None, f"{street} B", None))
+
+    texts = [f"{name} {street} {end}".upper().replace(",", "") for end in "1B"]
+    (similarity,) = brute_force(enumerate(texts), 0.8).values()
+    assert_rows(customer_fuzzy_matches(spark, write_extracts(tmp_path, clientes=clientes)), [(1, 2, similarity)])
