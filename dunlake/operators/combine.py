@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow table that is cheap to read, and mark it for broadcast if it is small. Else its joins shuffle."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, by column name, with nulls for the columns that a table lacks.
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlake.operators.combine import lookup
-from dunlake.sources.scratch import scratch_table
+from dunlake.sources.scratch import Workspace, scratch_table
 
 # What one task merges in memory: 16 MB of links.
 LINKS_PER_TASK = 1_000_000
@@ -31,13 +31,17 @@ def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     one, other = map(F.col, edges.columns)
     directed = edges.filter(one != other).select(F.greatest(one, other), F.least(one, other)).toDF("node", "parent")
-    links = scratch_table(directed.distinct())
-
-    tasks = max(math.ceil(links.count() / links_per_task), 1)
-    links = scratch_table(_merge_within_partitions(links.repartitionByRange(tasks, "node", "parent")))
-    while not _are_stars(links):
-        links = scratch_table(_small_star(_large_star(links)))
-    return links.groupBy("node").agg(F.min("parent").alias("component"))
+    with Workspace(edges.sparkSession) as work:
+        links = work.table(directed.distinct())
+        tasks = math.ceil(links.count() / links_per_task)
+        if tasks <= 1:
+            return scratch_table(_merge_within_partitions(links.coalesce(1)).toDF("node", "component"))
+
+        merged = _merge_within_partitions(links.repartitionByRange(tasks, "node", "parent"))
+        links = work.table(merged, superseding=links)
+        while not _are_stars(links):
+            links = work.table(_small_star(_large_star(links)), superseding=links)
+        return scratch_table(links.groupBy("node").agg(F.min("parent").alias("component")))
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

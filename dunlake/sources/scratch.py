@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dunlake.sources import storage
 from dunlake.sources.parquet import overwrite_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,3 +46,37 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Loops need this: a checkpoint inherits its plan's size estimate, which squares with every self-join.
     """
     return overwrite_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+class Workspace:
+    """A new scratch folder for the intermediate results of one job, removed at the end of its `with` block.
+
+    Whatever the job returns must not read from it.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, "work")
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._remove(self._folder)
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
+        """Like `scratch_table`. `superseding` is an earlier table of this workspace that is no longer needed."""
+        path = self.new_path()
+        stored = overwrite_table(rows, path)
+        self._paths[stored] = path
+        if superseding is not None:
+            self._remove(self._paths.pop(superseding))
+        return stored
+
+    def _remove(self, own_path: str) -> None:
+        system, location = storage.hadoop_path(self._spark, own_path)
+        system.delete(location, True)
