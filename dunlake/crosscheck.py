@@ -11,13 +11,14 @@ from importlib.resources import files
 
 def with_shared_views(statement: str) -> str:
     """Make a statement self-contained by putting the views of `shared_views.sql` in front of it."""
-    return f"{_read('shared_views')}SELECT * FROM (\n{statement})"
+    return f"{read_sql('shared_views')}SELECT * FROM (\n{statement})"
 
 
 def statement(name: str) -> str:
     """The self-contained statement at `name` within the package, such as `reports/debts/debt_balances`."""
-    return with_shared_views(_read(name))
+    return with_shared_views(read_sql(name))
 
 
-def _read(name: str) -> str:
+def read_sql(name: str) -> str:
+    """The text of the `.sql` file at `name` within the package."""
     return files("dunlake").joinpath(f"{name}.sql").read_text(encoding="utf-8")
