@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dunlake.functions.money import from_cents, total
+from dunlake.functions.text import fold_text
 from dunlake.models import regression
-from dunlake.models.history import HORIZON_DAYS, log_count, snapshot_days
-from dunlake.operators.combine import lookup, stack
-from dunlake.periods import CUTOFF
+from dunlake.models.history import HORIZON_DAYS, log_count, snapshot_days, snapshot_weight
+from dunlake.operators.combine import broadcast_if_small, lookup, stack
+from dunlake.operators.ordering import number_rows
+from dunlake.periods import CUTOFF, PERIOD_START
 from dunlake.reports.contacts.impact import with_payment_delay
 from dunlake.reports.customers.totals import money_movements
 from dunlake.sources.portfolio import Portfolio, open_portfolio
@@ -25,39 +27,37 @@ from dunlake.sources.scratch import checkpoint
 # A contact has worked if a payment follows within this many days.
 RESPONSE_DAYS = 7
 
-# A channel is recommended only if it carries this share of all contacts. That leaves out misspelt codes,
-# and means that there are at most a hundred channels to collect, broadcast or rank for one customer.
-MIN_CHANNEL_SHARE = 0.01
-
 # With this many contacts, a customer's own record weighs as much as the channel's. No customer counts
 # for more than this in a channel's record.
 _PRIOR_CONTACTS = 10
 
-_TALLIES = ("contacts", "followed", "promised")
+# With this many contacts, a channel's own record weighs as much as that of all channels. A rare channel so has to
+# earn its place, and a misspelt code that worked once does not.
+_PRIOR_CHANNEL_CONTACTS = 100
 
+# Contacts without a channel tell about their customer, but cannot be recommended.
+_UNNAMED = ""
 
-def established_channels(gestiones: DataFrame) -> list[str]:
-    """The named channels that are in real use."""
-    uses = gestiones.groupBy("canal").count()
-    common = uses.filter(F.col("count") >= MIN_CHANNEL_SHARE * uses.agg(F.sum("count")).scalar())
-    return sorted(row.canal for row in common.collect() if row.canal)
+_SUCCESSES = ("followed", "promised")
+_TALLIES = ("contacts", *_SUCCESSES)
+_CUSTOMER_TALLIES = tuple(f"customer_{name}" for name in _TALLIES)
 
 
-def channel_records(tables: Portfolio, channels: Sequence[str], days: Sequence[date], cutoff: date) -> DataFrame:
+def channel_records(tables: Portfolio, days: Sequence[date], cutoff: date) -> DataFrame:
     """For each customer, channel and snapshot: how contacts fared up to the snapshot, and in the next quarter.
 
-    A debtor has rows for every channel, tried or not, and these carry their `balance_cents`.
+    Spellings that differ in accents or punctuation are one channel. A debtor has at least a row for the unnamed
+    channel. Every row also has the customer's tallies over all channels and, for a debtor, their `balance_cents`.
     """
     day, followed = F.col("fecha_gestion"), F.col("delay_days").isNotNull()
     promise_days = tables.promesas.select("customer_id", F.col("fecha_promesa").alias("fecha_gestion")).distinct()
-    contacts = with_payment_delay(tables.gestiones.filter(F.col("canal").isin(*channels)), tables.pagos, RESPONSE_DAYS)
+    contacts = with_payment_delay(tables.gestiones.filter(day <= max(days)), tables.pagos, RESPONSE_DAYS)
     contacts = lookup(contacts, promise_days.withColumn("promise", F.lit(True)), ["customer_id", "fecha_gestion"])
-    options = (
+    debtors = (
         money_movements(tables.deuda, tables.pagos.filter(F.col("fecha_pago") <= cutoff))
         .groupBy("customer_id")
         .agg((total("owed_cents") - total("paid_cents")).alias("balance_cents"))
         .filter(F.col("balance_cents") > 0)
-        .withColumn("canal", F.explode(F.lit(list(channels)).cast("array<string>")))
     )
 
     def record(snapshot: date) -> Column:
@@ -71,22 +71,30 @@ def channel_records(tables: Portfolio, channels: Sequence[str], days: Sequence[d
             F.count_if(coming & followed).alias("next_followed"),
         )
 
+    of_customer = Window.partitionBy("customer_id", "snapshot")
     return (
-        stack(contacts, options)
-        .groupBy("customer_id", "canal")
+        stack(contacts, debtors)
+        .groupBy("customer_id", F.coalesce(fold_text(F.col("canal")), F.lit(_UNNAMED)).alias("canal"))
         .agg(F.max("balance_cents").alias("balance_cents"), F.array(*map(record, days)).alias("records"))
         .select("customer_id", "canal", "balance_cents", F.inline("records"))
         .filter((F.col("contacts") + F.col("next_contacts") > 0) | (F.col("snapshot") == max(days)))
+        .withColumns({whole: F.sum(part).over(of_customer) for whole, part in zip(_CUSTOMER_TALLIES, _TALLIES)})
+        .withColumn("balance_cents", F.max("balance_cents").over(of_customer))
     )
 
 
-def _with_context(records: DataFrame) -> DataFrame:
-    """Add the tallies of the customer over all channels, and of the channel over all customers."""
-    of_customer = Window.partitionBy("customer_id", "snapshot")
-    records = checkpoint(records.withColumns({f"customer_{name}": F.sum(name).over(of_customer) for name in _TALLIES}))
+def _usual_rates(records: DataFrame) -> DataFrame:
+    """For each snapshot and channel, how often a contact succeeds, shrunk towards the rate of all channels."""
     voice = _PRIOR_CONTACTS / F.greatest("contacts", F.lit(_PRIOR_CONTACTS))
-    totals = [F.sum(F.col(name) * voice).alias(f"channel_{name}") for name in _TALLIES]
-    return records.join(F.broadcast(records.groupBy("snapshot", "canal").agg(*totals)), ["snapshot", "canal"])
+    tallies = records.groupBy("snapshot", "canal").agg(*[F.sum(F.col(name) * voice).alias(name) for name in _TALLIES])
+    priors = [((F.sum(name) + 1) / (F.sum("contacts") + 2)).alias(f"prior_{name}") for name in _SUCCESSES]
+
+    def usual(name: str) -> Column:
+        successes = F.col(name) + _PRIOR_CHANNEL_CONTACTS * F.col(f"prior_{name}")
+        return (successes / (F.col("contacts") + _PRIOR_CHANNEL_CONTACTS)).alias(f"usual_{name}")
+
+    shrunk = lookup(tallies, tallies.groupBy("snapshot").agg(*priors), "snapshot")
+    return shrunk.select("snapshot", "canal", *map(usual, _SUCCESSES))
 
 
 def _channel_features() -> dict[str, Column]:
@@ -94,8 +102,8 @@ def _channel_features() -> dict[str, Column]:
         "share_of_contacts": F.col("contacts") / (F.col("customer_contacts") + 2),
         "log_customer_contacts": log_count("customer_contacts"),
     }
-    for success in ("followed", "promised"):
-        usual = (F.col(f"channel_{success}") + 1) / (F.col("channel_contacts") + 2)
+    for success in _SUCCESSES:
+        usual = F.col(f"usual_{success}")
         own = (F.col(success) + _PRIOR_CONTACTS * usual) / (F.col("contacts") + _PRIOR_CONTACTS)
         overall = (F.col(f"customer_{success}") + 1) / (F.col("customer_contacts") + 5)
         features[f"{success}_by_channel"] = F.log(usual)
@@ -104,28 +112,44 @@ def _channel_features() -> dict[str, Column]:
     return features
 
 
-def score_channels(tables: Portfolio, cutoff: date) -> DataFrame:
-    """For each debtor and established channel, the `score`: the chance that a payment follows a contact."""
-    channels = established_channels(tables.gestiones.filter(F.col("fecha_gestion") <= cutoff))
-    days, features = snapshot_days(cutoff - timedelta(days=RESPONSE_DAYS)), _channel_features()
-    records = _with_context(channel_records(tables, channels, days, cutoff))
+def _best_untried(current: DataFrame, channels: DataFrame, score: Column) -> DataFrame:
+    """Blank records for each debtor that include the two best channels not yet tried on them.
 
-    tries, is_latest = F.col("next_contacts"), F.col("snapshot") == max(days)
-    observed = records.filter(~is_latest & (tries > 0))
-    model = regression.fit(observed, features, F.col("next_followed") / tries, weight=log_count(tries))
-    return records.filter(is_latest & F.col("balance_cents").isNotNull()).select(
-        "customer_id", "balance_cents", "canal", "contacts", model.predict(features).alias("score")
-    )
+    Untried channels rank alike for everyone. So a debtor with `n` records need only meet the first `n + 1`, one of
+    the records being that of the unnamed channel.
+    """
+    blank = channels.withColumns(dict.fromkeys(_TALLIES + _CUSTOMER_TALLIES, F.lit(0)))
+    ranked, _ = number_rows(blank, [score.desc(), "canal"], "place")
+    debtors = current.groupBy("customer_id", "balance_cents", *_CUSTOMER_TALLIES).count()
+    offers = debtors.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + 1)))
+    options = lookup(offers, broadcast_if_small(ranked.drop(*_CUSTOMER_TALLIES)), "place", "inner")
+    return options.join(current, ["customer_id", "canal"], "anti")
+
+
+def score_channels(tables: Portfolio, cutoff: date, start: date = PERIOD_START) -> DataFrame:
+    """The `score`, the chance that a payment follows a contact, of each debtor's tried and best untried channels."""
+    days, features = snapshot_days(cutoff - timedelta(days=RESPONSE_DAYS), start), _channel_features()
+    records = checkpoint(channel_records(tables, days, cutoff))
+    rates = checkpoint(_usual_rates(records))
+    records = lookup(records, broadcast_if_small(rates), ["snapshot", "canal"])
+
+    tries, is_latest, is_named = F.col("next_contacts"), F.col("snapshot") == max(days), F.col("canal") != _UNNAMED
+    observed, weight = records.filter(~is_latest & (tries > 0)), log_count(tries) * snapshot_weight(cutoff)
+    score = regression.fit(observed, features, F.col("next_followed") / tries, weight=weight).predict(features)
+
+    current = records.filter(is_latest & F.col("balance_cents").isNotNull())
+    options = stack(current.filter(is_named), _best_untried(current, rates.filter(is_latest & is_named), score))
+    return options.select("customer_id", "balance_cents", "canal", "contacts", score.alias("score"))
 
 
-def next_best_channel(spark: SparkSession, source: str, cutoff: date = CUTOFF) -> DataFrame:
+def next_best_channel(spark: SparkSession, source: str, cutoff: date = CUTOFF, start: date = PERIOD_START) -> DataFrame:
     """For each customer with an open balance, the contact channel that is most likely to bring a payment.
 
     Returns `customer_id`, `deuda_pendiente`, the best `canal` with its `score` and the `past_contacts` made
     through it, and `fallback_canal` and `fallback_score` for the second best.
     """
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "canal")
-    ranked = score_channels(open_portfolio(spark, source), cutoff).select(
+    ranked = score_channels(open_portfolio(spark, source), cutoff, start).select(
         "customer_id",
         from_cents("balance_cents").alias("deuda_pendiente"),
         "canal",

@@ -16,9 +16,11 @@ from dunlake.sources.portfolio import open_portfolio
 from dunlake.sources.scratch import checkpoint
 
 FORECAST_DAYS = 28
-HISTORY_DAYS = 364
 HALF_LIFE_DAYS = 120
 
+# What the source systems write for a date that they do not know.
+UNKNOWN_DATE = date(1900, 1, 1)
+
 
 def _calendar_features() -> dict[str, Column]:
     day = F.col("fecha")
@@ -29,17 +31,18 @@ def _calendar_features() -> dict[str, Column]:
     }
 
 
-def daily_series(pagos: DataFrame, calendario: DataFrame, first: date, last: date) -> DataFrame:
-    """One row for every day from `first` to `last`, with the number and sum of its positive payments."""
-    days = pagos.sparkSession.range(0, (last - first).days + 1, numPartitions=1)
-    received = (
+def daily_series(pagos: DataFrame, calendario: DataFrame, origin: date, last: date) -> DataFrame:
+    """The number and sum of positive payments on every day up to `last`, from the first one or else from `origin`."""
+    received = checkpoint(
         pagos.select(F.col("fecha_pago").alias("fecha"), to_cents("monto_pago").alias("cents"))
-        .filter(F.col("cents") > 0)
+        .filter((F.col("cents") > 0) & (F.col("fecha") > UNKNOWN_DATE))
         .groupBy("fecha")
         .agg(F.count("*").alias("payments"), F.sum("cents").alias("cents"))
     )
+    first = F.least(F.min("fecha"), F.lit(origin))
     return (
-        days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("fecha"))
+        received.agg(F.sequence(first, F.lit(last)).alias("days"))
+        .select(F.explode("days").alias("fecha"))
         .join(received, "fecha", "left")
         .join(calendar_days(calendario), "fecha", "left")
         .select(
@@ -52,27 +55,21 @@ def daily_series(pagos: DataFrame, calendario: DataFrame, first: date, last: dat
 
 
 def forecast_collections(pagos: DataFrame, calendario: DataFrame, origin: date, days: int) -> DataFrame:
-    """Forecast the `days` after `origin` from the year up to it, beside what really came.
+    """Forecast the `days` after `origin` from all days since the first payment, beside what really came.
 
     The number of payments is a Poisson regression on weekday, payday and holiday, in which recent days
     weigh more. Cash is that number times the typical day's mean payment, which is far steadier than daily
-    sums. A freak day, such as one whose rows were sent many times, distorts neither.
+    sums. A freak day, such as one whose rows were sent many times, weighs the less the further out it lies.
     """
     features, day, payments = _calendar_features(), F.col("fecha"), F.col("actual_pagos")
-    span = origin - timedelta(days=HISTORY_DAYS - 1), origin + timedelta(days=days)
-    series = checkpoint(daily_series(pagos, calendario, *span))
+    series = checkpoint(daily_series(pagos, calendario, origin, origin + timedelta(days=days)))
 
     past = series.filter(day <= origin)
-    usual = F.min(day), or_zero(F.percentile(payments, 0.98)), or_zero(F.median(ratio("actual_amount", payments)))
-    first_payment, busy_day, mean_payment = past.filter(payments > 0).agg(*usual).first()
-    model = regression.fit(
-        past.filter(day >= (first_payment or origin)),
-        features,
-        label=F.least(payments, F.lit(2 * busy_day)),
-        family="poisson",
-        weight=recency(F.datediff(F.lit(origin), day), HALF_LIFE_DAYS),
-        ridge=0.1,
-    )
+    usual = or_zero(F.percentile(payments, 0.98)), or_zero(F.median(ratio("actual_amount", payments)))
+    busy_day, mean_payment = past.filter(payments > 0).agg(*usual).first()
+    credibility = F.least(F.lit(1.0), ratio(F.lit(2 * busy_day), payments)) ** 2
+    weight = recency(F.datediff(F.lit(origin), day), HALF_LIFE_DAYS) * credibility
+    model = regression.fit(past, features, payments, "poisson", weight, ridge=0.1)
     expected = model.predict(features)
     return series.filter(day > origin).select(
         "fecha",

@@ -1,7 +1,7 @@
 """What was known about each customer on a snapshot day.
 
 A model is trained on earlier snapshots, whose next quarter has passed by the cut-off, and applied to the
-snapshot of the cut-off itself. All snapshots come from one scan and one shuffle.
+snapshot of the cut-off itself. All snapshots come from one scan, whose events are added up by day first.
 """
 
 from __future__ import annotations
@@ -13,18 +13,18 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlake.functions.money import clamp, or_zero, ratio, to_cents
+from dunlake.functions.money import clamp, or_zero, ratio, to_cents, total
 from dunlake.operators.combine import lookup, stack
+from dunlake.periods import PERIOD_START
 from dunlake.reports.debts.ledger import consolidate_debts
 
 # The days that a prediction looks ahead: a quarter.
 HORIZON_DAYS = 92
-TRAINING_SNAPSHOTS = 2
 
-_DEBT, _PAYMENT, _CONTACT, _PROMISE = range(4)
+# An example counts half for each so many days that its snapshot lies back.
+_HALF_LIFE_DAYS = 184
 
-# Contacts and promises are forgotten after this many days.
-_MEMORY_DAYS = 89
+_DEBT, _PAYMENT, _CONTACT, _PROMISE = range(4)
 
 # Counts of a customer's events: the kind of event, and its least and greatest age in days on the snapshot
 # day. Debts are known in advance, so those that fall due later count too, with a negative age.
@@ -32,10 +32,13 @@ _COUNTS = {
     "payments_30": (_PAYMENT, 0, 29),
     "payments_60": (_PAYMENT, 30, 59),
     "payments_180": (_PAYMENT, 60, 179),
+    "payments_ever": (_PAYMENT, 0, math.inf),
     "contacts_30": (_CONTACT, 0, 29),
-    "contacts_90": (_CONTACT, 30, _MEMORY_DAYS),
+    "contacts_90": (_CONTACT, 30, 89),
+    "contacts_ever": (_CONTACT, 0, math.inf),
     "promises_14": (_PROMISE, 0, 13),
-    "promises_90": (_PROMISE, 14, _MEMORY_DAYS),
+    "promises_90": (_PROMISE, 14, 89),
+    "promises_ever": (_PROMISE, 0, math.inf),
     "due_late_next_quarter": (_DEBT, -HORIZON_DAYS, -61),
     "due_soon": (_DEBT, -60, -1),
     "due_30": (_DEBT, 0, 29),
@@ -45,9 +48,15 @@ _COUNTS = {
 }
 
 
-def snapshot_days(cutoff: date) -> list[date]:
-    """The cut-off and the training snapshots, one horizon apart."""
-    return [cutoff - timedelta(days=HORIZON_DAYS * back) for back in range(TRAINING_SNAPSHOTS + 1)]
+def snapshot_days(cutoff: date, start: date = PERIOD_START) -> list[date]:
+    """The cut-off, and one training snapshot before each quarter that has closed since `start`."""
+    quarters = max(round((cutoff - start).days / HORIZON_DAYS), 1)
+    return [cutoff - timedelta(days=HORIZON_DAYS * back) for back in range(quarters + 1)]
+
+
+def snapshot_weight(cutoff: date) -> Column:
+    """How much an example counts. A portfolio changes as it ages, so recent quarters count for more."""
+    return recency(F.datediff(F.lit(cutoff), "snapshot"), _HALF_LIFE_DAYS)
 
 
 def at_snapshots(rows: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -71,8 +80,8 @@ def recency(days_since: Column, half_life: float) -> Column:
 
 
 def log_count(count: Column | str) -> Column:
-    """A count on a log scale that levels off, so that a bulk account does not dominate a fit."""
-    return F.log1p(clamp(or_zero(count), 0, 50))
+    """A count on a log scale, so that a bulk account does not dominate a fit."""
+    return F.log1p(or_zero(count))
 
 
 def with_named_debt(rows: DataFrame, deuda: DataFrame) -> DataFrame:
@@ -103,12 +112,14 @@ def customer_history(
         kinds.append(events(promesas, _PROMISE, "fecha_promesa"))
 
     age, kind, cents = F.col("age"), F.col("kind"), F.col("cents")
-    counts = [F.count_if((kind == of) & age.between(*ages)).alias(name) for name, (of, *ages) in _COUNTS.items()]
+    daily = stack(*kinds).groupBy("customer_id", kind, "day").agg(F.count("*").alias("n"), F.sum(cents).alias("cents"))
+    counted = {name: (kind == of) & age.between(*ages) for name, (of, *ages) in _COUNTS.items()}
+    counts = [total(F.when(applies, F.col("n"))).alias(name) for name, applies in counted.items()]
     past_payment = (kind == _PAYMENT) & (age >= 0)
     return (
-        at_snapshots(stack(*kinds), days)
+        at_snapshots(daily, days)
         .withColumn("age", age_of("day"))
-        .filter(kind.isin(_DEBT, _PAYMENT) | age.between(0, _MEMORY_DAYS))
+        .filter(kind.isin(_DEBT, _PAYMENT) | (age >= 0))
         .groupBy("customer_id", "snapshot")
         .agg(
             *counts,

@@ -9,28 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.models import regression
-from dunlake.models.history import at_snapshots, customer_features, customer_history, snapshot_days
-from dunlake.periods import TRAINING_CUTOFF
+from dunlake.models.history import at_snapshots, customer_features, customer_history, snapshot_days, snapshot_weight
+from dunlake.periods import PERIOD_START, TRAINING_CUTOFF
 from dunlake.sources.portfolio import Portfolio, open_portfolio
 from dunlake.sources.scratch import checkpoint
 
 
-def score_propensity(tables: Portfolio, cutoff: date, model_path: str | None = None) -> DataFrame:
+def score_propensity(tables: Portfolio, start: date, cutoff: date, model_path: str | None = None) -> DataFrame:
     """For every known customer, the `score` of paying in the quarter after `cutoff`, and whether they `paid`."""
-    days, features = snapshot_days(cutoff), customer_features()
+    days, features = snapshot_days(cutoff, start), customer_features()
     history = customer_history(days, tables.deuda, tables.pagos, tables.gestiones, tables.promesas)
     customers = at_snapshots(tables.clientes.select("customer_id"), days).distinct()
     examples = checkpoint(customers.join(history, ["customer_id", "snapshot"], "left"))
 
     paid = F.coalesce("pays_in_horizon", F.lit(False))
-    train = partial(regression.fit, examples.filter(F.col("snapshot") < cutoff), features, paid)
+    closed = examples.filter(F.col("snapshot") < cutoff)
+    train = partial(regression.fit, closed, features, paid, weight=snapshot_weight(cutoff))
     model = regression.stored_or_trained(examples.sparkSession, model_path, train)
     current = examples.filter(F.col("snapshot") == cutoff)
     return current.select("customer_id", model.predict(features).alias("score"), paid.alias("paid"))
 
 
 def payment_propensity_scores(
-    spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF, model_path: str | None = None
+    spark: SparkSession,
+    source: str,
+    cutoff: date = TRAINING_CUTOFF,
+    model_path: str | None = None,
+    start: date = PERIOD_START,
 ) -> DataFrame:
-    """Learn from history how likely each customer is to pay next quarter, to decide whom to contact first."""
-    return score_propensity(open_portfolio(spark, source), cutoff, model_path)
+    """Learn from all quarters since `start` how likely each customer is to pay in the next one."""
+    return score_propensity(open_portfolio(spark, source), start, cutoff, model_path)

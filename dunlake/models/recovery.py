@@ -20,9 +20,10 @@ from dunlake.models.history import (
     log_count,
     recency,
     snapshot_days,
+    snapshot_weight,
 )
 from dunlake.operators.combine import lookup
-from dunlake.periods import TRAINING_CUTOFF
+from dunlake.periods import PERIOD_START, TRAINING_CUTOFF
 from dunlake.reports.debts.ledger import consolidate_debts
 from dunlake.sources.portfolio import Portfolio, open_portfolio
 from dunlake.sources.scratch import checkpoint
@@ -77,14 +78,15 @@ def _debt_features() -> dict[str, Column]:
     }
 
 
-def predict_recovery(tables: Portfolio, cutoff: date, model_path: str | None = None) -> DataFrame:
+def predict_recovery(tables: Portfolio, start: date, cutoff: date, model_path: str | None = None) -> DataFrame:
     """For each debt open on `cutoff`, the predicted and actual share of its balance paid in the next quarter."""
-    days, features = snapshot_days(cutoff), _debt_features() | customer_features()
+    days, features = snapshot_days(cutoff, start), _debt_features() | customer_features()
     history = customer_history(days, tables.deuda, tables.pagos, tables.gestiones)
     debts = open_debts_at(days, tables.deuda, tables.pagos)
     examples = checkpoint(lookup(debts, history.drop("pays_in_horizon"), ["customer_id", "snapshot"]))
 
-    train = partial(regression.fit, examples.filter(F.col("snapshot") < cutoff), features, F.col("actual_share"))
+    closed = examples.filter(F.col("snapshot") < cutoff)
+    train = partial(regression.fit, closed, features, F.col("actual_share"), weight=snapshot_weight(cutoff))
     model = regression.stored_or_trained(examples.sparkSession, model_path, train)
     return (
         examples.filter(F.col("snapshot") == cutoff)
@@ -95,7 +97,11 @@ def predict_recovery(tables: Portfolio, cutoff: date, model_path: str | None = N
 
 
 def expected_recovery_amounts(
-    spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF, model_path: str | None = None
+    spark: SparkSession,
+    source: str,
+    cutoff: date = TRAINING_CUTOFF,
+    model_path: str | None = None,
+    start: date = PERIOD_START,
 ) -> DataFrame:
-    """Value the open portfolio by learning what share of each debt's balance comes in next quarter."""
-    return predict_recovery(open_portfolio(spark, source), cutoff, model_path)
+    """Learn from all quarters since `start` what share of each debt's balance comes in during the next one."""
+    return predict_recovery(open_portfolio(spark, source), start, cutoff, model_path)

@@ -31,9 +31,6 @@ Family = Literal["binomial", "poisson"]
 # Named numbers or flags. They must be finite and non-null, and should be roughly of unit scale.
 Features = Mapping[str, Column]
 
-# With fewer examples than this for each feature, only their mean is learned.
-MIN_EXAMPLES_PER_FEATURE = 3
-
 # Newton steps converge quadratically: after a step this small, the next would be about its square.
 _LAST_STEP = 0.02
 
@@ -66,11 +63,14 @@ class LinearModel:
 
 
 def stored_or_trained(spark: SparkSession, path: str | None, train: Callable[[], LinearModel]) -> LinearModel:
-    """The model stored at `path`. If there is none yet, one is trained and, given a path, stored there."""
+    """The model stored at `path`. If there is none yet, one is trained and, given a path, stored there.
+
+    A model that found nothing to learn is not stored, so that the next run tries again.
+    """
     if path and storage.exists(spark, path):
         return LinearModel.load(spark, path)
     model = train()
-    if path:
+    if path and model.weights:
         model.save(spark, path)
     return model
 
@@ -86,7 +86,7 @@ def fit(
     """Fit a model of `label` to the examples.
 
     The ridge penalty weighs as much as `ridge` examples, so it steadies a small portfolio and vanishes in a
-    large one. Too few examples, or labels that are all alike, give a model that predicts their smoothed mean.
+    large one. If the labels or the features are all alike, the model predicts the smoothed mean, with a warning.
     """
     rows = examples.select(
         label.cast("double").alias("label"),
@@ -97,6 +97,8 @@ def fit(
         model = _fit_vectors(rows, list(features), family, ridge)
     finally:
         rows.unpersist()
+    if not model.weights:
+        log.warning("The examples do not vary, so every prediction will be the same")
     log.info("Fitted %s", model)
     return model
 
@@ -106,7 +108,7 @@ def _fit_vectors(rows: DataFrame, names: list[str], family: Family, ridge: float
     seen = (
         rows.groupBy(F.lit(True))
         .agg(
-            Summarizer.metrics("count", "min", "max").summary(F.col("values")).alias("values"),
+            Summarizer.metrics("min", "max").summary(F.col("values")).alias("values"),
             F.sum("weight").alias("weight"),
             F.sum(F.col("label") * F.col("weight")).alias("outcomes"),
             (F.min("label") < F.max("label")).alias("label_varies"),
@@ -116,7 +118,7 @@ def _fit_vectors(rows: DataFrame, names: list[str], family: Family, ridge: float
     if seen is None:
         return _mean_model(family, 0.0, 0.0)
     varying = np.flatnonzero(seen.values.min.toArray() < seen.values.max.toArray()).tolist()
-    if not (seen.label_varies and varying and seen.values["count"] >= MIN_EXAMPLES_PER_FEATURE * len(varying)):
+    if not (seen.label_varies and varying):
         return _mean_model(family, seen.outcomes, seen.weight)
 
     regression = GeneralizedLinearRegression(

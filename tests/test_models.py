@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from dunlake.models import regression
 from dunlake.models.anomalies import payment_anomaly_scores, score_payments
 from dunlake.models.channels import RESPONSE_DAYS, next_best_channel, score_channels
 from dunlake.models.forecast import daily_collections_forecast
+from dunlake.models.history import customer_features, customer_history, snapshot_days
 from dunlake.models.promises import promise_kept_scores
 from dunlake.models.propensity import payment_propensity_scores
 from dunlake.models.recovery import expected_recovery_amounts
@@ -167,6 +169,34 @@ def test_a_freak_day_does_not_move_the_forecast(spark, tmp_path):
     assert np.allclose(days.forecast_amount, 500, rtol=0.1)
 
 
+def test_payments_older_than_a_year_move_the_forecast_but_placeholder_dates_do_not(spark, tmp_path):
+    def forecast(name, *days):
+        usual = [date(2025, 12, 3) - timedelta(days=n) for n in range(500) for _ in range(1 + n % 3)]
+        source = write_extracts(tmp_path / name, pagos=[(1, None, 1, 50.0, str(day)) for day in (*usual, *days)])
+        return frame(daily_collections_forecast(spark, source)).forecast_pagos.sum()
+
+    plain = forecast("plain")
+    assert forecast("older", date(2024, 10, 1)) > plain + 0.01
+    assert forecast("placeholder", date(1900, 1, 1)) == pytest.approx(plain)
+
+
+def test_every_quarter_and_every_past_contact_is_remembered(spark, tmp_path):
+    assert len(snapshot_days(TRAINING_CUTOFF)) == 1 + 7
+    tables = open_portfolio(spark, write_extracts(tmp_path, gestiones_cobranza=[(1, 1, None, None, "2024-01-05")] * 80))
+    history = customer_history([TRAINING_CUTOFF], tables.deuda, tables.pagos, tables.gestiones)
+    assert_rows(history.select(customer_features()["log_contacts_ever"]), [(math.log(81),)])
+
+
+def test_two_examples_are_learned_from_and_a_constant_model_is_not_stored(spark, tmp_path, caplog):
+    def trained(label):
+        train = partial(regression.fit, spark.range(2), {"x": F.col("id")}, label)
+        return regression.stored_or_trained(spark, f"{tmp_path}/model", train)
+
+    assert trained(F.lit(True)).weights == {}
+    assert "do not vary" in caplog.text
+    assert trained(F.col("id")).weights["x"] > 0
+
+
 def test_segments_are_tight(spark, portfolio):
     debtors = frame(customer_segments(spark, portfolio))
     points = debtors[list(FEATURES)] / debtors[list(FEATURES)].std(ddof=0)
@@ -212,11 +242,21 @@ def test_each_debtor_gets_the_channel_they_answer_to(spark, tmp_path):
             if rng.random() < (0.7 if channel == channels[customer % 3] else 0.1):
                 pagos.append((len(pagos), customer, customer, 10.0, day))
     gestiones.append((0, 0, None, "\tSms", "2025-01-01"))
+    # One more debtor answers only to a channel, spelt in two ways, that carries 0.5% of the contacts.
+    deuda.append((100, 100, 1, 1e6, "2024-01-01", None))
+    for step in range(60):
+        day = str(date(2024, 2, 1) + timedelta(days=11 * step))
+        gestiones.append((len(gestiones), 100, None, ["Telégrafo", "SMS", "TELEGRAFO", None][step % 4], day))
+        if step % 2 == 0:
+            pagos.append((len(pagos), 100, 100, 10.0, day))
 
     advice = next_best_channel(spark, write_extracts(tmp_path, deuda=deuda, pagos=pagos, gestiones_cobranza=gestiones))
 
-    assert_rows(advice.select("customer_id", "canal"), [(customer, channels[customer % 3]) for customer in range(90)])
-    assert all(row.score > row.fallback_score and row.fallback_canal in channels for row in advice.collect())
+    best = {row.customer_id: row for row in advice.collect()}
+    assert {n: row.canal for n, row in best.items()} == {n: channels[n % 3] for n in range(90)} | {100: "TELEGRAFO"}
+    assert best[100].past_contacts == 30
+    assert all(row.score > row.fallback_score for row in best.values())
+    assert {row.fallback_canal for row in best.values()} <= {*channels, "TELEGRAFO"}
 
 
 def test_channel_scores_on_the_held_out_quarter(spark, large_portfolio):
