@@ -18,21 +18,26 @@ from dunlake.sources.portfolio import open_portfolio
 PAID_OFF = ("CANCELADA",)
 NOT_YET_DUE = ("POR VENCER",)
 IN_ARREARS = ("EN MORA", "VIA JUDICIAL", "CASTIGADA")
+RESCHEDULED = ("REFINANCIADA",)
+
+_OPEN = NOT_YET_DUE + IN_ARREARS + RESCHEDULED
 
 
 def contradicted_statuses(deuda: DataFrame, pagos: DataFrame, cutoff: date) -> DataFrame:
     """The debts of positive amount whose status does not fit their balance or due date, with the `finding`.
 
-    All payments that name a debt count, dated or not. Statuses are compared without accents and tabs.
+    All payments that name a debt count, dated or not, and a row that was delivered twice counts once. Statuses are
+    compared without accents and tabs. One that is missing or has no known meaning is a finding too.
     """
-    ledger = with_balance(consolidate_debts(deuda), pagos).filter(F.col("owed_cents") > 0)
+    ledger = with_balance(consolidate_debts(deuda.distinct()), pagos.distinct()).filter(F.col("owed_cents") > 0)
     ledger = ledger.withColumn("claim", computed_once(fold_text(F.col("estado"))))
     claim, is_open = F.col("claim"), F.col("balance_cents") > 0
     finding = (
         F.when(is_open & claim.isin(*PAID_OFF), "paid_off_with_balance")
-        .when(~is_open & claim.isin(*NOT_YET_DUE, *IN_ARREARS), "open_without_balance")
+        .when(~is_open & claim.isin(*_OPEN), "open_without_balance")
         .when((F.col("fecha_vencimiento") < cutoff) & claim.isin(*NOT_YET_DUE), "already_due")
         .when((F.col("fecha_vencimiento") > cutoff) & claim.isin(*IN_ARREARS), "not_yet_due")
+        .when(claim.isNull() | ~claim.isin(*PAID_OFF, *_OPEN), "unknown_status")
     )
     return ledger.select(
         "debt_id",

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dunlake.functions.money import from_cents, total
+from dunlake.functions.money import from_cents, to_cents, total
 from dunlake.operators.combine import stack
-from dunlake.reports.customers.totals import money_movements
 from dunlake.sources.portfolio import open_portfolio
 
 
@@ -40,13 +39,16 @@ def contacts_while_paid_up(gestiones: DataFrame, deuda: DataFrame, pagos: DataFr
 
     A debt may be chased from `notice_days` before it falls due. Undated debts and payments count from the
     start, as in account statements. A payment on the day of a contact counts as its result, not before it.
+    A row that was delivered twice counts once.
     """
     day = F.coalesce(F.date_sub("fecha_vencimiento", notice_days), F.date_add("fecha_pago", 1), "fecha_gestion")
     so_far = Window.partitionBy("customer_id").orderBy("fecha").rowsBetween(Window.unboundedPreceding, 0)
+    net = total(to_cents("monto_deuda")) - total(to_cents("monto_pago"))
     return (
-        stack(money_movements(deuda, pagos), gestiones.select("customer_id", "fecha_gestion"))
+        stack(deuda, pagos, gestiones)
+        .distinct()
         .groupBy("customer_id", day.alias("fecha"))
-        .agg(F.count("fecha_gestion").alias("num_gestiones"), (total("owed_cents") - total("paid_cents")).alias("net"))
+        .agg(F.count("fecha_gestion").alias("num_gestiones"), net.alias("net"))
         .select("customer_id", "fecha", "num_gestiones", from_cents(F.sum("net").over(so_far)).alias("balance"))
         .filter((F.col("num_gestiones") > 0) & (F.col("balance") <= 0))
     )

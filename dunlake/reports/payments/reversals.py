@@ -11,20 +11,21 @@ from dunlake.sources.portfolio import open_portfolio
 
 
 def trace_reversals(pagos: DataFrame, lookback_days: int) -> DataFrame:
-    """Each negative payment row with the payment it most likely undoes; nulls if there is none.
+    """Each distinct negative payment row with the payment it most likely undoes, and an `outcome`.
 
     That is the latest payment of the same customer, debt and amount on the reversal's day or up to
-    `lookback_days` before; among those of one day, the greatest id. A null debt equals only null.
+    `lookback_days` before; among those of one day, the greatest id. A null debt equals only null. The first
+    reversal of a payment is `matched`, any later one is `already_reversed`, and one without a payment is `unmatched`.
     """
     cents, keys = to_cents("monto_pago"), ["customer_id", "debt_id", "cents"]
-    reversals = pagos.filter(cents < 0).withColumn("cents", -cents)
+    reversals = pagos.filter(cents < 0).distinct().withColumn("cents", -cents)
     payments = pagos.filter((cents > 0) & F.col("fecha_pago").isNotNull()).withColumn("cents", cents)
     originals = (
         lookup(payments, reversals.select(*keys).distinct(), keys, "semi")
         .groupBy(*keys, F.col("fecha_pago").alias("original_fecha_pago"))
         .agg(F.max("payment_id").alias("original_payment_id"))
     )
-    return join_nearest_day(
+    traced = join_nearest_day(
         reversals,
         originals,
         keys=keys,
@@ -32,14 +33,20 @@ def trace_reversals(pagos: DataFrame, lookback_days: int) -> DataFrame:
         event_day="original_fecha_pago",
         direction="before",
         within_days=lookback_days,
-    ).select(
+    )
+
+    original, claim = [*keys, "original_payment_id"], F.struct("fecha_pago", "payment_id")
+    first_claims = traced.groupBy(*original).agg(F.min(claim).alias("first_claim"))
+    outcome = F.when(F.col("original_payment_id").isNull(), "unmatched").when(claim == F.col("first_claim"), "matched")
+    return lookup(traced, first_claims, original).select(
         *pagos.columns,
         "original_payment_id",
         "original_fecha_pago",
         F.datediff("fecha_pago", "original_fecha_pago").alias("days_to_reversal"),
+        outcome.otherwise("already_reversed").alias("outcome"),
     )
 
 
 def payment_reversal_matches(spark: SparkSession, source: str, lookback_days: int = 90) -> DataFrame:
-    """Trace each reversal to the payment it undoes, which singles out the reversals that undo nothing."""
+    """Trace each reversal to the payment it undoes, which singles out double refunds and those that undo nothing."""
     return trace_reversals(open_portfolio(spark, source).pagos, lookback_days)

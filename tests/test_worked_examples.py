@@ -8,6 +8,7 @@ import pytest
 
 from dunlake.identity.clusters import cluster_customers
 from dunlake.models.promises import track_records
+from dunlake.quality.status import contradicted_statuses
 from dunlake.reports.contacts.cadence import group_into_episodes
 from dunlake.reports.contacts.compliance import contacts_while_paid_up
 from dunlake.reports.contacts.impact import monthly_funnel
@@ -100,6 +101,29 @@ def test_a_reversal_undoes_the_latest_equal_payment_within_reach(payments):
     )
 
 
+def test_a_second_refund_stands_out_but_a_copy_of_the_first_does_not(payments):
+    paid = payments((10, 5.0, 0), (10, -5.0, 2), (10, -5.0, 1), (10, -6.0, 1))
+    outcomes = trace_reversals(paid.union(paid), lookback_days=30).select("payment_id", "outcome")
+    assert_rows(outcomes, [(3, "matched"), (2, "already_reversed"), (4, "unmatched")])
+
+
+def test_copies_change_no_status_finding_and_every_status_is_accounted_for(silver, payments):
+    statuses = ["CANCELADA", "EN MORA", "CANCELADA", "REFINANCIADA", "REFINANCIADA", "CEDIDA", None]
+    owed = silver(DEUDA, *[(key, 1, None, 100.0, day(0), status) for key, status in enumerate(statuses)])
+    paid = payments((0, 100.0, 1), (1, 50.0, 1), (2, 50.0, 1), (3, 100.0, 1))
+    copied = owed.union(owed.filter("debt_id = 0")), paid.union(paid.filter("monto_pago = 50"))
+    assert_rows(
+        contradicted_statuses(*copied, JANUARY).select("debt_id", "finding"),
+        [(2, "paid_off_with_balance"), (3, "open_without_balance"), (5, "unknown_status"), (6, "unknown_status")],
+    )
+
+
+def test_copies_neither_raise_nor_hide_an_alarm_about_a_contact(contacts, debts, payments):
+    made, owed, half, whole = contacts(9), debts((10, 10.0, 0)), payments((10, 5.0, 1)), payments((10, 10.0, 1))
+    assert_rows(contacts_while_paid_up(made, owed, half.union(half), 15), [])
+    assert_rows(contacts_while_paid_up(made.union(made), owed.union(owed), whole, 15), [(1, day(9), 1, 0.0)])
+
+
 def test_an_episode_ends_after_more_than_the_gap(contacts):
     assert_rows(
         group_into_episodes(contacts(0, 14, 14, 29, None), max_gap_days=14),
