@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from dunlake.functions.money import from_cents, is_finite
 from dunlake.kpis.category import with_categories
+from dunlake.operators.combine import broadcast_if_small
 from dunlake.operators.sketches import weighted_quantiles
 from dunlake.periods import CUTOFF
 from dunlake.reports.debts.ledger import debt_ledger
 from dunlake.sources.portfolio import open_portfolio
+from dunlake.sources.scratch import checkpoint
 
 AGEING_LIMITS = (30, 60, 90, 180)
 DEBT_SIZE_PROBABILITIES = (0.25, 0.5, 0.75, 0.9, 0.99)
@@ -59,30 +61,31 @@ def debt_aging_by_category(spark: SparkSession, source: str, cutoff: date = CUTO
     return age_balances(tables.deuda, tables.pagos, tables.productos, cutoff)
 
 
-def rank_debtors(ledger: DataFrame, clientes: DataFrame, top: int) -> DataFrame:
+def rank_debtors(ledger: DataFrame, top: int) -> DataFrame:
     """The `top` customers of each category by open balance, ties going to the smaller id.
 
     Spark applies the rank limit before the shuffle too, so a category's task receives `top` rows from
     each map task rather than all its debtors.
     """
     by_balance = Window.partitionBy("categoria").orderBy(F.desc("cents"), "customer_id")
-    leaders = (
+    return (
         ledger.filter(F.col("balance_cents") > 0)
         .groupBy("categoria", "customer_id")
         .agg(F.sum("balance_cents").alias("cents"), F.count("*").alias("num_deudas"))
         .withColumn("debtor_rank", F.row_number().over(by_balance))
         .filter(F.col("debtor_rank") <= top)
     )
-    names = clientes.groupBy("customer_id").agg(F.min("nombre").alias("nombre"))
-    return leaders.join(names, "customer_id", "left").select(
-        "categoria", "debtor_rank", "customer_id", "nombre", from_cents("cents").alias("saldo"), "num_deudas"
-    )
 
 
 def top_debtors_by_category(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
     """The customers with the largest open balance in each product category."""
     tables = open_portfolio(spark, source)
-    return rank_debtors(debt_ledger(tables.deuda, tables.pagos, tables.productos), tables.clientes, top)
+    leaders = checkpoint(rank_debtors(debt_ledger(tables.deuda, tables.pagos, tables.productos), top))
+    listed = tables.clientes.join(broadcast_if_small(leaders), "customer_id", "semi")
+    names = listed.groupBy("customer_id").agg(F.min("nombre").alias("nombre"))
+    return leaders.join(names, "customer_id", "left").select(
+        "categoria", "debtor_rank", "customer_id", "nombre", from_cents("cents").alias("saldo"), "num_deudas"
+    )
 
 
 def approx_debt_quantiles(spark: SparkSession, source: str) -> DataFrame:

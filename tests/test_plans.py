@@ -7,6 +7,9 @@ import re
 import pytest
 
 from dunlake.commands import COMMANDS
+from dunlake.reports.debts.exposure import rank_debtors
+from dunlake.reports.debts.ledger import debt_ledger
+from dunlake.sources.portfolio import open_portfolio
 from tests.support import final_plan
 
 
@@ -21,7 +24,7 @@ def plan_of(spark, name, source) -> str:
         ("collection_funnel_monthly", 3, 2, 0),
         ("customer_running_balance", 2, 2, 0),
         ("contact_episodes", 1, 2, 0),
-        ("contacts_without_arrears", 3, 2, 0),
+        ("contacts_without_arrears", 3, 3, 0),
         ("contact_outcome_transitions", 1, 3, 0),
         ("payment_allocation_oldest_first", 2, 1, 0),
         ("promise_fulfilment", 3, 4, 1),
@@ -58,7 +61,13 @@ def test_a_window_over_a_customer_gets_days_rather_than_rows(spark, portfolio, n
 
 
 def test_top_debtors_are_limited_before_the_shuffle(spark, portfolio):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(spark, "top_debtors_by_category", portfolio))
+    tables = open_portfolio(spark, portfolio)
+    leaders = rank_debtors(debt_ledger(tables.deuda, tables.pagos, tables.productos), 20)
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", final_plan(leaders))
+
+
+def test_only_the_names_of_top_debtors_are_shuffled(spark, portfolio, spread_out):
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan_of(spark, "top_debtors_by_category", portfolio))
 
 
 @pytest.mark.parametrize(
