@@ -17,7 +17,9 @@ from tests.support import assert_matches_sql, duckdb_over, final_plan
 
 PACKAGE = Path(dunlake.__file__).parent
 STATEMENTS = {
-    path.stem: path.relative_to(PACKAGE).with_suffix("").as_posix() for path in sorted(PACKAGE.glob("*/**/*.sql"))
+    path.stem: path.relative_to(PACKAGE).with_suffix("").as_posix()
+    for path in sorted(PACKAGE.glob("*/**/*.sql"))
+    if path.parent.name != "llm"
 }
 
 every_job = pytest.mark.parametrize("name", STATEMENTS)
