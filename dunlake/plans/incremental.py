@@ -3,6 +3,8 @@
 Beside Gold, the store keeps each customer's rollup (also for customers who have not arrived yet) and what
 each delivery added to it. Of these increments only the keys are read again, so that a debt id, payment id or
 channel that returns is not counted twice. Earlier facts are never summed a second time.
+
+All three tables are bucketed by customer. A merge reads, shuffles and writes only the customers that it touches.
 """
 
 from __future__ import annotations
@@ -13,17 +15,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.kpis.customer import CONTACT_FIGURES, DEBT_FIGURES, IDENTITY, PAYMENT_FIGURES, kpis_from_rollups
+from dunlake.kpis.customer import CONTACT_FIGURES, DEBT_FIGURES, PAYMENT_FIGURES, kpis_from_rollups
 from dunlake.operators.combine import lookup, stack
 from dunlake.sources.portfolio import open_portfolio
-from dunlake.sources.versioned import StoredTable, VersionedStore
+from dunlake.sources.scratch import Workspace
+from dunlake.sources.versioned import Selection, StoredTable, VersionedStore
 from dunlake.tables import DEUDA, PAGOS, TableSpec
 
 log = logging.getLogger(__name__)
 
-_GOLD = StoredTable("kpi_cliente")
-_ROLLUPS = StoredTable("rollups", keys=("customer_id",))
-_INCREMENTS = StoredTable("increments")
+_GOLD = StoredTable("kpi_cliente", keys=("customer_id",), bucketed_by="customer_id")
+_ROLLUPS = StoredTable("rollups", keys=("customer_id",), bucketed_by="customer_id")
+_INCREMENTS = StoredTable("increments", bucketed_by="customer_id")
 
 # How the parts of each figure combine.
 _MERGERS = {
@@ -57,9 +60,20 @@ def merge_delivery(spark: SparkSession, store_root: str, delivery: Delivery) ->
         log.info("Delivery %s has been merged already", delivery.name)
         return False
 
-    increments = store.upsert(_INCREMENTS, _increments(store, delivery))
-    rollups = store.upsert(_ROLLUPS, _updated_rollups(store, delivery, increments))
-    store.replace(_GOLD, _updated_gold(store, delivery, rollups))
+    with Workspace(spark) as work:
+        items, earlier = _items(delivery), {}
+        if not store.is_empty:
+            items = work.table(items)
+            touched = Selection(items.select("customer_id"))
+            earlier = {table: store.read(table, touched) for table in (_INCREMENTS, _ROLLUPS, _GOLD)}
+
+        def with_earlier(rows: DataFrame, table: StoredTable) -> DataFrame:
+            return stack(rows, earlier[table]) if earlier else rows
+
+        increments = store.upsert(_INCREMENTS, _increments(items, earlier.get(_INCREMENTS)))
+        merged = with_earlier(increments, _ROLLUPS).groupBy("customer_id").agg(*map(_merged, _MERGERS))
+        rollups = store.upsert(_ROLLUPS, merged)
+        store.upsert(_GOLD, kpis_from_rollups(with_earlier(delivery.clientes, _GOLD), rollups))
     store.commit(delivery.name)
     return True
 
@@ -77,22 +91,23 @@ def merged_kpis(spark: SparkSession, store_root: str) -> DataFrame:
     return VersionedStore(spark, store_root).read(_GOLD)
 
 
-def _increments(store: VersionedStore, delivery: Delivery) -> DataFrame:
-    """What the delivery adds for each customer's debt id, payment id or channel, from one scan of its facts.
-
-    An id or channel raises its distinct count only if the customer has not had it before.
-    """
+def _items(delivery: Delivery) -> DataFrame:
+    """What the delivery adds for each customer's debt id, payment id or channel. A customer row adds a blank item."""
     contact = F.lit(1).alias("num_gestiones"), F.col("fecha_gestion").alias("ultima_gestion")
     facts = stack(
         _money_rows(delivery.deuda, DEUDA, DEBT_FIGURES),
         _money_rows(delivery.pagos, PAGOS, PAYMENT_FIGURES),
         delivery.gestiones.select("customer_id", "canal", *contact),
+        delivery.clientes.select("customer_id"),
     )
-    items = facts.groupBy(*_ITEM).agg(*[_merged(name) for name in _MERGERS if name not in _DISTINCT_COUNTS])
+    return facts.groupBy(*_ITEM).agg(*[_merged(name) for name in _MERGERS if name not in _DISTINCT_COUNTS])
 
+
+def _increments(items: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The items with their distinct counts, which an id or channel raises only if the customer has not had it."""
     is_new = F.lit(True)
-    if not store.is_empty:
-        seen = store.read(_INCREMENTS).filter("is_new").select(*_ITEM, F.lit(True).alias("seen"))
+    if earlier is not None:
+        seen = earlier.filter("is_new").select(*_ITEM, F.lit(True).alias("seen"))
         items, is_new = lookup(items, seen, _ITEM), F.col("seen").isNull()
     counts = {name: F.when(F.col(value).isNotNull(), is_new.cast("int")) for name, value in _DISTINCT_COUNTS.items()}
     return items.withColumns({"is_new": is_new, **counts}).drop("seen")
@@ -106,22 +121,3 @@ def _money_rows(rows: DataFrame, table: TableSpec, figures: tuple[str, ...]) ->
 
 def _merged(figure: str) -> Column:
     return _MERGERS[figure](figure).alias(figure)
-
-
-def _updated_rollups(store: VersionedStore, delivery: Delivery, increments: DataFrame) -> DataFrame:
-    """The new rollup of every customer whom the delivery touches: the stored one plus the increments."""
-    rows = stack(increments, delivery.clientes.select("customer_id")).withColumn("touched", F.lit(True))
-    if not store.is_empty:
-        rows = stack(rows, store.read(_ROLLUPS))
-    merged = rows.groupBy("customer_id").agg(*map(_merged, _MERGERS), F.bool_or("touched").alias("touched"))
-    return merged.filter("touched").drop("touched")
-
-
-def _updated_gold(store: VersionedStore, delivery: Delivery, rollups: DataFrame) -> DataFrame:
-    """Gold with the rows of the customers in `rollups` computed anew, and all others as they were."""
-    if store.is_empty:
-        return kpis_from_rollups(delivery.clientes, rollups)
-    stored = store.read(_GOLD)
-    affected = stored.join(rollups, "customer_id", "semi").select(*IDENTITY)
-    updated = kpis_from_rollups(stack(affected, delivery.clientes), rollups)
-    return stack(stored.join(rollups, "customer_id", "anti"), updated)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.sources.portfolio import open_portfolio
-from dunlake.sources.versioned import StoredTable, VersionedStore
+from dunlake.sources.versioned import Selection, StoredTable, VersionedStore
 from dunlake.tables import CLIENTES
 
-_MASTER = StoredTable("customer_master", keys=("customer_id",))
+_MASTER = StoredTable("customer_master", keys=("customer_id",), bucketed_by="customer_id")
 
 # Of two records, the one that is greater in these columns wins. Null ranks below every value.
 _PRECEDENCE = ("fecha_registro", "dni", "nombre", "telefono", "direccion")
@@ -28,7 +28,8 @@ def upsert_customers(spark: SparkSession, store_root: str, delivery_name: str, c
     record = F.struct(*_PRECEDENCE)
     offered = clientes.groupBy("customer_id").agg(F.max(record).alias("offered"))
     if not store.is_empty:
-        current = store.read(_MASTER).select("customer_id", record.alias("current"))
+        stored = store.read(_MASTER, Selection(clientes.select("customer_id")))
+        current = stored.select("customer_id", record.alias("current"))
         supersedes = F.col("current").isNull() | (F.col("offered") > F.col("current"))
         offered = offered.join(current, "customer_id", "left").filter(supersedes)
     store.upsert(_MASTER, offered.select("customer_id", "offered.*").select(*CLIENTES.columns))

@@ -2,113 +2,151 @@
 
 Plain Parquet cannot be updated in place, so a batch writes new folders and then a marker that commits them:
 
-    <root>/<table>/00000007.changes    the rows that batch 7 added or replaced
-    <root>/<table>/00000016.full       the whole table as of batch 16
-    <root>/_batches/00000016-<name>    batch 16, known to its sender as <name>, is complete
+    <root>/<table>/00000009-00000009    the rows that batch 9 added or replaced
+    <root>/<table>/00000000-00000007    the same for batches 0 to 7 together
+    <root>/_names/<name>/00000009       the batch that its sender calls <name> was tried as number 9
+    <root>/_batches/00000009/<name>     and is complete
 
-Readers ignore uncommitted folders, and the next attempt overwrites them. Nothing is deleted here; folders
-before a table's latest full copy are left to the storage's retention rules. A store has one writer at a time.
+Every eight folders of one size are merged into one of the next. The folders to read, the times that a row is copied
+and the markers looked at so all grow only with the logarithm of the number of batches.
+
+Readers ignore uncommitted folders, and the next attempt overwrites them. Nothing is deleted here; folders that lie
+within a merged one are left to the storage's retention rules. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.operators.combine import lookup
+from dunlake.operators.combine import BROADCAST_ROWS, lookup
 from dunlake.sources import storage
 from dunlake.sources.parquet import overwrite_table
 
-_FULL, _CHANGES = "full", "changes"
+_BUCKET, _BUCKETS = "_bucket", 1024
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. With `keys`, a row replaces earlier ones with the same keys; without, rows add up."""
+    """A table of a store.
+
+    Attributes:
+        keys: A batch's rows replace all earlier ones with the same keys. Without keys, rows add up.
+        bucketed_by: Files are sorted by a hash of this column, so that a `Selection` skips most of each.
+    """
 
     name: str
     keys: tuple[str, ...] = ()
+    bucketed_by: str | None = None
+
+
+class Selection:
+    """Some values of the column by which tables are bucketed, given as a table of that one column."""
+
+    def __init__(self, values: DataFrame) -> None:
+        (self._column,), distinct = values.columns, values.distinct()
+        self._sizes = dict(distinct.groupBy(_bucket_of(self._column)).count().collect())
+        self._values = F.broadcast(distinct) if sum(self._sizes.values()) <= BROADCAST_ROWS else distinct
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        in_buckets = f"{_BUCKET} IN ({', '.join(map(str, self._sizes)) or 'NULL'})"
+        return stored.filter(in_buckets).join(self._values, self._column, "semi")
 
 
 class VersionedStore:
     """Tables under one root that advance together: a batch writes each of them once, and then commits."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16) -> None:
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8) -> None:
+        """`compact_every` must stay the same for the life of a store."""
         self._spark = spark
         self._root = root.rstrip("/")
         self._compact_every = compact_every
-        markers = storage.list_folder(spark, f"{self._root}/_batches")
-        self._batches = {unquote(marker.name.partition("-")[2]) for marker in markers}
+        bound = 1
+        while self._is_committed(bound):
+            bound *= 2
+        self._version = bisect_left(range(bound), True, key=lambda version: not self._is_committed(version))
 
     def __contains__(self, batch: str) -> bool:
-        return batch in self._batches
+        attempts = storage.list_folder(self._spark, f"{self._root}/_names/{_file_name(batch)}")
+        return any(storage.exists(self._spark, self._commit_marker(int(attempt.name), batch)) for attempt in attempts)
 
     @property
     def is_empty(self) -> bool:
-        return not self._batches
-
-    def read(self, table: StoredTable) -> DataFrame:
-        """The table as of the last committed batch."""
-        base, *later = self._current_folders(table)
-        rows = self._spark.read.parquet(base)
-        if not later:
-            return rows
-        changes = self._spark.read.schema(rows.schema).parquet(*later)
-        if not table.keys:
-            return rows.union(changes)
-        return _overlay(rows, changes if len(later) == 1 else _newest(changes, table), table)
+        return not self._version
 
-    def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return overwrite_table(rows, self._folder(table, self._version, _FULL))
+    def read(self, table: StoredTable, only: Selection | None = None) -> DataFrame:
+        """The table as of the last committed batch. With `only`, other rows are dropped before any shuffle."""
+        if self.is_empty:
+            raise FileNotFoundError(f"No batch has written {table.name} under {self._root}")
+        return self._combine(table, self._spans(self._version), only).drop(_BUCKET)
 
     def upsert(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Add `rows`, at most one for each key, and return them as stored.
-
-        Only these rows are written. Now and then a keyed table is copied in full too, which bounds the
-        number of change sets that a reader has to merge.
-        """
-        stored = overwrite_table(rows, self._folder(table, self._version, _CHANGES if self._version else _FULL))
-        if table.keys and self._version and self._version % self._compact_every == 0:
-            self.replace(table, _overlay(self.read(table), stored, table))
+        """Write this batch's rows of a table, and return them as stored."""
+        own = range(self._version, self._version + 1)
+        stored = self._write(table, own, rows)
+        merged = self._spans(own.stop)[-1]
+        if merged != own:
+            parts = [span for span in self._spans(own.start) if span.start in merged]
+            self._write(table, merged, self._combine(table, [*parts, own]))
         return stored
 
     def commit(self, batch: str) -> None:
         """Publish what has been written since the last commit, under the batch's name."""
         if batch in self:
             raise ValueError(f"Batch {batch!r} is already part of {self._root}")
-        storage.create_marker(self._spark, f"{self._root}/_batches/{self._version:08}-{quote(batch, safe='')}")
-        self._batches.add(batch)
+        storage.create_marker(self._spark, f"{self._root}/_names/{_file_name(batch)}/{self._version:08}")
+        storage.create_marker(self._spark, self._commit_marker(self._version, batch))
+        self._version += 1
+
+    def _is_committed(self, version: int) -> bool:
+        return bool(storage.list_folder(self._spark, f"{self._root}/_batches/{version:08}"))
+
+    def _commit_marker(self, version: int, batch: str) -> str:
+        return f"{self._root}/_batches/{version:08}/{_file_name(batch)}"
+
+    def _spans(self, batches: int) -> list[range]:
+        """The fewest folders that hold the first so many batches, oldest first."""
+        if not batches:
+            return []
+        size = 1
+        while batches % (size * self._compact_every) == 0:
+            size *= self._compact_every
+        return [*self._spans(batches - size), range(batches - size, batches)]
+
+    def _folder(self, table: StoredTable, span: range) -> str:
+        return f"{self._root}/{table.name}/{span[0]:08}-{span[-1]:08}"
+
+    def _write(self, table: StoredTable, span: range, rows: DataFrame) -> DataFrame:
+        if table.bucketed_by:
+            rows = rows.withColumn(_BUCKET, _bucket_of(table.bucketed_by)).sortWithinPartitions(_BUCKET)
+        return overwrite_table(rows, self._folder(table, span)).drop(_BUCKET)
+
+    def _combine(self, table: StoredTable, spans: list[range], only: Selection | None = None) -> DataFrame:
+        oldest, *later = (storage.literal_path(self._folder(table, span)) for span in spans)
+        narrow = only.narrow if only else lambda rows: rows
+        base = narrow(self._spark.read.parquet(oldest))
+        if not later:
+            return base
+        changes = self._spark.read.schema(base.schema).parquet(*later)
+        if not table.keys:
+            return base.unionByName(narrow(changes))
 
-    @property
-    def _version(self) -> int:
-        """The number of the batch that is being written."""
-        return len(self._batches)
-
-    def _folder(self, table: StoredTable, version: int, kind: str) -> str:
-        return f"{self._root}/{table.name}/{version:08}.{kind}"
-
-    def _current_folders(self, table: StoredTable) -> list[str]:
-        """The table's latest committed full copy, and the change sets since. Older folders are not looked at."""
-        later = []
-        for version in reversed(range(self._version)):
-            full, changes = self._folder(table, version, _FULL), self._folder(table, version, _CHANGES)
-            if storage.exists(self._spark, full):
-                return [storage.literal_path(path) for path in (full, *later)]
-            later.append(changes)
-        raise FileNotFoundError(f"No batch has written {table.name} under {self._root}")
-
-
-def _newest(changes: DataFrame, table: StoredTable) -> DataFrame:
-    """Of several change sets, each key's row from the latest one."""
-    version = F.regexp_extract("_metadata.file_path", rf"/(\d+)\.{_CHANGES}/[^/]*\z", 1).cast("int")
-    newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("_version"))
-    ranked = changes.withColumn("_version", version).withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.filter(F.col("_rank") == 1).drop("_version", "_rank")
-
-
-def _overlay(rows: DataFrame, changes: DataFrame, table: StoredTable) -> DataFrame:
-    return lookup(rows, changes.select(*table.keys), table.keys, "anti").unionByName(changes)
+        version = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]*\z", 1).cast("int")
+        changes = narrow(changes.withColumn("_version", version))
+        newest = changes.groupBy(*table.keys).agg(F.max("_version").alias("_version"))
+        if len(later) > 1:
+            changes = lookup(changes, newest, [*table.keys, "_version"], "semi")
+        return lookup(base, newest, table.keys, "anti").unionByName(changes.drop("_version"))
+
+
+def _bucket_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_BUCKETS)).cast("int")
+
+
+def _file_name(batch: str) -> str:
+    """Any name, even an empty one or `..`, as that of a file."""
+    return f"={quote(batch, safe='')}"

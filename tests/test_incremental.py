@@ -10,14 +10,18 @@ from dunlake.plans.incremental import Delivery, merge_delivery, merge_extracts,
 from dunlake.plans.master import customer_master, upsert_customers
 from dunlake.sources.portfolio import open_portfolio
 from dunlake.sources.records import from_records
-from dunlake.sources.versioned import StoredTable, VersionedStore
+from dunlake.sources.versioned import Selection, StoredTable, VersionedStore
 from dunlake.tables import CLIENTES
 from tests.samples import SMALL_CUSTOMER_KPIS, awkward_tables
-from tests.support import assert_rows, write_extracts
+from tests.support import assert_rows, final_plan, write_extracts
 
 KEYED, APPENDED = StoredTable("keyed", keys=("key",)), StoredTable("appended")
 
 
+def folders_read(rows) -> list[str]:
+    return sorted({path.split("/")[-2] for path in rows.inputFiles()})
+
+
 def test_a_store_equals_a_dictionary_across_compactions(spark, tmp_path):
     rng, expected, history = random.Random(3), {}, []
     for batch in range(7):
@@ -30,10 +34,43 @@ def test_a_store_equals_a_dictionary_across_compactions(spark, tmp_path):
         history += changes.items()
         assert_rows(store.read(KEYED), expected.items())
 
-    reopened = VersionedStore(spark, str(tmp_path))
+    reopened = VersionedStore(spark, str(tmp_path), compact_every=4)
     assert_rows(reopened.read(APPENDED), history)
     assert "2025/01-6" in reopened
-    assert not any("/00000003." in path for path in reopened.read(KEYED).inputFiles())
+    assert "2025/01-7" not in reopened
+    assert folders_read(reopened.read(KEYED)) == ["00000000-00000003", *(f"0000000{n}-0000000{n}" for n in (4, 5, 6))]
+
+
+def test_appended_batches_are_merged_in_tiers(spark, tmp_path):
+    store, counts = VersionedStore(spark, str(tmp_path), compact_every=2), []
+    for batch in range(9):
+        store.upsert(APPENDED, spark.range(batch, batch + 1, numPartitions=1))
+        store.commit(str(batch))
+        counts.append(len(folders_read(store.read(APPENDED))))
+    assert counts == [1, 1, 2, 1, 2, 2, 3, 1, 2]
+    assert_rows(store.read(APPENDED), spark.range(9))
+
+
+def test_one_payment_rewrites_only_its_customer(spark, tmp_path, lake_root):
+    store = f"{tmp_path}/store"
+    merge_extracts(spark, lake_root, store, "history")
+    merged = merge_extracts(spark, write_extracts(tmp_path / "new", pagos=[(9, None, 4, 7.0, None)]), store, "new")
+
+    assert_rows(merged.filter("customer_id <> 4"), [row for row in SMALL_CUSTOMER_KPIS if row[0] != 4])
+    assert_rows(merged.filter("customer_id = 4").select("total_pagado"), [(7.0,)] * 2)
+    for table in ("increments", "rollups", "kpi_cliente"):
+        assert_rows(spark.read.parquet(f"{store}/{table}/00000001-00000001").select("customer_id").distinct(), [(4,)])
+
+
+def test_a_selection_is_pushed_to_the_files_and_shuffles_no_stored_row(spark, tmp_path, spread_out):
+    store, table = VersionedStore(spark, str(tmp_path)), StoredTable("bucketed", ("id",), "id")
+    store.upsert(table, spark.range(1000))
+    store.commit("all")
+    selected = store.read(table, Selection(spark.range(7, 8)))
+    above_scan, _, scan = final_plan(selected).partition("FileScan")
+    assert "Exchange" not in above_scan
+    assert "EqualTo(_bucket," in scan
+    assert_rows(selected, [(7,)])
 
 
 def test_uncommitted_writes_are_invisible_and_overwritten(spark, tmp_path):
