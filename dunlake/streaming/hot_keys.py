@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from dunlake.functions.names import quoted
 from dunlake.operators.combine import BROADCAST_ROWS
@@ -38,21 +36,12 @@ def join_static(rows: DataFrame, table: DataFrame, key: str, broadcast_rows: int
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def fold_copies(rows: DataFrame, name: str) -> DataFrame:
-    """Replace the equal rows of each Arrow batch by one, with their number in a column `name`.
+def join_streams(rows: DataFrame, copied: DataFrame, keys: Sequence[str], salts: int) -> DataFrame:
+    """Inner-join two streams, spreading each key of `rows` over `salts` state partitions.
 
-    This needs no shuffle and no state, and keeps a row that was sent very often from flooding one task.
+    The salt is drawn at random, so that copies of one row are spread too. Any draw gives the same result, because
+    each row of `copied` is stored under every salt. So `salts` must not grow once a target has state.
     """
-    columns = rows.columns
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
-            yield from counted.select([*columns, "count_all"]).rename_columns([*columns, name]).to_batches()
-
-    return rows.mapInArrow(fold, StructType([*rows.schema, StructField(name, LongType())]))
-
-
-def unfold_copies(rows: DataFrame, name: str) -> DataFrame:
-    """Undo `fold_copies`."""
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(1), name))).drop(name)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    salted = rows.withColumn("_salt", (F.rand() * salts).cast("int"))
+    return salted.join(copied.withColumn("_salt", every_salt), [*keys, "_salt"]).drop("_salt")

@@ -8,9 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.functions.money import to_cents
 from dunlake.reports.payments.promises import PROMISE_DAYS
-from dunlake.streaming.hot_keys import fold_copies, unfold_copies
+from dunlake.streaming.hot_keys import join_streams
 from dunlake.streaming.sinks import CATCH_UP, StreamOptions, append_to_table
 
+# The state partitions over which the payments of one debt are spread. Each promise is stored that many times.
+PAYMENT_SALTS = 8
+
 
 def match_payments_to_promises(promesas: DataFrame, pagos: DataFrame, window_days: int = PROMISE_DAYS) -> DataFrame:
     """Each promise with each positive payment of the same customer and debt within its window.
@@ -24,14 +27,12 @@ def match_payments_to_promises(promesas: DataFrame, pagos: DataFrame, window_day
 
     opens, paid_on = F.col("fecha_promesa"), F.col("fecha_pago")
     closes, names_debt = F.date_add(opens, window_days), F.col("debt_id").isNotNull()
-    promises = fold_copies(promesas.filter(names_debt), "promise_copies")
-    payments = fold_copies(pagos.filter(names_debt & (to_cents("monto_pago") > 0)), "payment_copies")
+    promises = promesas.filter(names_debt).withColumn("block", F.explode(F.sequence(block(opens), block(closes))))
+    payments = pagos.filter(names_debt & paid_on.isNotNull() & (to_cents("monto_pago") > 0))
+    keys = ["customer_id", "debt_id", "block"]
     return (
-        promises.withColumn("block", F.explode(F.sequence(block(opens), block(closes))))
-        .join(payments.withColumn("block", block(paid_on)), ["customer_id", "debt_id", "block"])
+        join_streams(payments.withColumn("block", block(paid_on)), promises, keys, PAYMENT_SALTS)
         .filter(paid_on.between(opens, closes))
-        .transform(unfold_copies, "promise_copies")
-        .transform(unfold_copies, "payment_copies")
         .select("promesa_id", "payment_id", "customer_id", opens, paid_on, "monto_prometido", "monto_pago")
     )
 

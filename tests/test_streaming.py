@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -11,15 +12,17 @@ from pyspark.errors import StreamingQueryException
 from dunlake.crosscheck import statement, with_shared_views
 from dunlake.sources.parquet import read_table
 from dunlake.sources.portfolio import open_portfolio
+from dunlake.sources.records import from_records
 from dunlake.sources.versioned import VersionedStore
 from dunlake.streaming import jobs
-from dunlake.streaming.hot_keys import fold_copies, join_static, unfold_copies
+from dunlake.streaming.hot_keys import join_static
 from dunlake.streaming.landing import Landing
+from dunlake.streaming.matches import match_payments_to_promises
 from dunlake.streaming.silver import start_deduplication
 from dunlake.streaming.sinks import CATCH_UP, StreamOptions, append_to_table
-from dunlake.tables import PAGOS, TYPED_TABLES
+from dunlake.tables import PAGOS, PROMESAS, TYPED_TABLES
 from tests.samples import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, settings, write_files, write_parquet
+from tests.support import assert_matches_sql, assert_rows, duckdb_over, final_plan, settings, write_files, write_parquet
 
 DELIVERIES = 3
 
@@ -154,8 +157,13 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_join(spark, awkward,
     assert_rows(read_table(spark, target), tables.deuda.join(tables.productos, "product_id", "left"))
 
 
-def test_folded_copies_unfold_to_the_same_rows(spark, awkward):
-    pagos = open_portfolio(spark, awkward).pagos
-    folded = fold_copies(pagos, "copies")
-    assert folded.count() < pagos.count()
-    assert_rows(unfold_copies(folded, "copies"), pagos)
+@pytest.mark.parametrize("ids", [range(3000), [1] * 3000], ids=["distinct", "copies"])
+def test_the_payments_of_one_debt_are_matched_in_many_tasks_without_python(spark, spread_out, ids):
+    day = date(2025, 1, 1)
+    promises = from_records(spark, [(1, 1, 1, 5.0, day)], PROMESAS.silver_schema.toDDL())
+    payments = from_records(spark, [(key, 1, 1, 5.0, day) for key in ids], PAGOS.silver_schema.toDDL())
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        matches = match_payments_to_promises(promises, payments)
+        tasks = Counter(matches.selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 3000 and max(tasks.values()) < 1000
+    assert "Arrow" not in final_plan(matches)
