@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -17,6 +18,12 @@ from dunlake.sources import storage
 
 log = logging.getLogger(__name__)
 
+_BEGUN, _FINISHED = "_BEGUN", "_SUCCESS"
+
+
+class UnfinishedTableError(RuntimeError):
+    """A table is being written, or its last write failed."""
+
 
 @dataclass(frozen=True)
 class TableAudit:
@@ -42,6 +49,30 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(storage.literal_path(path))
 
 
+@contextmanager
+def rewriting(spark: SparkSession, path: str) -> Iterator[None]:
+    """Mark a lake table as unfinished until the overwrite inside the block has succeeded.
+
+    A failed overwrite leaves an empty or partial folder, which would otherwise read as a table with fewer rows.
+    The overwrite itself clears the first marker.
+    """
+    storage.create_marker(spark, f"{path}/{_BEGUN}")
+    yield
+    storage.create_marker(spark, f"{path}/{_FINISHED}")
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    return storage.exists(spark, f"{path}/{_FINISHED}") and not storage.exists(spark, f"{path}/{_BEGUN}")
+
+
+def finished(spark: SparkSession, path: str) -> str:
+    """The path of a lake table, after checking that its last write succeeded."""
+    storage.require(spark, path)
+    if not is_finished(spark, path):
+        raise UnfinishedTableError(f"The last write of {path} has not finished. If it failed, run its job again.")
+    return path
+
+
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` by these rows, and return it as stored."""
     rows.write.parquet(path, mode="overwrite")
@@ -56,13 +87,15 @@ def overwrite_audited(rows: DataFrame, path: str, keys: Sequence[str] = (), amou
     """
     is_null = {key: F.col(quoted(key)).isNull() for key in keys if key in rows.columns}
     observation = Observation()
-    rows.observe(
+    observed = rows.observe(
         observation,
         F.count("*").alias("num_rows"),
         F.count_if(reduce(or_, is_null.values(), F.lit(False))).alias("null_key_rows"),
         F.sum(F.col(quoted(amount)) if amount else F.lit(None).cast("double")).alias("amount_total"),
         *[F.count_if(condition).alias(f"null {key}") for key, condition in is_null.items()],
-    ).write.parquet(path, mode="overwrite")
+    )
+    with rewriting(rows.sparkSession, path):
+        observed.write.parquet(path, mode="overwrite")
 
     seen = observation.get
     null_keys = {key: seen[f"null {key}"] for key in is_null}

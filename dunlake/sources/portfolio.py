@@ -6,11 +6,13 @@ from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dunlake.functions.names import quoted, snake_name
 from dunlake.lake import Lake
 from dunlake.operators.cleaning import clean
 from dunlake.sources import storage
-from dunlake.sources.parquet import read_table
+from dunlake.sources.parquet import finished, read_table
 from dunlake.sources.typed_csv import read_typed_csv
 from dunlake.tables import (
     CALENDARIO,
@@ -84,23 +86,32 @@ class ParquetExtracts(Portfolio):
 
 
 class CsvExtracts(Portfolio):
-    """The `bronze/<table>.csv` of a lake or a delivery. Rows are cleaned as they are read."""
+    """The `bronze/<table>.csv` of a lake or a delivery. Rows are cleaned as they are read.
+
+    The agents and the calendar are no part of a refresh. Without a CSV, they come from generic Silver.
+    """
 
     def __init__(self, spark: SparkSession, lake: Lake) -> None:
         self._spark = spark
         self._lake = lake
 
     def raw(self, table: TableSpec) -> DataFrame:
-        return read_typed_csv(self._spark, self._lake.bronze_csv(table.name), table)
+        csv, generic = self._lake.bronze_csv(table.name), self._lake.generic_silver(table.name)
+        if table in TYPED_TABLES or storage.exists(self._spark, csv) or not storage.exists(self._spark, generic):
+            return read_typed_csv(self._spark, csv, table)
+        return _in_declared_schema(read_table(self._spark, finished(self._spark, generic)), table)
 
 
 class RefreshedLake(CsvExtracts):
-    """A lake after a refresh, whose cleaned rows come from the stored Silver tables."""
+    """A lake after a refresh, whose cleaned rows come from the stored Silver tables.
+
+    Asking for a table whose last write has not finished raises `UnfinishedTableError`.
+    """
 
     def silver(self, table: TableSpec) -> DataFrame:
         if table not in TYPED_TABLES:
             return super().silver(table)
-        return read_table(self._spark, self._lake.silver(table.name), table.silver_schema)
+        return read_table(self._spark, finished(self._spark, self._lake.silver(table.name)), table.silver_schema)
 
 
 def open_portfolio(spark: SparkSession, source: str) -> Portfolio:
@@ -109,3 +120,11 @@ def open_portfolio(spark: SparkSession, source: str) -> Portfolio:
     if all(storage.exists(spark, lake.silver(table.name)) for table in TYPED_TABLES):
         return RefreshedLake(spark, lake)
     return CsvExtracts(spark, lake) if storage.exists(spark, lake.bronze_root) else ParquetExtracts(spark, source)
+
+
+def _in_declared_schema(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Bind columns by name if all are there, and else by position like CSV cells. Unreadable values become null."""
+    by_name = {snake_name(name): name for name in rows.columns}
+    names = [by_name[name] for name in table.columns] if by_name.keys() >= set(table.columns) else rows.columns
+    values = [F.col(quoted(name)) for name in names] + [F.lit(None)] * len(table.columns)
+    return rows.select(*[value.try_cast(to.dataType).alias(to.name) for value, to in zip(values, table.schema)])

@@ -8,11 +8,17 @@ import pytest
 
 from dunlake.kpis.customer import customer_kpis
 from dunlake.lake import Lake
+from dunlake.models.forecast import daily_collections_forecast
+from dunlake.plans.generic import ingest_and_deduplicate
 from dunlake.plans.gold import count_gold_rows
 from dunlake.plans.refresh import refresh_lake
-from dunlake.sources.parquet import read_table
+from dunlake.plans.silver import write_silver
+from dunlake.reports.customers.overview import portfolio_summary
+from dunlake.reports.customers.worklist import collection_worklist
+from dunlake.reports.payments.cash import daily_collections_calendar
+from dunlake.sources.parquet import UnfinishedTableError, read_table
 from dunlake.sources.portfolio import RefreshedLake, open_portfolio
-from dunlake.tables import TYPED_TABLES
+from dunlake.tables import PAGOS, TYPED_TABLES
 from tests.samples import SMALL_CATEGORY_KPIS, SMALL_CUSTOMER_KPIS, SMALL_DELIVERY
 from tests.support import assert_rows, final_plan, settings, write_files
 
@@ -48,6 +54,31 @@ def test_a_rerun_leaves_the_same_tables(spark, lake_root):
     assert type(open_portfolio(spark, lake_root)) is RefreshedLake
 
 
+def test_a_report_refuses_a_table_whose_write_failed_until_a_rerun(spark, lake_root):
+    refresh_lake(spark, lake_root)
+    breaking = open_portfolio(spark, lake_root).raw(PAGOS).filter("assert_true(payment_id < 22, 'disk full') IS NULL")
+    with pytest.raises(Exception, match="disk full"):
+        write_silver(breaking, PAGOS, Lake(lake_root))
+    with pytest.raises(UnfinishedTableError, match="pagos"):
+        portfolio_summary(spark, lake_root)
+
+    refresh_lake(spark, lake_root)
+    assert portfolio_summary(spark, lake_root).filter("standing = 'all'").first().total_pagado == 185
+
+
+def test_reports_find_the_agents_and_the_calendar_in_generic_silver(spark, lake_root, tmp_path):
+    files = {
+        "gestores.csv": "Activo,Gestor ID,Nombre,Equipo,Fecha Ingreso\nTrue,7,NA,a,\nFalse,6,NA,a,\n",
+        "dim_calendario.csv": "Fecha,Año,Mes,Día,Hábil\n2024-02-01,2024,2,jueves,True\n",
+    }
+    ingest_and_deduplicate(spark, write_files(tmp_path / "raw", files), lake_root, ["gestores", "dim_calendario"])
+    refresh_lake(spark, lake_root)
+
+    assert_rows(collection_worklist(spark, lake_root).select("customer_id", "gestor_id"), [(1, 7), (5, 7)])
+    assert_rows(daily_collections_calendar(spark, lake_root), [(date(2024, 2, 1), True, 1, 1, 50.0, 50.0, 50.0)])
+    assert daily_collections_forecast(spark, lake_root).count() == 28
+
+
 def test_extracts_may_lie_outside_the_lake(spark, lake_root, tmp_path):
     assert_rows(refresh_lake(spark, f"{tmp_path}/out", csv_folder=Lake(lake_root).bronze_root), MANIFEST)
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["gold", "silver"]
