@@ -25,6 +25,11 @@ class GoldTable:
     key: str
     amount: str
 
+    @property
+    def snapshot(self) -> str:
+        """The name of the copy that dashboards read."""
+        return f"{self.name}_bi"
+
     def write(self, tables: Portfolio, lake: Lake) -> TableAudit:
         return overwrite_audited(self.compute(tables), lake.gold(self.name), [self.key], self.amount)
 

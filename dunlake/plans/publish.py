@@ -32,21 +32,29 @@ def external_name(database: str, table: GoldTable) -> str:
 
 
 def snapshot_name(database: str, table: GoldTable) -> str:
-    return catalog.qualified(database, f"{table.name}_bi")
+    return catalog.qualified(database, table.snapshot)
 
 
 def register_gold(spark: SparkSession, lake_root: str, database: str = DEFAULT_DATABASE) -> None:
-    """Register both Gold folders as external tables, unless they are registered already."""
+    """Register both Gold folders as external tables, unless they are registered already.
+
+    A catalog that does not outlive its session also gets back the dashboard tables that were last published.
+    """
     lake = Lake(lake_root)
     catalog.ensure_database(spark, database, lake.snapshots(database))
+    for table in GOLD_TABLES:
+        catalog.restore_snapshot(spark, database, table.snapshot)
     for table in GOLD_TABLES:
         catalog.register_external_table(spark, external_name(database, table), lake.gold(table.name))
 
 
 def snapshot_gold(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
-    """Replace the two dashboard tables, one after the other, stopping at the first error."""
+    """Replace the two dashboard tables, one after the other, stopping at the first error.
+
+    A table whose snapshot fails keeps its old rows.
+    """
     for table in GOLD_TABLES:
-        catalog.snapshot_table(spark, external_name(database, table), snapshot_name(database, table))
+        catalog.publish_snapshot(catalog.current_rows(spark, external_name(database, table)), database, table.snapshot)
 
 
 def refresh_and_publish(

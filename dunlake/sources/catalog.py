@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dunlake.functions.names import quoted
 from dunlake.sources import storage
+from dunlake.sources.parquet import finished, is_finished, overwrite_table, rewriting
 
 log = logging.getLogger(__name__)
 
@@ -30,21 +32,65 @@ def register_external_table(spark: SparkSession, name: str, location: str) -> No
     An existing registration stays as it is. Only its cached file listing is renewed, which would
     otherwise still name the files from before the last overwrite.
     """
-    storage.require(spark, location)
     # The catalog would resolve a relative path against the database's folder.
-    location = storage.absolute(spark, location)
+    location = storage.absolute(spark, finished(spark, location))
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=location, source="parquet")
         log.info("Registered %s over %s", name, location)
         return
 
     spark.catalog.refreshTable(name)
-    registered = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0]).get("location")
+    registered = _location_of(spark, name)
     if not registered or storage.absolute(spark, registered) != location:
         log.warning("%s stays registered over %s, and does not show %s", name, registered, location)
 
 
-def snapshot_table(spark: SparkSession, source: str, target: str) -> None:
-    """Create or replace the managed table `target` with its own copy of all of `source`."""
-    spark.table(source).write.saveAsTable(target, format="parquet", mode="overwrite")
-    log.info("Replaced %s with a snapshot of %s", target, source)
+def current_rows(spark: SparkSession, name: str) -> DataFrame:
+    """What an external table holds now. Fails if the last write of its folder has not finished."""
+    spark.catalog.refreshTable(name)
+    if location := _location_of(spark, name):
+        finished(spark, location)
+    return spark.table(name)
+
+
+def publish_snapshot(rows: DataFrame, database: str, table: str) -> None:
+    """Create or replace a table with its own copy of the rows.
+
+    The copy goes to a new folder, and the name moves there only when it is complete. Until then, and after a
+    failure, readers get the old rows. Earlier folders stay for readers that are still on them.
+    """
+    spark, name = rows.sparkSession, qualified(database, table)
+    root = _snapshot_root(spark, database, table)
+    folder = f"{root}/{max(_snapshot_numbers(spark, root), default=0) + 1:08}"
+    with rewriting(spark, folder):
+        stored = overwrite_table(rows, folder)
+
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == stored.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": folder})
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=stored.schema)
+    log.info("%s now shows the snapshot %s", name, folder)
+
+
+def restore_snapshot(spark: SparkSession, database: str, table: str) -> None:
+    """Give the latest complete snapshot its name again, in a catalog that has forgotten it."""
+    name, root = qualified(database, table), _snapshot_root(spark, database, table)
+    if not spark.catalog.tableExists(name):
+        folders = (f"{root}/{number:08}" for number in sorted(_snapshot_numbers(spark, root), reverse=True))
+        if latest := next((folder for folder in folders if is_finished(spark, folder)), None):
+            register_external_table(spark, name, latest)
+
+
+def _snapshot_root(spark: SparkSession, database: str, table: str) -> str:
+    folder = unquote(spark.catalog.getDatabase(quoted(database)).locationUri)
+    return f"{folder.rstrip('/')}/{table}.snapshots"
+
+
+def _snapshot_numbers(spark: SparkSession, root: str) -> list[int]:
+    return [int(entry.name) for entry in storage.list_folder(spark, root) if entry.name.isdecimal()]
+
+
+def _location_of(spark: SparkSession, name: str) -> str | None:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0]).get("location")

@@ -3,12 +3,15 @@ from __future__ import annotations
 import os
 import uuid
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from dunlake.plans import publish
 from dunlake.plans.refresh import refresh_lake
+from dunlake.sources import catalog
+from dunlake.sources.parquet import UnfinishedTableError
 from tests.samples import SMALL_CATEGORY_KPIS, SMALL_CUSTOMER_KPIS, SMALL_DELIVERY
 from tests.support import assert_rows, write_files
 
@@ -32,8 +35,8 @@ def test_a_run_leaves_two_external_and_two_dashboard_tables(spark, lake_root, da
     assert {table.name: table.tableType for table in spark.catalog.listTables(database)} == {
         "ext_kpi_cliente": "EXTERNAL",
         "ext_kpi_deuda_categoria": "EXTERNAL",
-        "kpi_cliente_bi": "MANAGED",
-        "kpi_deuda_categoria_bi": "MANAGED",
+        "kpi_cliente_bi": "EXTERNAL",
+        "kpi_deuda_categoria_bi": "EXTERNAL",
     }
     assert_rows(spark.table(f"{database}.kpi_cliente_bi"), SMALL_CUSTOMER_KPIS)
     assert manifest.count() == 8
@@ -97,6 +100,33 @@ def test_a_relative_root_with_spaces_can_be_published_again(spark, tmp_path, dat
 
     assert_rows(spark.table(f"{database}.kpi_cliente_bi"), SMALL_CUSTOMER_KPIS)
     assert "stays registered" not in caplog.text
+    assert [path.name for path in tmp_path.iterdir()] == ["cartera año 2025"]
+
+
+def test_a_failed_snapshot_leaves_the_old_rows_and_a_new_session_can_publish(spark, lake_root, database, waits):
+    publish.refresh_and_publish(spark, lake_root, database)
+    breaking = spark.table(f"{database}.ext_kpi_cliente").filter("assert_true(customer_id < 5, 'disk full') IS NULL")
+    with pytest.raises(Exception, match="disk full"):
+        catalog.publish_snapshot(breaking, database, "kpi_cliente_bi")
+    assert_rows(spark.table(f"{database}.kpi_cliente_bi"), SMALL_CUSTOMER_KPIS)
+
+    # A new session's in-memory catalog knows none of the tables, while all their files are still there.
+    for table in spark.catalog.listTables(database):
+        spark.sql(f"DROP TABLE {database}.{table.name}")
+    publish.register_gold(spark, lake_root, database)
+    assert_rows(spark.table(f"{database}.kpi_cliente_bi"), SMALL_CUSTOMER_KPIS)
+
+    write_files(Path(lake_root), {"bronze/clientes.csv": "header\n1\n"})
+    publish.refresh_and_publish(spark, lake_root, database)
+    assert spark.table(f"{database}.kpi_cliente_bi").count() == 1
+    assert waits == []
+
+
+def test_unfinished_gold_is_not_published(spark, lake_root, database):
+    publish.refresh_and_publish(spark, lake_root, database)
+    write_files(Path(lake_root), {"gold/parquet/kpi_cliente/_BEGUN": ""})
+    with pytest.raises(UnfinishedTableError, match="kpi_cliente"):
+        publish.snapshot_gold(spark, database)
 
 
 def test_a_registration_over_another_lake_stays_with_a_warning(spark, lake_root, tmp_path, database, caplog):
