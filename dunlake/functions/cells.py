@@ -41,6 +41,12 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line's last cell opens a quote and does not close it."""
+    quoted_text = r'"[^"]*+(?:""[^"]*+)*+'
+    return line.contains('"') & line.rlike(rf'\A\uFEFF?+(?:(?:{quoted_text}"|(?!"))[^,]*+,)*+{quoted_text}\z')
+
+
 def unquote(cell: Column) -> Column:
     """A cell without its enclosing quotes, a doubled quote inside them read as one."""
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))

@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dunlake.functions.dates import parse_date
-from dunlake.functions.names import lower_name, snake_name
+from dunlake.functions.money import total
+from dunlake.functions.names import lower_name, quoted, snake_name
 from dunlake.functions.text import normalize_code, trim_text
 from dunlake.tables import TableSpec
 
@@ -42,9 +43,16 @@ def clean(raw: DataFrame, table: TableSpec) -> DataFrame:
     return keyed.withColumns({name: rule(F.col(name)) for name, rule in rules.items()})
 
 
-def clean_generic(raw: DataFrame) -> DataFrame:
+def clean_generic(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Lower-case and strip the column names, and keep rows that are equal in every column once.
 
-    Null equals null and text compares exactly. Values are not touched.
+    Null equals null and text compares exactly. Values are not touched. An `observation` learns `rows_in`. It is
+    taken after the shuffle, where a map task that had to be repeated cannot count twice.
     """
-    return rename_columns(raw, lower_name).distinct()
+    renamed = rename_columns(raw, lower_name)
+    if observation is None:
+        return renamed.distinct()
+    # No stripped name starts with a space.
+    copies = " copies"
+    counted = renamed.groupBy(*map(quoted, renamed.columns)).agg(F.count("*").alias(copies))
+    return counted.observe(observation, total(copies).alias("rows_in")).drop(copies)

@@ -8,12 +8,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from dunlake.lake import Lake
 from dunlake.operators.cleaning import clean_generic
 from dunlake.plans.ingest import ingest_raw_folder
-from dunlake.sources.parquet import overwrite_audited, overwrite_table, read_table
+from dunlake.sources import storage
+from dunlake.sources.parquet import finished, overwrite_audited, overwrite_table, read_table
 from dunlake.sources.portfolio import ParquetExtracts
 from dunlake.sources.records import from_records
 from dunlake.tables import GENERIC_TABLES, GESTIONES
@@ -39,13 +40,13 @@ def deduplicate_bronze(
     first table that is missing or unreadable stops the run, and the later ones stay as they were.
     """
     lake = Lake(lake_root)
-    bronze_path = ParquetExtracts(spark, extracts).path if extracts else lake.bronze
 
     def deduplicate(name: str) -> DeduplicatedTable:
-        bronze = read_table(spark, bronze_path(name))
-        silver = clean_generic(bronze)
+        path = ParquetExtracts(spark, extracts).path(name) if extracts else finished(spark, lake.bronze(name))
+        observation = Observation()
+        silver = clean_generic(read_table(spark, path), observation)
         audit = overwrite_audited(silver, lake.generic_silver(name))
-        return DeduplicatedTable(name, bronze.count(), audit.num_rows, ",".join(silver.columns))
+        return DeduplicatedTable(name, observation.get["rows_in"], audit.num_rows, ",".join(silver.columns))
 
     return from_records(spark, [deduplicate(name) for name in tables], _MANIFEST)
 
@@ -53,9 +54,12 @@ def deduplicate_bronze(
 def ingest_and_deduplicate(
     spark: SparkSession, raw_folder: str, lake_root: str, tables: Sequence[str] = GENERIC_TABLES
 ) -> DataFrame:
-    """From a folder of raw CSV files through Bronze to generic Silver. Returns the Silver manifest."""
+    """From a folder of raw CSV files through Bronze to generic Silver. Returns the Silver manifest.
+
+    A missing folder is logged as an error, and Silver is then not rebuilt from an earlier Bronze.
+    """
     ingest_raw_folder(spark, raw_folder, lake_root)
-    return deduplicate_bronze(spark, lake_root, tables)
+    return deduplicate_bronze(spark, lake_root, tables if storage.exists(spark, raw_folder) else ())
 
 
 def generic_bronze_to_silver(spark: SparkSession, extracts: str, lake_root: str | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dunlake.concurrency import map_concurrently
 from dunlake.lake import Lake
 from dunlake.sources import storage
-from dunlake.sources.raw_csv import RawFile, find_raw_files, profile_csv, read_raw_csv
+from dunlake.sources.parquet import rewriting
+from dunlake.sources.raw_csv import CsvProfile, RawFile, find_raw_files, is_hidden, profile_csv, read_raw_csv
 from dunlake.sources.records import from_records
+from dunlake.sources.scratch import Workspace
 from dunlake.tables import GENERIC_TABLES
 
 log = logging.getLogger(__name__)
@@ -31,30 +33,37 @@ class IngestedFile(NamedTuple):
     null_cells: int
 
 
-def ingest_file(
-    spark: SparkSession, file: RawFile, lake: Lake, text_columns: Sequence[str] = (), **csv_options: str | bool
-) -> IngestedFile:
-    """Infer a file's schema and overwrite its Bronze table. For a file without records, nothing is written."""
+class _CheckedFile(NamedTuple):
+    """A raw file that has been read through once: where Spark can open it, and what it holds."""
+
+    file: RawFile
+    readable_path: str
+    profile: CsvProfile
+
+
+@contextmanager
+def _reporting(file: RawFile) -> Iterator[None]:
     try:
-        profile = profile_csv(spark, file.path, **csv_options).with_text_columns(text_columns)
-        if profile.num_rows:
-            rows = read_raw_csv(spark, file.path, profile, **csv_options)
-            rows.write.parquet(_bronze_path(spark, file, lake), mode="overwrite")
-            log.info("Stored %d rows of %s in Bronze", profile.num_rows, file.path)
-        else:
-            log.warning("Skipped %s, which has no records", file.path)
+        yield
     except Exception:
         log.error("Could not ingest %s", file.path)
         raise
-    outcome = "written" if profile.num_rows else "skipped_empty"
-    return IngestedFile(file.table_name, outcome, profile.num_rows, len(profile.columns), profile.null_cells)
+
+
+def _readable_path(spark: SparkSession, file: RawFile, work: Workspace) -> str:
+    """Spark passes over names that start with `_` or `.`, so such a file is read from a copy."""
+    if not is_hidden(file.table_name):
+        return file.path
+    copy = work.new_path()
+    storage.copy(spark, file.path, copy)
+    return copy
 
 
 def _bronze_path(spark: SparkSession, file: RawFile, lake: Lake) -> str:
     """Where a file's table goes. Its name comes from outside, so it must not lead to overwriting any CSV."""
     target = lake.bronze(file.table_name)
     holds_the_file = f"{storage.absolute(spark, file.path)}/".startswith(f"{storage.absolute(spark, target)}/")
-    if holds_the_file or target in map(lake.bronze_csv, GENERIC_TABLES):
+    if holds_the_file or not file.table_name.strip(".") or target in map(lake.bronze_csv, GENERIC_TABLES):
         raise FileExistsError(f"Storing {file.path} would overwrite the CSV input at {target}")
     return target
 
@@ -69,14 +78,33 @@ def ingest_raw_folder(
 ) -> DataFrame:
     """Ingest every `*.csv` directly in `raw_folder`, and return one manifest row for each.
 
-    A missing folder is logged as an error and gives an empty manifest. An unreadable file stops the run.
+    A missing folder is logged as an error and gives an empty manifest. All files are read through before the first
+    is stored, so an unreadable one stops the run with every table as it was.
+
     `text_columns` stay text although they look like numbers, which keeps the leading zeros of national ids.
-    `multi_line` allows line breaks inside quoted cells, at the price that a file can no longer be split.
+    Line breaks inside quoted cells are detected. `multi_line` saves looking for them, and is needed for UTF-16.
     """
-    lake = Lake(lake_root)
+    lake, csv_options = Lake(lake_root), {"encoding": encoding, "multiLine": multi_line}
     if not storage.exists(spark, raw_folder):
         log.error("There is no raw folder at %s; nothing was ingested", raw_folder)
-    files = find_raw_files(spark, raw_folder)
-    ingest = partial(ingest_file, spark, lake=lake, text_columns=text_columns, encoding=encoding, multiLine=multi_line)
-    manifest = map_concurrently(spark, ingest, files)
+    targets = {file: _bronze_path(spark, file, lake) for file in find_raw_files(spark, raw_folder)}
+
+    def check(file: RawFile) -> _CheckedFile:
+        with _reporting(file):
+            path = _readable_path(spark, file, work)
+            return _CheckedFile(file, path, profile_csv(spark, path, **csv_options).with_text_columns(text_columns))
+
+    def store(checked: _CheckedFile) -> IngestedFile:
+        file, path, profile = checked
+        if profile.num_rows:
+            with _reporting(file), rewriting(spark, targets[file]):
+                read_raw_csv(spark, path, profile, **csv_options).write.parquet(targets[file], mode="overwrite")
+            log.info("Stored %d rows of %s in Bronze", profile.num_rows, file.path)
+        else:
+            log.warning("Skipped %s, which has no records", file.path)
+        outcome = "written" if profile.num_rows else "skipped_empty"
+        return IngestedFile(file.table_name, outcome, profile.num_rows, len(profile.columns), profile.null_cells)
+
+    with Workspace(spark) as work:
+        manifest = map_concurrently(spark, store, map_concurrently(spark, check, targets))
     return from_records(spark, manifest, _MANIFEST)

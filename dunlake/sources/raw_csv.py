@@ -2,19 +2,25 @@
 
 Spark's own inference knows a single missing mark, narrows small ids to 32 bits and turns some date
 spellings into timestamps. So cells are read as text and typed by one aggregate over the whole file.
+
+A file is read line by line, in as many tasks as it has blocks, unless some quoted cell spans lines. Only then is it
+read record by record, which takes one task for each file or part.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dunlake.functions.cells import inferred_type, null_if_missing, split_cells
+from dunlake.functions.cells import ends_inside_quotes, inferred_type, null_if_missing, split_cells
 from dunlake.functions.names import lower_name
 from dunlake.sources import storage
 from dunlake.sources.typed_csv import CSV_DIALECT
@@ -22,6 +28,7 @@ from dunlake.sources.typed_csv import CSV_DIALECT
 _SUFFIX = ".csv"
 _RAGGED_LINE = "ragged_line"
 _UNDECODED = "\N{REPLACEMENT CHARACTER}"
+_BY_RECORD = {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
 
 
 class UnreadableCsvError(ValueError):
@@ -41,10 +48,11 @@ class InferredColumn(NamedTuple):
 
 @dataclass(frozen=True)
 class CsvProfile:
-    """What one pass over a file found."""
+    """What reading a whole file found."""
 
     columns: tuple[InferredColumn, ...]
     num_rows: int
+    multi_line: bool = False
 
     @property
     def null_cells(self) -> int:
@@ -54,7 +62,7 @@ class CsvProfile:
         """The profile with these columns kept as text. Case and surrounding spaces of a name do not matter."""
         kept = set(map(lower_name, names))
         columns = [c._replace(data_type="string") if lower_name(c.name) in kept else c for c in self.columns]
-        return CsvProfile(tuple(columns), self.num_rows)
+        return replace(self, columns=tuple(columns))
 
 
 def find_raw_files(spark: SparkSession, folder: str) -> list[RawFile]:
@@ -75,17 +83,22 @@ def profile_csv(spark: SparkSession, path: str, **csv_options: str | bool) -> Cs
 
     Raises:
         FileNotFoundError: If nothing is at `path`.
-        UnreadableCsvError: If a line has more cells than the header, the text cannot be decoded, or Spark
-            would pass over the file.
+        UnreadableCsvError: If a line has more cells than the header, a quote is never closed, the header's names
+            cannot be stored as they are, the text cannot be decoded, or Spark would pass over the file.
     """
     storage.require(spark, path)
-    if _is_hidden(path.rstrip("/").rpartition("/")[2]):
-        raise UnreadableCsvError(f"Spark does not read names that start with '_' or '.': rename {path}")
-    names = spark.read.options(**CSV_DIALECT | csv_options).csv(storage.literal_path(path)).columns
-    if not names:
-        return CsvProfile((), 0)
+    if is_hidden(path.rstrip("/").rpartition("/")[2]):
+        raise UnreadableCsvError(f"Spark does not read names that start with '_' or '.': ingest or rename {path}")
+    multi_line = bool(csv_options.get("multiLine")) or _has_cells_that_span_lines(spark, path)
+    csv_options |= _BY_RECORD if multi_line else {}
+    try:
+        names = _header_names(spark, path, csv_options)
+        found = _summarize_columns(*_read_cells(spark, path, len(names), csv_options)) if names else []
+    except (Py4JJavaError, PySparkException) as error:
+        if "Unescaped quote" not in str(error):
+            raise
+        raise UnreadableCsvError(f"{path} has a quote that is not closed at the end of its cell") from error
 
-    found = _summarize_columns(*_read_cells(spark, path, len(names), csv_options))
     if not found:
         return CsvProfile(tuple(InferredColumn(name, "double", 0) for name in names), 0)
     if found[0].long_lines:
@@ -93,7 +106,7 @@ def profile_csv(spark: SparkSession, path: str, **csv_options: str | bool) -> Cs
     if _UNDECODED in "".join(names) or any(column.undecoded for column in found):
         _require_utf8(spark, path)
     columns = [InferredColumn(name, column.data_type, column.null_cells) for name, column in zip(names, found)]
-    return CsvProfile(tuple(columns), found[0].num_rows)
+    return CsvProfile(tuple(columns), found[0].num_rows, multi_line)
 
 
 def read_raw_csv(
@@ -104,17 +117,46 @@ def read_raw_csv(
     `csv_options` override the dialect, and must be those that `profile` was taken with.
     """
     profile = profile or profile_csv(spark, path, **csv_options)
+    csv_options |= _BY_RECORD if profile.multi_line else {}
     lines, cells = _read_cells(spark, path, len(profile.columns), csv_options)
     values = [null_if_missing(cell).cast(column.data_type) for cell, column in zip(cells, profile.columns)]
     return lines.select(*[value.alias(column.name) for value, column in zip(values, profile.columns)])
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
+def _has_cells_that_span_lines(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(storage.literal_path(path))
+    spanning, num_quotes = lines.agg(F.bool_or(ends_inside_quotes(line)), F.sum(quotes)).first()
+    if spanning and num_quotes % 2:
+        raise UnreadableCsvError(f"{path} has a quote that is never closed")
+    return bool(spanning)
+
+
+def _header_names(spark: SparkSession, path: str, csv_options: dict) -> list[str]:
+    """The header's cells as written. Spark's own header handling would rename empty and repeated ones."""
+    first = spark.read.options(**CSV_DIALECT | csv_options).csv(storage.literal_path(path), header=False).first()
+    names = [name or "" for name in first or ()]
+    uses = Counter(name.lower() for name in names)
+    if unusable := [name for name in names if not name or uses[name.lower()] > 1]:
+        raise UnreadableCsvError(f"{path} has column names that are empty, or equal but for their case: {unusable}")
+    return names
+
+
 def _read_cells(spark: SparkSession, path: str, width: int, csv_options: dict) -> tuple[DataFrame, list[Column]]:
     """The records as text under positional names, plus the line itself where it has another width."""
     names = [f"cell_{index}" for index in range(width)]
     as_text = StructType([StructField(name, StringType()) for name in (*names, _RAGGED_LINE)])
     reader = spark.read.schema(as_text).options(**CSV_DIALECT | csv_options)
     lines = reader.csv(storage.literal_path(path), columnNameOfCorruptRecord=_RAGGED_LINE)
+    if csv_options.get("multiLine"):
+        # Read this way, a line of only spaces and tabs comes as a short record.
+        lines = lines.filter(F.col(_RAGGED_LINE).isNull() | F.col(_RAGGED_LINE).rlike(r"\S"))
     return lines, [F.col(name) for name in names]
 
 
@@ -145,9 +187,5 @@ def _require_utf8(spark: SparkSession, path: str) -> None:
 
 
 def _holds_only_parts(spark: SparkSession, folder: str) -> bool:
-    visible = [entry for entry in storage.list_folder(spark, folder) if not _is_hidden(entry.name)]
+    visible = [entry for entry in storage.list_folder(spark, folder) if not is_hidden(entry.name)]
     return bool(visible) and all(entry.name.startswith("part-") and not entry.is_folder for entry in visible)
-
-
-def _is_hidden(name: str) -> bool:
-    return name.startswith(("_", "."))

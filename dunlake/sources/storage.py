@@ -1,7 +1,7 @@
 """File metadata through the session's Hadoop file systems, so that every URI Spark reads works here too.
 
 Spark's file sources hide empty files and cannot create markers, hence this one use of the JVM gateway.
-No table data passes through it.
+Apart from `copy`, no table data passes through it.
 """
 
 from __future__ import annotations
@@ -63,6 +63,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file or folder to a new place. Only for what Spark's readers refuse to open where it lies."""
+    ends = (*hadoop_path(spark, source), *hadoop_path(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take `metas [2025].csv` for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

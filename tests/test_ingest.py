@@ -56,14 +56,37 @@ def test_a_missing_raw_folder_is_reported_and_nothing_is_written(spark, tmp_path
     assert not (tmp_path / "lake").exists()
 
 
-def test_an_unreadable_file_is_reported_and_stops_the_run(spark, tmp_path, raw_folder, caplog):
-    # This file, unreadable because of its surplus cell, is made up for the test.
-    write_files(tmp_path / "raw", {"roto.csv": "a,b\n1,2,3\n"})
-    with pytest.raises(UnreadableCsvError):
+def test_a_missing_raw_folder_does_not_rebuild_silver_from_an_earlier_bronze(spark, tmp_path, raw_folder):
+    ingest_raw_folder(spark, raw_folder, f"{tmp_path}/lake")
+    assert ingest_and_deduplicate(spark, f"{tmp_path}/nowhere", f"{tmp_path}/lake", ["pagos"]).count() == 0
+    assert not (tmp_path / "lake/silver").exists()
+
+
+# These unreadable files are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("a,b\n1,2,3\n", "more cells"),
+        ('a,b\n1,"open\n2,x\n', "never closed"),
+        ('a,b\n1,"open\n2,"again\n', "not closed"),
+        ("Monto,monto,,id\n1,2,3,4\n", "'Monto', 'monto', ''"),
+    ],
+)
+def test_an_unreadable_file_is_reported_and_nothing_is_written(spark, tmp_path, raw_folder, caplog, text, complaint):
+    write_files(tmp_path / "raw", {"roto.csv": text})
+    with pytest.raises(UnreadableCsvError, match=complaint):
         ingest_and_deduplicate(spark, raw_folder, f"{tmp_path}/lake", ["pagos"])
     assert "roto.csv" in caplog.text
-    assert not (tmp_path / "lake/bronze/roto").exists()
-    assert not (tmp_path / "lake/silver").exists()
+    assert not (tmp_path / "lake").exists()
+
+
+def test_hidden_names_and_quoted_line_breaks_are_ingested_unaltered(spark, tmp_path):
+    text = 'id,lugar,n\n1,"Av. Sol\n\n ""Lima"", \\",5\n \t\n\n2,"NA"\n3,"a\n",\n'
+    lake = Lake(f"{tmp_path}/lake")
+    ingest_raw_folder(spark, write_files(tmp_path / "raw", {"_x.csv": text, ".y.csv": text}), lake.root)
+    for name in ("_x", ".y"):
+        stored = read_table(spark, lake.bronze(name))
+        assert_rows(stored, [(1, 'Av. Sol\n\n "Lima", \\', 5), (2, None, None), (3, "a\n", None)])
 
 
 def test_generic_silver_compares_records_after_typing(spark, tmp_path, raw_folder):
@@ -96,7 +119,9 @@ def test_typed_cleaning_accepts_untidy_column_names(spark):
     assert_rows(silver, [(1, "Plan\t", "SALUD")])
 
 
-@pytest.mark.parametrize(("folder", "name"), [("raw", "deuda.csv.csv"), ("bronze/incoming", "incoming.csv")])
+@pytest.mark.parametrize(
+    ("folder", "name"), [("raw", "deuda.csv.csv"), ("bronze/incoming", "incoming.csv"), ("raw", "..csv")]
+)
 def test_a_file_name_cannot_make_ingestion_overwrite_an_input(spark, tmp_path, folder, name):
     inputs = {"bronze/deuda.csv": "id\n1\n", f"{folder}/{name}": "id\n2\n"}
     with pytest.raises(FileExistsError):

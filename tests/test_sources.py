@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import logging
 import threading
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +13,7 @@ from dunlake.sources.parquet import TableAudit, overwrite_audited, read_table
 from dunlake.sources.portfolio import CsvExtracts, ParquetExtracts, open_portfolio
 from dunlake.sources.raw_csv import UnreadableCsvError, find_raw_files, profile_csv, read_raw_csv
 from dunlake.sources.records import from_records
-from dunlake.sources.scratch import scratch_folder, shared_folder
+from dunlake.sources.scratch import Workspace, scratch_folder, shared_folder
 from dunlake.sources.typed_csv import read_typed_csv
 from dunlake.tables import PAGOS
 from tests.support import assert_rows, write_files
@@ -101,6 +103,18 @@ def test_scratch_lies_in_the_folder_that_the_cluster_names(spark):
     assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
 
 
+def test_a_workspace_releases_superseded_tables_and_leaves_nothing_behind(spark):
+    def folder(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    with Workspace(spark) as work:
+        first = work.table(spark.range(3))
+        second = work.table(first.filter("id > 0"), superseding=first)
+        assert not folder(first).exists()
+        assert second.count() == 2
+    assert not folder(second).parent.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
