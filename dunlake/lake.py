@@ -55,6 +55,10 @@ class Lake:
     def snapshots(self, database: str) -> str:
         return self._under(f"bi/{database}")
 
+    @property
+    def publication_log(self) -> str:
+        return self._under("logs/publications")
+
     def quarantine(self, table: str) -> str:
         return self._under(f"quarantine/{table}")
 
