@@ -28,6 +28,10 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(_WORD)).cast("long")
 
 
+def has_words(text: Column | str) -> Column:
+    return or_empty(text).rlike(_WORD)
+
+
 def url_host(url: Column | str) -> Column:
     """What follows the first `://`, up to `/`, `?` or `#`, with A-Z lower-cased. Empty without a `://`."""
     return F.translate(F.regexp_extract(or_empty(url), _URL, 1), ascii_uppercase, ascii_lowercase)

@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlake.llm.columns import word_count
+from dunlake.llm.columns import has_words, word_count
 from dunlake.operators.combine import broadcast_if_small, lookup
 from dunlake.operators.ordering import SlicedWindows
 from dunlake.sources.scratch import scratch_table
@@ -39,11 +39,13 @@ class Mix:
         targets: For each `source`, its `source_size` and `target` in words.
         pieces: The mix itself. In the order of `slot` and `place`, each row takes `n_words` words of a document,
             from its `first_word` (counted from 0), in some `epoch`. Slot numbers may have gaps.
+        seed: What the order of the documents was drawn with.
     """
 
     sizes: DataFrame
     targets: DataFrame
     pieces: DataFrame
+    seed: int
 
     def taken(self) -> DataFrame:
         """For each input row: `doc_id`, `size`, `source_size`, `target`, the words `taken` of it, and `source`."""
@@ -55,13 +57,15 @@ class Mix:
         """Each row of `docs`, unchanged, as many times as the mix takes it.
 
         The one document in which a source reaches its target counts if half of it is taken. Rows that share their
-        `doc_id` and `source` are repeated alike.
+        `doc_id` and `source` are repeated alike. A document can tell its own place in each epoch, so it only needs
+        to learn where its source ends, and no text is shuffled.
         """
-        times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")
-        repeats = scratch_table(self.taken().groupBy("doc_id", "source").agg(times).filter("times > 0"))
-        keyed = docs.select("doc_id", "source", F.struct("*").alias("document"))
-        chosen = lookup(keyed, broadcast_if_small(repeats), ["doc_id", "source"], "inner")
-        return chosen.select(F.inline(F.array_repeat("document", F.col("times"))))
+        half_taken = self.pieces.filter(2 * (F.col("first_word") + F.col("n_words")) >= F.col("size"))
+        ends = scratch_table(half_taken.groupBy("source").agg(F.max(F.struct("epoch", "lot")).alias("end")))
+        keyed = docs.filter(has_words("text")).select("doc_id", "source", F.struct("*").alias("document"))
+        times = F.col("end.epoch") + (_lot(self.seed, "end.epoch") <= F.col("end.lot")).cast("int")
+        chosen = lookup(keyed, broadcast_if_small(ends), "source", "inner")
+        return chosen.select(F.inline(F.array_repeat("document", times.cast("int"))))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def mix_sources(
     targets = scratch_table(_targets(sizes, weights, budget, max_epochs))
     quotas = targets.withColumn("quota", F.round("target").cast("long")).filter("quota > 0")
     blocks, slots = _shuffled_blocks(sizes, quotas, block_words, seed), _schedule(quotas, block_words)
-    return Mix(sizes, targets, lookup(blocks, slots, ["source", "block"], "inner"))
+    return Mix(sizes, targets, lookup(blocks, slots, ["source", "block"], "inner"), seed)
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -122,7 +126,7 @@ def _shuffled_blocks(sizes: DataFrame, quotas: DataFrame, block_words: int, seed
     usable = lookup(sizes.filter("size > 0"), broadcast_if_small(quotas), "source", "inner")
     epochs = F.sequence(F.lit(0), _divide(F.col("quota") - 1, F.col("source_size")))
     dealt = usable.select("row", "doc_id", "source", "size", "quota", F.explode(epochs).alias("epoch"))
-    dealt = dealt.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+    dealt = dealt.withColumn("lot", _lot(seed, "epoch"))
     placed = SlicedWindows().running_total(dealt, ["source"], ["epoch", "lot", "doc_id", "size", "row"], "size", "end")
 
     start, end = F.col("end") - F.col("size"), F.least("end", "quota")
@@ -131,7 +135,7 @@ def _shuffled_blocks(sizes: DataFrame, quotas: DataFrame, block_words: int, seed
     first, last = F.greatest(start, block_start), F.least(end, block_start + block_words)
     cut = placed.filter(start < end).withColumn("block", F.explode(blocks))
     extents = {"place": first - block_start, "first_word": first - start, "n_words": last - first}
-    return cut.withColumns(extents).select("source", "block", "row", "doc_id", "epoch", *extents)
+    return cut.withColumns(extents).select("source", "block", "row", "doc_id", "size", "epoch", "lot", *extents)
 
 
 def _schedule(quotas: DataFrame, block_words: int) -> DataFrame:
@@ -153,5 +157,10 @@ def _schedule(quotas: DataFrame, block_words: int) -> DataFrame:
     return ranked.filter("rank <= blocks").select("source", (F.col("rank") - 1).alias("block"), "slot")
 
 
+def _lot(seed: int, epoch: str) -> Column:
+    """What orders a source's documents within an epoch."""
+    return F.xxhash64(F.lit(seed), epoch, "doc_id")
+
+
 def _divide(whole: Column, by: Column | int) -> Column:
     return F.call_function("div", whole.cast("long"), F.lit(by).cast("long"))

@@ -9,7 +9,7 @@ from dunlake.llm.mixing import document_sizes, mix_sources
 from dunlake.llm.queries import weighted_mix
 from dunlake.sources.records import from_records
 from tests.llm.support import assert_no_python, table
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 DOCS = "doc_id long, text string, source string"
 
@@ -67,4 +67,5 @@ def test_blocks_are_equal_and_every_stretch_of_the_schedule_keeps_the_weights(sp
 
     repeated = mix.whole_documents(docs)
     assert repeated.dtypes == docs.dtypes
+    assert "hashpartitioning" not in final_plan(repeated)
     assert_rows(repeated.select("doc_id"), [(piece.doc_id,) for piece in pieces if piece.first_word == 0])
