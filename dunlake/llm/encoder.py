@@ -27,13 +27,13 @@ _BYTES_PER_CALL = 128 << 10
 
 
 class Encoder:
-    """Encodes with a tokenizer given as JSON, adding no special tokens, truncation or padding.
+    """Encodes with a tokenizer, adding no special tokens. Its truncation and padding are switched off.
 
     With `parse_special`, the string of a special token within a text becomes that token.
     """
 
-    def __init__(self, definition: str, parse_special: bool) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer, parse_special: bool) -> None:
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = not parse_special

@@ -14,7 +14,6 @@ import os
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from itertools import chain
-from pathlib import Path
 from typing import BinaryIO
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from dunlake.llm.batches import CHUNK_BYTES, chunks, offsets_of
 from dunlake.llm.encoder import Encoder
@@ -60,13 +60,15 @@ def write_tokens(
         parse_special: Whether the string of a special token within a text becomes that token.
     """
     spark = docs.sparkSession
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    # A worker keeps a broadcast from task to task. The library never frees the word cache of a tokenizer, so loading
+    # one for each task would fill the executor's memory.
+    tokenizer = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path))
     uri = storage.absolute(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(definition, parse_special)
+        encoder = Encoder(tokenizer.value, parse_special)
         id_bytes = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
         system, path = _file_system(uri)
         system.create_dir(path)

@@ -32,7 +32,7 @@ def test_encoding_word_by_word_changes_no_id(name, parse_special):
     scraps = [*"  \n\n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000\u1680'sa7.é漢😀—<", "'ll", " the", "<|endoftext|>"]
     texts = [None, "", *("".join(numbers.choices(scraps, k=numbers.randrange(15))) for _ in range(20_000))]
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    ids, offsets = Encoder(tokenizer.to_str(), parse_special).encode(pa.array(texts))
+    ids, offsets = Encoder(Tokenizer.from_file(tokenizer_path(name)), parse_special).encode(pa.array(texts))
 
     tokenizer.encode_special_tokens = not parse_special
     expected = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
