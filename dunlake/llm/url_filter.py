@@ -3,11 +3,16 @@
 FP-growth finds the token combinations that are frequent among unwanted URLs. Each is then counted over all
 labelled URLs and becomes a rule if its support and confidence suffice. Rules are matched through an inverted
 index in which each is posted once, under its rarest token, so a URL meets only the rules it is likely to fit.
+
+FP-growth lists every subset of a frequent basket, so it would never finish on long URLs. It gets each URL's most
+telling tokens, and the combinations that reach beyond those are counted one length at a time. A frequent
+combination has half its support in one of the two counts, so none is missed.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -15,7 +20,6 @@ from pyspark.sql import functions as F
 
 from dunlake.llm.columns import bind, url_host, url_path, url_query
 from dunlake.operators.combine import broadcast_if_small, lookup, stack
-from dunlake.sources.records import from_records
 from dunlake.sources.scratch import Workspace, scratch_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -55,26 +59,30 @@ def mine_rules(
         min_support: The share of the unwanted URLs that a rule must fit.
         min_urls: The number of unwanted URLs that it must fit, which keeps chance from making rules.
         min_confidence: The share of the labelled URLs fitting a rule that must be unwanted.
-        basket_tokens: How many of its most telling tokens a URL proposes rules from. FP-growth lists every
-            subset of a frequent basket, so long URLs would never finish. Rules are counted on all tokens.
+        basket_tokens: How many of a URL's tokens go to FP-growth. It divides the work and changes no rule.
     """
-    spark = labelled.sparkSession
-    with Workspace(spark) as work:
+    with Workspace(labelled.sparkSession) as work:
         examples = work.table(labelled.select("url", "unwanted").dropna().distinct())
         needed = max(min_urls, math.ceil(min_support * examples.filter("unwanted").count()), 1)
         tokens = examples.withColumn("token", F.explode(url_tokens("url")))
         frequent = work.table(_tally(tokens, "token").filter(F.col("support") >= needed))
-        baskets = work.table(_baskets(tokens.filter("unwanted"), frequent, basket_tokens))
-        num_baskets = baskets.count()
+        confident = F.col("confidence") >= min_confidence
+        singles = frequent.filter(confident).select(F.array("token").alias("tokens"), "support", "confidence")
+
+        # A token that is a rule by itself implies every longer rule with it, and so stays out of the baskets.
+        baskets = work.table(_baskets(tokens.filter("unwanted"), frequent.filter(~confident)))
+        num_baskets, half = baskets.count(), math.ceil(needed / 2)
         if num_baskets < needed:
-            return from_records(spark, [], MINED_RULE_COLUMNS)
+            return scratch_table(singles)
 
-        itemsets = FPGrowth(minSupport=(needed - 0.5) / num_baskets).fit(baskets).freqItemsets
-        short = itemsets.filter(F.size("items") <= max_rule_tokens)
-        proposed = work.table(short.select(F.sort_array("items")["token"].alias("tokens")))
+        heads = baskets.select(F.slice("items", 1, basket_tokens).alias("items"))
+        within = FPGrowth(minSupport=(half - 0.5) / num_baskets).fit(heads).freqItemsets
+        itemsets = stack(within, *_sets_beyond(baskets, basket_tokens, max_rule_tokens, half, work))
+        short = itemsets.filter(F.size("items").between(2, max_rule_tokens))
+        proposed = work.table(short.select(F.sort_array("items")["token"].alias("tokens")).distinct())
         counted = _tally(_fitting(examples, url_tokens("url"), proposed), "tokens")
-        sound = work.table(counted.filter(F.col("confidence") >= min_confidence).drop("urls"))
-        return scratch_table(_without_implied(sound))
+        sound = work.table(counted.filter(confident & (F.col("support") >= needed)).drop("urls"))
+        return scratch_table(singles.unionByName(_without_implied(sound)))
 
 
 def judge_urls(rows: DataFrame, written_rules: DataFrame, mined_rules: DataFrame) -> DataFrame:
@@ -111,12 +119,31 @@ def _tally(examples: DataFrame, key: str) -> DataFrame:
     return examples.groupBy(key).agg(support.alias("support"), (support / urls).alias("confidence"), urls.alias("urls"))
 
 
-def _baskets(tokens: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """Each URL's most telling frequent tokens. An item carries its number of URLs, so items sort rarest first."""
+def _baskets(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each URL's frequent tokens, the most telling first. An item carries its number of URLs, to sort by rarity."""
     item = F.struct("confidence", "support", F.struct("urls", "token").alias("item"))
     best_first = F.sort_array(F.collect_list(item), asc=False)["item"]
     known = lookup(tokens, broadcast_if_small(frequent), "token", "inner")
-    return known.groupBy("url").agg(F.slice(best_first, 1, size).alias("items")).select("items")
+    return known.groupBy("url").agg(best_first.alias("items")).select("items")
+
+
+def _sets_beyond(baskets: DataFrame, head: int, longest: int, needed: int, work: Workspace) -> Iterator[DataFrame]:
+    """For each length, the sets of `items` whose last item stands beyond the first `head` in enough baskets.
+
+    A set grows backwards from its last item, and only while it is frequent.
+    """
+    long = baskets.filter(F.size("items") > head).groupBy(F.col("items").alias("basket")).count()
+    lasts = long.select("basket", "count", F.posexplode("basket").alias("place", "item")).filter(F.col("place") >= head)
+    sets = lasts.withColumn("items", F.array("item"))
+    for _ in range(longest):
+        supports = sets.groupBy("items").agg(F.sum("count").alias("support"))
+        frequent = work.table(supports.filter(F.col("support") >= needed).select("items"))
+        if frequent.isEmpty():
+            return
+        yield frequent
+        earlier = F.posexplode(F.slice("basket", 1, F.col("place"))).alias("place", "item")
+        grown = lookup(sets, broadcast_if_small(frequent), "items", "semi").select("basket", "count", "items", earlier)
+        sets = grown.withColumn("items", F.concat("items", F.array("item")))
 
 
 def _fitting(rows: DataFrame, tokens: Column, rules: DataFrame) -> DataFrame:

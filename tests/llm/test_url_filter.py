@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
+
 from dunlake.llm.queries import URL_RULES
 from dunlake.llm.url_filter import MINED_RULE_COLUMNS, WRITTEN_RULE_COLUMNS, judge_urls, mine_rules, url_tokens
 from dunlake.sources.records import from_records
@@ -38,14 +40,7 @@ def test_the_longest_written_rule_decides_before_mined_ones(spark):
     assert_rows(judged.select("url", "host", "path", "rule", "verdict", "row"), [(*row, "extra") for row in expected])
 
 
-def test_mined_rules_equal_those_of_a_search_through_all_combinations(spark):
-    numbers, rows = random.Random(1), [(None, True), ("http://free.org/bets", None)]
-    for page in range(600):
-        name, topic = numbers.choice(["free", "news", "spam", "shop"]), numbers.choice(["bets", "books", "cars"])
-        unwanted = name == "spam" or (name, topic) == ("free", "bets")
-        rows.append((f"http://{name}.org/{topic}/{page}", unwanted != (numbers.random() < 0.05)))
-    labelled = table(spark, rows + rows[:50], LABELLED)
-
+def rules_among_all_combinations(labelled):
     labels: dict[frozenset[str], list[bool]] = {}
     examples = labelled.dropna(subset=["url", "unwanted"]).distinct().select(url_tokens("url"), "unwanted")
     for tokens, unwanted in examples.collect():
@@ -54,12 +49,40 @@ def test_mined_rules_equal_those_of_a_search_through_all_combinations(spark):
                 labels.setdefault(frozenset(rule), []).append(unwanted)
     counted = {rule: (sum(seen), sum(seen) / len(seen)) for rule, seen in labels.items()}
     sound = {rule: (support, share) for rule, (support, share) in counted.items() if support >= 10 and share >= 0.8}
-    expected = {rule: counts for rule, counts in sound.items() if not any(other < rule for other in sound)}
+    return {rule: counts for rule, counts in sound.items() if not any(other < rule for other in sound)}
+
+
+def mined_counts(labelled, **options):
+    return {frozenset(tokens): tuple(counts) for tokens, *counts in mine_rules(labelled, **options).collect()}
+
 
-    assert {frozenset(tokens): tuple(counts) for tokens, *counts in mine_rules(labelled).collect()} == expected
+def test_mined_rules_equal_those_of_a_search_through_all_combinations(spark):
+    numbers, rows = random.Random(1), [(None, True), ("http://free.org/bets", None)]
+    for page in range(600):
+        name, topic = numbers.choice(["free", "news", "spam", "shop"]), numbers.choice(["bets", "books", "cars"])
+        unwanted = name == "spam" or (name, topic) == ("free", "bets")
+        rows.append((f"http://{name}.org/{topic}/{page}", unwanted != (numbers.random() < 0.05)))
+    labelled = table(spark, rows + rows[:50], LABELLED)
+
+    expected = rules_among_all_combinations(labelled)
+    assert mined_counts(labelled) == expected
     assert set(expected) == {frozenset(["host:spam"]), frozenset(["host:free", "path:bets"])}
 
 
+@pytest.mark.parametrize("basket_tokens", [2, 6])
+def test_rules_are_found_among_the_tokens_that_do_not_fit_a_basket(spark, spread_out, basket_tokens):
+    numbers, rows = random.Random(2), []
+    for page in range(400):
+        words = set(numbers.sample("abcdefghijklmnopqrst", numbers.randrange(3, 15)))
+        unwanted = any(set(rule) <= words for rule in ("ab", "cde", "fgh"))
+        rows.append((f"http://x.org/{'/'.join(sorted(words))}/{page}", unwanted))
+    labelled = table(spark, rows, LABELLED)
+
+    expected = rules_among_all_combinations(labelled)
+    assert frozenset(["path:f", "path:g", "path:h"]) in expected
+    assert mined_counts(labelled, basket_tokens=basket_tokens) == expected
+
+
 def test_a_frequent_url_with_many_tokens_does_not_stall_the_mining(spark):
     path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     rows = [(f"http://x.org/{path}/{page}", True) for page in range(20)]
