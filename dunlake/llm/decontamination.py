@@ -7,7 +7,7 @@ A document needs to offer only its hashes up to the largest one in any signature
 
 Items are partitioned by size, and each partition gets the shortest signature with which a contained item of its
 sizes still shows two hits. For short items that is certain, and for the others all but certain. Pairs with enough
-hits are then verified on their exact shingles.
+hits are then verified on their exact shingles, for which a document is read once however many items it holds.
 
 Words are lower-cased runs of letters and digits, so changes of case, punctuation and layout hide nothing.
 """
@@ -35,6 +35,9 @@ BROADCAST_VALUES = 2_000_000
 _HITS = 2
 _MISSED = 1e-9
 
+# What tells documents apart. Different texts may share an id, or have none.
+_DOCUMENT = ("doc_id", "digest")
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -71,7 +74,7 @@ def find_contained_items(
     `doc_id`, even a null one, are reported together by the best of them. Other columns are ignored. If either table
     is empty, so is the result.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
     shingles = _shingles(F.col("text"), containment.words)
     with Workspace(docs.sparkSession) as work:
         sets = items.select("item_id", F.sort_array(F.array_distinct(shingles)).alias("shingles"))
@@ -80,18 +83,15 @@ def find_contained_items(
         signatures = work.table(_signatures(known, containment))
         ceiling = signatures.agg(F.max("hash")).first()[0]
 
-        hashed = texts.select("doc_id", F.explode(shingles).alias("shingle")).withColumn("hash", F.xxhash64("shingle"))
-        sketches = hashed.filter(F.col("hash") <= F.lit(ceiling))
+        sketches = _hashed(texts, shingles, *_DOCUMENT).filter(F.col("hash") <= F.lit(ceiling))
         hits = sketches.join(broadcast_if_small(signatures, broadcast_values), "hash")
-        tallies = hits.groupBy("doc_id", "item", "needed").agg(F.size(F.collect_set("hash")).alias("hits"))
-        candidates = work.table(tallies.filter("hits >= needed").select("doc_id", "item"))
+        tallies = hits.groupBy(*_DOCUMENT, "item", "needed").agg(F.size(F.collect_set("hash")).alias("hits"))
+        candidates = work.table(tallies.filter("hits >= needed").select(*_DOCUMENT, "item"))
 
-        pairs = lookup(lookup(texts, broadcast_if_small(candidates), "doc_id", "inner"), known, "item", "inner")
-        shared = F.max(F.size(F.array_intersect(shingles, "shingles"))).alias("shared")
-        compared = pairs.groupBy("doc_id", "item", "item_id", F.size("shingles").alias("size")).agg(shared)
+        compared = _shared_shingles(texts, shingles, known, candidates, broadcast_values, work)
         verified = compared.filter(F.col("shared") * 100.0 >= F.col("size") * float(containment.percent))
-        share = F.col("shared") / F.col("size")
-        return scratch_table(verified.select("doc_id", "item_id", share.alias("containment")))
+        best = F.max(F.col("shared") / F.col("size")).alias("containment")
+        return scratch_table(verified.groupBy("doc_id", "item", "item_id").agg(best).drop("item"))
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
@@ -116,6 +116,30 @@ def _shingles(text: Column, width: int) -> Column:
     return bind(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), windows)
 
 
+def _hashed(rows: DataFrame, shingles: Column | str, *columns: str) -> DataFrame:
+    """One row for each `shingle`, with its `hash` and these columns."""
+    return rows.select(*columns, F.explode(shingles).alias("shingle")).withColumn("hash", F.xxhash64("shingle"))
+
+
+def _shared_shingles(
+    texts: DataFrame, shingles: Column, items: DataFrame, candidates: DataFrame, broadcast_values: int, work: Workspace
+) -> DataFrame:
+    """For each candidate pair, the item's `size` and how many of its shingles are `shared` with the document.
+
+    Hashes only thin out the texts and shingles that go on. What counts is equality of the shingles themselves.
+    """
+    in_question = items.join(candidates.select("item").distinct(), "item", "semi")
+    hashes = work.table(_hashed(in_question, "shingles").select("hash").distinct())
+    digests = work.table(candidates.select("digest").distinct())
+    suspects = texts.join(broadcast_if_small(digests, broadcast_values), "digest", "semi")
+    held = _hashed(suspects, shingles, *_DOCUMENT).join(broadcast_if_small(hashes, broadcast_values), "hash", "semi")
+
+    pair = (*_DOCUMENT, "item", "item_id", "size")
+    pairs = lookup(candidates, items.withColumn("size", F.size("shingles")), "item", "inner")
+    found = lookup(_hashed(pairs, "shingles", *pair), held, [*_DOCUMENT, "shingle"], "semi")
+    return found.groupBy(*pair).agg(F.count("*").alias("shared"))
+
+
 def _signatures(items: DataFrame, containment: Containment) -> DataFrame:
     """One row per `item` and `hash` of its signature, with the hits that the item needs."""
     size = F.size("shingles").cast("long")

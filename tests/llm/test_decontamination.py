@@ -41,6 +41,21 @@ def test_pairs_equal_those_of_comparing_every_item_with_every_document(spark, sp
     assert_rows(find_contained_items(*tables, Containment(5, percent), broadcast_values), expected)
 
 
+def test_a_document_that_reprints_the_whole_benchmark(spark):
+    items = [" ".join(made_up_words(seed, 30)) for seed in range(5000)]
+    found = find_contained_items(table(spark, [(1, "\n".join(items))]), table(spark, enumerate(items), ITEMS))
+    assert_rows(found, [(1, item_id, 1.0) for item_id in range(len(items))])
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_texts_under_one_id_are_judged_one_by_one(spark, doc_id):
+    halved, copied = made_up_words(1, 24), made_up_words(2, 24)
+    texts = [halved[:14], halved[10:], halved[10:], copied[:21], copied[:22], copied[:22]]
+    docs = table(spark, [(doc_id, " ".join(words)) for words in texts])
+    items = table(spark, [(1, " ".join(halved)), (2, " ".join(copied))], ITEMS)
+    assert_rows(find_contained_items(docs, items), [(doc_id, 2, 0.9)])
+
+
 def test_odd_rows(spark):
     question = "Which river flows through the old town?"
     items = table(spark, [(None, question), (2, question), (3, None), (4, ""), (5, "the old")], ITEMS)
