@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunlake.llm.batches import CHUNK_BYTES, Words, chunks, from_bytes, positions_in, run_sums, split_words, to_bytes
-from dunlake.operators.combine import broadcast_if_small
+from dunlake.operators.combine import broadcast_if_small, lookup
 from dunlake.sources.scratch import Workspace, scratch_table
 
 UNDETERMINED = "und"
@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 # The frequencies (features times languages) that are sent to the executors: 8 MB, and the features' spellings.
 MAX_FREQUENCIES = 2_000_000
 
+# With larger profiles, texts are dealt into blocks of about this size, and each fetches the features that it has.
+_BLOCK_BYTES = 1 << 18
+
 # The frequency assumed for a feature that a language lacks. Features rarer than ten times this are not learned.
 _UNSEEN_SHARE = 1e-7
 
@@ -34,6 +37,7 @@ _WORD = 0
 _LONGEST_WORD = 100
 
 _COUNT_COLUMNS = "lang string, n int, feature string, count long"
+_GUESS_COLUMNS = "lang_pred string, score double"
 
 
 def learn_profiles(labelled: DataFrame, longest_ngram: int = 4) -> DataFrame:
@@ -67,22 +71,25 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, max_frequencies: in
 
     The score, from 0 to 1, is the confidence in the language times the share of words about which anything is
     known. Ties go to the language that sorts first. A null text or one without letters is `und` with score 0, and
-    so is every text if the profiles are empty. Of profiles too large for `max_frequencies`, the commonest features
-    are used.
+    so is every text if the profiles are empty. Profiles beyond `max_frequencies` are joined to the texts instead of
+    being sent to every executor, with the same result.
     """
-    guess = _guess(profiles, max_frequencies)
-    return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
+    rest = docs.drop("lang_pred", "score")
+    rows, guess = _guess(rest, profiles, max_frequencies)
+    return rows.select(rest["*"], guess["lang_pred"].alias("lang_pred"), guess["score"].alias("score"))
 
 
-def keep_identified(docs: DataFrame, profiles: DataFrame, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, profiles: DataFrame, min_score: float = 0.5, max_frequencies: int = MAX_FREQUENCIES
+) -> DataFrame:
     """The rows, unchanged, that are in a learned language with at least this score.
 
     Empty profiles can tell no language from another, so then only the texts without letters go.
     """
     if profiles.isEmpty():
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    guess = _guess(profiles, MAX_FREQUENCIES)
-    return docs.filter((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
+    rows, guess = _guess(docs, profiles, max_frequencies)
+    return rows.filter((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score)).select(docs["*"])
 
 
 def character_ngrams(words: pa.Array, n: int) -> tuple[pa.Array, np.ndarray]:
@@ -127,28 +134,57 @@ def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "n", "feature").agg(F.sum("count").alias("count"))
 
 
-def _guess(profiles: DataFrame, max_frequencies: int) -> Column:
-    """A struct of `lang_pred` and `score` for the column `text`."""
-    num_languages = profiles.select("lang").distinct().count()
-    if not num_languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    uses = F.collect_list(F.struct("lang", "share")).alias("uses")
-    features = profiles.groupBy("n", "feature").agg(uses, F.max("share").alias("peak"))
-    commonest = features.orderBy(F.desc("peak"), "n", "feature").limit(max(max_frequencies // num_languages, 1))
-    model = _BackoffModel(commonest.toArrow())
-
-    @F.arrow_udf("lang_pred string, score double")
+def _guess(docs: DataFrame, profiles: DataFrame, max_frequencies: int) -> tuple[DataFrame, Column]:
+    """The rows of `docs`, perhaps with more columns, and a struct of `lang_pred` and `score` to select from them."""
+    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    summary = profiles.agg(F.collect_set("lang"), F.collect_set("n"), F.count_distinct("n", "feature"))
+    languages, levels, num_features = summary.first()
+    if not languages:
+        return docs, undetermined
+    features = profiles.groupBy("n", "feature").agg(F.collect_list(F.struct("lang", "share")).alias("uses"))
+    if num_features * len(languages) > max_frequencies:
+        guesses = _guess_in_blocks(docs.select("text"), features, languages, levels)
+        rows = docs.join(guesses, F.sha2(docs["text"], 256) == guesses["digest"], "left")
+        return rows, F.coalesce(guesses["guess"], undetermined)
+    model = _BackoffModel(features.toArrow(), languages)
+
+    @F.arrow_udf(_GUESS_COLUMNS)
     def identify(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.identify(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])])
 
-    return identify("text")
+    return docs, identify("text")
+
+
+def _guess_in_blocks(texts: DataFrame, features: DataFrame, languages: list[str], levels: list[int]) -> DataFrame:
+    """The `guess` for the `digest` of each distinct text. Every block gets a model of just its own features."""
+
+    def own_features(block: pa.Table) -> pa.Table:
+        words = _letter_words(block["text"].combine_chunks()).vocabulary.cast(pa.string())
+        found = [words if n == _WORD else character_ngrams(words, n)[0].unique() for n in levels]
+        level = np.repeat(np.int32(levels), [len(of_level) for of_level in found])
+        number = pa.repeat(block["block"][0], len(level))
+        return pa.table({"block": number, "n": level, "feature": pa.concat_arrays(found)})
+
+    def identify(block: pa.Table, known: pa.Table) -> pa.Table:
+        guesses = _BackoffModel(known, languages).identify(block["text"].combine_chunks())
+        return pa.table({"digest": block["digest"], "guess": guesses})
+
+    with Workspace(texts.sparkSession) as work:
+        distinct = work.table(texts.dropna().distinct())
+        blocks = (distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BLOCK_BYTES + 1
+        places = {"block": F.pmod(F.xxhash64("text"), F.lit(blocks)), "digest": F.sha2("text", 256)}
+        dealt = distinct.withColumns(places).groupBy("block")
+        wanted = dealt.applyInArrow(own_features, "block long, n int, feature string")
+        fetched = work.table(lookup(wanted, features, ["n", "feature"], "inner"))
+        both = dealt.cogroup(fetched.groupBy("block"))
+        return scratch_table(both.applyInArrow(identify, f"digest string, guess struct<{_GUESS_COLUMNS}>"))
 
 
 class _BackoffModel:
     """For words and for each length of n-gram: the known features, and how far above the penalty each language is."""
 
-    def __init__(self, features: pa.Table) -> None:
-        self._languages = pc.struct_field(pc.list_flatten(features["uses"]), "lang").unique().sort()
+    def __init__(self, features: pa.Table, languages: list[str]) -> None:
+        self._languages = pa.array(sorted(languages), pa.string())
         self._levels = {}
         for n in sorted(features["n"].unique().to_pylist(), key=lambda n: (n != _WORD, -n)):
             level = features.filter(pc.equal(features["n"], n))

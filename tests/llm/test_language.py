@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from dunlake.llm.language import character_ngrams, identify_languages, keep_identified, learn_profiles
 from dunlake.llm.queries import document_languages
@@ -48,6 +49,25 @@ def test_known_words_decide_first_and_unseen_ones_back_off(spark, profiles):
     assert {row.text for row in kept.collect()} == set(list(expected)[:5])
 
 
+def test_profiles_too_large_to_send_give_the_same_result(spark, spread_out, corpus):
+    samples = corpus_database(corpus).sql("SELECT lang, text FROM documents ORDER BY doc_id").fetchall()
+    profiles = learn_profiles(table(spark, samples[:20], LABELLED))
+    texts = [*(text for _, text in samples), None, "", "12 + 3", "漢字", "漢字", "año " * 300_000]
+    docs = table(spark, enumerate(texts)).withColumns({"digest": F.lit(1), "guess": F.lit(2)})
+
+    sent, joined = (sorted(identify_languages(docs, profiles, limit).collect()) for limit in (10_000_000, 0))
+    assert [row[:-1] for row in joined] == [row[:-1] for row in sent]
+    assert [row.score for row in joined] == pytest.approx([row.score for row in sent])
+
+
+@pytest.mark.parametrize(("texts", "kept"), [([], []), (["7", None], []), (["漢字", "king", "king"], ["king"] * 2)])
+def test_joined_profiles_cope_with_texts_that_have_no_known_feature(spark, profiles, texts, kept):
+    docs = table(spark, enumerate(texts))
+    result = keep_identified(docs, profiles, max_frequencies=0)
+    assert result.dtypes == docs.dtypes
+    assert [row.text for row in result.collect()] == kept
+
+
 def test_nothing_learned(spark):
     profiles, docs = learn_profiles(table(spark, [], LABELLED)), table(spark, [(1, "word"), (2, "7")])
     assert {(row.lang_pred, row.score) for row in identify_languages(docs, profiles).collect()} == {("und", 0.0)}
