@@ -7,6 +7,8 @@ site's template and go; the unique runs stay.
 Repetition alone cannot see an advert or a comment that occurs once, nor anything on a host with a single page, and
 it would take a reprinted article for template. So what the markup declares to be furniture goes too, a declared
 article loses only what nearly the whole site repeats, and no block goes that is as rare as its page's own text.
+Where no article is declared, a run of paragraphs that is mostly the page's own is taken for one, and so keeps a
+quotation or licence that some other pages have too.
 
 A large host is dealt at random into shards of bounded size, each with a suffix array of its own. The thresholds
 are shares of the pages, so every shard finds the same template.
@@ -14,11 +16,12 @@ are shares of the pages, so every shard finds the same template.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,9 @@ SHARD_BYTES = 4 << 20
 # What a page weighs beyond its HTML, so that a shard of empty pages is bounded too.
 _PAGE_BYTES = 256
 
+# The tags of the elements that lay a page out. Between two of them, blocks form one run of paragraphs.
+_LAYOUT_TAG = re.compile(r"</?(?:article|aside|body|center|div|footer|form|header|main|nav|section|td)>")
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -46,7 +52,7 @@ class Repeats:
         tokens: The words and tags that a passage needs to count as repeated.
         coverage: The share of a block's words that repeated passages must cover.
         anywhere: The number and the share of a host's distinct pages that must have them.
-        in_article: The same for a block inside a declared article.
+        in_article: The same for a block inside an article, declared or not.
     """
 
     tokens: int = 8
@@ -91,10 +97,18 @@ def main_texts(pages: Sequence[Sequence[Block]], repeats: Repeats = Repeats()) -
     texts = []
     for blocks in pages:
         zone = max([UNMARKED, *(block.zone for block in blocks)])
-        body = [(block.text, spread) for block, spread in zip(blocks, spreads) if block.zone == zone]
-        least_pages, least_share = repeats.in_article if zone == ARTICLE else repeats.anywhere
-        template = max(least_pages, least_share * len(pages), _reprints(body, len(pages)) + 1)
-        texts.append("\n".join(text for text, spread in body if spread < template))
+        body = [(block, spread) for block, spread in zip(blocks, spreads) if block.zone == zone]
+        beyond_own = _reprints(body, len(pages)) + 1
+        anywhere, in_article = (
+            max(least_pages, least_share * len(pages), beyond_own)
+            for least_pages, least_share in (repeats.anywhere, repeats.in_article)
+        )
+        kept = []
+        for run in [body] if zone == ARTICLE else _runs(body):
+            mostly_own = sum(len(block.text) * (1 if spread < anywhere else -1) for block, spread in run) > 0
+            template = in_article if zone == ARTICLE or mostly_own else anywhere
+            kept += [block.text for block, spread in run if spread < template]
+        texts.append("\n".join(kept))
     return texts
 
 
@@ -141,11 +155,16 @@ def _block_spreads(pages: Sequence[Sequence[Block]], repeats: Repeats) -> np.nda
     return ascending_by_run[firsts + (lengths * (1 - repeats.coverage)).astype(np.int64)]
 
 
-def _reprints(body: Sequence[tuple[str, int]], num_pages: int) -> int:
+def _runs(body: Sequence[tuple[Block, int]]) -> Iterator[Sequence[tuple[Block, int]]]:
+    starts = [place for place, (block, _) in enumerate(body) if not place or _LAYOUT_TAG.search(block.tags)]
+    return (body[start:end] for start, end in pairwise([*starts, len(body)]))
+
+
+def _reprints(body: Sequence[tuple[Block, int]], num_pages: int) -> int:
     """On how many pages a page's own text stands: the median spread of what is not on most of the site."""
     if not body:
         return 1
     rarest = min(spread for _, spread in body)
-    own = sorted((spread, len(text)) for text, spread in body if spread <= max(num_pages / 2, rarest))
+    own = sorted((spread, len(block.text)) for block, spread in body if spread <= max(num_pages / 2, rarest))
     reached = list(accumulate(length for _, length in own))
     return own[bisect_left(reached, reached[-1] / 2)][0]

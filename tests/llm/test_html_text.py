@@ -2,13 +2,15 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dunlake.llm.html_blocks import parse_blocks
 from dunlake.llm.html_text import extract_main_text, main_texts, suffix_array
-from dunlake.llm.queries import page_texts
+from dunlake.llm.queries import corpus_table, page_texts
 from tests.llm.support import corpus_database, made_up_words, table
 from tests.support import assert_rows
 
@@ -71,6 +73,13 @@ def test_an_article_loses_only_what_nearly_all_pages_repeat():
     assert texts_of(*pages) == ["\n".join(article) for article in articles]
 
 
+def test_an_undeclared_article_keeps_a_quotation_that_goes_where_it_stands_alone():
+    articles = [[prose(seed, 200), prose(99)] if seed % 2 else [prose(seed)] for seed in range(20)]
+    teasers = [[prose(99)] if seed % 4 == 0 else [] for seed in range(20)]
+    pages = [unmarked(f"<p>{'<p>'.join(article)}", *teaser) for article, teaser in zip(articles, teasers)]
+    assert texts_of(*pages) == ["\n".join(article) for article in articles]
+
+
 def test_the_template_is_found_per_host_and_in_every_shard(spark, spread_out):
     cases = [(page, f"http://Big.org/{page}", unmarked(prose(page)), prose(page)) for page in range(300)]
     cases += [cases[0], cases[0], (None, *cases[1][1:])]
@@ -88,3 +97,18 @@ def test_articles_of_the_corpus(spark, corpus):
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         expected.append((page_id, url, text, len(text)))
     assert_rows(page_texts(spark, corpus), expected)
+
+
+def test_repetition_finds_the_articles_of_the_corpus_when_no_tag_or_class_names_them(spark, large_portfolio):
+    pages = corpus_table(spark, large_portfolio, "pages")
+    anonymous = F.regexp_replace("html", r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*>", "<$1div>")
+    declared, found = (
+        Counter((row.page_id, block) for row in extract_main_text(rows).collect() for block in row.text.splitlines())
+        for rows in (pages, pages.withColumn("html", anonymous))
+    )
+
+    def length(blocks):
+        return sum(len(block) for _, block in blocks.elements())
+
+    assert length(declared - found) < 0.002 * length(declared)
+    assert length(found - declared) < 0.05 * length(declared)
