@@ -6,7 +6,7 @@ a source, and a source's n-th slot gets its n-th block. Those points are spread
 mix, not only the whole, holds the sources in their proportions.
 
 Only ids and sizes are shuffled. Running totals within a source are computed in range slices, so that a source of
-any size is spread over all tasks. The table with one row per source is the only one that a single task sorts.
+any size is spread over all tasks. So are those across the sources, once there are too many of them for one task.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dunlake.functions.money import total
 from dunlake.llm.columns import has_words, word_count
 from dunlake.operators.combine import broadcast_if_small, lookup
-from dunlake.operators.ordering import SlicedWindows
+from dunlake.operators.ordering import MAX_GROUP_ROWS, SlicedWindows, Windows
 from dunlake.sources.scratch import scratch_table
 
 # The inverse of the golden ratio. In decimals, the points of trillions of slots are still told apart.
@@ -76,8 +77,10 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Give the sources, in order of code points and null last, the weights of a repeating pattern."""
-    place = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(pattern)
-    return sizes.select("source").distinct().withColumn("weight", F.lit(list(map(float, pattern)))[place])
+    sources = sizes.select("source").distinct().withColumns({"unnamed": F.isnull("source"), "one": F.lit(1)})
+    weight = F.lit(list(map(float, pattern)))[((F.col("rank") - 1) % len(pattern)).cast("int")]
+    ranked = _across_sources(scratch_table(sources), ["unnamed", "source"], rank="one")
+    return ranked.select("source", weight.alias("weight"))
 
 
 def mix_sources(
@@ -95,7 +98,7 @@ def mix_sources(
     Null and blank texts are never taken. Every row is a document of its own, whatever its id. An empty table gives
     an empty mix. The mix depends on the rows and the seed, not on their order or partitions.
     """
-    targets = scratch_table(_targets(sizes, weights, budget, max_epochs))
+    targets = _targets(sizes, weights, budget, max_epochs)
     quotas = targets.withColumn("quota", F.round("target").cast("long")).filter("quota > 0")
     blocks, slots = _shuffled_blocks(sizes, quotas, block_words, seed), _schedule(quotas, block_words)
     return Mix(sizes, targets, lookup(blocks, slots, ["source", "block"], "inner"), seed)
@@ -110,15 +113,23 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     positive = weights.filter("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     sources = lookup(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), positive, "source")
     cap = F.when(F.col("weight").isNotNull(), F.col("source_size") * max_epochs).otherwise(0)
-    filling = Window.orderBy(cap / F.col("weight"), "source")
-    so_far = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sources = scratch_table(sources.withColumns({"cap": cap, "full_at": cap / F.col("weight")}))
+    all_words, all_weights = sources.agg(total("source_size"), total("weight")).first()
 
-    words_left = budget * F.sum("source_size").over(everything) - (F.sum(cap).over(so_far) - cap)
-    weight_left = F.sum("weight").over(everything) - F.sum("weight").over(so_far) + F.col("weight")
-    levelled = sources.withColumn("level", words_left / weight_left)
-    target = F.least(cap.cast("double"), F.col("weight") * F.max("level").over(everything))
-    return levelled.select("source", "source_size", target.alias("target"))
+    filled = _across_sources(sources, ["full_at", "source"], caps="cap", weights="weight")
+    words_left = budget * all_words - (F.col("caps") - F.col("cap"))
+    weight_left = F.greatest(all_weights - F.col("weights"), F.lit(0.0)) + F.col("weight")
+    level = filled.agg(F.max(words_left / weight_left)).first()[0] or 0.0
+    target = F.least(F.col("cap").cast("double"), F.col("weight") * level)
+    return sources.select("source", "source_size", target.alias("target"))
+
+
+def _across_sources(sources: DataFrame, order: Sequence[str], **totals: str) -> DataFrame:
+    """Add the running totals of some columns, under new names, to a stored table with one row per source."""
+    windows = Windows() if sources.count() <= MAX_GROUP_ROWS else SlicedWindows()
+    for name, value in totals.items():
+        sources = windows.running_total(sources, [], order, value, name)
+    return sources
 
 
 def _shuffled_blocks(sizes: DataFrame, quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -141,16 +152,16 @@ def _shuffled_blocks(sizes: DataFrame, quotas: DataFrame, block_words: int, seed
 def _schedule(quotas: DataFrame, block_words: int) -> DataFrame:
     """The `slot` of each `block` of each source."""
     needs = quotas.select("source", (_divide(F.col("quota") - 1, block_words) + 1).alias("blocks"))
-    total = needs.agg(F.sum("blocks")).first()[0] or 0
-    cell_width = total // _CELLS + 1
+    blocks = needs.agg(total("blocks")).first()[0]
+    cell_width = blocks // _CELLS + 1
     low, high = F.col("high") - F.col("blocks"), F.col("high")
-    shares = needs.withColumn("high", F.sum("blocks").over(Window.orderBy("source")))
+    shares = _across_sources(needs, ["source"], high="blocks")
     cells = shares.withColumn("cell", F.explode(F.sequence(_divide(low, cell_width), _divide(high - 1, cell_width))))
 
     # No gap between n golden-ratio points reaches 2 / n. With twice as many points as blocks, every source so gets
     # at least the slots it needs, and its later ones stay empty.
-    point = F.floor(F.col("id").cast("decimal(13)") * F.lit(_GOLDEN_STEP) % 1 * F.lit(total).cast("decimal(13)"))
-    points = quotas.sparkSession.range(2 * total).select(F.col("id").alias("slot"), point.cast("long").alias("point"))
+    point = F.floor(F.col("id").cast("decimal(13)") * F.lit(_GOLDEN_STEP) % 1 * F.lit(blocks).cast("decimal(13)"))
+    points = quotas.sparkSession.range(2 * blocks).select(F.col("id").alias("slot"), point.cast("long").alias("point"))
     located = points.withColumn("cell", _divide(F.col("point"), cell_width)).join(broadcast_if_small(cells), "cell")
     owned = located.filter(F.col("point").between(low, high - 1)).select("source", "slot", "blocks")
     ranked = SlicedWindows().running_total(owned.withColumn("one", F.lit(1)), ["source"], ["slot"], "one", "rank")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from dunlake.llm import mixing
 from dunlake.llm.mixing import document_sizes, mix_sources
 from dunlake.llm.queries import weighted_mix
 from dunlake.sources.records import from_records
@@ -46,6 +47,16 @@ def test_every_source_gets_its_target_however_the_rows_are_partitioned(spark, sp
     assert_no_python(taken)
 
 
+def test_more_sources_than_one_task_may_sort_give_the_same_mix(spark, spread_out, monkeypatch):
+    rows = [(doc_id, "w " * (doc_id % 97), f"site{doc_id % 150}" if doc_id % 9 else None) for doc_id in range(600)]
+    docs = table(spark, rows, DOCS)
+    in_one_task = weighted_mix(docs)
+    monkeypatch.setattr(mixing, "MAX_GROUP_ROWS", 10)
+    in_slices = weighted_mix(docs)
+    assert_rows(in_slices.targets, in_one_task.targets)
+    assert_rows(in_slices.pieces, in_one_task.pieces)
+
+
 def test_blocks_are_equal_and_every_stretch_of_the_schedule_keeps_the_weights(spark, spread_out):
     weights = {"a": 5.0, "b": 2.0, "c": 1.0}
     docs = table(spark, [(doc_id, "w " * 40, "abcd"[doc_id % 4]) for doc_id in range(1600)], DOCS)
