@@ -29,23 +29,30 @@ MAX_FREQUENCIES = 2_000_000
 # With larger profiles, texts are dealt into blocks of about this size, and each fetches the features that it has.
 _BLOCK_BYTES = 1 << 18
 
-# The frequency assumed for a feature that a language lacks. Features rarer than ten times this are not learned.
+# The frequency assumed for a feature that a language lacks.
 _UNSEEN_SHARE = 1e-7
 
-# The `n` that stands for whole words in a profile, and the longest of them that is learned as a whole, in bytes.
+# The `n` that stands for whole words in a profile.
 _WORD = 0
-_LONGEST_WORD = 100
 
 _COUNT_COLUMNS = "lang string, n int, feature string, count long"
 _GUESS_COLUMNS = "lang_pred string, score double"
 
 
-def learn_profiles(labelled: DataFrame, longest_ngram: int = 4) -> DataFrame:
+def learn_profiles(
+    labelled: DataFrame, longest_ngram: int = 4, min_share: float = 1e-6, longest_word: int = 100
+) -> DataFrame:
     """Count words and n-grams over all rows with a `text` and a `lang`. The result is a table that can be stored.
 
     It has `lang`, `n` (0 for words), `feature` and `share`, the feature's relative frequency among those of its
     language and `n`. Rows without a language or without letters teach nothing, and repeated rows count each time.
+
+    Args:
+        min_share: The share from which a feature is known. It must exceed the 1e-7 assumed for unseen ones.
+        longest_word: The most bytes of a known word. Longer words, like rarer ones, are judged by their n-grams.
     """
+    if min_share <= _UNSEEN_SHARE:
+        raise ValueError(f"min_share must exceed {_UNSEEN_SHARE}, or a known feature would count against its language.")
 
     def add_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _by_language(batches, "feature", CHUNK_BYTES // longest_ngram):
@@ -62,8 +69,8 @@ def learn_profiles(labelled: DataFrame, longest_ngram: int = 4) -> DataFrame:
         totals = work.table(counts.groupBy("lang", "n").agg(F.sum("count").alias("total")))
         share = (F.col("count") / F.col("total")).alias("share")
         shares = counts.join(broadcast_if_small(totals), ["lang", "n"]).select("lang", "n", "feature", share)
-        learned = (F.col("share") >= 10 * _UNSEEN_SHARE) & (F.octet_length("feature") <= _LONGEST_WORD)
-        return scratch_table(shares.filter(learned))
+        short = (F.col("n") != _WORD) | (F.octet_length("feature") <= longest_word)
+        return scratch_table(shares.filter(short & (F.col("share") >= min_share)))
 
 
 def identify_languages(docs: DataFrame, profiles: DataFrame, max_frequencies: int = MAX_FREQUENCIES) -> DataFrame:

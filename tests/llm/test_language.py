@@ -33,6 +33,15 @@ def test_profiles_hold_relative_frequencies(profiles):
     assert {lang for lang, _, _ in shares} == {"en", "es"}
 
 
+def test_words_too_rare_or_too_long_to_be_known_still_teach_their_ngrams(spark):
+    labelled = table(spark, [("en", "the the the the walking walking walking walking he"), ("es", "año")], LABELLED)
+    strict = learn_profiles(labelled, longest_ngram=1, min_share=0.115, longest_word=4)
+    known = {(row.n, row.feature): row.share for row in strict.filter("lang = 'en'").collect()}
+    assert known == pytest.approx({(0, "the"): 4 / 9, (1, "h"): 5 / 42, (1, "e"): 5 / 42})
+    with pytest.raises(ValueError, match="min_share"):
+        learn_profiles(labelled, min_share=0)
+
+
 def test_known_words_decide_first_and_unseen_ones_back_off(spark, profiles):
     expected = {"NIÑO": "en", "singing": "en", "señora": "es", "xñx": "es", "año " * 300_000 + "the": "es"}
     expected |= {None: "und", "": "und", "12 + 3": "und", "\u0301": "und", "漢字": "en"}
