@@ -2,12 +2,12 @@
 
 Every token is masked in turn and predicted from both sides, and the document's score is the sum of the log
 probabilities (Salazar et al., "Masked language model scoring"). Tokens are words between ASCII white space, with
-their case and punctuation. A word outside the vocabulary is predicted as "some rare word" and then pays for its
-spelling, byte by byte, so that gibberish does not come cheap.
+their case and punctuation. A word outside the network's vocabulary is predicted as "some rare word", and then among
+the rare words by the `lexicon`, which rests on the counts of all words of the corpus.
 
 Training is data-parallel. In each round every task runs Adagrad over its own documents from the same weights, and
-Spark averages the results. Only the vocabulary, the spelling table and the weights are ever collected, and the
-architecture fixes the size of all three.
+Spark averages the results. Only the vocabulary, the weights and the commonest part of the lexicon are ever
+collected, and parameters bound the size of all three.
 """
 
 from __future__ import annotations
@@ -18,15 +18,17 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlake.llm.batches import Words, chunks, positions_in, run_sums, split_words, to_bytes
+from dunlake.llm.batches import Words, chunks, offsets_of, positions_in, run_sums, split_words
+from dunlake.llm.lexicon import HELD_WORDS, Lexicon, learn_lexicon, word_counts, word_keys
 from dunlake.llm.window_network import Architecture, Documents, WindowNetwork
-from dunlake.sources.scratch import Workspace
+from dunlake.operators.combine import lookup
+from dunlake.sources.parquet import read_table
+from dunlake.sources.scratch import Workspace, scratch_table
 
 # Stands in the vocabulary for all words outside it, as are those of more than so many bytes. No real word is empty.
 _RARE = ""
@@ -38,26 +40,27 @@ _SLICE = 4096
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, the network over it, and the log probability of each byte after each other in a rare word."""
+    """A vocabulary, the network over it, and the lexicon of all other words."""
 
     vocabulary: pa.Array
     network: WindowNetwork
-    spelling: np.ndarray
+    lexicon: Lexicon
 
-    def encode(self, words: Words) -> Documents:
-        places = positions_in(words.vocabulary, self.vocabulary)
-        return np.where(places < 0, self._rare_code, places).take(words.codes), words.offsets
+    def log_probabilities(self, words: Words) -> tuple[np.ndarray, pa.ListArray]:
+        """For each word, the natural logarithm of its probability given its neighbours.
 
-    def log_probabilities(self, words: Words) -> np.ndarray:
-        """For each word, the natural logarithm of its probability given its neighbours."""
-        codes, offsets = self.encode(words)
-        pairs, pair_offsets = _byte_pairs(words.vocabulary)
-        spelled = run_sums(self.spelling.take(pairs), pair_offsets).take(words.codes)
-        return self.network.log_probabilities((codes, offsets)) + spelled * (codes == self._rare_code)
+        Also, for each text, the keys of the words whose gains, if the rest of the lexicon has any, are yet to be added.
+        """
+        codes, offsets = _encode(words, self.vocabulary)
+        is_rare = codes == self.vocabulary.index(_RARE).as_py()
+        keys = word_keys(words.vocabulary)
+        gains = self.lexicon.held_gains(keys)
+        among_rare = self.lexicon.spelling.log_probabilities(words.vocabulary) + np.nan_to_num(gains)
+        scores = self.network.log_probabilities((codes, offsets)) + among_rare.take(words.codes) * is_rare
 
-    @property
-    def _rare_code(self) -> int:
-        return self.vocabulary.index(_RARE).as_py()
+        pending = is_rare & np.isnan(gains).take(words.codes)
+        pending_offsets = offsets_of(run_sums(pending, offsets)).astype(np.int32)
+        return scores, pa.ListArray.from_arrays(pending_offsets, keys.take(words.codes[pending]))
 
 
 def train_masked_model(
@@ -66,6 +69,7 @@ def train_masked_model(
     rounds: Sequence[int] = (1, 4, 16),
     epochs: int = 1,
     rate: float = 0.1,
+    held_words: int = HELD_WORDS,
 ) -> MaskedModel:
     """Count the words of every `text`, and train the network on every token of them.
 
@@ -76,18 +80,19 @@ def train_masked_model(
     Args:
         rounds: In which proportions the documents are divided among the rounds of one epoch. Short rounds come
             first, while the tasks' weights still drift apart quickly.
+        held_words: How much of the lexicon is sent to the executors. The rest is joined, so it changes no score.
     """
     with Workspace(docs.sparkSession) as work:
-        counted = docs.select("text").mapInArrow(_count_words, "word string, count long")
-        counts = work.table(counted.groupBy("word").agg(F.sum("count").alias("count")))
-        vocabulary = _vocabulary(counts, architecture.vocabulary)
-        network = WindowNetwork.from_counts(np.array(list(vocabulary.values())), architecture)
-        model = MaskedModel(pa.array(list(vocabulary), pa.string()), network, _spelling(counts))
+        counts = work.table(word_counts(docs))
+        known = _vocabulary(counts, architecture.vocabulary)
+        lexicon = learn_lexicon(counts, ~_is_among(known), held_words)
 
+    vocabulary = pa.array(list(known), pa.string())
+    network = WindowNetwork.from_counts(np.array(list(known.values())), architecture)
     lot = F.pmod(F.xxhash64("text"), F.lit(sum(rounds)))
     for first, end in list(pairwise(accumulate(rounds, initial=0))) * epochs:
-        model = _train_round(model, docs.select("text").filter(lot.between(first, end - 1)), rate)
-    return model
+        network = _train_round(network, vocabulary, docs.select("text").filter(lot.between(first, end - 1)), rate)
+    return MaskedModel(vocabulary, network, lexicon)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -100,64 +105,60 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = split_words(chunk["text"])
-            lengths, sums = np.diff(words.offsets), run_sums(model.log_probabilities(words), words.offsets)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": lengths, "log_likelihood": sums})
+            scores, pending = model.log_probabilities(words)
+            columns = [chunk["doc_id"], np.diff(words.offsets), run_sums(scores, words.offsets), pending]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "score", "pending"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    scored = texts.mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
+    with Workspace(spark) as work:
+        scored = texts.mapInArrow(score, "doc_id long, n_tokens long, score double, pending array<long>")
+        scored = work.table(scored.withColumn("row", F.monotonically_increasing_id()))
+        pending = scored.select("row", F.explode("pending").alias("key"))
+        found = lookup(pending, read_table(spark, model.lexicon.rest), "key", "inner")
+        gains = found.groupBy("row").agg(F.sum("gain").alias("gain"))
 
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        words = split_words(chunk["text"])
-        yield pa.record_batch({"word": words.vocabulary, "count": words.counts()})
+        whole = (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+        totals = scratch_table(scored.join(gains, "row", "left").select("doc_id", "n_tokens", whole))
+    return totals.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
 def _vocabulary(counts: DataFrame, size: int) -> dict[str, int]:
     """The commonest words and the rare-word token with their counts, the commonest first."""
-    short = counts.filter(F.octet_length("word") <= _LONGEST_WORD)
+    short = counts.filter(F.octet_length("word") <= _LONGEST_WORD).select("word", "count")
     known = dict(short.orderBy(F.desc("count"), "word").limit(size - 1).collect())
     known[_RARE] = (counts.agg(F.sum("count")).first()[0] or 0) - sum(known.values()) + 1
     return dict(sorted(known.items(), key=lambda entry: -entry[1]))
 
 
-def _spelling(counts: DataFrame) -> np.ndarray:
-    """The log probability of each pair's second byte after its first, over all distinct words."""
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << 16, np.int64)
-        for chunk in chunks(batches, "word"):
-            seen += np.bincount(_byte_pairs(chunk["word"])[0], minlength=len(seen))
-        yield pa.record_batch({"pair": np.flatnonzero(seen), "count": seen[seen > 0]})
-
-    table = np.ones((256, 256))
-    pairs = counts.select("word").mapInArrow(count_pairs, "pair long, count long")
-    for pair, count in pairs.groupBy("pair").sum("count").collect():
-        table.flat[pair] += count
-    return np.log(table / table.sum(axis=1, keepdims=True)).ravel()
+def _is_among(vocabulary: dict[str, int]) -> Column:
+    """Whether a counted word is in the vocabulary, that is, short and ranked no lower than its last word."""
+    last = max(((-count, word) for word, count in vocabulary.items() if word != _RARE), default=None)
+    if last is None:
+        return F.lit(False)
+    count, word = -last[0], last[1]
+    ranked = (F.col("count") > count) | ((F.col("count") == count) & (F.col("word") <= word))
+    return ranked & (F.octet_length("word") <= _LONGEST_WORD)
 
 
-def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The successive byte pairs of words with a space at both ends, and the offsets that part the words."""
-    data, offsets = to_bytes(pc.binary_join_element_wise(words.cast(pa.string()), "", " "))
-    return np.roll(data, 1).astype(np.uint16) << 8 | data, offsets
+def _encode(words: Words, vocabulary: pa.Array) -> Documents:
+    places = positions_in(words.vocabulary, vocabulary)
+    return np.where(places < 0, vocabulary.index(_RARE).as_py(), places).take(words.codes), words.offsets
 
 
-def _train_round(model: MaskedModel, texts: DataFrame, rate: float) -> MaskedModel:
+def _train_round(network: WindowNetwork, vocabulary: pa.Array, texts: DataFrame, rate: float) -> WindowNetwork:
     """Train a copy of the network on each partition, and average the copies by the tokens they saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = (model.encode(split_words(chunk["text"])) for chunk in chunks(batches))
-        network, tokens = model.network.trained_on(documents, rate)
+        documents = (_encode(split_words(chunk["text"]), vocabulary) for chunk in chunks(batches))
+        trained, tokens = network.trained_on(documents, rate)
         if tokens:
-            firsts = np.arange(0, len(network.weights), _SLICE)
-            slices = pa.ListArray.from_arrays(np.append(firsts, len(network.weights)).astype(np.int32), network.weights)
+            firsts = np.arange(0, len(trained.weights), _SLICE)
+            slices = pa.ListArray.from_arrays(np.append(firsts, len(trained.weights)).astype(np.int32), trained.weights)
             yield pa.record_batch({"first": firsts, "tokens": np.full(len(firsts), float(tokens)), "weights": slices})
 
     copies = texts.mapInArrow(train, "first long, tokens double, weights array<float>")
     means = copies.groupBy("first").agg(Summarizer.mean(array_to_vector(F.col("weights")), F.col("tokens")))
-    weights = model.network.weights.copy()
+    weights = network.weights.copy()
     for first, mean in means.collect():
         weights[first : first + _SLICE] = mean.toArray()
-    return replace(model, network=replace(model.network, weights=weights))
+    return replace(network, weights=weights)

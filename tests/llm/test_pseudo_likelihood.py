@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -9,10 +10,11 @@ import pyarrow as pa
 import pytest
 
 from dunlake.llm.batches import split_words
+from dunlake.llm.lexicon import word_counts, word_keys
 from dunlake.llm.pseudo_likelihood import score_documents, train_masked_model
 from dunlake.llm.queries import document_likelihoods
 from dunlake.llm.window_network import Architecture, WindowNetwork
-from tests.llm.support import corpus_database, table
+from tests.llm.support import corpus_database, made_up_words, table
 
 SMALL = Architecture(vocabulary=64, classes=4, batch=128)
 
@@ -49,7 +51,7 @@ def test_the_gradient_equals_finite_differences(network):
 
 def test_a_token_depends_on_both_sides_but_not_on_other_documents(model):
     def middle(*texts):
-        return model.log_probabilities(split_words(pa.array(texts)))[2]
+        return model.log_probabilities(split_words(pa.array(texts)))[0][2]
 
     assert middle("n1 n2 n3 n4 n5") > max(middle("n20 n21 n3 n4 n5"), middle("n1 n2 n3 n20 n21"))
     assert middle("n1 n2", "n3", "n4 n5") == pytest.approx(middle("n9 n9", "n3", "n9 n9"), abs=1e-5)
@@ -59,18 +61,49 @@ def test_unseen_text_in_order_scores_far_better_than_shuffled(spark, model):
     texts = [" ".join(counting(-1)), " ".join(random.Random(0).sample(counting(-1), 30)), "qzx#1 vvk@2"]
     in_order, shuffled, junk = sorted(score_documents(table(spark, enumerate(texts)), model).collect())
     assert in_order.perplexity < 2 and 30 < shuffled.perplexity < junk.perplexity
-    by_token = model.log_probabilities(split_words(pa.array(texts[:1])))
+    by_token, _ = model.log_probabilities(split_words(pa.array(texts[:1])))
     assert in_order.log_likelihood == pytest.approx(by_token.sum(), abs=1e-3)
 
 
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, " \n"), (None, "n1"), (None, "n1"), (3, "n1 n2 " * 400_000 + "é" * 100_000)]
-    scored = score_documents(table(spark, rows), model).collect()
+    scored = score_documents(table(spark, rows), model).orderBy("n_tokens", "doc_id").collect()
     assert list(map(tuple, scored[:2])) == [(1, 0, 0.0, None), (2, 0, 0.0, None)]
     assert scored[2] == scored[3]
     assert scored[4].n_tokens == 800_001 and math.isfinite(scored[4].perplexity)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_copies_of_a_text_do_not_make_its_words_varied(spark, partitions):
+    texts = ["qz vk the", "qz vk the", None, "a the a", "", "qz vk the", "cat", "the cat"]
+    counts = word_counts(table(spark, enumerate(texts)).repartitionByRange(partitions, "doc_id"))
+    expected = {("qz", 3, False), ("vk", 3, False), ("the", 5, True), ("a", 2, True), ("cat", 2, True)}
+    assert set(map(tuple, counts.collect())) == expected
+
+
+def test_rare_words_are_as_likely_as_their_counts_whether_held_or_joined(spark):
+    rare = [word for place, word in enumerate(made_up_words(1, 300)) for _ in range(1 + place % 9)] + ["é" * 80] * 90
+    random.Random(2).shuffle(rare)
+    after_new_words = [f"{place} {word}" for place, word in enumerate(rare)]
+    texts = [" ".join(counting(seed) + after_new_words[seed::100]) for seed in range(100)]
+    docs = table(spark, [*enumerate(texts), (100, None)])
+    held, split = (train_masked_model(docs, SMALL, rounds=[1], held_words=most) for most in (1000, 100))
+
+    known = set(held.vocabulary.to_pylist())
+    counts = Counter(word for text in texts for word in text.split() if word not in known)
+    words, lexicon = pa.array(list(counts)), held.lexicon
+    spelled = np.exp(lexicon.spelling.log_probabilities(words))
+    counted = spelled * np.expm1(np.nan_to_num(lexicon.held_gains(word_keys(words))).astype(float))
+    assert counted == pytest.approx([(count - 1) / (counts.total() + 1) for count in counts.values()], rel=1e-4)
+    assert counted.sum() + math.exp(lexicon.spelling.novelty) == pytest.approx(1, abs=1e-5)
+
+    assert 0 < len(split.lexicon.keys) <= 100 < len(lexicon.keys)
+    twice = docs.union(docs)
+    by_tasks, by_join = (sorted(score_documents(twice, model).collect()) for model in (held, split))
+    assert [row[:2] for row in by_join] == [row[:2] for row in by_tasks] and len(by_join) == 202
+    assert [row.log_likelihood for row in by_join] == pytest.approx([row.log_likelihood for row in by_tasks])
+
+
 def test_a_model_of_nothing_finds_all_spellings_alike(spark):
     blank = train_masked_model(table(spark, []), rounds=[1])
     assert score_documents(table(spark, [(1, "abc")]), blank).first().perplexity == pytest.approx(256**4)
