@@ -7,7 +7,7 @@ from dunlake.kpis import category, customer
 from dunlake.models import anomalies, channels, forecast, propensity, segments
 from dunlake.models.promises import promise_kept_scores
 from dunlake.models.recovery import expected_recovery_amounts
-from dunlake.plans import audited, generic, gold, incremental, ingest, master, publish, refresh, silver, star
+from dunlake.plans import audited, generic, gold, incremental, ingest, master, publish, refresh, retention, silver, star
 from dunlake.quality import census, delivery, keys, quarantine, reconciliation, status
 from dunlake.reports.contacts import cadence, compliance, impact, reach
 from dunlake.reports.customers import overview, statements, worklist
@@ -31,6 +31,7 @@ SECTIONS = {
         generic.generic_bronze_to_silver,
         incremental.merge_extracts,
         master.update_customer_master,
+        retention.erase_expired_customers,
     ),
     "Single tables": (
         silver.silver_clientes,

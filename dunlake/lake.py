@@ -30,7 +30,7 @@ class Lake:
 
     @property
     def bronze_root(self) -> str:
-        return self._under("bronze")
+        return self.under("bronze")
 
     def bronze_csv(self, table: str) -> str:
         return f"{(self.csv_folder or self.bronze_root).rstrip('/')}/{table}.csv"
@@ -39,28 +39,40 @@ class Lake:
         return f"{self.bronze_root}/{table}"
 
     def silver(self, table: str) -> str:
-        return self._under(f"silver/parquet/{table}")
+        return self.under(f"silver/parquet/{table}")
 
     def generic_silver(self, table: str) -> str:
         """Kept apart from typed Silver: the two paths give one table different rows and types."""
-        return self._under(f"silver/generic/{table}")
+        return self.under(f"silver/generic/{table}")
 
     @property
     def gold_root(self) -> str:
-        return self._under("gold/parquet")
+        return self.under("gold/parquet")
 
     def gold(self, table: str) -> str:
         return f"{self.gold_root}/{table}"
 
+    @property
+    def snapshots_root(self) -> str:
+        return self.under("bi")
+
     def snapshots(self, database: str) -> str:
-        return self._under(f"bi/{database}")
+        return f"{self.snapshots_root}/{database}"
 
     @property
     def publication_log(self) -> str:
-        return self._under("logs/publications")
+        return self.under("logs/publications")
+
+    @property
+    def expired_customers(self) -> str:
+        return self.under("logs/expired_customers")
+
+    @property
+    def erasure_copies(self) -> str:
+        return self.under("erasure")
 
     def quarantine(self, table: str) -> str:
-        return self._under(f"quarantine/{table}")
+        return self.under(f"quarantine/{table}")
 
-    def _under(self, relative: str) -> str:
+    def under(self, relative: str) -> str:
         return f"{self.root.rstrip('/')}/{relative}"

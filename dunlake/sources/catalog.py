@@ -14,6 +14,8 @@ from dunlake.sources.parquet import finished, is_finished, overwrite_table, rewr
 
 log = logging.getLogger(__name__)
 
+_SNAPSHOTS = ".snapshots"
+
 
 def qualified(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
@@ -83,9 +85,15 @@ def restore_snapshot(spark: SparkSession, database: str, table: str) -> None:
             register_external_table(spark, name, latest)
 
 
+def snapshot_folders(spark: SparkSession, database_folder: str, table: str) -> list[str]:
+    """Every snapshot that was begun for a table, whether or not the catalog knows of it."""
+    root = f"{database_folder}/{table}{_SNAPSHOTS}"
+    return [f"{root}/{number:08}" for number in _snapshot_numbers(spark, root)]
+
+
 def _snapshot_root(spark: SparkSession, database: str, table: str) -> str:
     folder = unquote(spark.catalog.getDatabase(quoted(database)).locationUri)
-    return f"{folder.rstrip('/')}/{table}.snapshots"
+    return f"{folder.rstrip('/')}/{table}{_SNAPSHOTS}"
 
 
 def _snapshot_numbers(spark: SparkSession, root: str) -> list[int]:

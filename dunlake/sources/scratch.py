@@ -51,22 +51,25 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 class Workspace:
     """A new scratch folder for the intermediate results of one job, removed at the end of its `with` block.
 
-    Whatever the job returns must not read from it.
+    Whatever the job returns must not read from it. The folder is made under `parent`, or else in the shared folder.
+    With `keep_on_error` it outlives a block that fails, so that a later run can recover from it.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, parent: str | None = None, keep_on_error: bool = False) -> None:
         self._spark = spark
-        self._folder = scratch_folder(spark, "work")
+        self._folder = f"{parent or shared_folder(spark)}/work-{uuid.uuid4().hex}"
+        self._keep_on_error = keep_on_error
         self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Workspace:
         return self
 
-    def __exit__(self, *error: object) -> None:
-        self._remove(self._folder)
+    def __exit__(self, error: type[BaseException] | None, *details: object) -> None:
+        if not (error and self._keep_on_error):
+            self._remove(self._folder)
 
-    def new_path(self) -> str:
-        return f"{self._folder}/{uuid.uuid4().hex}"
+    def new_path(self, name: str | None = None) -> str:
+        return f"{self._folder}/{name or uuid.uuid4().hex}"
 
     def table(self, rows: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
         """Like `scratch_table`. `superseding` is an earlier table of this workspace that is no longer needed."""
