@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlake.concurrency import map_concurrently
 from dunlake.kpis.customer import CONTACT_FIGURES, DEBT_FIGURES, PAYMENT_FIGURES, kpis_from_rollups
 from dunlake.operators.combine import lookup, stack
 from dunlake.sources.portfolio import open_portfolio
@@ -64,8 +65,8 @@ def merge_delivery(spark: SparkSession, store_root: str, delivery: Delivery) ->
         items, earlier = _items(delivery), {}
         if not store.is_empty:
             items = work.table(items)
-            touched = Selection(items.select("customer_id"))
-            earlier = {table: store.read(table, touched) for table in (_INCREMENTS, _ROLLUPS, _GOLD)}
+            touched, tables = Selection(items.select("customer_id")), (_INCREMENTS, _ROLLUPS, _GOLD)
+            earlier = dict(zip(tables, map_concurrently(spark, lambda table: store.read(table, touched), tables)))
 
         def with_earlier(rows: DataFrame, table: StoredTable) -> DataFrame:
             return stack(rows, earlier[table]) if earlier else rows

@@ -23,7 +23,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.operators.combine import BROADCAST_ROWS, lookup
+from dunlake.operators.combine import BROADCAST_ROWS, broadcast_if_small, lookup
 from dunlake.sources import storage
 from dunlake.sources.parquet import overwrite_table
 
@@ -48,13 +48,16 @@ class Selection:
     """Some values of the column by which tables are bucketed, given as a table of that one column."""
 
     def __init__(self, values: DataFrame) -> None:
-        (self._column,), distinct = values.columns, values.distinct()
-        self._sizes = dict(distinct.groupBy(_bucket_of(self._column)).count().collect())
-        self._values = F.broadcast(distinct) if sum(self._sizes.values()) <= BROADCAST_ROWS else distinct
+        (self._column,) = values.columns
+        self._sizes = dict(values.groupBy(_bucket_of(self._column)).count().collect())
+        is_small = sum(self._sizes.values()) <= BROADCAST_ROWS
+        self._values = F.broadcast(values) if is_small else broadcast_if_small(values.distinct())
 
     def narrow(self, stored: DataFrame) -> DataFrame:
-        in_buckets = f"{_BUCKET} IN ({', '.join(map(str, self._sizes)) or 'NULL'})"
-        return stored.filter(in_buckets).join(self._values, self._column, "semi")
+        # A filter on most of the buckets costs more than the few pages that it skips.
+        if len(self._sizes) <= _BUCKETS // 2:
+            stored = stored.filter(f"{_BUCKET} IN ({', '.join(map(str, self._sizes)) or 'NULL'})")
+        return stored.join(self._values, self._column, "semi")
 
 
 class VersionedStore:
