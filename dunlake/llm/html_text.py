@@ -10,12 +10,14 @@ article loses only what nearly the whole site repeats, and no block goes that is
 Where no article is declared, a run of paragraphs that is mostly the page's own is taken for one, and so keeps a
 quotation or licence that some other pages have too.
 
-A large host is dealt at random into shards of bounded size, each with a suffix array of its own. The thresholds
-are shares of the pages, so every shard finds the same template.
+A large host is dealt into shards of bounded size, each with a suffix array of its own, and their counts are summed,
+so the texts do not depend on the shards. A passage on enough pages to matter has its even part of them in at least
+one shard. Only those passages are summed, over all shards, which spares shuffling the pages' unique text.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -25,14 +27,17 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunlake.llm.batches import offsets_of, owners_of, split_words
+from dunlake.llm.batches import offsets_of, owners_of, positions_in, split_words
 from dunlake.llm.columns import or_empty, url_host
 from dunlake.llm.html_blocks import ARTICLE, UNMARKED, Block, parse_blocks
+from dunlake.llm.hyperminhash import scramble
 from dunlake.operators.combine import broadcast_if_small, lookup
-from dunlake.sources.scratch import scratch_table
+from dunlake.sources.scratch import Workspace, scratch_table
 
 # The HTML behind one suffix array.
 SHARD_BYTES = 4 << 20
@@ -40,6 +45,11 @@ SHARD_BYTES = 4 << 20
 # What a page weighs beyond its HTML, so that a shard of empty pages is bounded too.
 _PAGE_BYTES = 256
 
+# Passages or page numbers that may be broadcast. Beyond that, their joins shuffle.
+_BROADCAST_VALUES = 1_000_000
+
+_SHARD = ["host", "shard"]
+
 # The tags of the elements that lay a page out. Between two of them, blocks form one run of paragraphs.
 _LAYOUT_TAG = re.compile(r"</?(?:article|aside|body|center|div|footer|form|header|main|nav|section|td)>")
 
@@ -68,39 +78,51 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_byte
     text. Pages without a host count as one host. Copies of a page count as one page, and each gets its text.
     Other columns are ignored, and an empty table gives no rows.
     """
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distinct: dict[tuple[Block, ...], int] = {}
-        rows: Counter[tuple[int | None, str | None, int]] = Counter()
-        for batch in batches:
-            for page_id, url, html in zip(*(batch[name].to_pylist() for name in ("page_id", "url", "html"))):
-                rows[page_id, url, distinct.setdefault(parse_blocks(html), len(distinct))] += 1
-        page_ids, urls, places = zip(*rows)
-        texts = pa.array(main_texts(list(distinct), repeats), pa.string()).take(list(places))
-        columns = [pa.array(page_ids, pa.int64()), pa.array(urls, pa.string()), texts, list(rows.values())]
-        yield pa.record_batch(columns, ["page_id", "url", "text", "copies"])
-
     hosted = pages.select("page_id", "url", or_empty("html").alias("html"), url_host("url").alias("host"))
-    needed = F.ceil(F.sum(F.octet_length("html") + _PAGE_BYTES) / shard_bytes)
-    large_hosts = scratch_table(hosted.groupBy("host").agg(needed.alias("shards")).filter("shards > 1"))
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    sharded = lookup(hosted, broadcast_if_small(large_hosts), "host").withColumn("shard", shard)
+    with Workspace(pages.sparkSession) as work:
+        needed = F.ceil(F.sum(F.octet_length("html") + _PAGE_BYTES) / shard_bytes)
+        large_hosts = work.table(hosted.groupBy("host").agg(needed.alias("shards")).filter("shards > 1"))
+        large_hosts = broadcast_if_small(large_hosts)
+        shards = scratch_table(_shards(hosted, large_hosts))
+        sizes, common = _count_over_hosts(shards.join(large_hosts, "host", "semi"), repeats, work)
 
-    texts = sharded.groupBy("host", "shard").applyInArrow(extract, "page_id long, url string, text string, copies long")
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _rows(batches):
+            distinct, rows = _unpack(shard["content"])
+            found = main_texts(distinct, repeats, shard["num_pages"], shard["common"] or ())
+            page_ids, urls, places, copies = zip(*rows)
+            texts = pa.array(found, pa.string()).take(list(places))
+            columns = [pa.array(page_ids, pa.int64()), pa.array(urls, pa.string()), texts, list(copies)]
+            yield pa.record_batch(columns, ["page_id", "url", "text", "copies"])
+
+    sized = lookup(shards.drop("digests"), broadcast_if_small(sizes), "host")
+    informed = _with_list(sized, common, F.array("passage", "pages"), "common")
+    texts = informed.mapInArrow(extract, "page_id long, url string, text string, copies long")
     repeated = texts.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def main_texts(pages: Sequence[Sequence[Block]], repeats: Repeats = Repeats()) -> list[str]:
-    """The main text of each of a host's distinct pages."""
-    spreads = iter(_block_spreads(pages, repeats).tolist())
+def main_texts(
+    pages: Sequence[Sequence[Block]],
+    repeats: Repeats = Repeats(),
+    host_pages: int | None = None,
+    common: Sequence[Sequence[int]] = (),
+) -> list[str]:
+    """The main text of each of a host's distinct pages.
+
+    If they are only some of its `host_pages`, `common` has the hash and the host-wide page count of each of their
+    passages that is on enough pages to matter.
+    """
+    stream, num_pages = _Stream(pages, repeats), host_pages or len(pages)
+    counts = stream.look_up(common) if host_pages else stream.count(range(num_pages))[0]
+    spreads = iter(stream.block_spreads(counts).tolist())
     texts = []
     for blocks in pages:
         zone = max([UNMARKED, *(block.zone for block in blocks)])
         body = [(block, spread) for block, spread in zip(blocks, spreads) if block.zone == zone]
-        beyond_own = _reprints(body, len(pages)) + 1
+        beyond_own = _reprints(body, num_pages) + 1
         anywhere, in_article = (
-            max(least_pages, least_share * len(pages), beyond_own)
+            max(least_pages, least_share * num_pages, beyond_own)
             for least_pages, least_share in (repeats.anywhere, repeats.in_article)
         )
         kept = []
@@ -130,29 +152,137 @@ def suffix_array(stream: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[suffixes] = np.cumsum(differs)
 
 
-def _block_spreads(pages: Sequence[Sequence[Block]], repeats: Repeats) -> np.ndarray:
-    """For every block of every page, the most pages whose shared passages still cover it."""
-    runs, is_text = [], []
-    for number, blocks in enumerate(pages):
+def _shards(hosted: DataFrame, large_hosts: DataFrame) -> DataFrame:
+    """One row for each `shard` of a `host`, with its compressed `content` and the `digests` of its distinct pages."""
+
+    @F.arrow_udf("binary")
+    def parse(pages: pa.Array) -> pa.Array:
+        return pa.array([_compress(parse_blocks(html.as_py())) for html in pages], pa.binary())
+
+    def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distinct: dict[bytes, int] = {}
+        rows: Counter[tuple[int | None, str | None, int]] = Counter()
+        for batch in batches:
+            for page_id, url, blocks in zip(*(batch[name].to_pylist() for name in ("page_id", "url", "blocks"))):
+                rows[page_id, url, distinct.setdefault(zstandard.decompress(blocks), len(distinct))] += 1
+        content = _compress([list(map(json.loads, distinct)), [(*row, copies) for row, copies in rows.items()]])
+        values = [*(part.as_py() for part in key), content, list(map(xxhash.xxh3_128_digest, distinct))]
+        yield pa.record_batch([[value] for value in values], [*_SHARD, "content", "digests"])
+
+    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1))).alias("shard")
+    parsed = lookup(hosted, large_hosts, "host").select("host", shard, "page_id", "url", parse("html").alias("blocks"))
+    return parsed.groupBy(_SHARD).applyInArrow(pack, "host string, shard long, content binary, digests array<binary>")
+
+
+def _compress(value: Sequence) -> bytes:
+    return zstandard.compress(json.dumps(value, ensure_ascii=False, separators=(",", ":")).encode())
+
+
+def _unpack(content: bytes) -> tuple[list[list[Block]], list[list]]:
+    """A shard's distinct pages, and its rows as page id, URL, place among those pages and number of copies."""
+    pages, rows = json.loads(zstandard.decompress(content))
+    return [list(map(Block._make, blocks)) for blocks in pages], rows
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+
+
+def _with_list(shards: DataFrame, entries: DataFrame, entry: Column, name: str) -> DataFrame:
+    """Give each shard the list of its entries, or null if it has none."""
+    lists = entries.groupBy(_SHARD).agg(F.collect_list(entry).alias(name))
+    return shards.join(lists.hint("broadcast" if entries.count() <= _BROADCAST_VALUES else "merge"), _SHARD, "left")
+
+
+def _count_over_hosts(shards: DataFrame, repeats: Repeats, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each host's `num_pages`, and for each shard the host-wide `pages` of every `passage` in it that can matter.
+
+    A passage below both thresholds and below half of the pages decides nothing that a unique one would not.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _rows(batches):
+            stream = _Stream(_unpack(shard["content"])[0], repeats)
+            pages, firsts = stream.count(shard["places"] or [])
+            firsts = firsts[pages[firsts] >= shard["least"]]
+            lists = [pa.array([values[firsts]], pa.list_(pa.int64())) for values in (stream.hashes(), pages)]
+            yield pa.record_batch([[shard["host"]], [shard["shard"]], *lists], [*_SHARD, "passage", "pages"])
+
+    # Of the shards that hold copies of a page, only one counts it. The others report its passages with no pages.
+    held = shards.select(*_SHARD, F.posexplode("digests").alias("place", "digest"))
+    home = F.min(F.struct(F.xxhash64("digest", "shard"), "shard", "place")).alias("home")
+    homes = work.table(held.groupBy("host", "digest").agg(home).select("host", "home.*"))
+    totals = F.count("*").alias("num_pages"), F.count_distinct("shard").alias("shards")
+    sizes = scratch_table(homes.groupBy("host").agg(*totals))
+    placed = _with_list(shards.drop("digests"), homes, F.col("place"), "places")
+    counting = placed.join(broadcast_if_small(sizes), "host")
+
+    def passages_on(least: Column) -> DataFrame:
+        columns = "host string, shard long, passage array<long>, pages array<long>"
+        lists = counting.withColumn("least", least).mapInArrow(count, columns)
+        return lists.select(*_SHARD, F.inline(F.arrays_zip("passage", "pages")))
+
+    num_pages, limits = F.col("num_pages"), (repeats.anywhere, repeats.in_article, (2, 0.5))
+    enough = F.least(*(F.greatest(F.lit(pages), F.floor(num_pages * share)) for pages, share in limits))
+    proposed = work.table(passages_on(enough / F.col("shards")).select("passage").distinct())
+    counts = work.table(passages_on(F.lit(0)).join(broadcast_if_small(proposed, _BROADCAST_VALUES), "passage", "semi"))
+    sums = counts.groupBy("host", "passage").agg(F.sum("pages").alias("pages"))
+    common = lookup(sums, broadcast_if_small(sizes), "host", "semi", F.col("pages") >= enough)
+    return sizes, scratch_table(lookup(counts.drop("pages"), common, ["host", "passage"], "inner"))
+
+
+class _Stream:
+    """Distinct pages laid end to end as words and tags. A passage starts at every token."""
+
+    def __init__(self, pages: Sequence[Sequence[Block]], repeats: Repeats) -> None:
+        runs, self._is_text, self._repeats = [], [], repeats
+        for blocks in pages:
+            runs += [*(run for block in blocks for run in (block.tags, block.text)), "<>"]
+            self._is_text += [False, True] * len(blocks) + [False]
+        self._tokens = split_words(pa.array(runs, pa.string()))
+        self._run_of = owners_of(self._tokens.offsets)
+        first_runs = offsets_of([2 * len(blocks) + 1 for blocks in pages])
+        self._page_of = owners_of(first_runs)[self._run_of]
+        self._ends = self._tokens.offsets[first_runs[1:]] - 1
+
+    def count(self, counted: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """On how many `counted` pages each token's passage stands, and one start of each distinct, whole passage."""
+        codes = self._tokens.codes.copy()
         # A token of its own ends each page, so that no passage runs on into the next.
-        runs += [*(run for block in blocks for run in (block.tags, block.text)), f"<{number}>"]
-        is_text += [False, True] * len(blocks) + [False]
-    tokens = split_words(pa.array(runs, pa.string()))
-    run_of = owners_of(tokens.offsets)
-    page_of = owners_of(offsets_of([2 * len(blocks) + 1 for blocks in pages]))[run_of]
-
-    suffixes, differs = suffix_array(tokens.codes, repeats.tokens)
-    passage = np.cumsum(differs) - 1
-    on_new_page = differs | (np.diff(page_of[suffixes], prepend=-1) != 0)
-    starting_here = np.empty(len(suffixes), np.int32)
-    starting_here[suffixes] = np.bincount(passage[on_new_page])[passage]
-    covering = starting_here.copy()
-    for distance in range(1, repeats.tokens):
-        np.maximum(covering[distance:], starting_here[:-distance], out=covering[distance:])
-
-    ascending_by_run = np.sort(run_of << 32 | covering) & 0xFFFFFFFF
-    firsts, lengths = tokens.offsets[:-1][is_text], np.diff(tokens.offsets)[is_text]
-    return ascending_by_run[firsts + (lengths * (1 - repeats.coverage)).astype(np.int64)]
+        codes[self._ends] = len(self._tokens.vocabulary) + np.arange(len(self._ends))
+        suffixes, differs = suffix_array(codes, self._repeats.tokens)
+        passage, page = np.cumsum(differs) - 1, self._page_of[suffixes]
+        on_new_page = differs | (np.diff(page, prepend=-1) != 0)
+        on_new_page &= np.isin(np.arange(len(self._ends)), counted)[page]
+        starting_here = np.empty(len(suffixes), np.int64)
+        starting_here[suffixes] = np.bincount(passage[on_new_page], minlength=passage[-1] + 1)[passage]
+        firsts = suffixes[differs]
+        return starting_here, firsts[firsts + self._repeats.tokens <= self._ends[self._page_of[firsts]]]
+
+    def hashes(self) -> np.ndarray:
+        """64 bits for each token's passage, which are the same in every shard."""
+        spellings = self._tokens.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self._tokens.codes]
+        padded, hashes = np.pad(words, (0, self._repeats.tokens)), np.zeros_like(words)
+        padded[self._ends] = 0
+        for step in range(self._repeats.tokens):
+            hashes = scramble(hashes + padded[step : step + len(hashes)])
+        return hashes.view(np.int64)
+
+    def look_up(self, common: Sequence[Sequence[int]]) -> np.ndarray:
+        """The page count of each token's passage among pairs of hash and count; 1 if it is not among them."""
+        hashes, pages = np.array(common, np.int64).reshape(-1, 2).T
+        return np.append(pages, 1)[positions_in(pa.array(self.hashes()), pa.array(hashes))]
+
+    def block_spreads(self, starting_here: np.ndarray) -> np.ndarray:
+        """For every block of every page, the most pages whose shared passages still cover it."""
+        covering, offsets = starting_here.copy(), self._tokens.offsets
+        for distance in range(1, self._repeats.tokens):
+            np.maximum(covering[distance:], starting_here[:-distance], out=covering[distance:])
+
+        ascending_by_run = np.sort(self._run_of << 32 | covering) & 0xFFFFFFFF
+        firsts, lengths = offsets[:-1][self._is_text], np.diff(offsets)[self._is_text]
+        return ascending_by_run[firsts + (lengths * (1 - self._repeats.coverage)).astype(np.int64)]
 
 
 def _runs(body: Sequence[tuple[Block, int]]) -> Iterator[Sequence[tuple[Block, int]]]:

@@ -90,6 +90,22 @@ def test_the_template_is_found_per_host_and_in_every_shard(spark, spread_out):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
+@pytest.mark.parametrize("shard_bytes", [500, 9000])
+def test_small_shards_give_the_same_texts_as_one(spark, spread_out, shard_bytes):
+    articles = [f"<article><p>{prose(seed)}<p>{NOTICE}</article>" for seed in range(20)]
+    # Of 100 distinct pages, a teaser on five is template and one on four is not, however often a page is copied.
+    teasers = [[prose(200, 12)]] * 5 + [[prose(201, 12)]] * 4 + [[]] * 85
+    teased = [unmarked(prose(seed), *teaser) for seed, teaser in enumerate(teasers)]
+    reprints = [unmarked(prose(300), prose(seed, 10)) for seed in range(301, 307)]
+    hosts = {"a.org": articles, "b.org": [*teased, *reprints, *[teased[5]] * 30], "c.org": [articles[0]] * 30}
+    rows = [(place, f"http://{host}/", page) for host, pages in hosts.items() for place, page in enumerate(pages)]
+
+    whole = extract_main_text(table(spark, rows, PAGES)).collect()
+    assert {row.url for row in whole if NOTICE in row.text} == {"http://c.org/"}
+    assert [sum(prose(seed, 12) in row.text for row in whole) for seed in (200, 201, 300)] == [0, 34, 6]
+    assert_rows(extract_main_text(table(spark, rows, PAGES), shard_bytes=shard_bytes), list(map(tuple, whole)))
+
+
 def test_articles_of_the_corpus(spark, corpus):
     expected = []
     for page_id, url, page in corpus_database(corpus).sql("SELECT page_id, url, html FROM pages").fetchall():
