@@ -7,12 +7,15 @@ index in which each is posted once, under its rarest token, so a URL meets only
 FP-growth lists every subset of a frequent basket, so it would never finish on long URLs. It gets each URL's most
 telling tokens, and the combinations that reach beyond those are counted one length at a time. A frequent
 combination has half its support in one of the two counts, so none is missed.
+
+Rules may have any length. A combination stops growing only when no rule can come of it: when it is too rare, is a
+rule already, or has a token that keeps out no wanted URL, as any rule made of it would hold without that token.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from itertools import count
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -47,7 +50,6 @@ def mine_rules(
     min_support: float = 0.005,
     min_urls: int = 10,
     min_confidence: float = 0.8,
-    max_rule_tokens: int = 3,
     basket_tokens: int = 12,
 ) -> DataFrame:
     """Learn block rules (`tokens`, `support`, `confidence`) from rows of `url` and a boolean `unwanted`.
@@ -76,13 +78,22 @@ def mine_rules(
             return scratch_table(singles)
 
         heads = baskets.select(F.slice("items", 1, basket_tokens).alias("items"))
-        within = FPGrowth(minSupport=(half - 0.5) / num_baskets).fit(heads).freqItemsets
-        itemsets = stack(within, *_sets_beyond(baskets, basket_tokens, max_rule_tokens, half, work))
-        short = itemsets.filter(F.size("items").between(2, max_rule_tokens))
-        proposed = work.table(short.select(F.sort_array("items")["token"].alias("tokens")).distinct())
-        counted = _tally(_fitting(examples, url_tokens("url"), proposed), "tokens")
-        sound = work.table(counted.filter(confident & (F.col("support") >= needed)).drop("urls"))
-        return scratch_table(singles.unionByName(_without_implied(sound)))
+        within = work.table(FPGrowth(minSupport=(half - 0.5) / num_baskets).fit(heads).freqItemsets.select("items"))
+        beyond, rules = _items_beyond(baskets, basket_tokens), [singles]
+
+        wanted = (F.col("urls") - F.col("support")).alias("wanted")
+        growing = frequent.filter(~confident).select(F.array(F.struct("urls", "token")).alias("items"), wanted)
+        for size in count(2):
+            beyond = _grown(beyond, growing)
+            supports = beyond.groupBy("items").agg(F.sum("count").alias("support"))
+            itemsets = stack(within.filter(F.size("items") == size), supports.filter(F.col("support") >= half))
+            proposed = work.table(_with_growing_subsets(itemsets, growing))
+            if proposed.isEmpty():
+                return scratch_table(stack(*rules))
+            tallies = _tally(_fitting(examples, url_tokens("url"), proposed), "items", "tokens", "fewest_wanted")
+            counted = work.table(tallies.filter(F.col("support") >= needed))
+            rules.append(counted.filter(confident).select(singles.columns))
+            growing = counted.filter(~confident & (wanted < F.col("fewest_wanted"))).select("items", wanted)
 
 
 def judge_urls(rows: DataFrame, written_rules: DataFrame, mined_rules: DataFrame) -> DataFrame:
@@ -114,9 +125,10 @@ def judge_urls(rows: DataFrame, written_rules: DataFrame, mined_rules: DataFrame
     return judged.select(*(value.alias(name) for name, value in (own | added).items()))
 
 
-def _tally(examples: DataFrame, key: str) -> DataFrame:
+def _tally(examples: DataFrame, *keys: str) -> DataFrame:
     support, urls = F.count_if("unwanted"), F.count("*")
-    return examples.groupBy(key).agg(support.alias("support"), (support / urls).alias("confidence"), urls.alias("urls"))
+    counts = support.alias("support"), (support / urls).alias("confidence"), urls.alias("urls")
+    return examples.groupBy(*keys).agg(*counts)
 
 
 def _baskets(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -127,23 +139,28 @@ def _baskets(tokens: DataFrame, frequent: DataFrame) -> DataFrame:
     return known.groupBy("url").agg(best_first.alias("items")).select("items")
 
 
-def _sets_beyond(baskets: DataFrame, head: int, longest: int, needed: int, work: Workspace) -> Iterator[DataFrame]:
-    """For each length, the sets of `items` whose last item stands beyond the first `head` in enough baskets.
-
-    A set grows backwards from its last item, and only while it is frequent.
-    """
+def _items_beyond(baskets: DataFrame, head: int) -> DataFrame:
+    """Each item beyond the first `head` of a `basket` as a set of `items`, with its `place` and the basket's count."""
     long = baskets.filter(F.size("items") > head).groupBy(F.col("items").alias("basket")).count()
     lasts = long.select("basket", "count", F.posexplode("basket").alias("place", "item")).filter(F.col("place") >= head)
-    sets = lasts.withColumn("items", F.array("item"))
-    for _ in range(longest):
-        supports = sets.groupBy("items").agg(F.sum("count").alias("support"))
-        frequent = work.table(supports.filter(F.col("support") >= needed).select("items"))
-        if frequent.isEmpty():
-            return
-        yield frequent
-        earlier = F.posexplode(F.slice("basket", 1, F.col("place"))).alias("place", "item")
-        grown = lookup(sets, broadcast_if_small(frequent), "items", "semi").select("basket", "count", "items", earlier)
-        sets = grown.withColumn("items", F.concat("items", F.array("item")))
+    return lasts.withColumn("items", F.array("item"))
+
+
+def _grown(sets: DataFrame, growing: DataFrame) -> DataFrame:
+    """Extend the sets that are still growing by each item that stands before them in their basket."""
+    earlier = F.posexplode(F.slice("basket", 1, F.col("place"))).alias("place", "item")
+    grown = lookup(sets, broadcast_if_small(growing), "items", "semi").select("basket", "count", "items", earlier)
+    return grown.withColumn("items", F.sort_array(F.concat("items", F.array("item"))))
+
+
+def _with_growing_subsets(sets: DataFrame, growing: DataFrame) -> DataFrame:
+    """The distinct sets that are growing with any one item left out, and the `fewest_wanted` URLs that then fit."""
+    wholes = sets.select(F.sort_array("items").alias("whole")).distinct().withColumn("item", F.explode("whole"))
+    subsets = wholes.withColumn("items", F.array_remove("whole", F.col("item")))
+    found = lookup(subsets, broadcast_if_small(growing), "items", "inner")
+    tallies = found.groupBy("whole").agg(F.count("*").alias("subsets"), F.min("wanted").alias("fewest_wanted"))
+    complete = tallies.filter(F.col("subsets") == F.size("whole"))
+    return complete.select(F.col("whole").alias("items"), F.col("whole.token").alias("tokens"), "fewest_wanted")
 
 
 def _fitting(rows: DataFrame, tokens: Column, rules: DataFrame) -> DataFrame:
@@ -154,12 +171,6 @@ def _fitting(rows: DataFrame, tokens: Column, rules: DataFrame) -> DataFrame:
     return lookup(probes, index, "posted", "inner", where=complete).drop("own", "posted")
 
 
-def _without_implied(rules: DataFrame) -> DataFrame:
-    pairs = _fitting(rules.select(F.col("tokens").alias("longer")), F.col("longer"), rules)
-    implied = pairs.filter(F.size("longer") > F.size("tokens")).select(F.col("longer").alias("tokens"))
-    return rules.join(implied, "tokens", "anti")
-
-
 def _written_fits(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each URL with the written rules that fit it, by looking up its host and each parent domain."""
 

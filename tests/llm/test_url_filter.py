@@ -44,12 +44,16 @@ def rules_among_all_combinations(labelled):
     labels: dict[frozenset[str], list[bool]] = {}
     examples = labelled.dropna(subset=["url", "unwanted"]).distinct().select(url_tokens("url"), "unwanted")
     for tokens, unwanted in examples.collect():
-        for size in (1, 2, 3):
+        for size in range(1, len(tokens) + 1):
             for rule in combinations(tokens, size):
                 labels.setdefault(frozenset(rule), []).append(unwanted)
     counted = {rule: (sum(seen), sum(seen) / len(seen)) for rule, seen in labels.items()}
     sound = {rule: (support, share) for rule, (support, share) in counted.items() if support >= 10 and share >= 0.8}
-    return {rule: counts for rule, counts in sound.items() if not any(other < rule for other in sound)}
+    shortest = {}
+    for rule in sorted(sound, key=len):
+        if not any(other < rule for other in shortest):
+            shortest[rule] = sound[rule]
+    return shortest
 
 
 def mined_counts(labelled, **options):
@@ -90,6 +94,20 @@ def test_a_frequent_url_with_many_tokens_does_not_stall_the_mining(spark):
     assert {len(rule.tokens) for rule in mine_rules(table(spark, rows, LABELLED)).collect()} == {1}
 
 
+@pytest.mark.parametrize(("words", "basket_tokens"), [("abcd", 12), ("abcde", 2)])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, words, basket_tokens):
+    paths = [(words, True), *((fewer, False) for fewer in combinations(words, len(words) - 1))]
+    rows = [(f"http://x.org/{'/'.join(path)}/{page}", unwanted) for path, unwanted in paths for page in range(12)]
+    rule = frozenset(f"path:{word}" for word in words)
+    assert mined_counts(table(spark, rows, LABELLED), basket_tokens=basket_tokens) == {rule: (12, 1.0)}
+
+
+def test_many_tokens_that_always_occur_together_and_tell_nothing_do_not_stall_the_mining(spark):
+    path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
+    rows = [(f"http://x.org/{path}/{page}", page < 20) for page in range(40)]
+    assert mined_counts(table(spark, rows, LABELLED)) == {}
+
+
 def test_empty_tables(spark):
     nothing = table(spark, [], LABELLED)
     assert judge_urls(nothing, from_records(spark, [], WRITTEN_RULE_COLUMNS), mine_rules(nothing)).collect() == []
