@@ -5,7 +5,8 @@
 3. Suspects are packed into blocks of bounded size, those that share bands together, and linked within their block.
    A crowd that needs several blocks sends a few scouts to all of them, which unites it if it is close-knit.
 4. Where a band still holds different classes in different blocks, the members of the smaller class visit the
-   blocks of the larger. This settles every remaining candidate, so no bucket is ever cut.
+   blocks of the larger. This settles every remaining candidate, so no bucket is ever cut. A block receives its
+   guests in parts of its own size.
 
 Candidate pairs exist only inside a task, which skips those that are connected already and returns at most one link
 per document. A large group of near copies so costs time in proportion to its size, plus one comparison with its
@@ -75,8 +76,9 @@ def near_duplicate_classes(
         suspects = work.table(_pack_into_blocks(texts, members, block_shingles, work))
 
         at_home = suspects.withColumns({"component": F.col("doc_id"), "seeks": F.lit(True), "hosts": F.lit(True)})
-        classes = connected_components(_link_blocks(at_home.withColumn("block", F.explode("tour")), resemblance))
-        late_links = _link_blocks(_visits(suspects, members, classes, work), resemblance)
+        on_tour = at_home.withColumn("block", F.explode("tour")).withColumn("part", F.lit(0))
+        classes = connected_components(_link_blocks(on_tour, resemblance))
+        late_links = _link_blocks(_visits(suspects, members, classes, block_shingles, work), resemblance)
         classes = connected_components(classes.union(late_links).union(_equal_sets(linkable)))
 
         labelled = _with_component(sketched.select("doc_id", "n_shingles"), classes)
@@ -134,7 +136,7 @@ def _shared_bands(sketched: DataFrame, registers: int) -> DataFrame:
 
 
 def _pack_into_blocks(texts: DataFrame, members: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
-    """Each suspect's `text`, its home `block`, and its `tour`: that block or, for a scout, all of its crowd.
+    """Each suspect's `text`, `weight`, home `block`, and its `tour`: that block or, for a scout, all of its crowd.
 
     A crowd is the suspects with the same anchor, the smallest id with which they share a band.
     """
@@ -152,12 +154,17 @@ def _pack_into_blocks(texts: DataFrame, members: DataFrame, block_shingles: int,
     parts = F.when(is_scout, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own_part))
     fetched = texts.join(broadcast_if_small(suspects), "doc_id").distinct()
     return lookup(fetched, crowds, "anchor").select(
-        "doc_id", "text", block_of(own_part).alias("block"), F.transform(parts, block_of).alias("tour")
+        "doc_id", "text", "weight", block_of(own_part).alias("block"), F.transform(parts, block_of).alias("tour")
     )
 
 
-def _visits(suspects: DataFrame, members: DataFrame, classes: DataFrame, work: Workspace) -> DataFrame:
-    """The documents that must meet a larger class in another block, together with the hosts in those blocks."""
+def _visits(
+    suspects: DataFrame, members: DataFrame, classes: DataFrame, block_shingles: int, work: Workspace
+) -> DataFrame:
+    """The documents that must meet a larger class in another block, together with the hosts in those blocks.
+
+    A block's guests are dealt into parts of about `block_shingles`, and its hosts are repeated in every `part`.
+    """
     homes = _with_component(suspects.select("doc_id", "block").distinct(), classes)
     sized = lookup(homes, homes.groupBy("component").count(), "component")
     ranked = broadcast_if_small(work.table(sized.withColumn("rank", F.struct("count", "component"))))
@@ -171,20 +178,25 @@ def _visits(suspects: DataFrame, members: DataFrame, classes: DataFrame, work: W
     trips = work.table(lookup(outranked, venues, "band", "inner", due).select("doc_id", "venue").distinct())
 
     labelled = suspects.join(ranked.select("doc_id", "component"), "doc_id")
-    guests = labelled.join(trips, "doc_id").withColumn("block", F.col("venue")).drop("venue")
-    hosts = labelled.join(trips.select(F.col("venue").alias("block")).distinct(), "block", "semi")
+    arrivals = lookup(trips, suspects.select("doc_id", "weight"), "doc_id", "inner")
+    parts = F.ceil(F.sum("weight") / block_shingles).alias("parts")
+    visited = broadcast_if_small(work.table(arrivals.groupBy(F.col("venue").alias("block")).agg(parts)))
+    travelling = labelled.join(trips, "doc_id").withColumn("block", F.col("venue")).drop("venue")
+    own_part = F.pmod(F.xxhash64("block", "doc_id", "text"), "parts")
+    guests = travelling.join(visited, "block").withColumn("part", own_part)
+    hosts = labelled.join(visited, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     met = guests.withColumn("seeks", F.lit(True)).unionByName(hosts.withColumn("seeks", F.lit(False)))
     return met.withColumn("hosts", ~F.col("seeks"))
 
 
 def _link_blocks(rows: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Within each block, link the components of the rows that `seeks` marks with those that `hosts` marks."""
+    """In each part of a block, link the components of the rows that `seeks` marks with those that `hosts` marks."""
 
     def link(block: pa.Table) -> pa.Table:
         links = np.array(list(_Block(block, resemblance).links()), np.int64).reshape(-1, 2)
         return pa.table({"one": links[:, 0], "other": links[:, 1]})
 
-    blocks = rows.select("block", "component", "text", "seeks", "hosts").groupBy("block")
+    blocks = rows.select("block", "part", "component", "text", "seeks", "hosts").groupBy("block", "part")
     return blocks.applyInArrow(link, "one long, other long")
 
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from dunlake.crosscheck import read_sql
-from dunlake.llm.hyperminhash import ShingleSets, estimate_jaccard, expected_collisions
+from dunlake.llm import near_duplicates
+from dunlake.llm.hyperminhash import BUCKETS, ShingleSets, estimate_jaccard, expected_collisions
 from dunlake.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_classes
 from dunlake.llm.queries import word_pair_duplicates
 from tests.llm.support import corpus_database, made_up_words, table, windows
@@ -45,6 +46,21 @@ def test_a_loose_crowd_over_many_small_blocks_loses_no_link(spark, spread_out, w
     assert_rows(classes, by_all_pairs(rows, width))
 
 
+def test_a_crowd_that_nearly_matches_is_compared_in_groups_of_bounded_size(spark, monkeypatch):
+    block_shingles = 6000
+
+    class BoundedBlock(near_duplicates._Block):
+        def links(self):
+            if (self._sizes + BUCKETS).sum() > 5 * block_shingles:
+                raise MemoryError(f"{len(self._sizes)} documents in one group")
+            return super().links()
+
+    monkeypatch.setattr(near_duplicates, "_Block", BoundedBlock)
+    texts = [made_up_words(0, 100) + made_up_words(seed, 16) for seed in range(1, 301)]
+    rows = list(enumerate(map(" ".join, [*texts, *(words[:-2] for words in texts[:40])])))
+    assert_rows(near_duplicate_classes(table(spark, rows), block_shingles=block_shingles), by_all_pairs(rows, 5))
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     long = made_up_words(0, 200_000)
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (2, "A B"), (None, "a b"), (3, None), (4, None)]
