@@ -9,12 +9,15 @@ Items are partitioned by size, and each partition gets the shortest signature wi
 sizes still shows two hits. For short items that is certain, and for the others all but certain. Pairs with enough
 hits are then verified on their exact shingles, for which a document is read once however many items it holds.
 
-Words are lower-cased runs of letters and digits, so changes of case, punctuation and layout hide nothing.
+Words are lower-cased runs of letters and digits, so changes of case, punctuation and layout hide nothing. In scripts
+that are written without spaces, each character is a word. An item with fewer words than a shingle is one shingle,
+and the documents then offer their runs of that many words too.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import count
 
@@ -38,6 +41,12 @@ _MISSED = 1e-9
 # What tells documents apart. Different texts may share an id, or have none.
 _DOCUMENT = ("doc_id", "digest")
 
+# Scripts without spaces, and the signs for long and voiced kana, which belong to no script.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}ーｰﾞﾟ"
+
+# A run in any other script, or else one character with its marks. ASCII stands first to spare it the script lookups.
+_WORD = r"[a-z0-9[\p{L}\p{M}\p{N}&&[^" + _UNSPACED + r"]]]+|[\p{L}\p{M}\p{N}]\p{M}*"
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -69,17 +78,20 @@ def find_contained_items(
 ) -> DataFrame:
     """Pair documents (`doc_id`, `text`) with the items (`item_id`, `text`) in them, and give the exact `containment`.
 
-    A text that is null or has fewer words than a shingle matches nothing: so short an item cannot be told from
-    ordinary prose. Items with the same shingles are reported once, under their smallest id. Rows that share a
-    `doc_id`, even a null one, are reported together by the best of them. Other columns are ignored. If either table
-    is empty, so is the result.
+    An item with fewer words than a shingle is found where all of them stand in a row, however common that is. A text
+    that is null or has no words matches nothing. Items with the same shingles are reported once, under their smallest
+    id. Rows that share a `doc_id`, even a null one, are reported together by the best of them. Other columns are
+    ignored. If either table is empty, so is the result.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
-    shingles = _shingles(F.col("text"), containment.words)
+    words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0)
     with Workspace(docs.sparkSession) as work:
-        sets = items.select("item_id", F.sort_array(F.array_distinct(shingles)).alias("shingles"))
-        distinct = sets.groupBy("shingles").agg(F.min("item_id").alias("item_id"))
+        sized = items.select("item_id", "text", F.least(F.size(words), F.lit(containment.words)).alias("width"))
+        own_shingles = F.sort_array(F.array_distinct(_shingles(words, [F.col("width")])))
+        sets = sized.filter("width > 0").withColumn("shingles", own_shingles)
+        distinct = sets.groupBy("shingles", "width").agg(F.min("item_id").alias("item_id"))
         known = work.table(distinct.withColumn("item", F.monotonically_increasing_id()))
+        shingles = _shingles(words, known.agg(F.collect_set("width")).first()[0] or [containment.words])
         signatures = work.table(_signatures(known, containment))
         ceiling = signatures.agg(F.max("hash")).first()[0]
 
@@ -108,12 +120,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containmen
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "anti")
 
 
-def _shingles(text: Column, width: int) -> Column:
-    def windows(words: Column) -> Column:
+def _shingles(words: Column, widths: Iterable[Column | int]) -> Column:
+    def windows(words: Column, width: Column | int) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
         return F.transform(firsts, lambda _, place: F.array_join(F.slice(words, place + 1, width), " "))
 
-    return bind(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), windows)
+    return bind(words, lambda bound: F.concat(*(windows(bound, width) for width in widths)))
 
 
 def _hashed(rows: DataFrame, shingles: Column | str, *columns: str) -> DataFrame:

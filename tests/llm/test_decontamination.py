@@ -59,13 +59,30 @@ def test_texts_under_one_id_are_judged_one_by_one(spark, doc_id):
 def test_odd_rows(spark):
     question = "Which river flows through the old town?"
     items = table(spark, [(None, question), (2, question), (3, None), (4, ""), (5, "the old")], ITEMS)
-    clean = [(1, None), (2, ""), (3, "the old"), (3, "the old"), (4, "Which river flows through the valley?")]
-    docs = table(spark, [*clean, (5, "Q: WHICH river,\nflows | through the old town"), (None, question)])
+    clean = [(1, None), (2, ""), (3, "old the"), (3, "old the"), (4, "Which river flows through the valley?")]
+    leaks = [(5, "Q: WHICH river,\nflows | through the old town"), (None, question), (6, "the old"), (6, "the old")]
+    docs = table(spark, [*clean, *leaks])
+    pairs = [(5, 2), (None, 2), (5, 5), (None, 5), (6, 5)]
+    assert_rows(find_contained_items(docs, items), [(*pair, 1.0) for pair in pairs])
     kept = drop_contaminated(docs, items)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_short_items_are_found_by_their_whole_word_sequence(spark):
+    items = [made_up_words(size, size) for size in range(1, 6)]
+    docs = [["before", *item, "after"] for item in items] + [[*item[:-1], "other"] for item in items]
+    tables = table(spark, enumerate(map(" ".join, docs))), table(spark, enumerate(map(" ".join, items)), ITEMS)
+    assert_rows(find_contained_items(*tables), [(place, place, 1.0) for place in range(5)])
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_longer_clauses(spark):
+    items = ["哪条河流经这座古老的城市中心", "どのルートが古い町を通りますか", "แม่น้ำสายใดไหลผ่านเมืองเก่า"]
+    docs = [f"请问{items[0][:-1]}呢", f"では{items[1]}と聞いた", f"ถามว่า{items[2]}ครับ", "这座古老的桥在城市中心"]
+    found = find_contained_items(table(spark, enumerate(docs)), table(spark, enumerate(items), ITEMS))
+    assert_rows(found, [(0, 0, 0.9), (1, 1, 1.0), (2, 2, 1.0)])
+
+
 def test_empty_tables(spark):
     rows = [(1, "a b c d e f")]
     assert_rows(flag_contaminated(table(spark, rows), table(spark, [], ITEMS)), [(1, False, 0.0)])
