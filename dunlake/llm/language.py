@@ -48,7 +48,8 @@ def learn_profiles(
     language and `n`. Rows without a language or without letters teach nothing, and repeated rows count each time.
 
     Args:
-        min_share: The share from which a feature is known. It must exceed the 1e-7 assumed for unseen ones.
+        min_share: The share in any one language from which a feature is known. It then keeps its true share in all
+            of them. This must exceed the 1e-7 assumed for unseen features.
         longest_word: The most bytes of a known word. Longer words, like rarer ones, are judged by their n-grams.
     """
     if min_share <= _UNSEEN_SHARE:
@@ -70,7 +71,9 @@ def learn_profiles(
         share = (F.col("count") / F.col("total")).alias("share")
         shares = counts.join(broadcast_if_small(totals), ["lang", "n"]).select("lang", "n", "feature", share)
         short = (F.col("n") != _WORD) | (F.octet_length("feature") <= longest_word)
-        return scratch_table(shares.filter(short & (F.col("share") >= min_share)))
+        known = work.table(shares.filter(short & (F.col("share") >= min_share)).select("n", "feature"))
+        kept = shares.join(broadcast_if_small(known), ["n", "feature"], "semi")
+        return scratch_table(kept.select(shares.columns))
 
 
 def identify_languages(docs: DataFrame, profiles: DataFrame, max_frequencies: int = MAX_FREQUENCIES) -> DataFrame:
@@ -198,7 +201,8 @@ class _BackoffModel:
             lists = level["uses"].combine_chunks()
             uses, places = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
             evidence = np.zeros((len(self._languages), len(level)), np.float32)
-            log_shares = np.log(uses.field("share").to_numpy())
+            # A language that uses a feature, however rarely, must not fare worse than one that lacks it.
+            log_shares = np.log(np.maximum(uses.field("share").to_numpy(), _UNSEEN_SHARE))
             evidence[positions_in(uses.field("lang"), self._languages), places] = log_shares - math.log(_UNSEEN_SHARE)
             self._levels[n] = level["feature"].combine_chunks(), evidence
 

@@ -37,11 +37,28 @@ def test_words_too_rare_or_too_long_to_be_known_still_teach_their_ngrams(spark):
     labelled = table(spark, [("en", "the the the the walking walking walking walking he"), ("es", "año")], LABELLED)
     strict = learn_profiles(labelled, longest_ngram=1, min_share=0.115, longest_word=4)
     known = {(row.n, row.feature): row.share for row in strict.filter("lang = 'en'").collect()}
-    assert known == pytest.approx({(0, "the"): 4 / 9, (1, "h"): 5 / 42, (1, "e"): 5 / 42})
+    assert known == pytest.approx({(0, "the"): 4 / 9, (1, "h"): 5 / 42, (1, "e"): 5 / 42, (1, "a"): 4 / 42})
     with pytest.raises(ValueError, match="min_share"):
         learn_profiles(labelled, min_share=0)
 
 
+def test_a_word_that_one_language_knows_keeps_its_share_in_all(spark):
+    rows = [("en", "the " * 1_099_999 + "taco"), ("es", "año " * 899_999 + "taco")]
+    profiles = learn_profiles(table(spark, rows, LABELLED))
+    shares = {row.lang: row.share for row in profiles.filter("n = 0 AND feature = 'taco'").collect()}
+    assert shares == pytest.approx({"en": 1 / 1_100_000, "es": 1 / 900_000})
+    assert identify_languages(table(spark, [(1, "taco")]), profiles).first().score == pytest.approx(0.55, rel=1e-4)
+
+
+def test_a_very_rare_use_does_not_count_against_a_language(spark):
+    rows, columns = [("en", 0, "the", 0.5), ("es", 0, "taco", 1e-6)], "lang string, n int, feature string, share double"
+    lacking, rare = (
+        identify_languages(table(spark, [(1, "taco")]), table(spark, rows + more, columns)).first().score
+        for more in ([], [("en", 0, "taco", 1e-9)])
+    )
+    assert rare == pytest.approx(lacking)
+
+
 def test_known_words_decide_first_and_unseen_ones_back_off(spark, profiles):
     expected = {"NIÑO": "en", "singing": "en", "señora": "es", "xñx": "es", "año " * 300_000 + "the": "es"}
     expected |= {None: "und", "": "und", "12 + 3": "und", "\u0301": "und", "漢字": "en"}
