@@ -69,6 +69,13 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file into an existing folder of the same file system."""
+    system, origin = hadoop_path(spark, source)
+    if not system.rename(origin, hadoop_path(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take `metas [2025].csv` for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

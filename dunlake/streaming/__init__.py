@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep Silver tables and KPIs current as files land.
 
 Extracts bring rows that are months late, undated or dated 2099, and every one of them must count. So no
-job sets a watermark, and state is kept on disk in RocksDB, where it can outgrow the executors' memory.
+job sets a watermark, and state is kept on disk, in RocksDB or Parquet, where it can outgrow the executors' memory.
 """

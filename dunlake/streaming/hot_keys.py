@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from dunlake.functions.names import quoted
 from dunlake.operators.combine import BROADCAST_ROWS
+from dunlake.operators.spreading import measure_keys
 
 IS_NEW = "_is_new"
 
 _SALTS = 32
 
+# A join multiplies the rows of a key, so it takes few to make one hot.
+_HOT_JOIN_ROWS = 1000
+
 
 def track_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """Aggregate a stream by `keys`. In update mode, `IS_NEW` is true in the one batch that first brings a key.
@@ -41,7 +45,11 @@ def join_streams(rows: DataFrame, copied: DataFrame, keys: Sequence[str], salts:
 
     The salt is drawn at random, so that copies of one row are spread too. Any draw gives the same result, because
     each row of `copied` is stored under every salt. So `salts` must not grow once a target has state.
+    Where `rows` is a table, such as the stored batches of a stream, its hot keys are known and only they are salted.
     """
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    salted = rows.withColumn("_salt", (F.rand() * salts).cast("int"))
+    key_salts = F.lit(salts)
+    if not rows.isStreaming:
+        key_salts = F.when(measure_keys(rows, keys, _HOT_JOIN_ROWS).is_crowded, salts).otherwise(1)
+    every_salt = F.explode(F.sequence(F.lit(0), key_salts - 1))
+    salted = rows.withColumn("_salt", (F.rand() * key_salts).cast("int"))
     return salted.join(copied.withColumn("_salt", every_salt), [*keys, "_salt"]).drop("_salt")

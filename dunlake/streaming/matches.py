@@ -1,4 +1,8 @@
-"""Telling collectors as soon as a payment answers a promise, whichever of the two arrives first."""
+"""Telling collectors as soon as a payment answers a promise, whichever of the two arrives first.
+
+No row is ever too late, so all of them must be remembered. They are kept as Parquet and joined in bulk, batch by
+batch: a stream-stream join would pay several reads and writes of its state store for every salted copy of a row.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.functions.money import to_cents
+from dunlake.operators.combine import stack
 from dunlake.reports.payments.promises import PROMISE_DAYS
+from dunlake.sources.versioned import Selection, StoredTable, VersionedStore
 from dunlake.streaming.hot_keys import join_streams
-from dunlake.streaming.sinks import CATCH_UP, StreamOptions, append_to_table
+from dunlake.streaming.sinks import CATCH_UP, StreamOptions, append_findings
+from dunlake.tables import PAGOS, PROMESAS
 
-# The state partitions over which the payments of one debt are spread. Each promise is stored that many times.
+# The partitions over which the payments of a hot debt are spread. Its promises are copied to each of them.
 PAYMENT_SALTS = 8
 
+_ARRIVALS = StoredTable("arrivals", bucketed_by="day")
+
 
 def match_payments_to_promises(promesas: DataFrame, pagos: DataFrame, window_days: int = PROMISE_DAYS) -> DataFrame:
     """Each promise with each positive payment of the same customer and debt within its window.
@@ -37,8 +46,26 @@ def match_payments_to_promises(promesas: DataFrame, pagos: DataFrame, window_day
     )
 
 
+def _match_arrivals(promised: DataFrame, paid: DataFrame) -> DataFrame:
+    promesas = promised.dropna(subset=PROMESAS.date).select(PROMESAS.columns)
+    return match_payments_to_promises(promesas, paid.dropna(subset=PAGOS.date).select(PAGOS.columns))
+
+
+def _new_matches(store: VersionedStore, batch: DataFrame) -> DataFrame:
+    """Remember a batch, and find the pairs that it completes. Only earlier rows near its days take part."""
+    new = store.upsert(_ARRIVALS, batch)
+    if store.is_empty:
+        return _match_arrivals(new, new)
+    shifts = F.explode(F.sequence(F.lit(-PROMISE_DAYS), F.lit(PROMISE_DAYS)))
+    near = new.select("day").distinct().withColumn("shift", shifts).select(F.date_add("day", "shift").alias("day"))
+    earlier = store.read(_ARRIVALS, Selection(near))
+    return stack(_match_arrivals(new, stack(earlier, new)), _match_arrivals(earlier, new))
+
+
 def start_promise_matches(
     promesas: DataFrame, pagos: DataFrame, target: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append the matches between two streams of Silver rows to the Parquet table at `target`."""
-    return append_to_table(match_payments_to_promises(promesas, pagos), target, options)
+    arrivals = stack(promesas.select(PROMESAS.columns), pagos.select(PAGOS.columns))
+    dated = arrivals.withColumn("day", F.coalesce(PROMESAS.date, PAGOS.date))
+    return append_findings(dated.dropna(subset=["day", "debt_id"]), target, _new_matches, options)

@@ -15,6 +15,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dunlake.sources import storage
 from dunlake.sources.versioned import VersionedStore
 
 _STATE_ON_DISK = {
@@ -73,6 +74,31 @@ def update_store(
     return _start(updates.sparkSession, updates.writeStream.outputMode("update").foreachBatch(write), target, options)
 
 
+def append_findings(
+    rows: DataFrame, target: str, find: Callable[[VersionedStore, DataFrame], DataFrame], options: StreamOptions
+) -> StreamingQuery:
+    """Append what `find` makes of each batch to the Parquet table at `target`. It remembers rows in the given store.
+
+    A batch's files are written aside, and move into the table once the store has committed the batch. So a batch
+    that is replayed before its commit starts afresh, and one that is replayed after it moves what is left.
+    """
+    spark, root = rows.sparkSession, target.rstrip("/")
+    if storage.exists(spark, f"{root}/_spark_metadata"):
+        raise ValueError(f"{target} was written by a file sink, whose log would hide new rows. Use a new target.")
+    store = VersionedStore(spark, f"{root}/_state")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        aside = f"{root}/_pending/{batch_id}"
+        if str(batch_id) not in store:
+            find(store, batch).write.parquet(aside, mode="overwrite")
+            store.commit(str(batch_id))
+        for file in storage.list_folder(spark, aside):
+            if file.name.startswith("part-"):
+                storage.move(spark, file.path, f"{root}/{file.name}")
+
+    return _start(spark, rows.writeStream.foreachBatch(write), target, options)
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, target: str, options: StreamOptions) -> StreamingQuery:
     if options.interval is None:
         writer = writer.trigger(availableNow=True)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dunlake.crosscheck import statement, with_shared_views
+from dunlake.sources import storage
 from dunlake.sources.parquet import read_table
 from dunlake.sources.portfolio import open_portfolio
 from dunlake.sources.records import from_records
@@ -167,3 +168,44 @@ def test_the_payments_of_one_debt_are_matched_in_many_tasks_without_python(spark
         tasks = Counter(matches.selectExpr("spark_partition_id()").collect())
     assert tasks.total() == 3000 and max(tasks.values()) < 1000
     assert "Arrow" not in final_plan(matches)
+
+
+def test_a_promise_and_a_payment_are_remembered_once_each(spark, landing, target):
+    write_parquet(Path(landing, PROMESAS.name, "0.parquet"), PROMESAS, [(1, 1, 1, 5.0, "2025-01-01")])
+    write_parquet(Path(landing, PAGOS.name, "0.parquet"), PAGOS, [(2, 1, 1, 5.0, "2025-01-15")])
+    query = jobs.stream_promise_matches(spark, landing, target, "parquet")
+    query.awaitTermination()
+
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+    remembered = spark.read.parquet(f"{target}/_state/arrivals/*")
+    assert_rows(remembered.select("promesa_id", "payment_id"), [(1, None), (None, 2)])
+
+
+@pytest.mark.parametrize("step", [(VersionedStore, "commit"), (storage, "move")], ids=["commit", "move"])
+def test_promise_matches_survive_a_crash_in_the_middle_of_a_batch(spark, landing, target, step):
+    def run():
+        jobs.stream_promise_matches(spark, landing, target, "parquet").awaitTermination()
+
+    def deliver(number):
+        write_parquet(Path(landing, PROMESAS.name, f"{number}.parquet"), PROMESAS, [(number, 1, 1, 5.0, "2025-01-01")])
+        write_parquet(Path(landing, PAGOS.name, f"{number}.parquet"), PAGOS, [(number, 1, 1, 5.0, "2025-01-15")])
+
+    def crash(*_):
+        raise OSError("storage went away")
+
+    deliver(0)
+    run()
+    deliver(1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="storage went away"):
+        patch.setattr(*step, crash)
+        run()
+    assert_rows(read_table(spark, target).select("promesa_id", "payment_id"), [(0, 0)])
+    run()
+    assert_rows(read_table(spark, target).select("promesa_id", "payment_id"), [(0, 0), (0, 1), (1, 0), (1, 1)])
+
+
+def test_promise_matches_refuse_a_target_whose_log_would_hide_them(spark, landing, target):
+    land(landing, 0)
+    Path(target, "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new target"):
+        jobs.stream_promise_matches(spark, landing, target, "parquet")
