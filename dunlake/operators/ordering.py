@@ -17,8 +17,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dunlake.functions.money import or_zero
+from dunlake.functions.money import or_zero, total
 from dunlake.operators.combine import BROADCAST_ROWS, lookup
+from dunlake.operators.spreading import tasks_for
 from dunlake.sources.records import from_records
 from dunlake.sources.scratch import checkpoint
 
@@ -66,23 +67,26 @@ class Windows:
 
 
 class SlicedWindows(Windows):
-    """The same calculations for groups of any size."""
+    """The same calculations for groups of any size. Without `num_slices`, the session decides how many there are."""
+
+    def __init__(self, num_slices: int | None = None) -> None:
+        self._num_slices = num_slices
 
     def running_total(self, rows: DataFrame, keys: Names, order: Names, value: str, name: str) -> DataFrame:
-        slices = _Slices(rows, keys, order)
-        within = super().running_total(slices.rows, slices.parts, order, value, name)
+        slices = _Slices(rows, keys, order, self._num_slices)
+        within = super().running_total(slices.in_tasks(), slices.parts, order, value, name)
         carried = slices.with_carry(within, {"_carry": F.sum(value)}, F.sum)
         return carried.withColumn(name, F.col(name) + or_zero("_carry")).drop("_carry")
 
     def with_previous(self, rows: DataFrame, keys: Names, order: Names, name: str) -> DataFrame:
-        slices = _Slices(rows, keys, order)
-        within = super().with_previous(slices.rows, slices.parts, order, name)
+        slices = _Slices(rows, keys, order, self._num_slices)
+        within = super().with_previous(slices.in_tasks(), slices.parts, order, name)
         carried = slices.with_carry(within, {"_carry": F.max(F.struct(*order))}, F.last)
         return carried.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
 
     def forward_fill(self, rows: DataFrame, keys: Names, order: Names, columns: Names) -> DataFrame:
-        slices = _Slices(rows, keys, order)
-        within = super().forward_fill(slices.rows, slices.parts, order, columns)
+        slices = _Slices(rows, keys, order, self._num_slices)
+        within = super().forward_fill(slices.in_tasks(), slices.parts, order, columns)
         ends = {f"_carry_{name}": F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))) for name in columns}
         carried = slices.with_carry(within, ends, _last_value)
         return carried.withColumns({name: F.coalesce(name, carry) for name, carry in zip(columns, ends)}).drop(*ends)
@@ -97,25 +101,41 @@ def by_group_size(
     """Run a calculation that treats each `key` on its own, with the kind of windows that suits its group.
 
     Ordinary groups are shuffled once, by key, and `compute` finds them in place for all its steps. Only
-    the groups of more than `max_group_rows` pay for being sliced.
+    the groups of more than `max_group_rows` pay for being sliced. Both kinds get more tasks as their rows grow.
     """
-    oversized = checkpoint(rows.groupBy(key).count().filter(F.col("count") > max_group_rows).select(key))
-    num_oversized = oversized.count()
+    size, is_oversized = F.col("count"), F.col("_oversized")
+    groups = rows.groupBy(key).count().withColumn("_oversized", size > max_group_rows)
+    # One row for each oversized group, and one for all the others together.
+    kinds = groups.groupBy(is_oversized, F.when(is_oversized, F.col(key)).alias(key))
+    sizes = checkpoint(kinds.agg(F.sum(size).alias("count")))
+    num_oversized, oversized_rows, ordinary_rows = sizes.agg(
+        F.count_if(is_oversized), total(F.when(is_oversized, size)), total(F.when(~is_oversized, size))
+    ).first()
+
+    tasks = tasks_for(rows.sparkSession, ordinary_rows)
     if not num_oversized:
-        return compute(rows.repartition(key), Windows())
+        return compute(rows.repartition(tasks, key), Windows())
+    oversized = sizes.filter(is_oversized).select(key)
     if num_oversized <= BROADCAST_ROWS:
         oversized = F.broadcast(oversized)
-    ordinary = compute(lookup(rows, oversized, key, "anti").repartition(key), Windows())
-    return ordinary.unionByName(compute(lookup(rows, oversized, key, "semi"), SlicedWindows()))
+    ordinary = compute(lookup(rows, oversized, key, "anti").repartition(tasks, key), Windows())
+    sliced = SlicedWindows(tasks_for(rows.sparkSession, oversized_rows))
+    return ordinary.unionByName(compute(lookup(rows, oversized, key, "semi"), sliced))
 
 
 class _Slices:
     """Ordered groups, cut into slices. `parts` are the columns that name one group's part of one slice."""
 
-    def __init__(self, rows: DataFrame, keys: Names, order: Names) -> None:
+    def __init__(self, rows: DataFrame, keys: Names, order: Names, count: int | None) -> None:
         self._keys = keys
+        self._count = count
         self.parts = [*keys, _SLICE]
-        self.rows = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        ranges = rows.repartitionByRange(count, *keys, *order) if count else rows.repartitionByRange(*keys, *order)
+        self.rows = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+    def in_tasks(self) -> DataFrame:
+        """The rows for a window over `parts`. Given their count, slices get a task each and are not merged."""
+        return self.rows.repartitionById(self._count, _SLICE) if self._count else self.rows
 
     def with_carry(self, rows: DataFrame, summaries: Mapping[str, Column], fold: Callable[[str], Column]) -> DataFrame:
         """Summarise each part, and give `rows` the fold of their group's earlier parts."""

@@ -6,13 +6,17 @@ millions of them, and its sorts and hash tables take gigabytes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# About this many rows go to one task, however large the table is.
+TASK_ROWS = 500_000
+
 _BUCKETS = 4096
 
 
@@ -37,3 +41,8 @@ def measure_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> KeyLoad
     crowded = [number for number, size in sizes.items() if size > 1.1 * usual + hot_rows]
     crowded_rows = sum(sizes[number] for number in crowded)
     return KeyLoad(bucket.isin(crowded), crowded_rows, sum(sizes.values()) - crowded_rows)
+
+
+def tasks_for(spark: SparkSession, num_rows: int) -> int:
+    """The number of partitions that gives each at most about `TASK_ROWS`, and every core some work."""
+    return max(math.ceil(num_rows / TASK_ROWS), spark.sparkContext.defaultParallelism)

@@ -11,6 +11,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from dunlake.operators import spreading
 from dunlake.operators.combine import join_in_blocks, join_nearest_day, lookup, side_by_side
 from dunlake.operators.components import connected_components
 from dunlake.operators.ordering import SlicedWindows, Windows, by_group_size, number_rows
@@ -74,6 +75,18 @@ def test_only_oversized_groups_are_sliced(shuffled, groups):
     assert_rows(by_group_size(shuffled, "key", tag, max_group_rows=50), expected)
 
 
+def test_more_rows_get_more_window_tasks_however_few_the_session_would_give(spark, monkeypatch):
+    def place(rows, windows):
+        task = F.struct(F.lit(type(windows).__name__), F.spark_partition_id())
+        return windows.with_previous(rows, ["key"], ["id"], "previous").withColumn("task", task)
+
+    monkeypatch.setattr(spreading, "TASK_ROWS", 200)
+    rows = spark.range(4000).withColumn("key", F.when(F.col("id") < 2000, F.col("id")))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        tasks = Counter(row.task for row in by_group_size(rows, "key", place, max_group_rows=50).collect())
+    assert tasks.total() == 4000 and max(tasks.values()) < 400
+
+
 def test_rows_are_numbered_without_a_single_partition(shuffled):
     numbered, count = number_rows(shuffled, [F.desc("key"), "position"], "place")
 
