@@ -18,6 +18,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def hashed(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow table with one row per key, and mark it so that its joins never sort the other side.
+
+    A small one is broadcast. A larger one is shuffled, and each task holds its share in a hash table.
+    """
+    return rows.hint("broadcast" if rows.count() <= max_rows else "shuffle_hash")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, by column name, with nulls for the columns that a table lacks.
 

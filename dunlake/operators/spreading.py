@@ -46,3 +46,14 @@ def measure_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> KeyLoad
 def tasks_for(spark: SparkSession, num_rows: int) -> int:
     """The number of partitions that gives each at most about `TASK_ROWS`, and every core some work."""
     return max(math.ceil(num_rows / TASK_ROWS), spark.sparkContext.defaultParallelism)
+
+
+def deal_by_key(rows: DataFrame, key: str) -> list[DataFrame]:
+    """Split a table that is cheap to read into parts that share no key, each to be aggregated on its own.
+
+    The first part is shuffled by key into tasks of bounded size, where every grouping that includes the key finds
+    it in place. Hot keys, if any, stay where they are as a second part, so that they shrink in the map tasks.
+    """
+    load = measure_keys(rows, [key], hot_rows=TASK_ROWS // 5)
+    ordinary = rows.filter(~load.is_crowded).repartition(tasks_for(rows.sparkSession, load.ordinary_rows), key)
+    return [ordinary, rows.filter(load.is_crowded)] if load.crowded_rows else [ordinary]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from dunlake.concurrency import map_concurrently
 from dunlake.functions.money import from_cents, to_cents, total
 from dunlake.lake import Lake
-from dunlake.operators.combine import lookup, stack
+from dunlake.operators.combine import hashed, lookup, stack
+from dunlake.operators.spreading import deal_by_key
 from dunlake.reports.payments.cash import calendar_days
 from dunlake.sources.parquet import overwrite_audited, read_table
 from dunlake.sources.portfolio import Portfolio, open_portfolio
@@ -51,9 +52,10 @@ def fact_rows(tables: Portfolio, table: TableSpec, dimensions: dict[str, DataFra
     if table is GESTIONES:
         rows = rows.withColumn("product_id", F.lit(None).cast("long"))
     elif table is not DEUDA:
-        rows = lookup(rows, tables.deuda.groupBy("debt_id").agg(F.min("product_id").alias("product_id")), "debt_id")
+        products = tables.deuda.groupBy("debt_id").agg(F.min("product_id").alias("product_id"))
+        rows = lookup(rows, products.hint("shuffle_hash"), "debt_id")
     for name, (key, reference) in DIMENSIONS.items():
-        rows = lookup(rows, dimensions[name].select(key, reference), reference).fillna({key: UNKNOWN})
+        rows = lookup(rows, hashed(dimensions[name].select(key, reference)), reference).fillna({key: UNKNOWN})
     return rows.withColumn(table.amount, from_cents(to_cents(table.amount))) if table.amount else rows
 
 
@@ -69,6 +71,37 @@ def check_star(dimensions: dict[str, DataFrame], facts: DataFrame) -> None:
         raise BrokenStarError(f"{broken.dimension} has {broken.members} members with key {broken.key}")
 
 
+def total_facts(dimensions: dict[str, DataFrame], facts: DataFrame) -> DataFrame:
+    """Total the facts of a checked star by table, month, category and known customer.
+
+    Each customer's facts are added up first, in tasks of bounded size, so distinct customers are a plain count.
+    """
+    groups = ["fact_table", "month_start", "categoria"]
+    months = hashed(dimensions["dim_fecha"].select("day_key", "month_start"))
+    categories = hashed(dimensions["dim_producto"].select("product_key", "categoria"))
+    known = F.col("customer_id").isNotNull().alias("known_customer")
+    customers = dimensions["dim_cliente"].select("customer_key", known)
+
+    def by_customer(part: DataFrame) -> DataFrame:
+        return (
+            part.join(months, "day_key")
+            .join(categories, "product_key")
+            .groupBy("customer_key", *groups)
+            .agg(F.count("*").alias("num_rows"), F.sum("cents").alias("cents"))
+            .join(customers, "customer_key")
+        )
+
+    return (
+        stack(*map(by_customer, deal_by_key(facts, "customer_key")))
+        .groupBy(*groups, "known_customer")
+        .agg(
+            total("num_rows").alias("num_rows"),
+            F.count("*").alias("num_clientes"),
+            from_cents(total("cents")).alias("amount"),
+        )
+    )
+
+
 def dashboard_star_schema(spark: SparkSession, source: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild the dimensions and facts in Gold, and total the stored facts by month, category and known customer."""
     tables, lake = open_portfolio(spark, source), Lake.at_or_scratch(spark, lake_root)
@@ -92,12 +125,4 @@ def dashboard_star_schema(spark: SparkSession, source: str, lake_root: str | Non
     dimensions = dict(zip(DIMENSIONS, map_concurrently(spark, dimension, DIMENSIONS)))
     facts = stack(*map_concurrently(spark, fact, FACTS))
     check_star(dimensions, facts)
-
-    for name, (key, _) in DIMENSIONS.items():
-        facts = lookup(facts, dimensions[name], key, "inner")
-    known = F.col("customer_id").isNotNull().alias("known_customer")
-    return facts.groupBy("fact_table", "month_start", "categoria", known).agg(
-        F.count("*").alias("num_rows"),
-        F.count_distinct("customer_key").alias("num_clientes"),
-        from_cents(total("cents")).alias("amount"),
-    )
+    return total_facts(dimensions, facts)

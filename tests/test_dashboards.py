@@ -5,13 +5,18 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from dunlake.crosscheck import statement
 from dunlake.lake import Lake
+from dunlake.operators import spreading
+from dunlake.operators.combine import BROADCAST_ROWS
 from dunlake.plans.audited import attempt_publication, audit_and_publish
-from dunlake.plans.star import DIMENSIONS, UNKNOWN, BrokenStarError, check_star, dashboard_star_schema
+from dunlake.plans.star import DIMENSIONS, UNKNOWN, BrokenStarError, check_star, dashboard_star_schema, fact_rows
 from dunlake.sources.parquet import read_table
 from dunlake.sources.portfolio import open_portfolio
-from tests.support import assert_rows, write_extracts
+from dunlake.tables import PAGOS
+from tests.support import assert_matches_sql, assert_rows, duckdb_over, final_plan, write_extracts
 
 # This customer is made up for the tests.
 CUSTOMER = (1, "1", "Ana", "900", "Calle 1", None)
@@ -52,3 +57,23 @@ def test_dangling_references_point_to_the_unknown_member_and_broken_keys_are_not
     for broken, members in ((customers.union(customers), 2), (customers.limit(0), 0)):
         with pytest.raises(BrokenStarError, match=f"dim_cliente has {members} members"):
             check_star(dimensions | {"dim_cliente": broken}, facts)
+
+
+def test_facts_are_not_sorted_to_meet_large_dimensions(spark, awkward, spread_out):
+    ids = spark.range(BROADCAST_ROWS + 1)
+    dimensions = {
+        "dim_cliente": ids.selectExpr("id AS customer_key", "id AS customer_id"),
+        "dim_producto": ids.selectExpr("id AS product_key", "id AS product_id"),
+        "dim_fecha": ids.select(F.col("id").alias("day_key"), F.date_from_unix_date("id").alias("fecha")),
+    }
+    plan = final_plan(fact_rows(open_portfolio(spark, awkward), PAGOS, dimensions))
+    assert "Sort" not in plan and "Broadcast" not in plan
+
+
+def test_a_bulk_account_is_totalled_apart_and_counts_as_one_customer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spreading, "TASK_ROWS", 50)
+    clientes = [(customer, *CUSTOMER[1:]) for customer in (1, 2)]
+    pagos = [(n, None, customer, 1.0, None) for n, customer in enumerate([1] * 40 + [2, 8, 9])]
+    source = write_extracts(tmp_path, clientes=clientes, pagos=pagos)
+    totals = dashboard_star_schema(spark, source)
+    assert_matches_sql(totals, duckdb_over(source), statement("plans/dashboard_star_schema"))
