@@ -1,7 +1,8 @@
 """What was known about each customer on a snapshot day.
 
 A model is trained on earlier snapshots, whose next quarter has passed by the cut-off, and applied to the
-snapshot of the cut-off itself. All snapshots come from one scan, whose events are added up by day first.
+snapshot of the cut-off itself. A customer's events are shuffled once and added up by day, and all
+their snapshots are worked out where they then lie.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dunlake.functions.money import clamp, or_zero, ratio, to_cents, total
 from dunlake.operators.combine import lookup, stack
+from dunlake.operators.spreading import deal_by_key
 from dunlake.periods import PERIOD_START
 from dunlake.reports.debts.ledger import consolidate_debts
 
@@ -24,7 +26,7 @@ HORIZON_DAYS = 92
 # An example counts half for each so many days that its snapshot lies back.
 _HALF_LIFE_DAYS = 184
 
-_DEBT, _PAYMENT, _CONTACT, _PROMISE = range(4)
+_DEBT, _PAYMENT, _CONTACT, _PROMISE, _LISTING = range(5)
 
 # Counts of a customer's events: the kind of event, and its least and greatest age in days on the snapshot
 # day. Debts are known in advance, so those that fall due later count too, with a negative age.
@@ -92,11 +94,17 @@ def with_named_debt(rows: DataFrame, deuda: DataFrame) -> DataFrame:
 
 
 def customer_history(
-    days: Sequence[date], deuda: DataFrame, pagos: DataFrame, gestiones: DataFrame, promesas: DataFrame | None = None
+    days: Sequence[date],
+    deuda: DataFrame,
+    pagos: DataFrame,
+    gestiones: DataFrame,
+    promesas: DataFrame | None = None,
+    clientes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per `customer_id` and `snapshot`, with the inputs of `customer_features`.
 
-    The one column that looks past the snapshot is the outcome `pays_in_horizon`.
+    The one column that looks past the snapshot is the outcome `pays_in_horizon`. Given `clientes`, the rows are
+    those of exactly these customers, with or without history.
     """
 
     def events(rows: DataFrame, kind: int, day: str, *amount: str) -> DataFrame:
@@ -110,16 +118,23 @@ def customer_history(
     ]
     if promesas is not None:
         kinds.append(events(promesas, _PROMISE, "fecha_promesa"))
+    if clientes is not None:
+        kinds.append(clientes.select("customer_id", F.lit(_LISTING).alias("kind")))
 
+    history = stack(*[_add_up_events(part, days) for part in deal_by_key(stack(*kinds), "customer_id")])
+    return (history if clientes is None else history.filter("is_listed")).drop("is_listed")
+
+
+def _add_up_events(events: DataFrame, days: Sequence[date]) -> DataFrame:
     age, kind, cents = F.col("age"), F.col("kind"), F.col("cents")
-    daily = stack(*kinds).groupBy("customer_id", kind, "day").agg(F.count("*").alias("n"), F.sum(cents).alias("cents"))
+    daily = events.groupBy("customer_id", kind, "day").agg(F.count("*").alias("n"), F.sum(cents).alias("cents"))
     counted = {name: (kind == of) & age.between(*ages) for name, (of, *ages) in _COUNTS.items()}
     counts = [total(F.when(applies, F.col("n"))).alias(name) for name, applies in counted.items()]
     past_payment = (kind == _PAYMENT) & (age >= 0)
     return (
         at_snapshots(daily, days)
         .withColumn("age", age_of("day"))
-        .filter(kind.isin(_DEBT, _PAYMENT) | (age >= 0))
+        .filter(kind.isin(_DEBT, _PAYMENT, _LISTING) | (age >= 0))
         .groupBy("customer_id", "snapshot")
         .agg(
             *counts,
@@ -128,6 +143,7 @@ def customer_history(
             F.sum(F.when(past_payment, cents)).alias("customer_paid"),
             F.sum(F.when((kind == _DEBT) & (age >= 0), cents)).alias("customer_due"),
             F.bool_or((kind == _PAYMENT) & in_horizon("day")).alias("pays_in_horizon"),
+            F.bool_or(kind == _LISTING).alias("is_listed"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.models import regression
-from dunlake.models.history import at_snapshots, customer_features, customer_history, snapshot_days, snapshot_weight
+from dunlake.models.history import customer_features, customer_history, snapshot_days, snapshot_weight
 from dunlake.periods import PERIOD_START, TRAINING_CUTOFF
 from dunlake.sources.portfolio import Portfolio, open_portfolio
 from dunlake.sources.scratch import checkpoint
@@ -18,9 +18,8 @@ from dunlake.sources.scratch import checkpoint
 def score_propensity(tables: Portfolio, start: date, cutoff: date, model_path: str | None = None) -> DataFrame:
     """For every known customer, the `score` of paying in the quarter after `cutoff`, and whether they `paid`."""
     days, features = snapshot_days(cutoff, start), customer_features()
-    history = customer_history(days, tables.deuda, tables.pagos, tables.gestiones, tables.promesas)
-    customers = at_snapshots(tables.clientes.select("customer_id"), days).distinct()
-    examples = checkpoint(customers.join(history, ["customer_id", "snapshot"], "left"))
+    history = customer_history(days, tables.deuda, tables.pagos, tables.gestiones, tables.promesas, tables.clientes)
+    examples = checkpoint(history)
 
     paid = F.coalesce("pays_in_horizon", F.lit(False))
     closed = examples.filter(F.col("snapshot") < cutoff)
