@@ -1,4 +1,4 @@
-"""Models that are learned from the portfolio's history with Spark MLlib, and scored by column expressions.
+"""Models that are learned from the portfolio's history on Spark, and scored by column expressions.
 
 A predictive model sees payments, contacts and promises only up to its cut-off, and never a debt's status,
 which tells how things turned out. What really happened is returned beside each prediction.

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from dunlake.functions.money import clamp, from_cents, outstanding, ratio, to_cents
 from dunlake.models import regression
 from dunlake.models.history import (
+    HORIZON_DAYS,
     age_of,
     at_snapshots,
     customer_features,
     customer_history,
-    in_horizon,
     log_count,
     recency,
     snapshot_days,
@@ -24,31 +24,36 @@ from dunlake.models.history import (
 )
 from dunlake.operators.combine import lookup
 from dunlake.periods import PERIOD_START, TRAINING_CUTOFF
-from dunlake.reports.debts.ledger import consolidate_debts
+from dunlake.reports.debts.ledger import consolidate_debts, with_payments
 from dunlake.sources.portfolio import Portfolio, open_portfolio
-from dunlake.sources.scratch import checkpoint
+from dunlake.sources.scratch import scratch_table
 
 # The days overdue between which a debt's age has a slope of its own.
 _AGE_KNOTS = (-120, -90, -60, -30, 0, 30, 60, 120, 240)
 
 
 def open_debts_at(days: Sequence[date], deuda: DataFrame, pagos: DataFrame) -> DataFrame:
-    """Each debt on each snapshot day on which it had a balance, with its payments so far and `actual_share`."""
-    age, cents = age_of("fecha_pago"), F.col("cents")
-    instalment = (age >= 0) & (cents > 0)
-    payments = (
-        at_snapshots(pagos.withColumn("cents", to_cents("monto_pago")), days)
-        .groupBy("debt_id", "snapshot")
-        .agg(
+    """Each debt on each snapshot day on which it had a balance, with its payments so far and `actual_share`.
+
+    All snapshots of a debt's payments are one row, so they are shuffled and joined once, not once for each day.
+    """
+
+    def payments_at(day: date) -> Column:
+        age, cents = F.datediff(F.lit(day), "fecha_pago"), F.col("cents")
+        instalment = (age >= 0) & (cents > 0)
+        return F.struct(
             F.sum(F.when(age >= 0, cents)).alias("paid_cents"),
             F.count_if(instalment).alias("instalments"),
             F.min(F.when(instalment, age)).alias("days_since_instalment"),
-            F.sum(F.when(in_horizon("fecha_pago"), cents)).alias("recovered_cents"),
+            F.sum(F.when(age.between(-HORIZON_DAYS, -1), cents)).alias("recovered_cents"),
         )
-    )
+
+    debts = consolidate_debts(deuda).drop("product_id", "estado")
+    place = F.array_position(F.lit(list(days)), F.col("snapshot")).cast("int")
     return (
-        at_snapshots(consolidate_debts(deuda).drop("product_id", "estado"), days)
-        .join(payments, ["debt_id", "snapshot"], "left")
+        at_snapshots(with_payments(debts, pagos, payments=F.array(*map(payments_at, days))), days)
+        .withColumn("payments", F.element_at("payments", place))
+        .select(*debts.columns, "snapshot", "payments.*")
         .withColumn("balance_cents", outstanding("owed_cents", "paid_cents"))
         .filter(F.col("balance_cents") > 0)
         .withColumn("actual_share", clamp(ratio("recovered_cents", "balance_cents"), 0.0, 1.0))
@@ -83,7 +88,7 @@ def predict_recovery(tables: Portfolio, start: date, cutoff: date, model_path: s
     days, features = snapshot_days(cutoff, start), _debt_features() | customer_features()
     history = customer_history(days, tables.deuda, tables.pagos, tables.gestiones)
     debts = open_debts_at(days, tables.deuda, tables.pagos)
-    examples = checkpoint(lookup(debts, history.drop("pays_in_horizon"), ["customer_id", "snapshot"]))
+    examples = scratch_table(lookup(debts, history.drop("pays_in_horizon"), ["customer_id", "snapshot"]))
 
     closed = examples.filter(F.col("snapshot") < cutoff)
     train = partial(regression.fit, closed, features, F.col("actual_share"), weight=snapshot_weight(cutoff))

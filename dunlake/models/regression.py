@@ -1,23 +1,24 @@
 """Fitting generalised linear models.
 
 Reweighted least squares needs a handful of passes over the examples, uses all of them, and draws no random
-numbers, so a model does not depend on how the data is partitioned.
+numbers, so a model does not depend on how the data is partitioned. The steps are those of MLlib's
+`GeneralizedLinearRegression`, which decodes and adds up the examples one by one in every pass. Here the executors
+keep them in blocks, and a pass costs one matrix product for each block.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.sources import storage
@@ -33,6 +34,13 @@ Features = Mapping[str, Column]
 
 # Newton steps converge quadratically: after a step this small, the next would be about its square.
 _LAST_STEP = 0.02
+_MAX_STEPS = 25
+
+# A fitted mean stays this far inside its range, so that its variance is never zero.
+_EPSILON = 1e-16
+
+# The sums of more partitions than this are merged in a stage of their own before they are collected.
+_FEW_PARTITIONS = 1000
 
 _INTERCEPT = "(intercept)"
 
@@ -88,48 +96,98 @@ def fit(
     The ridge penalty weighs as much as `ridge` examples, so it steadies a small portfolio and vanishes in a
     large one. If the labels or the features are all alike, the model predicts the smoothed mean, with a warning.
     """
-    rows = examples.select(
-        label.cast("double").alias("label"),
-        (F.lit(1.0) if weight is None else weight).alias("weight"),
-        array_to_vector(F.array(*[feature.cast("double") for feature in features.values()])).alias("values"),
-    ).persist()
-    try:
-        model = _fit_vectors(rows, list(features), family, ridge)
-    finally:
-        rows.unpersist()
+    with _in_blocks(examples, [F.lit(1.0) if weight is None else weight, label, *features.values()]) as blocks:
+        model = _fit_blocks(blocks, list(features), family, ridge)
     if not model.weights:
         log.warning("The examples do not vary, so every prediction will be the same")
     log.info("Fitted %s", model)
     return model
 
 
-def _fit_vectors(rows: DataFrame, names: list[str], family: Family, ridge: float) -> LinearModel:
-    # Grouping by a constant gives no row at all for no examples, where a summary of nothing would fail.
-    seen = (
-        rows.groupBy(F.lit(True))
-        .agg(
-            Summarizer.metrics("min", "max").summary(F.col("values")).alias("values"),
-            F.sum("weight").alias("weight"),
-            F.sum(F.col("label") * F.col("weight")).alias("outcomes"),
-            (F.min("label") < F.max("label")).alias("label_varies"),
-        )
-        .first()
-    )
-    if seen is None:
-        return _mean_model(family, 0.0, 0.0)
-    varying = np.flatnonzero(seen.values.min.toArray() < seen.values.max.toArray()).tolist()
-    if not (seen.label_varies and varying):
-        return _mean_model(family, seen.outcomes, seen.weight)
-
-    regression = GeneralizedLinearRegression(
-        family=family, featuresCol="values", weightCol="weight", regParam=ridge / seen.weight, tol=_LAST_STEP
-    )
-    if len(varying) < len(names):
-        rows = VectorSlicer(inputCol="values", outputCol="varying", indices=varying).transform(rows)
-        regression.setFeaturesCol("varying")
-    fitted = regression.fit(rows)
-    weights = {names[place]: float(weight) for place, weight in zip(varying, fitted.coefficients)}
-    return LinearModel(family, fitted.intercept, weights)
+@contextmanager
+def _in_blocks(examples: DataFrame, columns: Sequence[Column]) -> Iterator[RDD[np.ndarray]]:
+    """One matrix for each Arrow batch of examples, with a line for each column. They are cached compressed."""
+    lines = len(columns)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.concatenate([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            yield pa.record_batch({"size": [block.nbytes], "data": [pa.compress(block, "lz4", asbytes=True)]})
+
+    def unpack(row: Row) -> np.ndarray:
+        return np.frombuffer(pa.decompress(row.data, row.size, "lz4")).reshape(lines, -1)
+
+    numbers = examples.select(*[column.cast("double").alias(f"_{place}") for place, column in enumerate(columns)])
+    packed = numbers.mapInArrow(pack, "size long, data binary").rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield packed.map(unpack)
+    finally:
+        packed.unpersist()
+
+
+def _combine(figures: RDD[np.ndarray], merge: Callable[..., np.ndarray], zero: np.ndarray) -> np.ndarray:
+    return figures.treeAggregate(zero, merge, merge, depth=1 if figures.getNumPartitions() <= _FEW_PARTITIONS else 2)
+
+
+def _fit_blocks(blocks: RDD[np.ndarray], names: list[str], family: Family, ridge: float) -> LinearModel:
+    def summarise(block: np.ndarray) -> np.ndarray:
+        return np.stack([block.min(axis=1), block.max(axis=1), np.r_[block[0].sum(), block[1:] @ block[0]]])
+
+    def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.stack([np.minimum(one[0], other[0]), np.maximum(one[1], other[1]), one[2] + other[2]])
+
+    nothing = np.repeat([[math.inf], [-math.inf], [0.0]], len(names) + 2, axis=1)
+    lowest, highest, totals = _combine(blocks.map(summarise), merge, nothing)
+    if not np.isfinite(totals).all() or lowest[:2].min() < 0:
+        raise ValueError("Examples must be finite and non-null, and their labels and weights not negative")
+    weight, outcomes = totals[:2].tolist()
+    varying = np.flatnonzero(lowest[2:] < highest[2:])
+    if not (lowest[1] < highest[1] and varying.size):
+        return _mean_model(family, outcomes, weight)
+
+    terms = _least_squares_step(blocks, varying, family, ridge / weight, None)
+    for _ in range(_MAX_STEPS):
+        before, terms = terms, _least_squares_step(blocks, varying, family, ridge / weight, terms)
+        if np.abs(terms - before).max() < _LAST_STEP:
+            break
+    intercept, *weights = terms.tolist()
+    return LinearModel(family, intercept, {names[place]: value for place, value in zip(varying, weights)})
+
+
+def _least_squares_step(
+    blocks: RDD[np.ndarray], varying: np.ndarray, family: Family, penalty: float, terms: np.ndarray | None
+) -> np.ndarray:
+    """The intercept and weights that follow `terms`. Without any, the start: a fit to the smoothed labels."""
+
+    def products(block: np.ndarray) -> np.ndarray:
+        lines = block[np.r_[0, varying + 2, 1]]
+        weight, values, label = lines[0], lines[1:-1], lines[-1]
+        if terms is None and family == "binomial":
+            target = np.log((weight * label + 0.5) / (weight * (1 - label) + 0.5))
+        elif terms is None:
+            target = np.log(np.maximum(label, 0.1))
+        else:
+            score = terms[0] + terms[1:] @ values
+            if family == "binomial":
+                mean = np.clip(np.exp(-np.logaddexp(0, -score)), _EPSILON, 1 - _EPSILON)
+                variance = mean * (1 - mean)
+            else:
+                mean = variance = np.maximum(np.exp(score), _EPSILON)
+            target, weight = score + (label - mean) / variance, weight * variance
+        scale = np.sqrt(weight)
+        lines[0], lines[-1] = 1.0, target
+        lines *= scale
+        return lines @ lines.T
+
+    sums = _combine(blocks.map(products), np.add, np.zeros(1))
+    means = sums[0, 1:] / sums[0, 0]
+    covariance = sums[1:, 1:] / sums[0, 0] - np.outer(means, means)
+    penalties, variances = np.full(varying.size, penalty), covariance.diagonal()
+    if terms is None and variances[-1] > 0:
+        # The start is penalised on standardised features and targets.
+        penalties *= variances[:-1] / math.sqrt(variances[-1])
+    weights = np.linalg.lstsq(covariance[:-1, :-1] + np.diag(penalties), covariance[:-1, -1])[0]
+    return np.r_[means[-1] - means[:-1] @ weights, weights]
 
 
 def _mean_model(family: Family, outcomes: float, weight: float) -> LinearModel:
