@@ -8,8 +8,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlake.concurrency import map_concurrently
 from dunlake.functions.money import from_cents, to_cents, total
 from dunlake.operators.combine import stack
+from dunlake.operators.spreading import deal_by_key
 from dunlake.sources.portfolio import open_portfolio
 from dunlake.sources.records import from_records
 from dunlake.tables import CLIENTES, DEUDA, GESTIONES, PAGOS, PRODUCTOS, PROMESAS, TYPED_TABLES, TableSpec
@@ -58,24 +60,32 @@ def audit_null_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def repeated_ids(rows: DataFrame, table: TableSpec) -> DataFrame:
     """The ids with several Silver rows: how many differing versions, and what the repeats add to sums."""
+    return stack(*[_count_repeats(part, table) for part in deal_by_key(rows, table.id)])
+
+
+def _count_repeats(rows: DataFrame, table: TableSpec) -> DataFrame:
     cents = to_cents(table.amount) if table.amount else F.lit(None).cast("long")
     versions = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
     return (
-        versions.groupBy(F.lit(table.name).alias("table_name"), F.col(table.id).alias("record_id"))
+        versions.groupBy(table.id)
         .agg(
+            F.lit(table.name).alias("table_name"),
+            # Not the grouping column itself: Spark would run the like partitions of all stacked tables in one task.
+            F.min(table.id).alias("record_id"),
             F.sum("copies").alias("num_rows"),
             F.count("*").alias("num_versions"),
             (F.count("*") > 1).alias("conflicting"),
             from_cents(F.sum(cents * F.col("copies")) - F.max(cents)).alias("excess_amount"),
         )
         .filter(F.col("num_rows") > 1)
+        .drop(table.id)
     )
 
 
 def duplicate_id_audit(spark: SparkSession, source: str) -> DataFrame:
     """List the ids that occur more than once in Silver, telling plain copies from conflicting versions."""
     tables = open_portfolio(spark, source)
-    return stack(*[repeated_ids(tables.silver(table), table) for table in TYPED_TABLES])
+    return stack(*map_concurrently(spark, lambda table: repeated_ids(tables.silver(table), table), TYPED_TABLES))
 
 
 def check_foreign_key(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from dunlake.lake import Lake
+from dunlake.operators import spreading
 from dunlake.plans.gold import kpi_cliente, kpi_deuda_categoria
-from dunlake.quality.keys import audit_null_keys, count_null_keys
+from dunlake.quality.keys import audit_null_keys, count_null_keys, duplicate_id_audit
 from dunlake.quality.quarantine import quarantine_malformed_csv_lines, quarantine_rejected_rows
 from dunlake.quality.reconciliation import gold_debt_reconciliation
 from dunlake.sources.parquet import read_table
 from dunlake.sources.portfolio import open_portfolio
 from dunlake.tables import PRODUCTOS, TYPED_TABLES
 from tests.samples import awkward_tables
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, write_extracts, write_files
 
 
 def test_null_keys_are_a_warning(spark, lake_root, caplog):
@@ -59,3 +62,19 @@ def test_the_reconciliation_ends_at_the_totals_of_gold(spark, lake_root):
         "kpi_cliente": kpi_cliente(spark, lake_root).groupBy().sum("total_deuda").first()[0],
         "kpi_deuda_categoria": kpi_deuda_categoria(spark, lake_root).groupBy().sum("total_deuda_categoria").first()[0],
     }
+
+
+def test_repeated_ids_are_counted_in_tasks_of_bounded_size_and_of_one_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spreading, "TASK_ROWS", 100)
+    twice = [*range(200)] * 2
+    pagos = [(n, 1, 1, 2.0, None) for n in twice] + [(-1, n % 3, 1, 1.0, None) for n in range(300)]
+    source = write_extracts(tmp_path, pagos=pagos, productos=[(n, None, None) for n in twice])
+
+    found = duplicate_id_audit(spark, source).selectExpr("*", "spark_partition_id() AS task").collect()
+
+    excess = {"pagos": 2.0, "productos": None}
+    copies = [(name, n, 2, 1, False, excess[name]) for name in excess for n in range(200)]
+    assert_rows([row[:-1] for row in found], [("pagos", -1, 300, 3, True, 299.0), *copies])
+    tasks = Counter(row.task for row in found)
+    assert max(tasks.values()) < 100
+    assert len({(row.task, row.table_name) for row in found}) == len(tasks)
