@@ -1,7 +1,7 @@
 """The command line: `python -m dunlake <job> <arguments>`, or the same through `spark-submit`.
 
 A job's required parameters are positional arguments, its optional ones are options, and its docstring is
-its help. Callbacks (`on_*`) are for Python callers only.
+its help. Callbacks (`on_*`) and keyword-only parameters are for Python callers only.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in parameters:
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, **_reading(parameter.annotation))
-        elif not parameter.name.startswith("on_"):
+        elif not parameter.name.startswith("on_") and parameter.kind is not parameter.KEYWORD_ONLY:
             flag = f"--{parameter.name.replace('_', '-')}"
             reading = _reading(parameter.annotation)
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)

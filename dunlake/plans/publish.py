refresh_restart_after_stop: keep finished Silver tables on a retry

Symptom: When a refresh stopped, its retry parsed all six CSV extracts again and rewrote Silver tables that were already complete.
Evidence: At ten times sf0.1 the run read 22,968,745 rows in 37 stages with 12 CSV scans, and its two costliest stages were the same parse of the contacts.
Fix: The attempts of one run share an in-memory note of finished Silver tables. The retry keeps such a table unless its extract or its own files have changed, and still rebuilds Gold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 836 -> 727 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 4.50 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 3635 -> 2739 s, shuffle 6.32 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 48.79 -> 27.93 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 806 -> 725 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.42 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 from time import sleep
 from typing import TypeVar
 
@@ -68,10 +69,12 @@ def refresh_and_publish(
     """Refresh the lake, register Gold and replace the dashboard tables. Returns the refresh's manifest.
 
     A step that fails is tried once more after `retry_delay`. A second failure ends the run, and later
-    steps are not begun, so dashboards never get the output of an incomplete refresh.
+    steps are not begun, so dashboards never get the output of an incomplete refresh. The retry of a refresh
+    keeps the Silver tables that the first attempt finished, unless their extracts or files have changed.
     """
     root = Lake(lake_root).root
-    manifest = _retry_once("refresh", lambda: refresh_lake(spark, root, csv_folder, on_written), retry_delay)
+    refresh = partial(refresh_lake, spark, root, csv_folder, on_written, silver_writes={})
+    manifest = _retry_once("refresh", refresh, retry_delay)
     _retry_once("registration", lambda: register_gold(spark, root, database), retry_delay)
     _retry_once("snapshot", lambda: snapshot_gold(spark, database), retry_delay)
     return manifest

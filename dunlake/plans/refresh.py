@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from dunlake.sources.portfolio import RefreshedLake
 from dunlake.sources.records import from_records
 from dunlake.tables import TYPED_TABLES, TableSpec
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "layer string, table_name string, num_rows long, num_columns int, null_key_rows long, amount_total double"
 
 
@@ -31,11 +34,23 @@ class WrittenTable(NamedTuple):
     amount_total: float | None
 
 
+class SilverWrite(NamedTuple):
+    """A finished Silver table: the files that it was read from and written to, and its audit."""
+
+    files: set[storage.FileState]
+    audit: TableAudit
+
+
 Progress = Callable[[WrittenTable], None]
 
 
 def refresh_lake(
-    spark: SparkSession, lake_root: str, csv_folder: str | None = None, on_written: Progress | None = None
+    spark: SparkSession,
+    lake_root: str,
+    csv_folder: str | None = None,
+    on_written: Progress | None = None,
+    *,
+    silver_writes: dict[str, SilverWrite] | None = None,
 ) -> DataFrame:
     """Rebuild Silver and Gold from the six CSV extracts, and return an audit row for each table written.
 
@@ -44,6 +59,9 @@ def refresh_lake(
     write is an overwrite, so a run that stopped anywhere can simply be started again. `on_written` is told
     of each finished table, from the thread that wrote it.
 
+    The attempts of one run may share `silver_writes`, in which each notes the Silver tables that it finishes.
+    A later attempt keeps and reports such a table, unless its extract or its own files have changed since.
+
     Raises:
         ValueError: Without a lake root.
         FileNotFoundError: If an extract is missing. Nothing has been written then.
@@ -51,6 +69,7 @@ def refresh_lake(
     lake = Lake(lake_root, csv_folder)
     storage.require(spark, *[lake.bronze_csv(table.name) for table in TYPED_TABLES])
     tables = RefreshedLake(spark, lake)
+    silver_writes = {} if silver_writes is None else silver_writes
 
     def finish(layer: str, name: str, audit: TableAudit) -> WrittenTable:
         written = WrittenTable(layer, name, audit.num_rows, audit.num_columns, audit.null_key_rows, audit.amount_total)
@@ -59,7 +78,15 @@ def refresh_lake(
         return written
 
     def silver(table: TableSpec) -> WrittenTable:
-        return finish("silver", table.name, write_silver(tables.raw(table), table, lake))
+        # Listed before it is read, so that an extract that is replaced during the write counts as changed.
+        extract = storage.file_states(spark, lake.bronze_csv(table.name))
+        target, earlier = lake.silver(table.name), silver_writes.get(table.name)
+        if earlier and earlier.files == extract | storage.file_states(spark, target):
+            log.info("Kept %s, which an earlier attempt finished", target)
+            return finish("silver", table.name, earlier.audit)
+        audit = write_silver(tables.raw(table), table, lake)
+        silver_writes[table.name] = SilverWrite(extract | storage.file_states(spark, target), audit)
+        return finish("silver", table.name, audit)
 
     def gold(table: GoldTable) -> WrittenTable:
         return finish("gold", table.name, table.write(tables, lake))

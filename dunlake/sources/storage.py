@@ -21,6 +21,14 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+class FileState(NamedTuple):
+    """What tells one version of a file from the next without reading it."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` of a URI, and the URI as a `Path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -57,6 +65,19 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entries)
 
 
+def file_states(spark: SparkSession, path: str) -> set[FileState]:
+    """The state of a file, or of every file under a folder; nothing if the path does not exist."""
+    system, location = hadoop_path(spark, path)
+    states = set()
+    for status in system.listStatus(location) if system.exists(location) else ():
+        found = status.getPath().toString()
+        if status.isDirectory():
+            states |= file_states(spark, found)
+        else:
+            states.add(FileState(found, status.getLen(), status.getModificationTime()))
+    return states
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose existence records a fact."""
     system, location = hadoop_path(spark, path)

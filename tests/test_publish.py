@@ -8,13 +8,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from dunlake.plans import publish
+from dunlake.lake import Lake
+from dunlake.plans import publish, refresh
 from dunlake.plans.refresh import refresh_lake
+from dunlake.plans.silver import write_silver
 from dunlake.sources import catalog
 from dunlake.sources.parquet import UnfinishedTableError
+from dunlake.tables import TYPED_TABLES
 from tests.samples import SMALL_CATEGORY_KPIS, SMALL_CUSTOMER_KPIS, SMALL_DELIVERY
 from tests.support import assert_rows, write_files
 
+EXTRACTS = [table.name for table in TYPED_TABLES]
+
 
 @pytest.fixture
 def database() -> str:
@@ -29,6 +34,20 @@ def waits(monkeypatch) -> list[float]:
     return asked
 
 
+@pytest.fixture
+def parsed(monkeypatch) -> list[str]:
+    """The name of an extract for each time that it has been cleaned into Silver."""
+    names = []
+
+    def write_and_note(raw, table, lake):
+        audit = write_silver(raw, table, lake)
+        names.append(table.name)
+        return audit
+
+    monkeypatch.setattr(refresh, "write_silver", write_and_note)
+    return names
+
+
 def test_a_run_leaves_two_external_and_two_dashboard_tables(spark, lake_root, database, waits):
     manifest = publish.refresh_and_publish(spark, lake_root, database)
 
@@ -71,6 +90,57 @@ def test_a_stopped_attempt_is_retried_to_the_same_result(spark, lake_root, datab
     assert_rows(spark.table(f"{database}.kpi_deuda_categoria_bi"), SMALL_CATEGORY_KPIS)
 
 
+def test_a_retry_writes_only_the_silver_table_that_failed(spark, lake_root, database, waits, parsed, monkeypatch):
+    write = refresh.write_silver
+
+    def break_payments_once(raw, table, lake):
+        if table.name == "pagos" and not waits:
+            raw = raw.filter("assert_true(payment_id < 22, 'disk full') IS NULL")
+        return write(raw, table, lake)
+
+    monkeypatch.setattr(refresh, "write_silver", break_payments_once)
+    write_files(Path(lake_root), {"bronze/promesas_pago.csv": "header\n"})
+    manifest = publish.refresh_and_publish(spark, lake_root, database)
+
+    assert waits == [180]
+    assert sorted(parsed) == sorted(EXTRACTS)
+    assert_rows(spark.table(f"{database}.kpi_cliente_bi"), SMALL_CUSTOMER_KPIS)
+    assert_rows(manifest, refresh_lake(spark, lake_root))
+
+
+def test_a_retry_rebuilds_what_changed_during_the_delay(spark, tmp_path, database, parsed, monkeypatch):
+    in_parts = {name.replace("deuda.csv", "deuda.csv/part-0"): text for name, text in SMALL_DELIVERY.items()}
+    lake, failures = Lake(write_files(tmp_path, in_parts)), [OSError("storage went away")]
+
+    def stop_once(written):
+        if written.table_name == "kpi_deuda_categoria" and failures:
+            raise failures.pop()
+
+    def meanwhile(_):
+        same_size = SMALL_DELIVERY["bronze/productos.csv"].replace("Hipoteca", "Vivienda")
+        new_part = "header\n90,9,4,5,2024-01-01,vigente\n"
+        write_files(tmp_path, {"bronze/productos.csv": same_size, "bronze/deuda.csv/part-1": new_part})
+        next(Path(lake.silver("pagos")).glob("part-*")).write_bytes(b"")
+
+    monkeypatch.setattr(publish, "sleep", meanwhile)
+    publish.refresh_and_publish(spark, lake.root, database, on_written=stop_once)
+
+    assert sorted(parsed) == sorted([*EXTRACTS, "deuda", "pagos", "productos"])
+    assert_rows(spark.table(f"{database}.kpi_cliente_bi"), SMALL_CUSTOMER_KPIS)
+    assert_rows(spark.table(f"{database}.kpi_deuda_categoria_bi"), [*SMALL_CATEGORY_KPIS, ("VIVIENDA", 5.0, 1)])
+
+
+def test_a_kept_table_is_reported_again_and_may_be_refused_again(spark, lake_root, database, waits):
+    def refuse_payments(written):
+        if written.table_name == "pagos":
+            raise ValueError("too few payments")
+
+    with pytest.raises(ValueError, match="too few payments"):
+        publish.refresh_and_publish(spark, lake_root, database, on_written=refuse_payments)
+    assert waits == [180]
+    assert not spark.catalog.databaseExists(database)
+
+
 def test_a_second_failure_ends_the_run_unpublished(spark, tmp_path, database, waits):
     with pytest.raises(FileNotFoundError):
         publish.refresh_and_publish(spark, str(tmp_path), database)
