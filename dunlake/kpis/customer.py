@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from dunlake.functions.money import or_zero, outstanding, ratio
 from dunlake.operators.cleaning import clean, clean_generic
-from dunlake.operators.combine import lookup, side_by_side
-from dunlake.sources.portfolio import open_portfolio
+from dunlake.operators.combine import lookup, side_by_side, stack
+from dunlake.operators.spreading import deal_by_key
+from dunlake.sources.portfolio import ParquetExtracts, open_portfolio
 from dunlake.tables import CLIENTES, DEUDA, GESTIONES, PAGOS, TableSpec
 
 # What Gold may tell about who a customer is. Phone and address stay in Silver.
@@ -25,6 +26,9 @@ CONTACT_FIGURES = ("num_gestiones", "num_canales", "ultima_gestion")
 # Shown as 0 for a customer without facts. The counts of debts and payments stay null.
 _ZERO_FILLED = ("total_deuda", "total_pagado", "num_gestiones", "num_canales")
 
+# Silver contacts, whole or in parts that share no customer.
+Contacts = DataFrame | list[DataFrame]
+
 
 def _roll_up_money(rows: DataFrame, table: TableSpec, names: tuple[str, ...]) -> DataFrame:
     figures = F.sum(table.amount), F.count_distinct(table.id), F.min(table.date), F.max(table.date)
@@ -47,9 +51,14 @@ def roll_up_contacts(gestiones: DataFrame) -> DataFrame:
     return gestiones.groupBy("customer_id").agg(*figures).toDF("customer_id", *CONTACT_FIGURES)
 
 
-def roll_up_facts(deuda: DataFrame, pagos: DataFrame, gestiones: DataFrame) -> DataFrame:
+def roll_up_facts(deuda: DataFrame, pagos: DataFrame, gestiones: Contacts) -> DataFrame:
     """The three rollups in one row per customer with any fact; null where a table has none of theirs."""
-    return side_by_side("customer_id", roll_up_debts(deuda), roll_up_payments(pagos), roll_up_contacts(gestiones))
+    if isinstance(gestiones, DataFrame):
+        contacts = roll_up_contacts(gestiones)
+    else:
+        # Partitioned like the other two rollups, which then need no further shuffle to meet it.
+        contacts = stack(*map(roll_up_contacts, gestiones)).repartition("customer_id")
+    return side_by_side("customer_id", roll_up_debts(deuda), roll_up_payments(pagos), contacts)
 
 
 def kpis_from_rollups(clientes: DataFrame, rollups: DataFrame) -> DataFrame:
@@ -67,7 +76,7 @@ def kpis_from_rollups(clientes: DataFrame, rollups: DataFrame) -> DataFrame:
     )
 
 
-def customer_kpis(clientes: DataFrame, deuda: DataFrame, pagos: DataFrame, gestiones: DataFrame) -> DataFrame:
+def customer_kpis(clientes: DataFrame, deuda: DataFrame, pagos: DataFrame, gestiones: Contacts) -> DataFrame:
     """The customer Gold table from Silver rows. The balance may be negative and the rate above 1."""
     return kpis_from_rollups(clientes, roll_up_facts(deuda, pagos, gestiones))
 
@@ -93,7 +102,17 @@ def kpi_cliente_deduplicated(spark: SparkSession, source: str) -> DataFrame:
     """Customer KPIs in which a row that was delivered twice counts once.
 
     Copies are dropped before cleaning, so rows that differ only in a date's spelling both stay.
+
+    Contacts are shuffled once, by customer, which serves both to drop their copies and to roll them up. Setting bulk
+    accounts aside for that takes two more passes over the contacts, so it is done for Parquet and not for CSV.
     """
     tables = open_portfolio(spark, source)
-    inputs = [clean(clean_generic(tables.raw(table)), table) for table in (CLIENTES, DEUDA, PAGOS, GESTIONES)]
-    return customer_kpis(*inputs)
+    inputs = [clean(clean_generic(tables.raw(table)), table) for table in (CLIENTES, DEUDA, PAGOS)]
+    contacts = tables.raw(GESTIONES)
+    if not isinstance(tables, ParquetExtracts):
+        return customer_kpis(*inputs, clean(clean_generic(contacts), GESTIONES))
+
+    # A task may hold a row in the sort that drops copies, and in the two hash tables that count channels.
+    ordinary, *bulk = deal_by_key(contacts, "customer_id", times_held=3)
+    parts = clean_generic(ordinary, partitioned=True), *map(clean_generic, bulk)
+    return customer_kpis(*inputs, [clean(part, GESTIONES) for part in parts])

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from dunlake.functions.dates import parse_date
@@ -43,16 +43,22 @@ def clean(raw: DataFrame, table: TableSpec) -> DataFrame:
     return keyed.withColumns({name: rule(F.col(name)) for name, rule in rules.items()})
 
 
-def clean_generic(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def clean_generic(raw: DataFrame, observation: Observation | None = None, partitioned: bool = False) -> DataFrame:
     """Lower-case and strip the column names, and keep rows that are equal in every column once.
 
     Null equals null and text compares exactly. Values are not touched. An `observation` learns `rows_in`. It is
     taken after the shuffle, where a map task that had to be repeated cannot count twice.
+
+    Rows that are already `partitioned` by one of their columns need no shuffle. Unless they are observed, one sort
+    then finds the copies, where `distinct` would fill both a partial and a final hash table in the same task.
     """
     renamed = rename_columns(raw, lower_name)
-    if observation is None:
-        return renamed.distinct()
     # No stripped name starts with a space.
     copies = " copies"
+    if observation is None and partitioned:
+        equal_rows = Window.partitionBy(*map(quoted, renamed.columns)).orderBy(F.lit(1))
+        return renamed.withColumn(copies, F.row_number().over(equal_rows)).filter(F.col(copies) == 1).drop(copies)
+    if observation is None:
+        return renamed.distinct()
     counted = renamed.groupBy(*map(quoted, renamed.columns)).agg(F.count("*").alias(copies))
     return counted.observe(observation, total(copies).alias("rows_in")).drop(copies)

@@ -48,12 +48,14 @@ def tasks_for(spark: SparkSession, num_rows: int) -> int:
     return max(math.ceil(num_rows / TASK_ROWS), spark.sparkContext.defaultParallelism)
 
 
-def deal_by_key(rows: DataFrame, key: str) -> list[DataFrame]:
+def deal_by_key(rows: DataFrame, key: str, times_held: int = 1) -> list[DataFrame]:
     """Split a table that is cheap to read into parts that share no key, each to be aggregated on its own.
 
     The first part is shuffled by key into tasks of bounded size, where every grouping that includes the key finds
     it in place. Hot keys, if any, stay where they are as a second part, so that they shrink in the map tasks.
+    A task that will hold each row in `times_held` sorts or hash tables gets that many times fewer rows.
     """
-    load = measure_keys(rows, [key], hot_rows=TASK_ROWS // 5)
-    ordinary = rows.filter(~load.is_crowded).repartition(tasks_for(rows.sparkSession, load.ordinary_rows), key)
+    load = measure_keys(rows, [key], hot_rows=TASK_ROWS // times_held // 5)
+    tasks = tasks_for(rows.sparkSession, load.ordinary_rows * times_held)
+    ordinary = rows.filter(~load.is_crowded).repartition(tasks, key)
     return [ordinary, rows.filter(load.is_crowded)] if load.crowded_rows else [ordinary]
